@@ -1,0 +1,173 @@
+"""Streams whose earlier results a late row can revise: booking events, editing sessions and edit follow-ups."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from nightledger.functions.dates import DAY, HOUR, MINUTE, month_start, seconds, time_slot
+from nightledger.functions.parsing import occupied_flag, parse_price
+from nightledger.model.calendar import NIGHT_KEY, dated_rows
+from nightledger.model.measures import summed
+from nightledger.operators.joins import pairing_join
+from nightledger.operators.sequences import Timeline
+from nightledger.session import run_together
+from nightledger.sources.feeds import CHANGE_ORDER
+from nightledger.storage.scratch import materialize, materialize_measured
+from nightledger.storage.tables import TableStore, part_name, parts_of
+from nightledger.streaming.runner import Pace, read_feed, start
+
+AVAILABILITY_LOG = "availability_log"
+BOOKING_EVENTS = "booking_events"
+EDIT_SESSIONS = "edit_sessions"
+UPDATE_LOG = "update_log"
+FOLLOWUPS = "edit_followups"
+
+
+def _stored(store: TableStore, name: str, parts: list[str], like: DataFrame) -> DataFrame:
+    return store.read(name, parts) if store.has(name) else like.limit(0)
+
+
+def _month_of(moment):
+    return month_start(F.to_date(moment))
+
+
+def booking_events(changes: DataFrame) -> DataFrame:
+    """The distinct changes that flip their night between free and occupied. A night starts out free."""
+    timeline = Timeline(NIGHT_KEY, CHANGE_ORDER, time_slot("changed_at", HOUR))
+    flips = timeline.with_previous(changes, "occupied_flag", "before").where(F.col("occupied_flag") != F.zeroifnull("before"))
+    return flips.select(
+        "update_id",
+        *NIGHT_KEY,
+        "changed_at",
+        F.when(F.col("occupied_flag") == 1, "booked").otherwise("cancelled").alias("event"),
+        F.datediff("date", F.to_date("changed_at")).alias("lead_days"),
+    )
+
+
+def track_bookings(store: TableStore, calendar_feed: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep the bookings and cancellations current by deriving them anew for just the nights that a batch mentions."""
+    month = month_start("date")
+
+    def stage(batch: DataFrame):
+        changes = dated_rows(batch).select(*NIGHT_KEY, *CHANGE_ORDER, "occupied_flag").distinct()
+        changes, measured = materialize_measured(changes, months=F.collect_set(part_name(month)))
+        months, mentioned = measured["months"], changes.select(*NIGHT_KEY).distinct()
+        earlier = _stored(store, AVAILABILITY_LOG, months, changes).join(mentioned, list(NIGHT_KEY), "left_semi")
+        revised = booking_events(changes.unionByName(earlier).distinct())
+        others = _stored(store, BOOKING_EVENTS, months, revised).join(mentioned, list(NIGHT_KEY), "left_anti")
+        return run_together(
+            {
+                AVAILABILITY_LOG: lambda: store.stage_change(AVAILABILITY_LOG, changes, month),
+                BOOKING_EVENTS: lambda: store.stage_change(BOOKING_EVENTS, revised.unionByName(others), month, months),
+            }
+        )
+
+    return start(read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)
+
+
+def _merged_periods(periods: DataFrame, *by) -> DataFrame:
+    bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    merged = periods.groupBy("listing_id", *by).agg(*bounds, *summed("updates", "occupied_updates"))
+    return merged.select("listing_id", "started_at", "ended_at", "updates", "occupied_updates")
+
+
+def extend_sessions(sessions: DataFrame | None, updates: DataFrame, pause: int) -> DataFrame:
+    """The sessions with further distinct updates worked in; only a pause of more than ``pause`` seconds ends one.
+
+    Updates within one slot of that length always share a session. They are summed up first, so a listing brings at
+    most one row per slot to the window, however many updates it has.
+    """
+    moments = updates.select(
+        "listing_id",
+        F.col("changed_at").alias("started_at"),
+        F.col("changed_at").alias("ended_at"),
+        F.lit(1).alias("updates"),
+        occupied_flag("available").alias("occupied_updates"),
+    )
+    periods = _merged_periods(moments, time_slot("started_at", pause))
+    periods = periods if sessions is None else periods.unionByName(sessions)
+    in_order = Window.partitionBy("listing_id").orderBy("started_at", "ended_at")
+    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = periods.withColumn("opens", F.col("started_at") > busy_until + seconds(pause))
+    return _merged_periods(marked.withColumn("session", F.count_if("opens").over(in_order)), "session")
+
+
+def track_sessions(store: TableStore, calendar_feed: str, pause: int = 30 * MINUTE, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep each listing's editing sessions current. Months that ended before a batch's earliest change are not read."""
+    feed = read_feed(store.spark, "calendar_updates", calendar_feed, pace).where(F.col("listing_id").isNotNull())
+    updates = feed.select("update_id", "listing_id", "changed_at", "available").dropDuplicates(["update_id"])
+
+    def stage(batch: DataFrame):
+        months, reachable = [], None
+        if store.has(EDIT_SESSIONS):
+            earliest = parts_of(batch, _month_of(F.col("changed_at") - seconds(pause)))[:1]
+            months = [name for name in store.snapshots()[EDIT_SESSIONS].parts if earliest and name >= earliest[0]]
+            reachable = store.read(EDIT_SESSIONS, months)
+        sessions = extend_sessions(reachable, batch, pause)
+        return {EDIT_SESSIONS: store.stage_change(EDIT_SESSIONS, sessions, _month_of("ended_at"), replacing=months)}
+
+    return start(updates, store, stage, pace)
+
+
+def match_followups(updates: DataFrame, within: int) -> DataFrame:
+    """Pairs of a listing edit and a calendar change that follows it within so many seconds, one of them ``is_new``.
+
+    The join is on listing and time slot, so an edit meets only the changes of its own slot and the next.
+    """
+    slot = time_slot("changed_at", within)
+    edits = updates.where("is_edit").select(
+        "listing_id",
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.col("update_id").alias("listing_update_id"),
+        F.col("price").alias("default_price"),
+        F.col("changed_at").alias("edited_at"),
+        F.col("is_new").alias("edit_is_new"),
+    )
+    changes = updates.where(~F.col("is_edit")).withColumn("slot", slot)
+    changes = changes.withColumnsRenamed({"update_id": "calendar_update_id", "price": "daily_price"})
+    pairs = pairing_join(changes, edits, ["listing_id", "slot"], "calendar_update_id", "listing_update_id", "inner")
+    follows = (F.col("changed_at") >= F.col("edited_at")) & (F.col("changed_at") < F.col("edited_at") + seconds(within))
+    return pairs.where(follows & (F.col("is_new") | F.col("edit_is_new"))).select(
+        "listing_update_id", "calendar_update_id", "listing_id", "default_price", "daily_price", "edited_at"
+    )
+
+
+def track_followups(
+    store: TableStore, listing_feed: str, calendar_feed: str, within: int = DAY, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Match listing edits with the calendar changes that follow them. An edit without any has one row of its own.
+
+    Spark's outer join of two streams needs a watermark, and would drop late rows. Instead both feeds are logged by
+    month, matches are appended, and the rows of unanswered edits are withdrawn when an answer comes.
+    """
+
+    def tagged(feed: str, folder: str, listing: str, price, is_edit: bool) -> DataFrame:
+        rows = read_feed(store.spark, feed, folder, pace).where(F.col(listing).isNotNull())
+        return rows.select(
+            F.lit(is_edit).alias("is_edit"), "update_id", F.col(listing).alias("listing_id"), "changed_at", price.alias("price")
+        )
+
+    edits = tagged("listing_updates", listing_feed, "id", F.col("price"), is_edit=True)
+    changes = tagged("calendar_updates", calendar_feed, "listing_id", parse_price("price"), is_edit=False)
+    waiting_part = F.when(F.isnull("calendar_update_id"), part_name(_month_of("edited_at"))).otherwise("answered")
+
+    def stage(batch: DataFrame):
+        first, last = (_month_of(F.col("changed_at") + side * seconds(within)) for side in (-1, 1))
+        reach = batch.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        months = parts_of(reach, F.col("month")) if store.has(UPDATE_LOG) else []
+        logged = _stored(store, UPDATE_LOG, months, batch).join(batch.select("listing_id").distinct(), "listing_id", "left_semi")
+        updates = batch.withColumn("is_new", F.lit(True)).unionByName(logged.withColumn("is_new", F.lit(False)))
+        matches = materialize(match_followups(updates, within))
+        new_edits = batch.where("is_edit").select(
+            F.col("update_id").alias("listing_update_id"), "listing_id", F.col("price").alias("default_price"), F.col("changed_at").alias("edited_at")
+        )
+        waiting = _stored(store, FOLLOWUPS, months, matches).unionByName(new_edits, allowMissingColumns=True)
+        waiting = waiting.join(matches.select("listing_update_id").distinct(), "listing_update_id", "left_anti")
+        return run_together(
+            {
+                UPDATE_LOG: lambda: store.stage_change(UPDATE_LOG, batch, _month_of("changed_at")),
+                FOLLOWUPS: lambda: store.stage_change(FOLLOWUPS, matches.unionByName(waiting), waiting_part, months),
+            }
+        )
+
+    return start(edits.unionByName(changes).dropDuplicates(["is_edit", "update_id"]), store, stage, pace)
