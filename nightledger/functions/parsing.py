@@ -1,14 +1,17 @@
 """Readers for the dates, numbers and flags that sources deliver as text.
 
-Each gives null for text it cannot read, whether or not ANSI mode is on. They are stricter than Spark's casts, which
-would take ``12d`` and ``Infinity`` for numbers and ``2020-6`` for a date.
+Each takes a column's name and gives null for text it cannot read, whether or not ANSI mode is on. They are stricter
+than Spark's casts, which would take ``12d`` and ``Infinity`` for numbers and ``2020-6`` for a date. Building such an
+expression takes hundreds of calls into the JVM, so each is built once per name.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import is_finite
-from nightledger.functions.text import as_column, strip
+from nightledger.functions.text import strip
 
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -17,42 +20,52 @@ DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _SAFE_DIGITS = 300
 
 
-def parse_date(text: Column | str) -> Column:
+@cache
+def parse_date(column: str) -> Column:
     """The date, if the text is exactly ``yyyy-MM-dd`` and that day exists."""
-    text = as_column(text)
-    # Together with the cast, these probes accept what a regular expression would, at a fraction of its cost.
+    text, raw = F.col(column), F.col(column).cast("binary")
+    # Together with the cast, these probes of single bytes accept what a regular expression would, at half the cost.
     well_formed = (
         (F.octet_length(text) == 10)
         & (text >= "0001")
-        & (F.substring(text, 5, 1) == "-")
-        & (F.substring(text, 8, 1) == "-")
-        & F.substring(text, 10, 1).between("0", "9")
+        & (F.substring(raw, 5, 1) == b"-")
+        & (F.substring(raw, 8, 1) == b"-")
+        & F.substring(raw, 10, 1).between(b"0", b"9")
     )
     return F.when(well_formed, text.try_cast("date"))
 
 
-def parse_integer(text: Column | str) -> Column:
+@cache
+def parse_integer(column: str) -> Column:
     """The 64-bit integer written as ASCII digits with an optional sign."""
-    digits = strip(text)
+    digits = strip(column)
     return F.when(digits.rlike(rf"^{INTEGER}\z"), digits.try_cast("bigint"))
 
 
-def parse_decimal(text: Column | str) -> Column:
+@cache
+def parse_decimal(column: str) -> Column:
     """The finite number written in ASCII digits; sign, fraction and exponent are optional."""
-    digits = strip(text)
-    number = digits.try_cast("double")
-    return F.when(digits.rlike(rf"^{DECIMAL}\z") & is_finite(number), number)
+    return _decimal(F.col(column))
 
 
-def parse_price(text: Column | str) -> Column:
+@cache
+def parse_price(column: str) -> Column:
     """The amount in text such as ``$1,250.00``: a decimal number once every ``$`` and comma is gone."""
-    text = as_column(text)
-    amount = F.replace(F.replace(text, F.lit("$")), F.lit(","))
-    # Nearly all prices hold no other characters than these, and can skip the regular expression.
-    plain = F.octet_length(text).between(2, _SAFE_DIGITS) & (F.ltrim(text, F.lit("$0.123456789,")) == "")
-    return F.when(plain, amount.try_cast("double")).otherwise(parse_decimal(amount))
+    amount = F.replace(F.replace(column, F.lit("$")), F.lit(","))
+    # Nearly all amounts can skip the regular expression. If one starts with a digit and is still a number with an
+    # exponent appended, it can only be digits and a point.
+    is_short = F.octet_length(column) <= _SAFE_DIGITS
+    plain = F.when(is_short & amount.between("0", ":"), F.concat(amount, F.lit("e0")).try_cast("double"))
+    return F.coalesce(plain, _decimal(amount))
 
 
-def occupied_flag(available: Column | str) -> Column:
+@cache
+def occupied_flag(column: str) -> Column:
     """0 for a night marked exactly ``t`` (free); 1 for anything else, null included."""
-    return F.when(as_column(available) == "t", 0).otherwise(1)
+    return F.when(F.col(column) == "t", 0).otherwise(1)
+
+
+def _decimal(text: Column) -> Column:
+    digits = strip(text)
+    number = digits.try_cast("double")
+    return F.when(digits.rlike(rf"^{DECIMAL}\z") & is_finite(number), number)

@@ -1,5 +1,7 @@
 """Cleaning of names and recognition of missing values."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,13 +33,16 @@ def normalize_name(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
-def null_if_missing(text: Column | str) -> Column:
-    """Null for a missing-value marker, otherwise the text itself."""
-    text = as_column(text)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+@cache
+def holds_value(column: str) -> Column:
+    """Whether the text is neither null nor a missing-value marker. Never null itself."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(*MISSING_MARKERS)
+
+
+def null_if_missing(column: str) -> Column:
+    return F.when(holds_value(column), F.col(column))
 
 
-def is_malformed(text: Column | str, parsed: Column | str) -> Column:
-    """Whether the text claims to hold a value and yet was parsed to null. Never null itself."""
-    text = as_column(text)
-    return as_column(parsed).isNull() & text.isNotNull() & ~text.isin(*MISSING_MARKERS)
+def is_malformed(column: str, parsed: Column | str) -> Column:
+    """Whether the text holds a value and yet was parsed to null."""
+    return F.isnull(parsed) & holds_value(column)

@@ -13,6 +13,7 @@ from nightledger.model.dimensions import BUSINESS_KEY, SURROGATE_KEY, keyed_list
 from nightledger.model.fact import listing_facts
 from nightledger.operators.dedup import first_per_key
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.sizing import spread
 from nightledger.session import run_together
 from nightledger.sources.feeds import ARRIVAL_ORDER
 from nightledger.storage.scratch import materialize, materialize_measured, scratch_scope
@@ -33,7 +34,8 @@ def _fact_part(otherwise: str) -> Column:
 
 def store_facts(store: TableStore, calendar: DataFrame, listings: DataFrame, details: DataFrame) -> None:
     """Store the listing dimension and one fact row per calendar row, including those whose listing is not known yet."""
-    rows = priced_rows(calendar).withColumn("date", parse_date("date")).withColumnRenamed("listing_id", "source_listing_id")
+    rows = priced_rows(spread(calendar, "row_no")).withColumn("date", parse_date("date"))
+    rows = rows.withColumnRenamed("listing_id", "source_listing_id")
     with scratch_scope(store.spark):
         keyed = keyed_listings(listings)
         facts = lookup_join(rows, listing_facts(keyed), ["source_listing_id"], ["row_no"], nulls_match=True)

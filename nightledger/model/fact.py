@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nightledger.model.calendar import clean_calendar
 from nightledger.model.dimensions import COORDINATES, SURROGATE_KEY
 from nightledger.operators.joins import equi_join, lookup_join, pairing_join
+from nightledger.operators.sizing import spread
 
 FACT_COLUMNS = ("daily_price", "occupied_flag", "default_price", "listing_id", "latitude", "longitude", "date_id")
 
@@ -32,14 +33,13 @@ def traced_facts(calendar: DataFrame, listings: DataFrame, keyed: DataFrame) ->
     return paired.drop("offer").fillna({"is_extra": False})
 
 
-def with_date_key(rows: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Add the ``date_id`` of each row's ``date``, the null date's included."""
-    keys = F.broadcast(dim_date.select(F.col("full_date").alias("date"), "date_id"))
-    return equi_join(rows, keys, ["date"], nulls_match=True)
-
-
-def daily_fact(calendar: DataFrame, listings: DataFrame, keyed: DataFrame, dim_date: DataFrame) -> DataFrame:
-    return with_date_key(traced_facts(calendar, listings, keyed), dim_date).select(*FACT_COLUMNS)
+def daily_fact(
+    calendar: DataFrame, listings: DataFrame, keyed: DataFrame, dim_date: DataFrame, *traces: str
+) -> DataFrame:
+    """The fact table, followed by any columns of ``traced_facts`` named in ``traces``."""
+    date_keys = F.broadcast(dim_date.select(F.col("full_date").alias("date"), "date_id"))
+    rows = traced_facts(spread(calendar, "row_no"), listings, keyed)
+    return equi_join(rows, date_keys, ["date"], nulls_match=True).select(*FACT_COLUMNS, *traces)
 
 
 def listing_facts(keyed: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def fact_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, dates = star.assign_keys(tables.calendar, tables.listings)
     malformed = Observation()
     counts = [F.count_if(F.col(mark) & ~F.col("is_extra")).alias(mark) for mark in ("bad_date", "bad_price")]
-    rows = fact.with_date_key(fact.traced_facts(tables.calendar, tables.listings, keyed), dates)
+    rows = fact.daily_fact(tables.calendar, tables.listings, keyed, dates, "bad_date", "bad_price", "is_extra")
     loaded = _loaded(star.FACT, rows.observe(malformed, *counts).select(*fact.FACT_COLUMNS))
     log.info("%(bad_date)d dates and %(bad_price)d prices were malformed", malformed.get)
     return loaded

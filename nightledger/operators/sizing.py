@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from nightledger.storage.scratch import materialize
 
 # Spark gives a task no less of a file than this, by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def _optimized_plan(rows: DataFrame):
@@ -37,6 +37,10 @@ def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal rows that are each much work over all cores, if there are too few bytes for the scan to do so."""
+    """Deal the rows over all cores if they come from so few and small files that most cores would get none.
+
+    That pays off before work that is heavy per row. Large inputs are left as they are.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_narrow = estimated_bytes(rows) < cores / 2 * SMALLEST_SPLIT_BYTES and len(rows.inputFiles()) < cores / 2
+    return rows.repartition(cores, by) if is_narrow else rows

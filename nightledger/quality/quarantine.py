@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.model.calendar import clean_calendar
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.sizing import spread
 from nightledger.sources.tables import Sources
 from nightledger.storage.scratch import materialize
 
@@ -47,7 +48,8 @@ def _judge_calendar(calendar: DataFrame, kept_listings: DataFrame) -> DataFrame:
     """Typed rows with their ``reason``; rejected ones also keep their ``original``."""
     # Unknown ids are far fewer than known ones, so this join can usually do without shuffling the calendar.
     unknown = calendar.select("listing_id").distinct().join(kept_listings, F.col("listing_id") == F.col("id"), "left_anti")
-    marked = lookup_join(calendar, unknown.withColumn("unknown", F.lit(True)), ["listing_id"], ["row_no"], nulls_match=True)
+    unknown = unknown.withColumn("unknown", F.lit(True))
+    marked = lookup_join(spread(calendar, "row_no"), unknown, ["listing_id"], ["row_no"], nulls_match=True)
     cleaned = clean_calendar(marked.withColumn("original", F.struct(*calendar.columns)))
     reason = (
         F.when(F.col("unknown"), "unknown_listing")

@@ -16,8 +16,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Calendars compress to about three bytes a row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "262144",
+    # Calendars compress to about three bytes a row, so a split of the default size would hold forty million.
     "spark.sql.files.maxPartitionBytes": "32m",
 }
 

@@ -94,17 +94,28 @@ class Database:
     def _fill(self, table: str, rows: DataFrame) -> int:
         """Insert the rows exactly once. A task that is lost after committing inserts twice, which the count shows."""
         for _ in range(_WRITE_ATTEMPTS):
+            self._create_empty(table, like=rows)
             sent = Observation()
             writer = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")).write
-            writer.options(**self.options, batchsize=self.batch_size).jdbc(self.url, table, mode="overwrite")
+            writer.options(**self.options, batchsize=self.batch_size).jdbc(self.url, table, mode="append")
             (held,) = self._numbers(f"SELECT COUNT(*) FROM {table}")
             if held == sent.get["rows"]:
                 return held
             log.warning("%s holds %d rows instead of %d; loading it again", table, held, sent.get["rows"])
         raise LoadFailed(f"{table} did not hold the rows sent to it after {_WRITE_ATTEMPTS} attempts")
 
+    def _create_empty(self, table: str, like: DataFrame) -> None:
+        like.limit(0).write.options(**self.options).jdbc(self.url, table, mode="overwrite")
+        if self._is_derby():
+            # Derby's writers all append to the same page, and are twice as fast when they take turns.
+            with self._connection(self.url) as connection:
+                _execute(connection, f"ALTER TABLE {table} LOCKSIZE TABLE")
+
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _swap(self, staging: Mapping[str, str]) -> None:
-        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        rename = "RENAME TABLE {} TO {}" if self._is_derby() else "ALTER TABLE {} RENAME TO {}"
         with self._connection(self.url) as connection:
             connection.setAutoCommit(False)
             try:
@@ -146,6 +157,9 @@ def private_database(spark: SparkSession) -> Iterator[Database]:
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     address = f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex}"
     database = Database(spark, f"{address};create=true")
+    with database._connection(database.url) as connection:
+        # A writer may have to wait long for its turn.
+        _execute(connection, "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
     try:
         yield database
     finally:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import is_finite
 from nightledger.functions.parsing import DECIMAL, INTEGER
-from nightledger.functions.text import normalize_name, null_if_missing
+from nightledger.functions.text import as_column, holds_value, normalize_name, null_if_missing
 from nightledger.operators.joins import lookup_join
 from nightledger.sources.text_files import Location, file_id, scan_text, without_byte_order_mark
 from nightledger.storage.scratch import materialize
@@ -93,7 +93,7 @@ class CsvFiles:
         digits = F.trim(text)
         # 0 for an integer, 1 for another number, 2 for other text.
         generality = (
-            F.when(is_header | null_if_missing(text).isNull(), None)
+            F.when(is_header | ~holds_value("text"), None)
             .when(digits.rlike(rf"^{INTEGER}\z") & digits.try_cast("bigint").isNotNull(), 0)
             .when(digits.rlike(rf"^{DECIMAL}\z") & is_finite(digits.try_cast("double")), 1)
             .otherwise(2)
@@ -134,8 +134,8 @@ class CsvFiles:
         ).drop("first_record_no", "records", "offset", "record")
 
 
-def _apply(rows: DataFrame, columns: Sequence[str], function: Callable[[Column], Column]) -> DataFrame:
-    return rows.withColumns({name: function(F.col(name)) for name in columns})
+def _apply(rows: DataFrame, columns: Sequence[str], function: Callable[[str], Column]) -> DataFrame:
+    return rows.withColumns({name: function(name) for name in columns})
 
 
 def _cut_records(text: Column) -> Column:
@@ -149,18 +149,21 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(field: Column | str) -> Column:
+    field = as_column(field)
     inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _header(records: str) -> Column:
-    return F.transform(_fields(F.get(records, 0)), _unquote)
+def _names(header: Column) -> Column:
+    return F.transform(_fields(header), _unquote)
 
 
 def _runs_of_bodies(bodies: DataFrame) -> DataFrame:
-    cut = bodies.withColumn("records", _cut_records(without_byte_order_mark(F.col("body")))).drop("body")
-    return cut.withColumns({"first_record_no": F.lit(0).cast("bigint"), "header": _header("records")})
+    # The header is cut on its own, so that a query about headers does not pay for cutting the records.
+    cut = {"header": F.regexp_substr("body", F.lit(_RECORD)), "records": _cut_records(F.col("body"))}
+    runs = bodies.withColumn("body", without_byte_order_mark(F.col("body"))).withColumns(cut).drop("body")
+    return runs.withColumns({"header": _names(F.col("header")), "first_record_no": F.lit(0).cast("bigint")})
 
 
 def _runs_of_lines(lines: DataFrame) -> DataFrame:
@@ -192,7 +195,7 @@ def _runs_of_lines(lines: DataFrame) -> DataFrame:
     )
 
     runs = complete.unionByName(straddling)
-    headers = runs.where(F.col("first_record_no") == 0).select("path", _header("records").alias("header"))
+    headers = runs.where(F.col("first_record_no") == 0).select("path", _names(F.get("records", 0)).alias("header"))
     return lookup_join(runs, headers, ["path"], spread_by=["first_record_no"], how="inner")
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.definitions import defining_sql, with_shared_terms
 from nightledger.sources.tables import SCHEMAS, conform
 
+# How far two doubles may differ, since sums depend on the order of their terms.
+RELATIVE, ABSOLUTE = 1e-9, 1e-7
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -97,10 +100,22 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _alike(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)
+        return math.isclose(found, wanted, rel_tol=RELATIVE, abs_tol=ABSOLUTE)
     return found == wanted
 
 
+def _tables_alike(found: pa.Table, wanted: pa.Table) -> bool:
+    """The same comparison, column by column, which is much faster on large results."""
+    order = [(field.name, "ascending") for field in sorted(found.schema, key=lambda field: field.type == pa.float64())]
+
+    def columns_alike(a: pa.ChunkedArray, b: pa.ChunkedArray) -> bool:
+        if a.type != pa.float64():
+            return a.equals(b)
+        return a.is_null().equals(b.is_null()) and np.allclose(a.fill_null(0), b.fill_null(0), RELATIVE, ABSOLUTE)
+
+    return all(map(columns_alike, found.sort_by(order).columns, wanted.sort_by(order).columns))
+
+
 def differences(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Iterable[Sequence]) -> str:
     """How two collections of rows differ, regardless of row order; empty if they do not."""
     if isinstance(wanted, pa.Table):
@@ -108,6 +123,8 @@ def differences(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Iter
         columns = [[(field.name, str(field.type)) for field in table.schema] for table in (found, wanted)]
         if columns[0] != columns[1]:
             return f"columns {columns[0]} instead of {columns[1]}"
+        if _tables_alike(found, wanted):
+            return ""
     wanted = tuples(wanted) if isinstance(wanted, DataFrame | pa.Table) else list(wanted)
     found, wanted = sorted(tuples(found), key=_sort_key), sorted(wanted, key=_sort_key)
     unlike = [(a, b) for a, b in zip(found, wanted) if len(a) != len(b) or not all(map(_alike, a, b))]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.model import calendar
 from nightledger.model.star import build_star
-from nightledger.operators import joins
+from nightledger.operators import joins, sizing
 from nightledger.reports import queries
 from nightledger.sources.tables import SourceTables
 from tests.support import NO_BROADCAST, final_plan, settings
@@ -38,7 +38,8 @@ def test_reports_read_only_the_columns_they_use(spark, messy):
     assert columns == {"row_no", "listing_id", "date", "available", "id", "city"}
 
 
-def test_the_fact_shuffles_the_calendar_once_at_most(spark, messy):
+def test_the_fact_shuffles_the_calendar_once_at_most(spark, messy, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 1)
     sources = SourceTables(spark, messy).star_sources()
     assert not shuffle_keys(final_plan(build_star(sources).fact_daily_revenue))
     with settings(spark, NO_BROADCAST):
