@@ -1,4 +1,4 @@
-"""Guards for doubles that may be NaN, infinite or out of range."""
+"""Guards for numbers that may be null, NaN, infinite or out of range."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,8 @@ def clip(number: Column, low: Column | float, high: Column | float) -> Column:
 def log_price(price: Column | str) -> Column:
     """The natural logarithm of a positive, finite price; otherwise null."""
     return F.when(as_column(price) < float("inf"), F.log(price))
+
+
+def total(values: Column | str) -> Column:
+    """The sum over a group, and 0 rather than null if there is nothing to add."""
+    return F.coalesce(F.sum(values), F.lit(0))

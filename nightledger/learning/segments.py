@@ -35,8 +35,9 @@ def market_segments(calendar: DataFrame, listings: DataFrame, count: int = 6, se
 
 
 def _k_means(points: DataFrame, count: int, seed: int) -> _Centres:
+    """Extra seeding steps weigh the bulk of the market well, so that a few absurd prices do not use up centres."""
     vectors = points.withColumn("features", array_to_vector(F.array("x", "y")))
-    model = KMeans(k=count, seed=seed, weightCol="count", maxIter=60, tol=0.005).fit(vectors)
+    model = KMeans(k=count, seed=seed, weightCol="count", initSteps=4, maxIter=60, tol=0.01).fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 

@@ -16,7 +16,7 @@ from nightledger.model.dimensions import (
 )
 from nightledger.model.fact import daily_fact
 from nightledger.operators.joins import lookup_join
-from nightledger.operators.sizing import sized
+from nightledger.operators.sizing import repeatable, sized
 from nightledger.session import run_together
 from nightledger.sources.tables import Sources
 from nightledger.storage.scratch import materialize
@@ -44,17 +44,17 @@ class StarSchema:
 
     def flat_view(self) -> DataFrame:
         """Every fact row once, beside the attributes of its listing (without the description), location and date."""
-        fact = self.fact_daily_revenue
-        listings, few_listings = sized(self.dim_listing.drop("description").withColumnRenamed(SURROGATE_KEY, "listing_id"))
-        locations, few_locations = sized(self.dim_location)
+        fact, keys = self.fact_daily_revenue, ["listing_id", *COORDINATES]
+        listings = self.dim_listing.drop("description").withColumnRenamed(SURROGATE_KEY, "listing_id")
+        (listings, few_listings), (locations, few_locations) = sized(listings), sized(self.dim_location)
         if few_listings and few_locations:
             flat = fact.join(listings, "listing_id", "left").join(locations, list(COORDINATES), "left")
         else:
             # Both dimensions are first joined to the fact's distinct keys, so that the fact is shuffled only once.
-            keys = ["listing_id", *COORDINATES]
+            fact = repeatable(fact)
             placed = lookup_join(materialize(fact.select(*keys).distinct()), locations, COORDINATES, ["listing_id"])
-            measures = [name for name in fact.columns if name not in keys]
-            flat = lookup_join(fact, placed.join(listings, "listing_id", "left"), keys, measures, nulls_match=True)
+            described = placed.join(listings, "listing_id", "left")
+            flat = lookup_join(fact, described, keys, spread_by=fact.drop(*keys).columns, nulls_match=True)
         return flat.join(F.broadcast(self.dim_date), "date_id", "left")
 
 

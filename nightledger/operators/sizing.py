@@ -1,10 +1,10 @@
-"""Decisions that depend on how large a DataFrame is."""
+"""Decisions that depend on how large a DataFrame is, or how costly to compute again."""
 
 from pyspark.sql import DataFrame
 
 from nightledger.storage.scratch import materialize
 
-# Spark gives a task no less of a file than this, by default.
+# By default, Spark gives a task no less of a file than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -12,6 +12,11 @@ def _optimized_plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _plan_has(rows: DataFrame, step: str) -> bool:
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return _optimized_plan(rows).containsPattern(patterns.withName(step))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for rows read from files rests on the files' measured sizes."""
     return int(str(_optimized_plan(rows).stats().sizeInBytes()))
@@ -22,20 +27,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     The estimate ignores the rows that an explode adds, so it proves nothing for a plan that has one.
     """
-    spark = rows.sparkSession
-    generator = getattr(spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE()
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold and not _optimized_plan(rows).containsPattern(generator)
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold and not _plan_has(rows, "GENERATE")
 
 
 def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows and whether they may be broadcast. Where the estimate does not settle it, they are stored and measured."""
+    """The rows and whether they may be broadcast. If the estimate does not say so, they are stored and measured."""
     if fits_broadcast(rows):
         return rows, True
-    stored = materialize(rows)
+    stored = repeatable(rows)
     return stored, fits_broadcast(stored)
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read several times: stored, unless they are a plain scan already."""
+    is_costly = any(_plan_has(rows, step) for step in ("JOIN", "AGGREGATE", "WINDOW", "GENERATE"))
+    return materialize(rows) if is_costly else rows
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal the rows over all cores if they come from so few and small files that most cores would get none.
 

@@ -14,6 +14,7 @@ from nightledger.model.dimensions import keyed_listings, listing_dimension
 from nightledger.model.star import TABLE_KEYS, StarSchema, build_star
 from nightledger.operators.sizing import spread
 from nightledger.plans import ingest, inventory, loads
+from nightledger.quality.profiling import schema_drift
 from nightledger.sinks import csv_export
 from nightledger.sinks.database import Database, private_database
 from nightledger.sinks.warehouse import Warehouse
@@ -140,3 +141,13 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = SourceTables(spark, data_dir).export_files.withColumnRenamed("file_name", "path")
     types = CsvFiles.from_bodies(spread(archived, "file_id")).inferred_types().withColumnRenamed("path", "file_name")
     return types.select("file_id", "position", "file_name", "column_name", "inferred_type", "missing")
+
+
+def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns come and go, move or change their type between the exports of each source."""
+    return schema_drift(csv_schema_inference(spark, data_dir))
+
+
+def csv_scan(spark: SparkSession, data_dir: str, source: str = "listings") -> DataFrame:
+    """All columns of a source's files, those that the warehouse ignores too, with types inferred from every value."""
+    return CsvFiles.read(spark, _restored_source(spark, data_dir, source)).to_table()

@@ -5,15 +5,16 @@ coordinate is a violation even if the warehouse holds the same gap.
 """
 
 import logging
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from nightledger.functions.numbers import total
 from nightledger.model.dimensions import BUSINESS_KEY, COORDINATES, SURROGATE_KEY
 from nightledger.model.star import StarSchema
 from nightledger.operators.dedup import first_known_values
 from nightledger.operators.joins import equi_join, lookup_join, missing_keys
+from nightledger.operators.merge import union_all
 from nightledger.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -39,16 +40,24 @@ def expected_coordinates(listings: DataFrame, dim_listing: DataFrame) -> DataFra
     return keyed.select(F.col(SURROGATE_KEY).alias("listing_id"), *(F.col(c).alias(f"{c}_raw") for c in COORDINATES))
 
 
+def _placements(fact: DataFrame, listings: DataFrame, dim_listing: DataFrame) -> DataFrame:
+    """The fact reduced to ``fact_rows`` per key and coordinates, beside the expected coordinates."""
+    placed = _count_by_listing(fact, "fact_rows", *COORDINATES)
+    return placed.join(expected_coordinates(listings, dim_listing), "listing_id", "left")
+
+
 def _is_misplaced() -> Column:
     agrees = (F.col("latitude") == F.col("latitude_raw")) & (F.col("longitude") == F.col("longitude_raw"))
     return ~F.coalesce(agrees, F.lit(False))
 
 
 def coordinate_mismatches(fact: DataFrame, listings: DataFrame, dim_listing: DataFrame) -> DataFrame:
-    """The fact rows whose coordinates are not the expected ones, rows without a listing included."""
-    return lookup_join(fact, expected_coordinates(listings, dim_listing), ["listing_id"], fact.columns).where(
-        _is_misplaced()
-    )
+    """The fact rows whose coordinates are not the expected ones, rows without a listing included.
+
+    The comparison is made once per key and coordinates. Few of those fail, so fetching their rows seldom needs a shuffle.
+    """
+    misplaced = _placements(fact, listings, dim_listing).where(_is_misplaced()).drop("fact_rows")
+    return lookup_join(fact, misplaced, ["listing_id", *COORDINATES], fact.columns, "inner", nulls_match=True)
 
 
 def row_counts(calendar: DataFrame, fact: DataFrame) -> DataFrame:
@@ -60,33 +69,24 @@ def _count_by_listing(rows: DataFrame, name: str, *also: str) -> DataFrame:
     return rows.groupBy("listing_id", *also).agg(F.count("*").alias(name))
 
 
-def _total(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0))
-
-
 def _compare_counts(calendar_counts: DataFrame, fact_counts: DataFrame) -> DataFrame:
     both = calendar_counts.unionByName(fact_counts, allowMissingColumns=True).groupBy("listing_id")
-    counts = both.agg(_total("calendar_rows").alias("calendar_rows"), _total("fact_rows").alias("fact_rows"))
+    counts = both.agg(total("calendar_rows").alias("calendar_rows"), total("fact_rows").alias("fact_rows"))
     return counts.withColumn("extra_rows", F.col("fact_rows") - F.col("calendar_rows"))
 
 
-def _fact_placements(sources: Sources, star: StarSchema) -> DataFrame:
-    """The fact reduced to counts per key and coordinates, beside the expected ones. One scan serves two checks."""
-    placed = _count_by_listing(star.fact_daily_revenue, "fact_rows", *COORDINATES)
-    return placed.join(expected_coordinates(sources.listings, star.dim_listing), "listing_id", "left")
-
-
 def check_report(sources: Sources, star: StarSchema) -> DataFrame:
-    """Four rows of ``check_no``, ``check_name``, ``violations`` and ``passed``."""
+    """Four rows of ``check_no``, ``check_name``, ``violations`` and ``passed``, from a single scan of the fact."""
+    placements = _placements(star.fact_daily_revenue, sources.listings, star.dim_listing)
     tallies = [
         missing_listing_ids(sources.listings, star.dim_listing).select(F.lit(1).alias("ids")),
         missing_location_pairs(sources.listings, star.dim_location).select(F.lit(1).alias("pairs")),
-        _fact_placements(sources, star).select("fact_rows", F.when(_is_misplaced(), F.col("fact_rows")).alias("misplaced")),
+        placements.select("fact_rows", F.when(_is_misplaced(), F.col("fact_rows")).alias("misplaced")),
         sources.calendar.agg(F.count("*").alias("calendar_rows")),
     ]
-    violations = [_total("ids"), _total("pairs"), _total("misplaced"), F.abs(_total("fact_rows") - _total("calendar_rows"))]
-    totals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies).agg(F.array(*violations).alias("all"))
-    return totals.select(F.posexplode("all").alias("place", "violations")).select(
+    surplus = F.abs(total("fact_rows") - total("calendar_rows"))
+    violations = union_all(tallies).agg(F.array(total("ids"), total("pairs"), total("misplaced"), surplus).alias("all"))
+    return violations.select(F.posexplode("all").alias("place", "violations")).select(
         (F.col("place") + 1).alias("check_no"),
         F.get(F.lit(list(CHECK_NAMES)), "place").alias("check_name"),
         "violations",
@@ -109,8 +109,9 @@ def offending_keys(check: str, sources: Sources, star: StarSchema) -> DataFrame:
     if check == "location_pairs":
         return missing_location_pairs(sources.listings, star.dim_location)
     if check == "fact_coordinates":
-        return _fact_placements(sources, star).where(_is_misplaced())
+        return _placements(star.fact_daily_revenue, sources.listings, star.dim_listing).where(_is_misplaced())
     keys = star.dim_listing.select(F.col(BUSINESS_KEY).alias("listing_id"), SURROGATE_KEY)
     expected = equi_join(_count_by_listing(sources.calendar, "calendar_rows"), keys, ["listing_id"], nulls_match=True)
     expected = expected.select(F.col(SURROGATE_KEY).alias("listing_id"), "calendar_rows")
-    return _compare_counts(expected, _count_by_listing(star.fact_daily_revenue, "fact_rows")).where("extra_rows != 0")
+    counts = _compare_counts(expected, _count_by_listing(star.fact_daily_revenue, "fact_rows"))
+    return counts.where(F.col("extra_rows") != 0)

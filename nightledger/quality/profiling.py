@@ -1,19 +1,21 @@
 """What the sources hold before a load: gaps, repeats and ids that do not line up."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.functions.numbers import total
 from nightledger.functions.text import normalize_name
 from nightledger.model.calendar import dated_rows
+from nightledger.operators.dedup import first_per_key
+from nightledger.operators.merge import union_all
 from nightledger.sources.tables import Sources
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, the exact number of distinct values and the length of the longest text."""
-    return reduce(DataFrame.unionByName, (_profile(source, rows) for source, rows in tables.items()))
+    return union_all(_profile(source, rows) for source, rows in tables.items())
 
 
 def _profile(source: str, rows: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def _profile(source: str, rows: DataFrame) -> DataFrame:
             F.lit(source).alias("source"),
             F.lit(name).alias("column_name"),
             row_count.alias("row_count"),
-            (row_count - F.zeroifnull(F.sum(F.when(F.isnotnull(name), F.col("_times"))))).alias("null_count"),
+            (row_count - total(F.when(F.isnotnull(name), F.col("_times")))).alias("null_count"),
             F.count(name).alias("distinct_count"),
             (F.max(F.length(name)) if kind == "string" else F.lit(None).cast("int")).alias("max_length"),
         )
@@ -56,7 +58,7 @@ def repeated_keys(sources: Sources) -> DataFrame:
             F.max("last_row_no").alias("last_row_no"),
         )
         reports.append(per_key.where(F.col("copies") > 1).select(F.lit(source).alias("source"), "*"))
-    return reduce(DataFrame.unionByName, reports)
+    return union_all(reports)
 
 
 def referential_gaps(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def referential_gaps(calendar: DataFrame, listings: DataFrame, details: DataFram
         "listing_rows": listings.select(F.col("id").alias("listing_id")),
         "detail_rows": details.select(F.col("id").alias("listing_id")),
     }
-    tagged = reduce(DataFrame.unionByName, (rows.withColumn("origin", F.lit(n)) for n, rows in enumerate(ids.values())))
+    tagged = union_all(rows.withColumn("origin", F.lit(n)) for n, rows in enumerate(ids.values()))
     counts = (
         tagged.where(F.col("listing_id").isNotNull())
         .groupBy("listing_id")
@@ -99,3 +101,18 @@ def coverage_gaps(calendar: DataFrame) -> DataFrame:
         F.date_sub("date", 1).alias("gap_end"),
         (F.datediff("date", "before") - 1).alias("missing_days"),
     )
+
+
+def schema_drift(column_types: DataFrame) -> DataFrame:
+    """Per ``file_name`` and column, from each file's inferred types: how many files have it, in which type, and where."""
+    kinds = [F.count_if(F.col("inferred_type") == kind).alias(f"as_{kind}") for kind in ("bigint", "double", "string")]
+    named = column_types.withColumn("column_name", normalize_name("column_name"))
+    columns = first_per_key(named, ["file_id", "column_name"], ["position"]).groupBy("file_name", "column_name").agg(
+        F.count("*").alias("files_with"),
+        *kinds,
+        F.count_distinct("position").alias("positions"),
+        F.count_if(F.col("position") == 1).alias("files_led"),
+    )
+    # Every file with a header has exactly one first column.
+    files = F.sum("files_led").over(Window.partitionBy("file_name"))
+    return columns.withColumn("files_without", files - F.col("files_with")).drop("files_led")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from nightledger.model.calendar import clean_calendar
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.merge import union_all
 from nightledger.operators.sizing import spread
 from nightledger.sources.tables import Sources
 from nightledger.storage.scratch import materialize
 
+_TRACE = ("source", "reason", "row_no", "listing_id")
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -19,6 +22,18 @@ class Screened:
     kept: Sources
     rejected: dict[str, DataFrame]
 
+    def summary(self) -> DataFrame:
+        """Per source and reason: the rejected rows, the listings they name, and the first row to look at."""
+        rejected = union_all(
+            rows.withColumnRenamed("id", "listing_id").withColumn("source", F.lit(source)).select(*_TRACE)
+            for source, rows in self.rejected.items()
+        )
+        return rejected.groupBy("source", "reason").agg(
+            F.count("*").alias("rejected_rows"),
+            F.count_distinct("listing_id").alias("listings"),
+            F.min("row_no").alias("first_row_no"),
+        )
+
 
 def screen(sources: Sources) -> Screened:
     """Split listings and calendar so that every row is either kept or rejected, and the kept ones pass all checks."""

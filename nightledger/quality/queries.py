@@ -1,14 +1,15 @@
 """Quality reports over the source tables in ``data_dir``."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.model.dimensions import BUSINESS_KEY, COORDINATES, keyed_listings
-from nightledger.model.fact import traced_facts
-from nightledger.model.star import build_star
-from nightledger.quality import anomalies, checks, profiling
+from nightledger.model.fact import daily_fact, traced_facts
+from nightledger.model.star import assign_keys, build_star
+from nightledger.quality import anomalies, audits, checks, profiling, quarantine
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.scratch import materialize, materialize_measured
 
@@ -64,6 +65,26 @@ def check_fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where(F.col("extra_rows") != 0)
 
 
+def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema and count the rows that break each of its primary and foreign keys."""
+    star = build_star(SourceTables(spark, data_dir).star_sources())
+    keys_only = materialize(star.fact_daily_revenue.select("listing_id", *COORDINATES, "date_id"))
+    return audits.integrity_report(replace(star, fact_daily_revenue=keys_only))
+
+
+def fact_measure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, whether the fact adds up to the same nights and prices as the calendar."""
+    tables = SourceTables(spark, data_dir)
+    keyed, dates = assign_keys(tables.calendar, tables.listings)
+    fact = daily_fact(tables.calendar, tables.listings, keyed, dates)
+    return audits.measure_reconciliation(tables.calendar, fact, dates)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a rebuild would set aside, and why, without loading anything."""
+    return quarantine.screen(SourceTables(spark, data_dir).star_sources()).summary()
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the longest text of every source column."""
     sources = SourceTables(spark, data_dir).star_sources()

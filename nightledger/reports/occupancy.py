@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start, season
+from nightledger.model.bookings import availability_changes, booking_events
 from nightledger.model.calendar import NIGHT_KEY, dated_rows, nights
 from nightledger.model.listings import listing_cities, per_listing
 from nightledger.model.measures import night_totals, occupancy_rate, summed
@@ -107,3 +108,26 @@ def booking_pace(updates: DataFrame, days_ahead: Sequence[int] = PACE_DAYS) -> D
     ]
     monthly = states.groupBy(month_start("date").alias("month")).agg(F.array(*cutoffs).alias("cutoffs"))
     return monthly.select("month", F.inline("cutoffs"))
+
+
+def cancellations(updates: DataFrame, details: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per city and month of stay: nights booked, nights given back, and those given back under ``late_days`` ahead."""
+    booked = F.col("event") == "booked"
+    counts = ("booked_nights", "cancelled_nights", "cancelled_late")
+    return (
+        booking_events(availability_changes(updates))
+        .groupBy("listing_id", month_start("date").alias("month"))
+        .agg(
+            F.count_if(booked).alias("booked_nights"),
+            F.count_if(~booked).alias("cancelled_nights"),
+            F.count_if(~booked & (F.col("lead_days") < late_days)).alias("cancelled_late"),
+            F.sum(F.when(booked, F.col("lead_days"))).alias("lead_days"),
+        )
+        .join(listing_cities(details), "listing_id", "left")
+        .groupBy("city", "month")
+        .agg(
+            *summed(*counts),
+            (F.sum("cancelled_nights") / F.sum("booked_nights")).alias("cancellation_rate"),
+            (F.sum("lead_days") / F.sum("booked_nights")).alias("mean_lead_days"),
+        )
+    )

@@ -63,6 +63,12 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.booking_pace(SourceTables(spark, data_dir).calendar_updates)
 
 
+def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many booked nights are given back, per city and month, and how far ahead guests book."""
+    tables = SourceTables(spark, data_dir)
+    return occupancy.cancellations(tables.calendar_updates, tables.listings_details)
+
+
 def occupied_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays: unbroken runs of occupied nights, with their value."""
     tables = SourceTables(spark, data_dir)

@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Calendars compress to about three bytes a row, so a split of the default size would hold forty million.
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

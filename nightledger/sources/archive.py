@@ -10,14 +10,21 @@ from nightledger.session import run_together
 from nightledger.sources.exports import LAYOUTS, ExportLocations
 from nightledger.storage.files import Folder, escape_glob
 
+# Spark lists a tree with one task per entry of the first level that has more than 32. A level of this many shelves
+# keeps that from being one task per file.
+_FEWEST_SHELVES = 40
+
 
 def restore_files(archive: DataFrame, folder: str) -> str:
-    """Add each ``body`` to the folder as a file under ``file_id=<number>``; returns the location to read them from.
+    """Add each ``body`` to the folder tree as a file under ``file_id=<number>``; returns the location to read.
 
     Spark ends every file with one more line break, which means nothing in CSV or JSON.
     """
-    Folder(archive.sparkSession, folder).create()
-    spread(archive.select("file_id", "body"), "file_id").write.mode("append").partitionBy("file_id").text(folder)
+    spark = archive.sparkSession
+    shelf = F.pmod(F.xxhash64("file_id"), F.lit(max(_FEWEST_SHELVES, 4 * spark.sparkContext.defaultParallelism)))
+    files = spread(archive.select(shelf.alias("shelf"), "file_id", "body"), "shelf")
+    Folder(spark, folder).create()
+    files.write.mode("append").partitionBy("shelf", "file_id").text(folder)
     return escape_glob(folder)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import parse_date, parse_decimal, parse_integer, parse_price
+from nightledger.operators.merge import union_all
 from nightledger.session import run_together
 from nightledger.sources import geojson
 from nightledger.sources.csv_files import CsvFiles
@@ -109,7 +110,7 @@ class Export:
     def lacking_columns(self) -> DataFrame:
         """``source``, ``path`` and ``column_name`` for every required column that a file does not have."""
         lacking = [files.lacking_columns().select(F.lit(name).alias("source"), "*") for name, files in self.csv.items()]
-        return reduce(DataFrame.unionByName, lacking)
+        return union_all(lacking)
 
     def completeness(self) -> DataFrame:
         """Per source and required column: its ``records``, and in how many the value is ``missing``.
@@ -125,4 +126,4 @@ class Export:
             .select(F.lit(source).alias("source"), "column_name", "records", "missing")
             for source, (rows, columns) in texts.items()
         ]
-        return reduce(DataFrame.unionByName, counted)
+        return union_all(counted)

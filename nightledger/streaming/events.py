@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.functions.dates import DAY, HOUR, MINUTE, month_start, seconds, time_slot
+from nightledger.functions.dates import DAY, MINUTE, month_start, seconds, time_slot
 from nightledger.functions.parsing import occupied_flag, parse_price
-from nightledger.model.calendar import NIGHT_KEY, dated_rows
+from nightledger.model.bookings import availability_changes, booking_events
+from nightledger.model.calendar import NIGHT_KEY
 from nightledger.model.measures import summed
 from nightledger.operators.joins import pairing_join
-from nightledger.operators.sequences import Timeline
 from nightledger.session import run_together
-from nightledger.sources.feeds import CHANGE_ORDER
 from nightledger.storage.scratch import materialize, materialize_measured
 from nightledger.storage.tables import TableStore, part_name, parts_of
 from nightledger.streaming.runner import Pace, read_feed, start
@@ -31,26 +30,12 @@ def _month_of(moment):
     return month_start(F.to_date(moment))
 
 
-def booking_events(changes: DataFrame) -> DataFrame:
-    """The distinct changes that flip their night between free and occupied. A night starts out free."""
-    timeline = Timeline(NIGHT_KEY, CHANGE_ORDER, time_slot("changed_at", HOUR))
-    flips = timeline.with_previous(changes, "occupied_flag", "before").where(F.col("occupied_flag") != F.zeroifnull("before"))
-    return flips.select(
-        "update_id",
-        *NIGHT_KEY,
-        "changed_at",
-        F.when(F.col("occupied_flag") == 1, "booked").otherwise("cancelled").alias("event"),
-        F.datediff("date", F.to_date("changed_at")).alias("lead_days"),
-    )
-
-
 def track_bookings(store: TableStore, calendar_feed: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the bookings and cancellations current by deriving them anew for just the nights that a batch mentions."""
     month = month_start("date")
 
     def stage(batch: DataFrame):
-        changes = dated_rows(batch).select(*NIGHT_KEY, *CHANGE_ORDER, "occupied_flag").distinct()
-        changes, measured = materialize_measured(changes, months=F.collect_set(part_name(month)))
+        changes, measured = materialize_measured(availability_changes(batch), months=F.collect_set(part_name(month)))
         months, mentioned = measured["months"], changes.select(*NIGHT_KEY).distinct()
         earlier = _stored(store, AVAILABILITY_LOG, months, changes).join(mentioned, list(NIGHT_KEY), "left_semi")
         revised = booking_events(changes.unionByName(earlier).distinct())

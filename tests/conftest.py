@@ -19,7 +19,13 @@ def pytest_addoption(parser):
 def spark():
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # Test jobs are too short for the JVM's optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -75,8 +75,8 @@ def test_lookup_ingest(spark, folder):
     assert_rows(queries.lookup_csv_ingest(spark, folder), wanted)
 
 
-def test_schema_inference(spark, folder):
-    wanted = []
+def inferred_columns(folder: str) -> list[tuple]:
+    columns = []
     for file in read_source(folder, "export_files"):
         header, rows = plain.csv_rows(file["body"])
         for place, name in enumerate(header):
@@ -84,8 +84,33 @@ def test_schema_inference(spark, folder):
             is_integer = values and all(plain.read_integer(value) is not None for value in values)
             is_number = all(value is None or plain.read_decimal(value) is not None for value in values)
             kind = "bigint" if is_integer else "double" if is_number else "string"
-            wanted.append((file["file_id"], place + 1, file["file_name"], name, kind, values.count(None)))
-    assert_rows(queries.csv_schema_inference(spark, folder), wanted)
+            columns.append((file["file_id"], place + 1, file["file_name"], name, kind, values.count(None)))
+    return columns
+
+
+def test_schema_inference(spark, folder):
+    assert_rows(queries.csv_schema_inference(spark, folder), inferred_columns(folder))
+
+
+def test_schema_drift(spark, folder):
+    files, sightings = defaultdict(set), defaultdict(dict)
+    for file_id, position, file_name, name, kind, _ in inferred_columns(folder):
+        files[file_name].add(file_id)
+        sightings[file_name, name.strip().lower()].setdefault(file_id, (position, kind))
+    wanted = []
+    for (file_name, name), seen in sightings.items():
+        positions, kinds = zip(*seen.values())
+        by_kind = map(kinds.count, ("bigint", "double", "string"))
+        wanted.append((file_name, name, len(seen), *by_kind, len(set(positions)), len(files[file_name]) - len(seen)))
+    assert_rows(queries.export_schema_drift(spark, folder), wanted)
+
+
+def test_a_scan_without_a_schema_keeps_every_column_and_value(spark, sample):
+    table = queries.csv_scan(spark, sample)
+    assert {("id", "bigint"), ("latitude", "double"), ("name", "string")} < set(table.dtypes)
+    readers = {"bigint": plain.read_integer, "double": plain.read_decimal, "string": lambda text: text}
+    rows = plain.csv_records(read_source(sample, "export_files"), "listings", table.columns)
+    assert_rows(table, [tuple(readers[kind](row[name]) for name, kind in table.dtypes) for row in rows])
 
 
 def test_completeness_of_the_five_sources(spark, folder):

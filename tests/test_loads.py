@@ -12,7 +12,7 @@ from nightledger.errors import SPARK_FAILURES, CheckFailed, MalformedSource
 from nightledger.model import queries as model_queries
 from nightledger.model.star import FACT, TABLE_KEYS, build_star
 from nightledger.plans import loads, queries
-from nightledger.quality import checks
+from nightledger.quality import audits, checks
 from nightledger.quality.quarantine import screen
 from nightledger.sinks.warehouse import Warehouse
 from nightledger.sources.exports import LAYOUTS, ExportLocations
@@ -181,6 +181,25 @@ def test_the_checks_look_at_the_built_tables_themselves(spark, messy):
     assert [row[2] for row in tuples(checks.check_report(sources, damaged))] == [1, 1, lost + moved, dropped]
 
 
+def test_the_audits_find_damage_that_the_checks_overlook(spark, messy):
+    sources = screen(SourceTables(spark, messy).star_sources()).kept
+    star = build_star(sources)
+    dates, first_day = star.dim_date, F.col("date_id") == 1
+    fact = star.fact_daily_revenue.withColumn("daily_price", F.when(first_day, -1.5).otherwise(F.col("daily_price")))
+    damaged = replace(star, fact_daily_revenue=fact, dim_date=dates.where("date_id != 2").union(dates.where(first_day)))
+    assert checks.first_failure(checks.check_report(sources, damaged)) is None
+    assert_rows(
+        audits.integrity_report(damaged).where("violations > 0"),
+        [
+            ("dim_date", "keys_are_1_to_n", 2),
+            ("dim_date", "date_is_unique", 1),
+            (FACT, "date_exists", fact.where("date_id = 2").count()),
+        ],
+    )
+    differing = audits.measure_reconciliation(sources.calendar, fact, dates).where("NOT agrees").select("month")
+    assert_rows(differing, dates.where(first_day).select(F.trunc("full_date", "month")))
+
+
 def test_rejected_rows_are_kept_unchanged_and_a_failed_refresh_changes_nothing(spark, messy, warehouse):
     sources = SourceTables(spark, messy).star_sources()
     loaded = loads.rebuild_with_quarantine(sources, warehouse)
