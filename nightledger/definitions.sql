@@ -11,15 +11,16 @@ constants AS (
 -- Every date and price text with its reading.
 date_texts AS (
     SELECT text,
-        CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND text >= '0001' THEN try_cast(text AS DATE) END AS value,
+        CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND text >= '0001'
+            THEN try_cast(text AS DATE) END AS value,
         value IS NULL AND NOT list_contains(markers, text) AS malformed
     FROM (SELECT date FROM calendar UNION SELECT date FROM calendar_updates) AS texts(text), constants
 ),
 price_texts AS (
     SELECT text,
         regexp_replace(regexp_replace(text, '[$,]', '', 'g'), padding, '', 'g') AS digits,
-        CASE WHEN regexp_full_match(digits, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(digits AS DOUBLE))
-            THEN try_cast(digits AS DOUBLE) END AS value,
+        CASE WHEN regexp_full_match(digits, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND isfinite(try_cast(digits AS DOUBLE)) THEN try_cast(digits AS DOUBLE) END AS value,
         value IS NULL AND NOT list_contains(markers, text) AS malformed
     FROM (SELECT price FROM calendar UNION SELECT price FROM calendar_updates) AS texts(text), constants
 ),
@@ -49,7 +50,8 @@ updated_nights AS (
 current_nights AS (
     SELECT listing_id, date, daily_price, occupied_flag, update_id FROM updated_nights
     UNION ALL
-    SELECT listing_id, date, daily_price, occupied_flag, NULL FROM first_nights ANTI JOIN updated_nights USING (listing_id, date)
+    SELECT listing_id, date, daily_price, occupied_flag, NULL
+    FROM first_nights ANTI JOIN updated_nights USING (listing_id, date)
 ),
 
 -- Listings, their feed, their details and their boroughs.
@@ -128,7 +130,8 @@ location_dimension AS (
 described_dates AS (
     SELECT full_date, day(full_date)::INT AS day, month(full_date)::INT AS month, quarter(full_date)::INT AS quarter,
         year(full_date)::INT AS year, weekofyear(full_date)::INT AS week, coalesce(season, 'Fall') AS season
-    FROM (SELECT value FROM date_texts UNION SELECT NULL) AS dates(full_date) LEFT JOIN seasons ON month_no = month(full_date)
+    FROM (SELECT value FROM date_texts UNION SELECT NULL) AS dates(full_date)
+    LEFT JOIN seasons ON month_no = month(full_date)
 ),
 date_dimension AS (
     SELECT row_number() OVER (ORDER BY full_date NULLS LAST) AS date_id, d.*
@@ -153,7 +156,8 @@ misplaced_facts AS (
 check_results AS (
     SELECT *, violations = 0 AS passed FROM (VALUES
         (1, 'listing_ids', (
-            SELECT count(*) FROM (SELECT DISTINCT id FROM listing_rows) ANTI JOIN listing_dimension ON id = "ListingID_BK")),
+            SELECT count(*) FROM (SELECT DISTINCT id FROM listing_rows)
+            ANTI JOIN listing_dimension ON id = "ListingID_BK")),
         (2, 'location_pairs', (
             SELECT count(*) FROM (SELECT DISTINCT latitude, longitude FROM listing_rows)
             ANTI JOIN location_dimension USING (latitude, longitude))),

@@ -36,7 +36,8 @@ def date_attributes(date: Column | str) -> list[Column]:
 
 
 def month_start(date: Column | str) -> Column:
-    return F.trunc(date, "month")
+    """The first day of the month of a date or a zoneless timestamp."""
+    return F.trunc(as_column(date).cast("date"), "month")
 
 
 def iso_weekday(date: Column | str) -> Column:

@@ -15,28 +15,27 @@ KM_PER_DEGREE = 111.195
 FEATURE_KEY = ["file_id", "feature_no"]
 
 
-def _areas_only(features: DataFrame) -> DataFrame:
-    return features.where(F.col("geometry_type").isin("Polygon", "MultiPolygon")).select(*FEATURE_KEY, "neighbourhood", "polygons")
+def _inside(homes: DataFrame, features: DataFrame, *labels: str) -> DataFrame:
+    return polygons.points_in_shapes(homes, "listing_id", "longitude", "latitude", features, [*FEATURE_KEY, *labels])
 
 
 def match_listings(listings: DataFrame, details: DataFrame, features: DataFrame) -> DataFrame:
     """The first feature that each listing lies in, and whether its name ``agrees`` with the stated neighbourhood."""
     homes = per_listing(listings, *COORDINATES)
-    inside = polygons.points_in_shapes(homes, "listing_id", "longitude", "latitude", features, [*FEATURE_KEY, "neighbourhood"])
-    first = first_per_key(inside.drop(*COORDINATES), ["listing_id"], FEATURE_KEY)
+    first = first_per_key(_inside(homes, features, "neighbourhood").drop(*COORDINATES), ["listing_id"], FEATURE_KEY)
     return (
         homes.join(first, "listing_id", "left")
         .join(listing_places(details), "listing_id", "left")
-        .select("listing_id", *FEATURE_KEY, normalize_name("neighbourhood").alias("found"), F.col("neighborhood").alias("stated"))
-        .withColumn("agrees", F.col("found") == F.col("stated"))
+        .withColumns({"found": normalize_name("neighbourhood"), "stated": F.col("neighborhood")})
+        .select("listing_id", *FEATURE_KEY, "found", "stated", (F.col("found") == F.col("stated")).alias("agrees"))
     )
 
 
 def listing_density(listings: DataFrame, features: DataFrame) -> DataFrame:
     """Each polygon feature's area, the listings inside it, their number per km² and their median default price."""
-    shapes = materialize(_areas_only(features))
-    homes = per_listing(listings, *COORDINATES, "price")
-    inside = polygons.points_in_shapes(homes, "listing_id", "longitude", "latitude", shapes, FEATURE_KEY)
+    areas = features.where(F.col("geometry_type").isin("Polygon", "MultiPolygon"))
+    shapes = materialize(areas.select(*FEATURE_KEY, "neighbourhood", "polygons"))
+    inside = _inside(per_listing(listings, *COORDINATES, "price"), shapes)
     prices = materialize(inside.groupBy(*FEATURE_KEY, "price").agg(F.count("*").alias("listings")))
     counts = prices.groupBy(*FEATURE_KEY).agg(F.sum("listings").alias("listings"))
     medians = exact_quantiles(prices, FEATURE_KEY, "price", {"median_price": 0.5}, weight=F.col("listings"))

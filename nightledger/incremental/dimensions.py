@@ -10,6 +10,7 @@ from nightledger.model.dimensions import (
     SURROGATE_KEY,
     date_dimension,
     distinct_dates,
+    keyed_listings,
     listing_dimension,
 )
 from nightledger.operators.dedup import first_per_key, last_per_key
@@ -44,6 +45,11 @@ def tracked_dimension(keyed: DataFrame, details: DataFrame) -> DataFrame:
     return listing_dimension(keyed, details, *_TRACKING).fillna({"delisted": False})
 
 
+def store_listings(store: TableStore, listings: DataFrame, details: DataFrame) -> int:
+    with scratch_scope(store.spark):
+        return store.replace(LISTINGS, tracked_dimension(keyed_listings(listings), details))
+
+
 def key_new_listings(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     """The earliest update of each id that the dimension lacks, with the next surrogate keys in order of arrival."""
     earliest = first_per_key(updates.where(F.col("id").isNotNull()), ["id"], ARRIVAL_ORDER)
@@ -52,7 +58,7 @@ def key_new_listings(dimension: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_listing_updates(store: TableStore, updates: DataFrame, details: DataFrame) -> None:
-    """Bring the stored listing dimension up to date. No row is deleted, and an older update never undoes a newer one."""
+    """Bring the stored listing dimension up to date. No row is deleted, and a late update never undoes a newer one."""
     stored = store.read(LISTINGS)
     with scratch_scope(store.spark):
         new = key_new_listings(stored, updates).select("id", SURROGATE_KEY)

@@ -76,8 +76,8 @@ def purge_delisted(store: TableStore, updates: DataFrame) -> DataFrame:
 
     Returns, for each listing off the market, ``delisted_on``, ``deleted_rows`` and ``remaining_rows``.
     """
-    off_market = latest_listing_updates(updates).where("delisted")
-    off_market = materialize(off_market.select(F.col("id").alias("listing_id"), F.to_date("changed_at").alias("delisted_on")))
+    delistings = latest_listing_updates(updates).where("delisted").withColumnRenamed("id", "listing_id")
+    off_market = materialize(delistings.select("listing_id", F.to_date("changed_at").alias("delisted_on")))
     is_due = F.coalesce(F.col("delisted_on") < parse_date("date"), F.lit(False))
 
     before = lookup_join(store.read(CALENDAR), off_market, ["listing_id"], ["row_no"], "inner")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start
 from nightledger.functions.parsing import parse_date
-from nightledger.model.calendar import NIGHT_KEY, dated_rows, nights
+from nightledger.model.calendar import NIGHT_KEY, current_nights, latest_changes
 from nightledger.model.measures import night_totals
-from nightledger.operators.dedup import last_per_key
 from nightledger.operators.merge import upsert
 from nightledger.session import run_together
 from nightledger.sources.feeds import CHANGE_ORDER
+from nightledger.sources.tables import declared_schema
 from nightledger.storage.scratch import materialize_measured, scratch_scope
-from nightledger.storage.tables import Snapshot, TableStore, part_name
+from nightledger.storage.tables import Snapshot, TableStore, no_rows, part_name
 
 log = logging.getLogger(__name__)
 
@@ -22,22 +22,11 @@ NIGHTS = "nights"
 QUARANTINE = "quarantined_updates"
 SUMMARY = "monthly_summary"
 
-_STATE = (*NIGHT_KEY, "daily_price", "occupied_flag")
-
-
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """The state that the updates leave each night in."""
-    return last_per_key(dated_rows(updates).select(*_STATE, *CHANGE_ORDER), NIGHT_KEY, CHANGE_ORDER)
-
-
-def current_nights(calendar: DataFrame, updates: DataFrame | None = None) -> DataFrame:
-    """Every night's state, with the ``changed_at`` and ``update_id`` of the update that set it, if one did."""
-    unchanged = {"changed_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
-    listed = nights(calendar).select(*_STATE).withColumns(unchanged)
-    return listed if updates is None else upsert(listed, latest_changes(updates), NIGHT_KEY, CHANGE_ORDER)
-
 
 def store_nights(store: TableStore, calendar: DataFrame, updates: DataFrame | None = None) -> int:
+    """Store the calendar's nights, with any updates that are known already; returns how many there are."""
+    if updates is None:
+        updates = no_rows(store.spark, declared_schema("calendar_updates"))
     return store.replace(NIGHTS, current_nights(calendar, updates), month_start("date"))
 
 
@@ -46,7 +35,7 @@ def stage_delivery(store: TableStore, delivery: DataFrame) -> tuple[Snapshot, li
     month = month_start("date")
     changes, measured = materialize_measured(latest_changes(delivery), months=F.collect_set(part_name(month)))
     months = sorted(measured["months"])
-    merged = upsert(store.read(NIGHTS, months), changes, NIGHT_KEY, CHANGE_ORDER) if store.has(NIGHTS) else changes
+    merged = upsert(store.read_or_empty(NIGHTS, months, like=changes), changes, NIGHT_KEY, CHANGE_ORDER)
     return store.stage_change(NIGHTS, merged, month, replacing=months), months
 
 
@@ -54,8 +43,7 @@ def merge_delivery(store: TableStore, delivery: DataFrame) -> None:
     """Merge calendar changes into the stored nights. Those without a listing or a real date are quarantined, once."""
     reason = F.when(F.isnull("listing_id"), "missing_listing").when(parse_date("date").isNull(), "unusable_date")
     rejected = delivery.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
-    if store.has(QUARANTINE):
-        rejected = rejected.join(store.read(QUARANTINE), "update_id", "left_anti")
+    rejected = rejected.join(store.read_or_empty(QUARANTINE, like=rejected), "update_id", "left_anti")
     with scratch_scope(store.spark):
         staged = run_together(
             {
@@ -64,7 +52,7 @@ def merge_delivery(store: TableStore, delivery: DataFrame) -> None:
             }
         )
     store.commit(staged)
-    log.info("Rewrote %d nights and quarantined %d updates", staged[NIGHTS].rows_written, staged[QUARANTINE].rows_written)
+    log.info("Rewrote %d nights and quarantined %d updates", *(table.rows_written for table in staged.values()))
 
 
 def _summarize(stored_nights: DataFrame) -> DataFrame:
@@ -78,7 +66,7 @@ def store_summary(store: TableStore) -> int:
 
 
 def refresh_summary(store: TableStore, delivery: DataFrame) -> list[str]:
-    """Merge a delivery into the nights and summarize the months it touches anew, in one commit; returns those months."""
+    """Merge a delivery into the nights and, in the same commit, summarize its months anew; returns those months."""
     with scratch_scope(store.spark):
         merged, months = stage_delivery(store, delivery)
     summary = store.stage_change(SUMMARY, _summarize(store.read(merged, months)), F.col("month"), replacing=months)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import month_start
 from nightledger.incremental import dimensions, facts, history, nights
 from nightledger.model.calendar import dated_rows
-from nightledger.model.dimensions import COORDINATES, keyed_listings
+from nightledger.model.dimensions import COORDINATES
 from nightledger.sources.feeds import CHANGE_ORDER, deliveries
 from nightledger.sources.tables import SourceTables, declared_schema
 from nightledger.storage.tables import TableStore, no_rows
@@ -24,7 +24,7 @@ def nights_upsert(spark: SparkSession, data_dir: str, delivery_count: int = 2) -
 def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly summary as it was before the feed's last month arrived, then refresh what that touches."""
     tables, store = SourceTables(spark, data_dir), TableStore.temporary(spark)
-    feed, arrival_month = tables.calendar_updates, month_start(F.to_date("received_at"))
+    feed, arrival_month = tables.calendar_updates, month_start("received_at")
     is_newest = arrival_month.eqNullSafe(F.lit(dated_rows(feed).agg(F.max(arrival_month)).first()[0]))
     nights.store_nights(store, tables.calendar, feed.where(~is_newest))
     nights.store_summary(store)
@@ -35,7 +35,7 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listing dimension and merge the listing feed into it, keeping all existing keys."""
     tables, store = SourceTables(spark, data_dir), TableStore.temporary(spark)
-    store.replace(dimensions.LISTINGS, dimensions.tracked_dimension(keyed_listings(tables.listings), tables.listings_details))
+    dimensions.store_listings(store, tables.listings, tables.listings_details)
     dimensions.merge_listing_updates(store, tables.listing_updates, tables.listings_details)
     return store.read(dimensions.LISTINGS).drop(*CHANGE_ORDER)
 
@@ -61,9 +61,8 @@ def fact_late_listing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     no_details = no_rows(spark, declared_schema("listings_details"))
     facts.store_facts(store, tables.calendar, tables.listings, no_details)
     facts.repair_orphans(store, tables.listing_updates, no_details)
-    return store.read(facts.FACTS, [facts.ORPHANS, facts.REPAIRED]).select(
-        "row_no", "source_listing_id", "listing_id", "default_price", *COORDINATES, F.isnotnull("listing_id").alias("repaired")
-    )
+    orphans = store.read(facts.FACTS, [facts.ORPHANS, facts.REPAIRED]).withColumn("repaired", F.isnotnull("listing_id"))
+    return orphans.select("row_no", "source_listing_id", "listing_id", "default_price", *COORDINATES, "repaired")
 
 
 def delisted_nights_purge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A regression in which every trait of a row adds its own effect.
 
-It is fitted in one pass by Spark ML's ridge regression and applied as a plain column expression.
+It is fitted by Spark ML's ridge regression and applied as a plain column expression.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,18 +14,9 @@ from pyspark.sql import functions as F
 from nightledger.functions.literals import map_literal
 from nightledger.storage.scratch import materialize_measured
 
-# The normal equations grow with the square of this. Rarer values would be shrunk to nearly nothing anyway.
+# The normal equations grow with the square of this. Rarer values get no effect of their own.
 MOST_TRAIT_VALUES = 1000
-
-
-def is_held_out(key: str, one_in: int) -> Column:
-    """Marks the rows that no model learns from, so that its error can be measured on them."""
-    return F.col(key) % one_in == 0
-
-
-def _as_text(trait: str) -> Column:
-    """A trait's value as text. Null is a value too, and differs from any text."""
-    return F.coalesce(F.concat(F.lit("="), F.col(trait).cast("string")), F.lit("?"))
+_NO_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -38,36 +29,33 @@ class AdditiveModel:
         """The estimate for rows with the model's columns. Unseen values and null numbers add nothing."""
         terms = [map_literal(effects, "double")[_as_text(trait)] for trait, effects in self.effects.items()]
         terms += [F.col(number) * slope for number, slope in self.slopes.items()]
-        return sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.intercept))
+        return sum(map(F.zeroifnull, terms), F.lit(self.intercept))
 
 
 def fit_additive(
-    rows: DataFrame, label: Column, traits: Sequence[str], numbers: Sequence[str], caution: float
+    rows: DataFrame, label: Column | str, traits: Sequence[str], numbers: Sequence[str], caution: float
 ) -> AdditiveModel | None:
     """Fit ``label`` on categorical ``traits`` and on ``numbers``; None if there are no rows.
 
     An effect is shrunk as if ``caution`` more rows had shown no effect at all. Rows that are alike are averaged first.
     """
-    cells = rows.groupBy(*traits, *numbers).agg(F.avg(label).alias("label"), F.count("*").cast("double").alias("weight"))
     y, weight = F.col("label"), F.col("weight")
     cells, sums = materialize_measured(
-        cells.fillna(0.0, list(numbers)), total=F.sum(weight), first=F.sum(weight * y), second=F.sum(weight * y * y)
+        rows.groupBy(*traits, *numbers).agg(F.avg(label).alias("label"), F.count("*").alias("weight")),
+        weight=F.sum(weight),
+        labels=F.sum(weight * y),
+        squares=F.sum(weight * y * y),
     )
     if not sums["rows"]:
         return None
-    mean = sums["first"] / sums["total"]
-    variance = sums["second"] / sums["total"] - mean**2
-    if variance < 1e-12:
+    mean = sums["labels"] / sums["weight"]
+    variance = sums["squares"] / sums["weight"] - mean**2
+    if variance < _NO_VARIANCE:
         return AdditiveModel(mean)
 
-    tagged = cells.withColumn("tokens", F.array(*(F.concat(F.lit(f"{trait} "), _as_text(trait)) for trait in traits)))
-    usage = tagged.select(F.explode("tokens").alias("token"), weight).groupBy("token").agg(F.sum(weight).alias("weight"))
-    tokens = [row.token for row in usage.orderBy(F.desc("weight"), "token").take(MOST_TRAIT_VALUES)]
-    encoded = CountVectorizerModel.from_vocabulary(tokens, "tokens", "present").transform(tagged)
-    encoded = encoded.withMetadata("present", {"ml_attr": {"num_attrs": len(tokens)}})
-    encoded = VectorAssembler(inputCols=["present", *numbers], outputCol="features").transform(encoded)
-    # Spark divides the penalty by the label's deviation and averages the loss over the weights.
-    ridge = caution * variance**0.5 / sums["total"]
+    encoded, tokens = _encode(cells.fillna(0.0, list(numbers)), traits, numbers)
+    # Spark divides the penalty by the label's deviation, and averages the loss over the weights.
+    ridge = caution * variance**0.5 / sums["weight"]
     fitted = LinearRegression(solver="normal", weightCol="weight", regParam=ridge, standardization=False).fit(encoded)
 
     coefficients = fitted.coefficients.toArray().tolist()
@@ -76,3 +64,17 @@ def fit_additive(
         trait, _, value = token.partition(" ")
         effects[trait][value] = coefficient
     return AdditiveModel(fitted.intercept, effects, dict(zip(numbers, coefficients[len(tokens) :])))
+
+
+def _as_text(trait: str) -> Column:
+    """A trait's value as text. Null is a value too, and differs from any text."""
+    return F.coalesce(F.concat(F.lit("="), F.col(trait).cast("string")), F.lit("?"))
+
+
+def _encode(cells: DataFrame, traits: Sequence[str], numbers: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The cells with ``features``: one place for each of the returned "trait value" tokens, then the numbers."""
+    tagged = cells.withColumn("tokens", F.array(*(F.concat(F.lit(f"{trait} "), _as_text(trait)) for trait in traits)))
+    usage = tagged.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.sum("weight").alias("weight"))
+    tokens = [row.token for row in usage.orderBy(F.desc("weight"), "token").take(MOST_TRAIT_VALUES)]
+    encoded = CountVectorizerModel.from_vocabulary(tokens, "tokens", "present").transform(tagged)
+    return VectorAssembler(inputCols=["present", *numbers], outputCol="features").transform(encoded), tokens

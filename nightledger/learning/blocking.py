@@ -7,6 +7,8 @@ their own. That rate, and the share of blocked spells, are fitted to all spells
 """
 
 import logging
+import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +16,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import MINUTE, seconds
 from nightledger.functions.numbers import clip
-from nightledger.incremental.nights import current_nights
-from nightledger.model.calendar import NIGHT_KEY
+from nightledger.model.calendar import NIGHT_KEY, current_nights
 from nightledger.model.listings import per_listing
 from nightledger.storage.scratch import materialize_measured
 
@@ -28,95 +29,111 @@ TYPICAL_STAY = 4.0
 SHORTEST_MEAN_BLOCK = 30.0
 # The chance that a whole run of fewer nights than the listing's minimum stay is blocked; hosts do make exceptions.
 BELOW_MINIMUM_BLOCKED = 0.8
+# Neighbouring nights that changed within this many seconds were closed by the same edit.
+ONE_EDIT = 30 * MINUTE
 
-_ONE_EDIT = 30 * MINUTE
 _LONGEST_FITTED = 1000
+_FITTING_STEPS = 200
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The share of occupied spells that are blocks, and the chance that a block ends after any one night."""
+
+    share: float = 0.05
+    ending: float = 1 / 60
+
+    def log_odds(self, length, ended, booked_ending, ln):
+        """That a spell of ``length`` nights is a block. It has ``ended`` (1), or run out of the calendar (0).
+
+        The arguments are all columns or all arrays, and ``ln`` is the logarithm for them.
+        """
+        as_block = math.log(self.share) + (length - 1) * math.log(1 - self.ending) + ended * math.log(self.ending)
+        as_stays = math.log(1 - self.share) + (length - 1) * ln(1 - booked_ending) + ended * ln(booked_ending)
+        return as_block - as_stays
 
 
 def blocked_nights(calendar: DataFrame, updates: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every occupied night with its ``blocked_probability``, a ``verdict``, and the revenue it can be expected to earn."""
+    """Every occupied night with its ``blocked_probability``, a ``verdict`` and the revenue to expect from it."""
     states = current_nights(calendar, updates).join(per_listing(listings, "price", "minimum_nights"), "listing_id")
-    length, taken = F.col("spell_nights"), F.col("occupied_flag") == 1
-    spells, market = materialize_measured(
-        _spells(states),
-        stay=F.avg(F.when(taken & F.col("one_edit") & (length <= LONGEST_STAY), length)),
-        occupancy=F.try_divide(F.sum(F.when(taken & (length <= LONGEST_STAY), length)), F.sum(F.when(~taken | (length <= LONGEST_STAY), length))),
-    )
-    spells = spells.where(taken).withColumn("ending", _booked_ending(market["stay"] or TYPICAL_STAY, market["occupancy"] or 0.5))
-    share, block_ending = _fit_blocks(spells)
-    log.info("About %.1f%% of occupied spells are blocks, of %.0f nights on average", 100 * share, 1 / block_ending)
+    spells = _occupied_spells(states)
+    blocks = _fit_blocks(spells)
+    log.info("%.1f%% of occupied spells seem to be blocks, of %.0f nights each", 100 * blocks.share, 1 / blocks.ending)
 
-    ended = F.col("ended").cast("int")
-    log_odds = np.log(share / (1 - share)) + _log_likelihood(length, ended, F.lit(block_ending), F.log)
-    by_length = 1 / (1 + F.exp(_log_likelihood(length, ended, F.col("ending"), F.log) - log_odds))
+    length, probability = F.col("spell_nights"), F.col("blocked_probability")
+    by_length = 1 / (1 + F.exp(-blocks.log_odds(length, F.col("ended"), F.col("booked_ending"), F.log)))
     too_short = F.col("between_free_nights") & (length < F.col("minimum_nights"))
-    judged = spells.withColumn("blocked_probability", F.when(too_short, F.greatest(by_length, F.lit(BELOW_MINIMUM_BLOCKED))).otherwise(by_length))
-    is_blocked = F.col("blocked_probability") > 0.5
+    judged = spells.withColumn("blocked_probability", F.greatest(by_length, F.when(too_short, BELOW_MINIMUM_BLOCKED)))
     return judged.select("*", F.inline("nights")).select(
         *NIGHT_KEY,
         "spell_start",
         "spell_nights",
         "blocked_probability",
-        F.when(is_blocked, "blocked").otherwise("booked").alias("verdict"),
-        F.when(too_short, "below_minimum_stay").when(is_blocked, "too_long_for_stays").alias("reason"),
+        F.when(probability > 0.5, "blocked").otherwise("booked").alias("verdict"),
+        F.when(too_short, "below_minimum_stay").when(probability > 0.5, "too_long_for_stays").alias("reason"),
         "rate",
-        (F.col("rate") * (1 - F.col("blocked_probability"))).alias("expected_revenue"),
+        (F.col("rate") * (1 - probability)).alias("expected_revenue"),
     )
 
 
 def _spells(states: DataFrame) -> DataFrame:
-    """Free and occupied spells with their nights, and how the listing fares outside each of them."""
-    by_day, flag, changed = Window.partitionBy("listing_id").orderBy("date"), F.col("occupied_flag"), F.col("changed_at")
+    """Free and occupied spells. An occupied one lists its ``nights``, of which there are no more than dates."""
+    by_day = Window.partitionBy("listing_id").orderBy("date")
+    flag, changed = F.col("occupied_flag"), F.col("changed_at")
 
     def flag_beside(step: int) -> Column:
-        return F.when(F.datediff(F.lead("date", step).over(by_day), "date") == step, F.lead(flag, step).over(by_day))
+        is_adjacent = F.datediff(F.lead("date", step).over(by_day), "date") == step
+        return F.when(is_adjacent, F.lead(flag, step).over(by_day))
 
     changed_before = F.lag(changed).over(by_day)
-    same_edit = changed.eqNullSafe(changed_before) | (F.abs(changed - changed_before) <= seconds(_ONE_EDIT))
+    same_edit = changed.eqNullSafe(changed_before) | (F.abs(changed - changed_before) <= seconds(ONE_EDIT))
     continues = F.coalesce((F.col("flag_before") == flag) & ((flag == 0) | same_edit), F.lit(False))
-    spells = (
+    night = F.struct("date", F.coalesce("daily_price", "price").alias("rate"))
+    return (
         states.withColumns({"flag_before": flag_beside(-1), "flag_after": flag_beside(1)})
-        .withColumn("opens", ~continues)
-        .withColumn("spell_start", F.max(F.when(F.col("opens"), F.col("date"))).over(by_day))
+        .withColumn("opens_on", F.when(~continues, F.col("date")))
+        .withColumn("spell_start", F.max("opens_on").over(by_day))
         .groupBy("listing_id", "minimum_nights", "spell_start", flag)
         .agg(
             F.count("*").cast("int").alias("spell_nights"),
             F.max(changed).isNotNull().alias("one_edit"),
-            F.max_by("flag_after", "date").isNotNull().alias("ended"),
+            F.max_by("flag_after", "date").isNotNull().cast("int").alias("ended"),
             (F.min_by("flag_before", "date") + F.max_by("flag_after", "date") == 0).alias("between_free_nights"),
-            F.collect_list(F.when(flag == 1, F.struct("date", F.coalesce("daily_price", "price").alias("rate")))).alias("nights"),
+            F.collect_list(F.when(flag == 1, night)).alias("nights"),
         )
     )
+
+
+def _occupied_spells(states: DataFrame) -> DataFrame:
+    """The occupied spells with ``booked_ending``: the chance of ending after any one night, if guests booked them."""
+    flag, length = F.col("occupied_flag"), F.col("spell_nights")
+    listing = Window.partitionBy("listing_id")
     # Long spells count only in part towards how busy a listing is, or its blocks would vouch for each other.
-    listing, counted = Window.partitionBy("listing_id"), flag * F.least("spell_nights", F.lit(LONGEST_STAY))
-    return spells.withColumns(
-        {"taken_elsewhere": F.sum(counted).over(listing) - counted, "free_nights": F.sum((1 - flag) * F.col("spell_nights")).over(listing)}
+    taken, free = flag * F.least(length, F.lit(LONGEST_STAY)), (1 - flag) * length
+    elsewhere = {"taken_elsewhere": F.sum(taken).over(listing) - taken, "free_nights": F.sum(free).over(listing)}
+    spells, market = materialize_measured(
+        _spells(states).withColumns(elsewhere),
+        stay=F.avg(F.when((flag == 1) & F.col("one_edit") & (length <= LONGEST_STAY), length)),
+        occupancy=F.try_divide(F.sum(taken), F.sum(taken + free)),
     )
 
-
-def _booked_ending(stay: float, market_occupancy: float) -> Column:
-    """The chance that a booked spell ends after any one night, to three decimals."""
-    taken = F.col("taken_elsewhere")
-    busy = (taken + LONGEST_STAY * market_occupancy) / (taken + F.col("free_nights") + LONGEST_STAY)
+    # A few imagined weeks at the market's occupancy steady the figure for short calendars.
+    busy_nights = F.col("taken_elsewhere") + LONGEST_STAY * (market["occupancy"] or 0.0)
+    busy = busy_nights / (F.col("taken_elsewhere") + F.col("free_nights") + LONGEST_STAY)
     no_next_guest = F.when(F.col("one_edit"), 1.0).otherwise(1 - busy)
-    return F.round(clip(no_next_guest / F.greatest(F.lit(stay), F.col("minimum_nights")), 0.001, 0.9), 3)
-
-
-def _log_likelihood(length, ended, ending, ln):
-    """Of a spell that went on for ``length`` nights and then ``ended``, or else left the calendar."""
-    return (length - 1) * ln(1 - ending) + ended * ln(ending)
-
-
-def _fit_blocks(spells: DataFrame) -> tuple[float, float]:
-    """The share of blocks and their chance of ending. Only a histogram of bounded size is collected."""
-    kinds = spells.groupBy(F.least("spell_nights", F.lit(_LONGEST_FITTED)), F.col("ended").cast("int"), "ending").count()
-    length, ended, ending, count = np.array(sorted(kinds.collect()), dtype=float).reshape(-1, 4).T
-    share, block_ending = 0.05, 0.5 / SHORTEST_MEAN_BLOCK
-    for _ in range(200):
-        blocked = np.log(share) + _log_likelihood(length, ended, block_ending, np.log)
-        booked = np.log(1 - share) + _log_likelihood(length, ended, ending, np.log)
-        blocks = count * np.exp(blocked - np.logaddexp(blocked, booked))
-        # One imagined block among twenty imagined spells keeps both estimates off their limits.
-        share = (blocks.sum() + 1) / (count.sum() + 20)
-        block_ending = min((blocks @ ended + 1) / (blocks @ (length - 1 + ended) + 2 * SHORTEST_MEAN_BLOCK), 1 / SHORTEST_MEAN_BLOCK)
-    return float(share), float(block_ending)
+    ending = no_next_guest / F.greatest(F.lit(market["stay"] or TYPICAL_STAY), "minimum_nights")
+    # Three decimals leave under a thousand values, which bounds the histogram that the fit collects.
+    return spells.where(flag == 1).withColumn("booked_ending", F.round(clip(ending, 0.001, 0.9), 3))
+
+
+def _fit_blocks(spells: DataFrame) -> Blocks:
+    """Expectation maximization on a histogram of the spells. The first guess counts as one observed block."""
+    kinds = spells.groupBy(F.least("spell_nights", F.lit(_LONGEST_FITTED)), "ended", "booked_ending").count()
+    length, ended, booked_ending, count = np.array(sorted(kinds.collect()), dtype=float).reshape(-1, 4).T
+    fit = guess = Blocks()
+    for _ in range(_FITTING_STEPS):
+        blocks = count * np.exp(-np.logaddexp(0, -fit.log_odds(length, ended, booked_ending, np.log)))
+        share = (blocks.sum() + 1) / (count.sum() + 1 / guess.share)
+        ending = (blocks @ ended + 1) / (blocks @ (length - 1 + ended) + 1 / guess.ending)
+        fit = Blocks(float(share), float(min(ending, 1 / SHORTEST_MEAN_BLOCK)))
+    return fit

@@ -1,56 +1,29 @@
-"""The chance that a night is occupied, and a forecast of each city's occupancy."""
+"""The chance that a night is occupied."""
 
-import logging
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import iso_weekday
 from nightledger.functions.numbers import clip
-from nightledger.learning.additive import fit_additive
-from nightledger.learning.prices import listing_traits
+from nightledger.learning.additive import AdditiveModel, fit_additive
+from nightledger.learning.features import DEMAND_TRAITS, listing_traits, with_demand_traits, with_price_gap
 from nightledger.model.calendar import NIGHT_KEY, nights
-from nightledger.model.listings import listing_cities
-from nightledger.operators.joins import lookup_join
-from nightledger.storage.scratch import materialize, materialize_measured
+from nightledger.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-DEMAND_TRAITS = ("local_month", "weekday", "room_type", "city_quarter")
 # A listing's nights are far from independent, so an effect needs several listings' worth of them to be believed.
 DEMAND_CAUTION = 1000
+# No night is taken to be more certain than this, either way.
+LEAST_CHANCE = 0.01
 
 
-def with_price_gap(homes: DataFrame, peer_groups: Sequence[Sequence[str]]) -> DataFrame:
-    """Add ``peer_log_price``, the mean log price of a listing's peers, and ``price_gap``, how far above it the listing is.
+def fit_demand(listing_nights: DataFrame, numbers: Sequence[str]) -> AdditiveModel:
+    """Occupancy from the demand traits and further ``numbers``; even odds if there are no nights to learn from."""
+    return fit_additive(listing_nights, "occupied_flag", DEMAND_TRAITS, numbers, DEMAND_CAUTION) or AdditiveModel(0.5)
 
-    Groups go from wide to narrow, and each narrower one corrects the mean by as much as its size warrants.
-    """
-    homes = materialize(homes)
-    compared, own = homes.withColumn("peer_log_price", F.lit(None).cast("double")), F.col("log_price")
-    for group in peer_groups:
-        totals = homes.groupBy(*group).agg(F.sum(own).alias("peer_sum"), F.count(own).alias("peers"))
-        # A listing is not its own peer.
-        others, others_sum = F.col("peers") - own.isNotNull().cast("int"), F.col("peer_sum") - F.zeroifnull(own)
-        blended = F.coalesce((others_sum + 3 * F.col("peer_log_price")) / (others + 3), F.try_divide(others_sum, others), "peer_log_price")
-        compared = lookup_join(compared, totals, group, ["listing_id"], nulls_match=True)
-        compared = compared.withColumn("peer_log_price", blended).drop("peer_sum", "peers")
-    # In steps of a tenth, many listings share a value and training sees few distinct rows.
-    return materialize(compared.withColumn("price_gap", F.round(clip(own - F.col("peer_log_price"), -1.0, 1.0), 1)))
 
-
-def with_demand_traits(listing_nights: DataFrame) -> DataFrame:
-    """Add the ``DEMAND_TRAITS``. South of the equator the year is shifted by half, so all cities share one season."""
-    half_year = F.when(F.col("latitude") < 0, 6).otherwise(0)
-    return listing_nights.withColumns(
-        {
-            "local_month": (F.month("date") + half_year) % 12,
-            "weekday": iso_weekday("date"),
-            "city_quarter": F.concat_ws("/", "city", F.quarter("date")),
-        }
-    )
+def as_probability(estimate: str) -> Column:
+    return clip(F.col(estimate), LEAST_CHANCE, 1 - LEAST_CHANCE)
 
 
 def night_probabilities(calendar: DataFrame, listings: DataFrame, details: DataFrame, held_out: Column) -> DataFrame:
@@ -58,76 +31,12 @@ def night_probabilities(calendar: DataFrame, listings: DataFrame, details: DataF
 
     Calendar prices are no input, since many hosts give none for taken nights.
     """
-    homes = with_price_gap(listing_traits(listings, details), [("area", "room_type"), ("area", "room_type", "accommodates")])
+    peers = ("area", "room_type")
+    homes = with_price_gap(listing_traits(listings, details), peers, (*peers, "accommodates"))
     homes = homes.select("listing_id", "latitude", "city", "room_type", "price_gap")
     flags = materialize(nights(calendar).select(*NIGHT_KEY, "occupied_flag").join(homes, "listing_id"))
     rows = with_demand_traits(flags).withColumn("held_out", held_out)
-    model = fit_additive(rows.where(~F.col("held_out")), F.col("occupied_flag"), DEMAND_TRAITS, ["price_gap"], DEMAND_CAUTION)
-    estimated = rows.withColumn("estimate", model.prediction() if model else F.lit(0.5))
-    return estimated.select(*NIGHT_KEY, "occupied_flag", "held_out", clip(F.col("estimate"), 0.01, 0.99).alias("probability"))
-
-
-def daily_city_occupancy(calendar: DataFrame, details: DataFrame) -> DataFrame:
-    """``nights`` and ``occupied_nights`` per known city and date."""
-    placed = nights(calendar).join(listing_cities(details).dropna(), "listing_id")
-    return placed.groupBy("city", "date").agg(F.count("*").alias("nights"), F.sum("occupied_flag").alias("occupied_nights"))
-
-
-def forecast(history: DataFrame, first_day: Column, days: int) -> DataFrame:
-    """Each city's ``forecast_rate`` for the ``days`` from ``first_day`` on, beside its ``mean_rate`` so far.
-
-    The forecast is the city's mean, plus its yearly wave and its weekday effect, plus what remains of the latest
-    departure from those. That departure fades but does not vanish, as it partly comes from which listings are active.
-    """
-    city, weight = Window.partitionBy("city"), F.col("nights")
-    angle = F.unix_date("date") * (2 * math.pi / 365.25)
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value).over(city) / F.sum(weight).over(city)
-
-    rate = F.col("occupied_nights") / weight
-    centred = history.withColumns({"mean_rate": mean(rate), "mean_cos": mean(F.cos(angle)), "mean_sin": mean(F.sin(angle))})
-    y, cos, sin = rate - F.col("mean_rate"), F.cos(angle) - F.col("mean_cos"), F.sin(angle) - F.col("mean_sin")
-    # The ridge keeps the wave flat for a city whose history covers too little of the year to show one.
-    ridge = 0.03 + 300 / F.sum(weight).over(city)
-    cc, ss, cs, yc, ys = mean(cos * cos) + ridge, mean(sin * sin) + ridge, mean(cos * sin), mean(y * cos), mean(y * sin)
-    waved = centred.withColumns({"by_cos": (yc * ss - ys * cs) / (cc * ss - cs * cs), "by_sin": (ys * cc - yc * cs) / (cc * ss - cs * cs)})
-    wave = F.col("by_cos") * cos + F.col("by_sin") * sin
-
-    same_weekday = Window.partitionBy("city", F.weekday("date"))
-    weekly = waved.withColumn("weekday_effect", F.sum(weight * (y - wave)).over(same_weekday) / (F.sum(weight).over(same_weekday) + 100))
-    departure, age = y - wave - F.col("weekday_effect"), F.datediff(first_day, "date")
-
-    def recent(memory_days: float, caution: float) -> Column:
-        faded = weight * F.exp(-age / memory_days)
-        return F.sum(faded * departure) / (F.sum(faded) + caution)
-
-    models = weekly.groupBy("city").agg(
-        *(F.max(name).alias(name) for name in ("mean_rate", "mean_cos", "mean_sin", "by_cos", "by_sin")),
-        F.array(*(F.max(F.when(F.weekday("date") == day, F.col("weekday_effect"))) for day in range(7))).alias("weekdays"),
-        recent(28, 30).alias("lasting"),
-        recent(2, 2).alias("latest"),
+    model = fit_demand(rows.where(~F.col("held_out")), ["price_gap"])
+    return rows.withColumn("estimate", model.prediction()).select(
+        *NIGHT_KEY, "occupied_flag", "held_out", as_probability("estimate").alias("probability")
     )
-    ahead = F.col("ahead")
-    future = models.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).withColumn("date", F.date_add(first_day, ahead))
-    remaining = F.col("lasting") * F.exp(-(ahead + 7) / 60) + (F.col("latest") - F.col("lasting")) * F.exp(-(ahead + 1) / 7)
-    estimate = F.col("mean_rate") + wave + F.zeroifnull(F.get("weekdays", F.weekday("date"))) + remaining
-    return future.select("city", "date", clip(estimate, 0.0, 1.0).alias("forecast_rate"), "mean_rate")
-
-
-def backtest_forecast(calendar: DataFrame, details: DataFrame, days: int = 28) -> DataFrame:
-    """Forecast the calendar's last ``days`` from the nights before them, and log the error beside that of the mean."""
-    daily, measured = materialize_measured(daily_city_occupancy(calendar, details), last=F.max(F.unix_date("date")))
-    first_day = F.date_from_unix_date(F.lit((measured["last"] or 0) - days + 1))
-    tested = (
-        forecast(daily.where(F.col("date") < first_day), first_day, days)
-        .join(daily, ["city", "date"], "left")
-        .withColumns({"nights": F.zeroifnull("nights"), "actual_rate": F.col("occupied_nights") / F.col("nights")})
-    )
-
-    def error(rate: str) -> Column:
-        return F.try_divide(F.sum(F.col("nights") * F.abs(F.col(rate) - F.col("actual_rate"))), F.sum("nights"))
-
-    tested, errors = materialize_measured(tested, model=error("forecast_rate"), baseline=error("mean_rate"))
-    log.info("Mean absolute error: %(model)s for the forecast, %(baseline)s for each city's mean", errors)
-    return tested.select("city", "date", "nights", "actual_rate", "forecast_rate")

@@ -6,69 +6,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import is_weekend_night
-from nightledger.functions.numbers import clip, log_price
+from nightledger.functions.numbers import clip
 from nightledger.learning.additive import fit_additive
+from nightledger.learning.features import listing_traits
 from nightledger.model.calendar import NIGHT_KEY, nights
-from nightledger.model.dimensions import COORDINATES
-from nightledger.model.listings import listing_places, per_listing
+from nightledger.model.listings import per_listing
 from nightledger.storage.scratch import materialize_measured
 
 PRICE_TRAITS = ("city", "district", "area", "room_type", "property_type", "accommodates", "bedrooms")
+# A place or kind needs this many listings for half of its apparent effect to be believed.
+PRICE_CAUTION = 8
+TYPICAL_GUESTS = 3
+# Default prices count as at most this many standard deviations from the mean, so that typing errors do little harm.
+OUTLIER_DEVIATIONS = 3
+# Daily prices that are more than this factor from their listing's median are not learnt from.
+OUTLIER_FACTOR = 3
 
-# Logarithms are kept within this, so that every estimate is a finite, positive double.
 _LARGEST_LOG = 700.0
 
 
-def listing_traits(listings: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per listing with all that models may know of it. ``area`` places it even if it has no details."""
-    homes = per_listing(listings, "room_type", *COORDINATES, "price", "minimum_nights")
-    described = homes.join(listing_places(details, "property_type", "accommodates", "bedrooms"), "listing_id", "left")
-    return described.withColumns(
-        {
-            "district": F.concat_ws("/", "city", "neighborhood"),
-            "area": F.concat_ws("/", *map(F.floor, COORDINATES)),
-            "log_price": log_price("price"),
-        }
-    )
-
-
 def expected_default_prices(listings: DataFrame, details: DataFrame, held_out: Column) -> DataFrame:
     """Every listing's ``predicted_price`` from its place, kind and size, learnt from those not ``held_out``."""
     homes = listing_traits(listings, details).withColumns(
-        {"held_out": held_out, "guests": F.log(F.col("accommodates") / 3), "taught": F.when(~held_out, F.col("log_price"))}
+        {"seen": F.when(~held_out, F.col("log_price")), "size": F.log(F.col("accommodates") / TYPICAL_GUESTS)}
+    )
+    homes, seen = materialize_measured(homes, mean=F.avg("seen"), reach=OUTLIER_DEVIATIONS * F.stddev_pop("seen"))
+    estimate = F.lit(None).cast("double")
+    if seen["mean"] is not None:
+        label = clip(F.col("seen"), seen["mean"] - seen["reach"], seen["mean"] + seen["reach"])
+        estimate = fit_additive(homes.dropna(subset="seen"), label, PRICE_TRAITS, ["size"], PRICE_CAUTION).prediction()
+    return homes.withColumn("estimate", estimate).select(
+        "listing_id", "price", held_out.alias("held_out"), _as_price("estimate").alias("predicted_price")
     )
-    homes, spread = materialize_measured(homes, mean=F.avg("taught"), deviation=F.stddev_pop("taught"))
-    predicted = F.lit(None).cast("double")
-    if spread["mean"] is not None:
-        # Typing errors and placeholder prices would otherwise pull whole neighbourhoods along.
-        low, high = (spread["mean"] + side * 3 * spread["deviation"] for side in (-1, 1))
-        model = fit_additive(homes.dropna(subset="taught"), clip(F.col("taught"), low, high), PRICE_TRAITS, ["guests"], 8)
-        homes = homes.withColumn("estimate", model.prediction())
-        predicted = F.exp(clip(F.col("estimate"), -_LARGEST_LOG, _LARGEST_LOG))
-    return homes.select("listing_id", "price", "held_out", predicted.alias("predicted_price"))
 
 
-def estimated_daily_prices(calendar: DataFrame, listings: DataFrame, held_out: Column, days_around: int = 14) -> DataFrame:
+def estimated_daily_prices(
+    calendar: DataFrame, listings: DataFrame, held_out: Column, days_around: int = 14
+) -> DataFrame:
     """An ``estimated_price`` for every night of a priced listing, learnt from its nights that are not ``held_out``.
 
     Hosts price in their own ways, so each listing has its own model: a weekend premium on top of a level that follows
-    the prices of the surrounding days. Prices far from the listing's median are ignored, and a listing without any
-    keeps its default price. All of it runs in the partitioning that ``nights`` leaves behind.
+    the prices of the surrounding days. A listing without any prices keeps its default. All of it runs in the
+    partitioning that ``nights`` leaves behind.
     """
     listing = Window.partitionBy("listing_id")
     around = listing.orderBy(F.unix_date("date")).rangeBetween(-days_around, days_around)
     seen, weekend, level = F.col("seen"), F.col("weekend"), F.col("level")
     weekend_mean, weekday_mean = (F.avg(F.when(days, seen)).over(listing) for days in (weekend, ~weekend))
-    estimate = F.exp(clip(F.col("estimate"), -_LARGEST_LOG, _LARGEST_LOG))
     return (
         nights(calendar)
         .join(per_listing(listings, "price").where(F.col("price") > 0), "listing_id")
         .withColumns({"seen": F.when(~held_out, F.log("daily_price")), "weekend": is_weekend_night("date")})
         .withColumn("typical", F.median(seen).over(listing))
-        .withColumn("seen", F.when(F.abs(seen - F.col("typical")) <= math.log(3), seen))
+        .withColumn("seen", F.when(F.abs(seen - F.col("typical")) <= math.log(OUTLIER_FACTOR), seen))
         .withColumn("premium", F.when(weekend, F.zeroifnull(weekend_mean - weekday_mean)).otherwise(0.0))
         .withColumn("level", seen - F.col("premium"))
         .withColumn("estimate", F.coalesce(F.avg(level).over(around), F.avg(level).over(listing)) + F.col("premium"))
-        .withColumns({"held_out": held_out, "estimated_price": F.coalesce(estimate, "price")})
+        .withColumns({"held_out": held_out, "estimated_price": F.coalesce(_as_price("estimate"), "price")})
         .select(*NIGHT_KEY, "daily_price", "held_out", "estimated_price")
     )
+
+
+def _as_price(logarithm: str) -> Column:
+    """A finite, positive price, however wild the logarithm."""
+    return F.exp(clip(F.col(logarithm), -_LARGEST_LOG, _LARGEST_LOG))

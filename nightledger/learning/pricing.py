@@ -11,12 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import clip, log_price
-from nightledger.incremental.nights import current_nights
-from nightledger.learning.additive import AdditiveModel, fit_additive
-from nightledger.learning.occupancy import DEMAND_CAUTION, DEMAND_TRAITS, with_demand_traits, with_price_gap
-from nightledger.learning.prices import listing_traits
-from nightledger.model.calendar import NIGHT_KEY
-from nightledger.model.dimensions import COORDINATES
+from nightledger.learning.features import listing_traits, map_cell, with_demand_traits, with_price_gap
+from nightledger.learning.occupancy import as_probability, fit_demand
+from nightledger.model.calendar import NIGHT_KEY, current_nights
 from nightledger.operators.joins import lookup_join
 from nightledger.storage.scratch import materialize_measured
 
@@ -26,6 +23,8 @@ log = logging.getLogger(__name__)
 EARLY_DAYS = 14
 # Competitors are the listings of the same room type in the same map cell, of about a kilometre.
 CELLS_PER_DEGREE = 100
+# Imagined nights that steady the pace of a small city, and the record of a short calendar.
+PACE_CAUTION, RECORD_CAUTION = 20, 60
 
 
 def recommended_prices(
@@ -36,39 +35,34 @@ def recommended_prices(
     The current price is the night's own, else the listing's default, else its competitors'; without any, there is no
     recommendation.
     """
-    cell = F.concat_ws("/", *(F.floor(F.col(name) * CELLS_PER_DEGREE) for name in COORDINATES))
-    homes = with_price_gap(listing_traits(listings, details).withColumn("cell", cell), [("area", "room_type"), ("cell", "room_type")])
-    homes = homes.select("listing_id", "latitude", "city", "room_type", "price", "peer_log_price", "price_gap")
-    is_early = (F.col("occupied_flag") == 1) & (F.datediff("date", F.to_date("changed_at")) >= EARLY_DAYS)
-    states = current_nights(calendar, updates).select(*NIGHT_KEY, "daily_price", "occupied_flag", F.when(is_early, 1).otherwise(0).alias("early"))
-    states, market = materialize_measured(states.join(homes, "listing_id"), occupancy=F.avg("occupied_flag"))
-
-    rows = with_demand_traits(_with_pace(states))
-    model = fit_additive(rows, F.col("occupied_flag"), DEMAND_TRAITS, ["price_gap", "booking_pace"], DEMAND_CAUTION) or AdditiveModel(0.5)
-    sensitivity = price_sensitivity(model.slopes.get("price_gap", 0.0), market["occupancy"] or 0.0)
+    offers, market = materialize_measured(_offers(calendar, updates, listings, details), full=F.avg("occupied_flag"))
+    rows = with_demand_traits(_with_pace(offers))
+    model = fit_demand(rows, ["price_gap", "booking_pace"])
+    sensitivity = price_sensitivity(model.slopes.get("price_gap", 0.0), market["full"] or 0.0)
     log.info("Booking odds are taken to fall with the power %.2f of the price", sensitivity)
 
-    listing, chance = Window.partitionBy("listing_id"), F.col("current_probability")
-    own_record = F.sum(F.col("occupied_flag") - chance).over(listing) / (F.count("*").over(listing) + 60)
-    prices = (F.when(log_price(name).isNotNull(), F.col(name)) for name in ("daily_price", "price", "competitor_price"))
-    free = (
-        rows.withColumns({"current_probability": model.prediction(), "competitor_price": F.exp("peer_log_price")})
-        .withColumn("current_probability", chance + own_record)
-        .withColumns({"current_probability": clip(chance, 0.02, 0.98), "current_price": F.coalesce(*prices)})
+    listing, surprise = Window.partitionBy("listing_id"), F.col("occupied_flag") - F.col("estimate")
+    own_record = F.sum(surprise).over(listing) / (F.count("*").over(listing) + RECORD_CAUTION)
+    chance, factor, current_price = F.col("current_probability"), F.col("factor"), F.col("current_price")
+    expected_revenue = current_price * factor * F.col("booking_probability")
+    return (
+        rows.withColumn("estimate", model.prediction())
+        .withColumn("estimate", F.col("estimate") + own_record)
         .where(F.col("occupied_flag") == 0)
+        .withColumn("current_probability", as_probability("estimate"))
         .withColumn("factor", best_price_factor(chance, sensitivity, max_change))
-    )
-    price, new_chance = F.col("current_price") * F.col("factor"), chance_at(chance, F.col("factor"), sensitivity)
-    return free.select(
-        *NIGHT_KEY,
-        "current_price",
-        "competitor_price",
-        "booking_pace",
-        "current_probability",
-        price.alias("recommended_price"),
-        new_chance.alias("booking_probability"),
-        (price * new_chance).alias("expected_revenue"),
-        (price * new_chance - F.col("current_price") * chance).alias("expected_gain"),
+        .withColumn("booking_probability", chance_at(chance, factor, sensitivity))
+        .select(
+            *NIGHT_KEY,
+            "current_price",
+            "competitor_price",
+            "booking_pace",
+            "current_probability",
+            (current_price * factor).alias("recommended_price"),
+            "booking_probability",
+            expected_revenue.alias("expected_revenue"),
+            (expected_revenue - current_price * chance).alias("expected_gain"),
+        )
     )
 
 
@@ -92,9 +86,27 @@ def best_price_factor(chance: Column, sensitivity: float, max_change: float) ->
     return clip(F.pow(chance / (1 - chance) / (sensitivity - 1), 1 / sensitivity), 1 - max_change, 1 + max_change)
 
 
-def _with_pace(states: DataFrame) -> DataFrame:
+def _offers(calendar: DataFrame, updates: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
+    """Every listing's nights as they stand, with their prices and whether they were booked ``early``."""
+    placed = listing_traits(listings, details).withColumn("cell", map_cell(CELLS_PER_DEGREE))
+    homes = with_price_gap(placed, ("area", "room_type"), ("cell", "room_type"))
+    prices = [F.when(log_price(name).isNotNull(), F.col(name)) for name in ("daily_price", "price", "competitor_price")]
+    is_early = (F.col("occupied_flag") == 1) & (F.datediff("date", F.to_date("changed_at")) >= EARLY_DAYS)
+    return (
+        current_nights(calendar, updates)
+        .join(homes.withColumn("competitor_price", F.exp("peer_log_price")), "listing_id")
+        .select(
+            *NIGHT_KEY,
+            *("occupied_flag", "latitude", "city", "room_type", "price_gap", "competitor_price"),
+            F.coalesce(*prices).alias("current_price"),
+            F.when(is_early, 1).otherwise(0).alias("early"),
+        )
+    )
+
+
+def _with_pace(offers: DataFrame) -> DataFrame:
     """Add ``booking_pace``: the percentage of the city's other nights on that date that were booked early."""
-    market = states.groupBy("city", "date").agg(F.sum("early").alias("all_early"), F.count("*").alias("all_nights"))
-    # Twenty imagined nights without an early booking steady the figure for small cities.
-    pace = F.round(100 * (F.col("all_early") - F.col("early")) / (F.col("all_nights") - 1 + 20))
-    return lookup_join(states, market, ["city", "date"], ["listing_id"], nulls_match=True).withColumn("booking_pace", pace)
+    market = offers.groupBy("city", "date").agg(F.sum("early").alias("all_early"), F.count("*").alias("all_nights"))
+    share = (F.col("all_early") - F.col("early")) / (F.col("all_nights") - 1 + PACE_CAUTION)
+    compared = lookup_join(offers, market, ["city", "date"], ["listing_id"], nulls_match=True)
+    return compared.withColumn("booking_pace", F.round(100 * share))

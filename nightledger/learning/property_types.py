@@ -10,29 +10,30 @@ from nightledger.model.listings import per_listing
 from nightledger.operators.sizing import spread
 from nightledger.storage.scratch import materialize
 
-# These bound the size of the model, not the rows or the text that it learns from.
+TEXTS = ("name", "description")
+SIZES = ("accommodates", "bedrooms")
+# These bound the size of the model, not the text that it reads.
 MOST_TYPES = 200
 MOST_WORDS = 5000
-
-
-def _words(column: str) -> Column:
-    """The distinct words of the whole text, marked with their column. Both case mappings make "ß" equal "SS"."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{M}]++"), 0)
-    return F.array_distinct(F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{column}:"), F.upper(word))))
+# The log-likelihood ratio that a word must reach for some type; chance gets there about once in a few thousand words.
+LEAST_SURPRISE = 6
 
 
 def predicted_types(details: DataFrame, held_out: Column) -> DataFrame:
     """Every listing's ``predicted_type``, by naive Bayes on its words and size, learnt from those not ``held_out``."""
-    sizes = F.array(*(F.concat_ws(":", F.lit(name), name) for name in ("accommodates", "bedrooms")))
-    described = spread(per_listing(details, "property_type", "name", "description", "accommodates", "bedrooms"), "listing_id")
-    words = F.concat(_words("name"), _words("description"), sizes)
-    rows = materialize(described.select("listing_id", "property_type", held_out.alias("held_out"), words.alias("words")))
-
-    training = rows.where(~F.col("held_out") & F.isnotnull("property_type"))
-    counts = dict(training.groupBy("property_type").count().orderBy(F.desc("count"), "property_type").take(MOST_TYPES))
+    sizes = F.array(*(F.concat_ws(":", F.lit(name), name) for name in SIZES))
+    rows = materialize(
+        spread(per_listing(details, "property_type", *TEXTS, *SIZES), "listing_id")
+        .withColumns({"held_out": held_out, "words": F.concat(*map(_words, TEXTS), sizes)})
+        .drop(*TEXTS, *SIZES)
+    )
+    known = rows.where(~F.col("held_out") & F.isnotnull("property_type"))
+    counts = dict(known.groupBy("property_type").count().orderBy(F.desc("count"), "property_type").take(MOST_TYPES))
     types = array_literal(list(counts), "string")
-    training = training.withColumn("label", F.array_position(types, F.col("property_type")).cast("int") - 1).where("label >= 0")
+    labelled = known.withColumn("label", F.array_position(types, F.col("property_type")).cast("int") - 1)
+    training = labelled.where(F.col("label") >= 0)
 
+    # Without any telling word, the commonest type is the best guess.
     chosen = F.lit(0)
     if vocabulary := _telling_words(training, list(counts.values())):
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
@@ -41,15 +42,28 @@ def predicted_types(details: DataFrame, held_out: Column) -> DataFrame:
     return rows.select("listing_id", "property_type", "held_out", F.get(types, chosen).alias("predicted_type"))
 
 
+def _words(column: str) -> Column:
+    """The distinct words of the whole text, marked with their column. Both case mappings make "ß" equal "SS"."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{M}]++"), 0)
+    marked = F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{column}:"), F.upper(word)))
+    return F.array_distinct(marked)
+
+
 def _telling_words(training: DataFrame, type_sizes: list[int]) -> list[str]:
     """The words that some type uses far more often than chance allows. The many others would only add noise."""
-    uses = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
-    per_word = uses.groupBy("word").agg(F.collect_list(F.struct("label", "count")).alias("by_type"), F.sum("count").alias("uses"))
     shares = array_literal([size / sum(type_sizes) for size in type_sizes], "double")
 
     def surprise(entry: Column) -> Column:
         seen, expected = entry["count"], F.col("uses") * F.get(shares, entry["label"])
         return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
 
-    scored = per_word.select("word", F.array_max(F.transform("by_type", surprise)).alias("surprise"))
-    return [row.word for row in scored.where(F.col("surprise") > 6).orderBy(F.desc("surprise"), "word").take(MOST_WORDS)]
+    telling = (
+        training.select("label", F.explode("words").alias("word"))
+        .groupBy("word", "label")
+        .count()
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("label", "count")).alias("by_type"), F.sum("count").alias("uses"))
+        .select("word", F.array_max(F.transform("by_type", surprise)).alias("surprise"))
+        .where(F.col("surprise") > LEAST_SURPRISE)
+    )
+    return [row.word for row in telling.orderBy(F.desc("surprise"), "word").take(MOST_WORDS)]

@@ -6,8 +6,8 @@ measure a model's error from its output.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.learning import blocking, occupancy, prices, pricing, property_types, segments
-from nightledger.learning.additive import is_held_out
+from nightledger.learning import blocking, forecast, occupancy, prices, pricing, property_types, segments
+from nightledger.learning.features import is_held_out
 from nightledger.sources.tables import SourceTables
 
 
@@ -33,7 +33,7 @@ def night_occupancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's occupancy in the last four weeks, as forecast beforehand and as it turned out."""
     tables = SourceTables(spark, data_dir)
-    return occupancy.backtest_forecast(tables.calendar, tables.listings_details)
+    return forecast.backtest(tables.calendar, tables.listings_details)
 
 
 def property_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,6 @@ def blocked_night_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that should earn the most for each free night."""
     tables = SourceTables(spark, data_dir)
-    return pricing.recommended_prices(tables.calendar, tables.calendar_updates, tables.listings, tables.listings_details)
+    return pricing.recommended_prices(
+        tables.calendar, tables.calendar_updates, tables.listings, tables.listings_details
+    )

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import occupied_flag, parse_date, parse_price
 from nightledger.functions.text import is_malformed
-from nightledger.operators.dedup import first_per_key
+from nightledger.operators.dedup import first_per_key, last_per_key
 from nightledger.operators.joins import heavy_keys
+from nightledger.operators.merge import union_all
 from nightledger.operators.numbering import with_row_number
+from nightledger.operators.sizing import spread
+from nightledger.sources.feeds import CHANGE_ORDER
 
 NIGHT_KEY = ("listing_id", "date")
+NIGHT_STATE = (*NIGHT_KEY, "daily_price", "occupied_flag", *CHANGE_ORDER)
 
 
 def _is_text(calendar: DataFrame, column: str) -> bool:
@@ -56,8 +60,8 @@ def dated_rows(calendar: DataFrame) -> DataFrame:
     return priced_rows(with_real_date(calendar.where(F.col("listing_id").isNotNull())))
 
 
-def nights(calendar: DataFrame) -> DataFrame:
-    """The first of the ``dated_rows`` for each listing and date.
+def nights(calendar: DataFrame, *superseding: DataFrame) -> DataFrame:
+    """The first of the ``dated_rows`` for each listing and date, unless a ``superseding`` night takes its place.
 
     The result is partitioned by listing and sorted by date, so grouping, joining or windowing it by listing needs no
     further shuffle. For that to be safe, listings that flood the calendar are first reduced by aggregation; after
@@ -65,12 +69,22 @@ def nights(calendar: DataFrame) -> DataFrame:
     """
     flooding = F.broadcast(heavy_keys(calendar, ["listing_id"]).select("listing_id"))
     reduced = first_per_key(dated_rows(calendar.join(flooding, "listing_id", "left_semi")), NIGHT_KEY, ["row_no"])
-    rows = dated_rows(calendar.join(flooding, "listing_id", "left_anti")).unionByName(reduced)
-    day_before = F.lag("date").over(Window.partitionBy("listing_id").orderBy("date", "row_no"))
+    rows = union_all([dated_rows(calendar.join(flooding, "listing_id", "left_anti")), reduced, *superseding])
+    day_before = F.lag("date").over(Window.partitionBy("listing_id").orderBy("date", F.asc_nulls_first("row_no")))
     return rows.withColumn("_repeat", day_before.eqNullSafe(F.col("date"))).where(~F.col("_repeat")).drop("_repeat")
 
 
+def latest_changes(updates: DataFrame) -> DataFrame:
+    """The ``NIGHT_STATE`` that the calendar feed leaves each of its nights in."""
+    return last_per_key(dated_rows(updates).select(*NIGHT_STATE), NIGHT_KEY, CHANGE_ORDER)
+
+
+def current_nights(calendar: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every night's ``NIGHT_STATE``. Any update beats the calendar; a night without one has a null ``update_id``."""
+    return nights(calendar, latest_changes(updates)).select(*NIGHT_STATE)
+
+
 def deduplicate_calendar(calendar: DataFrame) -> DataFrame:
     """The first raw row per listing and date text, with its number of ``copies`` and a gap-free ``night_key``."""
-    survivors = first_per_key(calendar, NIGHT_KEY, ["row_no"], F.count("*").alias("copies"))
+    survivors = first_per_key(spread(calendar, "row_no"), NIGHT_KEY, ["row_no"], F.count("*").alias("copies"))
     return with_row_number(survivors, ["row_no"], "night_key").select("night_key", *calendar.columns, "copies")

@@ -19,8 +19,8 @@ def traced_facts(calendar: DataFrame, listings: DataFrame, keyed: DataFrame) ->
     Everything that the listings contribute is put together first, so that the calendar is joined only once.
     """
     firsts = keyed.select("id", F.col("row_no").alias("first_row_no"), SURROGATE_KEY, *COORDINATES)
-    offers = lookup_join(listings.select("row_no", "id", "price"), firsts, ["id"], ["row_no"], "inner", nulls_match=True)
-    offers = offers.select(
+    prices = listings.select("row_no", "id", "price")
+    offers = lookup_join(prices, firsts, ["id"], ["row_no"], "inner", nulls_match=True).select(
         F.col("id").alias("source_listing_id"),
         F.xxhash64("row_no").alias("offer"),
         (F.col("row_no") != F.col("first_row_no")).alias("is_extra"),

@@ -12,7 +12,7 @@ from nightledger.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """``node`` and ``component``, the lowest node connected to it, for every node that is not that lowest one itself."""
+    """Each ``node`` with its ``component``, the lowest node connected to it. Those lowest nodes get no row."""
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     links = materialize(links.distinct())
     while not _all_stars(links):

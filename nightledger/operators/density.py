@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.sphere import AXES, cartesian, chord_m, squared_length, unique_longitude
 from nightledger.operators.components import connected_components
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.merge import union_all
 from nightledger.operators.sizing import spread
 from nightledger.storage.scratch import materialize, materialize_measured
 
@@ -32,30 +33,41 @@ def density_clusters(points: DataFrame, point_id: str, metres: float, min_points
     """
     radius = chord_m(metres)
     located = points.select(point_id, "latitude", unique_longitude().alias("site_longitude"))
-    sites = located.groupBy(*_PLACE).agg(F.min(point_id).alias("site"), F.count("*").alias("weight"))
-    sites = sites.withColumns(cartesian(longitude="site_longitude")).withColumn("cube", _cube(radius, level=0))
-    dense = sites.groupBy("cube").agg(F.min("site").alias("unit"), F.sum("weight").alias("points"))
-    sites = lookup_join(sites, dense.where(F.col("points") >= min_points).drop("points"), ["cube"], ["site"])
-    sites = materialize(sites.withColumn("unit", F.coalesce("unit", "site")).drop("cube"))
-
+    sites = materialize(_sites(located, point_id, radius, min_points))
     # Only so many units fit within the radius of a site, so their list is short however many points they hold.
-    surroundings = _near_units(sites, radius).groupBy("site", "unit").agg(
-        F.sum("weight").alias("near_count"), F.collect_set("near_unit").alias("near_units")
-    )
-    surroundings = materialize(surroundings.withColumn("is_core", F.col("near_count") >= min_points))
-    cores = surroundings.where("is_core").select(F.col("unit").alias("node")).distinct()
-    contacts = surroundings.select("unit", "is_core", F.explode("near_units").alias("node")).distinct().join(cores, "node")
-    components = connected_components(contacts.where("is_core"), "unit", "node")
-    clusters = contacts.join(components, "node", "left").groupBy("unit").agg(
-        F.min(F.coalesce("component", "node")).alias("cluster")
+    surroundings = materialize(
+        _near_units(sites, radius)
+        .groupBy("site", "unit")
+        .agg(F.sum("weight").alias("near_count"), F.collect_set("near_unit").alias("near_units"))
+        .withColumn("is_core", F.col("near_count") >= min_points)
     )
-
     role = F.when(F.col("is_core"), "core").when(F.isnotnull("cluster"), "border").otherwise("noise")
-    verdicts = lookup_join(surroundings, clusters, ["unit"], ["site"]).join(sites.select("site", *_PLACE), "site")
-    verdicts = verdicts.select(*_PLACE, "near_count", role.alias("role"), "cluster")
+    verdicts = (
+        lookup_join(surroundings, _clusters(surroundings), ["unit"], ["site"])
+        .join(sites.select("site", *_PLACE), "site")
+        .select(*_PLACE, "near_count", role.alias("role"), "cluster")
+    )
     return lookup_join(located, verdicts, _PLACE, [point_id], "inner").drop(*_PLACE)
 
 
+def _sites(located: DataFrame, point_id: str, radius: float, min_points: int) -> DataFrame:
+    """One row per place: its lowest id as ``site``, its points as ``weight``, its position and its ``unit``."""
+    sites = located.groupBy(*_PLACE).agg(F.min(point_id).alias("site"), F.count("*").alias("weight"))
+    sites = sites.withColumns(cartesian(longitude="site_longitude")).withColumn("cube", _cube(radius, level=0))
+    cubes = sites.groupBy("cube").agg(F.min("site").alias("unit"), F.sum("weight").alias("points"))
+    dense = cubes.where(F.col("points") >= min_points).drop("points")
+    return lookup_join(sites, dense, ["cube"], ["site"]).withColumn("unit", F.coalesce("unit", "site")).drop("cube")
+
+
+def _clusters(surroundings: DataFrame) -> DataFrame:
+    """The ``cluster`` of each unit that is core or near a core one."""
+    cores = surroundings.where("is_core").select(F.col("unit").alias("node")).distinct()
+    neighbours = surroundings.select("unit", "is_core", F.explode("near_units").alias("node")).distinct()
+    contacts = neighbours.join(cores, "node")
+    labelled = contacts.join(connected_components(contacts.where("is_core"), "unit", "node"), "node", "left")
+    return labelled.groupBy("unit").agg(F.min(F.coalesce("component", "node")).alias("cluster"))
+
+
 def _cube_index(position: Column, radius: float, level: int) -> Column:
     """At level 0 the side is half the radius. Scaling by powers of two is exact, so the levels nest."""
     return F.floor(position / (radius / 2) * float(_DIVISIONS) ** level)
@@ -95,17 +107,19 @@ def _contents(sites: DataFrame, radius: float, level: int) -> tuple[DataFrame, D
         .where((F.col("sites") > CROWDED_SITES) & F.lit(level < _LEVELS))
     )
     sorted_out = materialize(lookup_join(sites, boxes.select("box", "sites"), ["box"], ["site"]))
-    singles = sorted_out.where(F.isnull("sites")).select(
-        F.col("unit").alias("near_unit"), "weight", *(F.col(axis).alias(f"{side}_{axis}") for axis in AXES for side in ("low", "high"))
-    )
-    contents = boxes.drop("sites").unionByName(singles, allowMissingColumns=True)
-    if level:
-        contents = contents.withColumn("parent", _cube(radius, level - 1, prefix="low_"))
-    else:
-        # A site looks only in its own large cube, so the first level is listed under every large cube in range.
-        margin = radius * (1 + 1e-9)
-        for axis in AXES:
-            low, high = F.col(f"low_{axis}") - margin, F.col(f"high_{axis}") + margin
-            contents = contents.withColumn(axis, F.explode(F.sequence(*(_cube_index(end, radius, -1) for end in (low, high)))))
-        contents = contents.withColumn("parent", F.struct(*AXES)).drop(*AXES)
+    corners = [F.col(axis).alias(f"{side}_{axis}") for axis in AXES for side in ("low", "high")]
+    singles = sorted_out.where(F.isnull("sites")).select(F.col("unit").alias("near_unit"), "weight", *corners)
+    contents = _with_parent(union_all([boxes.drop("sites"), singles]), radius, level)
     return contents, sorted_out.where(F.isnotnull("sites")).drop("box", "sites")
+
+
+def _with_parent(contents: DataFrame, radius: float, level: int) -> DataFrame:
+    if level:
+        return contents.withColumn("parent", _cube(radius, level - 1, prefix="low_"))
+    # A site looks only in its own large cube, so the first level is listed under every large cube in range.
+    margin = radius * (1 + 1e-9)
+    for axis in AXES:
+        first = _cube_index(F.col(f"low_{axis}") - margin, radius, level=-1)
+        last = _cube_index(F.col(f"high_{axis}") + margin, radius, level=-1)
+        contents = contents.withColumn(axis, F.explode(F.sequence(first, last)))
+    return contents.withColumn("parent", F.struct(*AXES)).drop(*AXES)

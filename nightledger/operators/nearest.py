@@ -50,13 +50,17 @@ def nearest_neighbours(
     sites = with_row_number(_with_curve_key(members), [*within, "curve", "latitude", "site_longitude"], "site")
     sites = sites.withColumns(cartesian(longitude="site_longitude"))
 
-    pairs = _pairs_in_reach(sites, within, wanted, max_metres).select(
-        *place,
-        great_circle_m(*map(F.col, ("latitude", "site_longitude", "other.latitude", "other.site_longitude"))).alias("distance_m"),
-        F.explode("other.members").alias("neighbour"),
+    ends = map(F.col, ("latitude", "site_longitude", "other.latitude", "other.site_longitude"))
+    candidates = (
+        _pairs_in_reach(sites, within, wanted, max_metres)
+        .select(*place, great_circle_m(*ends).alias("distance_m"), F.explode("other.members").alias("neighbour"))
+        .where(F.col("distance_m") <= max_metres)
+    )
+    lists = (
+        _first(candidates, place, ["distance_m", f"neighbour.{point_id}"], wanted)
+        .groupBy(*place)
+        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("nearest"))
     )
-    nearest = _first(pairs.where(F.col("distance_m") <= max_metres), place, ["distance_m", f"neighbour.{point_id}"], wanted)
-    lists = nearest.groupBy(*place).agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour"))).alias("nearest"))
 
     others = F.filter("nearest", lambda entry: entry["neighbour"][point_id] != F.col(point_id))
     listed = lookup_join(located, lists, place, [point_id], "inner")
@@ -93,8 +97,8 @@ def _pairs_in_reach(sites: DataFrame, within: Sequence[str], wanted: int, max_me
         bounded.select(*within, "latitude", "site_longitude", *AXES, "reach", "size"), sizes=F.collect_set("size")
     )
 
-    size = F.col("size")
-    targets = spread(sites, "site").select(*within, "site", F.struct("latitude", "site_longitude", "members", *AXES).alias("other"))
+    size, other = F.col("size"), F.struct("latitude", "site_longitude", "members", *AXES)
+    targets = spread(sites, "site").select(*within, "site", other.alias("other"))
     targets = targets.withColumn("size", F.explode(array_literal(measured["sizes"], "double")))
     for axis in AXES:
         low, high = (F.floor((F.col(axis) + side * F.col("reach")) / size) for side in (-1, 1))

@@ -18,14 +18,11 @@ _MOST_CELLS_A_SIDE = 64
 
 
 def _edges(ring: Column) -> Column:
-    successors = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
-    return F.zip_with(
-        ring, successors, lambda a, b: F.struct(*(F.get(*at).alias(name) for name, at in _corners(a, b).items()))
-    )
-
+    def edge(a: Column, b: Column) -> Column:
+        ends = {"x1": F.get(a, 0), "y1": F.get(a, 1), "x2": F.get(b, 0), "y2": F.get(b, 1)}
+        return F.struct(*(value.alias(name) for name, value in ends.items()))
 
-def _corners(a: Column, b: Column) -> dict[str, tuple[Column, int]]:
-    return {"x1": (a, 0), "y1": (a, 1), "x2": (b, 0), "y2": (b, 1)}
+    return F.zip_with(ring, F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1)), edge)
 
 
 def _added(values: Column) -> Column:

@@ -89,9 +89,12 @@ def resumable_load(sources: Sources, warehouse: Warehouse, load_id: str) -> dict
     """Load all rows unchecked, in a way that a later call with the same ``load_id`` and sources can finish.
 
     Every finished table is noted in the load's own log and never built again, and the fact takes its keys from the
-    stored dimensions. Readers see nothing of the load until all four tables are there.
+    stored dimensions. Readers see nothing of the load until all four tables are there. Repeating a load that has been
+    published does nothing, so it cannot undo a later one.
     """
     progress = TableStore(warehouse.spark, warehouse.store.root, log=f"load-{load_id}")
+    if progress.is_closed():
+        return {name: snapshot.rows_written for name, snapshot in progress.snapshots().items()}
     calendar, listings, details = sources.calendar, sources.listings, sources.listings_details
 
     def fact() -> DataFrame:
@@ -110,4 +113,6 @@ def resumable_load(sources: Sources, warehouse: Warehouse, load_id: str) -> dict
             continue
         with scratch_scope(warehouse.spark):
             progress.replace(name, build())
-    return warehouse.publish(progress.snapshots())
+    loaded = warehouse.publish(progress.snapshots())
+    progress.close()
+    return loaded

@@ -19,7 +19,8 @@ def unmatched_neighbourhoods(details: DataFrame, neighbourhoods: DataFrame, max_
     in_use = listing_places(details).groupBy("neighborhood").agg(F.count("*").alias("listings"))
     unmatched = materialize(in_use.where(F.col("neighborhood") != "").join(known, "neighborhood", "left_anti"))
     closest = closest_text(unmatched, known, "neighborhood", max_distance)
-    suggestions = lookup_join(closest, known.withColumnRenamed("neighborhood", "closest"), ["closest"], ["neighborhood"])
+    boroughs = known.withColumnRenamed("neighborhood", "closest")
+    suggestions = lookup_join(closest, boroughs, ["closest"], spread_by=["neighborhood"])
     return unmatched.join(suggestions, "neighborhood", "left").select(
         "neighborhood", "listings", F.col("closest").alias("suggestion"), "distance", "borough"
     )
@@ -31,7 +32,8 @@ def price_outliers(calendar: DataFrame, factor: float = 4.0) -> DataFrame:
     rows = priced_rows(calendar.where(F.col("listing_id").isNotNull())).select("row_no", "listing_id", "daily_price")
     positive = rows.withColumn("daily_price", F.when(price > 0, price))
     medians = exact_quantiles(positive, ["listing_id"], "daily_price", {"median_price": 0.5}, bands_per_doubling=16)
-    reason = F.when(price <= 0, "not_positive").when(price > median * factor, "high").when(price < median / factor, "low")
+    too_high, too_low = price > median * factor, price < median / factor
+    reason = F.when(price <= 0, "not_positive").when(too_high, "high").when(too_low, "low")
     judged = lookup_join(rows, medians.drop("count"), ["listing_id"], ["row_no"]).withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull()).select(*rows.columns, "median_price", "reason")
 
@@ -44,15 +46,16 @@ def duplicate_groups(listings: DataFrame) -> DataFrame:
     """
     homes = per_listing(listings, "host_id", "name", "latitude", "longitude")
     homes = materialize(homes.withColumn("name", F.nullif(normalize_name("name"), F.lit(""))))
+    size, is_shared = F.count("*").alias("group_size"), F.col("group_size") > 1
     linked = homes
     for leader, shared in {"by_spot": ["host_id", "latitude", "longitude"], "by_name": ["host_id", "name"]}.items():
-        classes = homes.dropna(subset=shared).groupBy(*shared).agg(F.min("listing_id").alias(leader), F.count("*").alias("n"))
-        linked = lookup_join(linked, classes.where(F.col("n") > 1).drop("n"), shared, ["listing_id"])
+        classes = homes.dropna(subset=shared).groupBy(*shared).agg(F.min("listing_id").alias(leader), size)
+        linked = lookup_join(linked, classes.where(is_shared).drop("group_size"), shared, ["listing_id"])
     linked = materialize(linked.select("listing_id", "by_spot", "by_name"))
 
     anchored = linked.select("listing_id", F.coalesce("by_spot", "by_name", "listing_id").alias("node"))
     grouped = lookup_join(anchored, connected_components(linked, "by_spot", "by_name"), ["node"], ["listing_id"])
     grouped = grouped.select("listing_id", F.coalesce("component", "node").alias("group_id"))
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
+    sizes = grouped.groupBy("group_id").agg(size).where(is_shared)
     sized = lookup_join(grouped, sizes, ["group_id"], ["listing_id"]).fillna({"group_size": 1})
     return sized.select("listing_id", "group_id", "group_size")

@@ -54,14 +54,14 @@ def _is_misplaced() -> Column:
 def coordinate_mismatches(fact: DataFrame, listings: DataFrame, dim_listing: DataFrame) -> DataFrame:
     """The fact rows whose coordinates are not the expected ones, rows without a listing included.
 
-    The comparison is made once per key and coordinates. Few of those fail, so fetching their rows seldom needs a shuffle.
+    Each key and coordinates are compared once. Few of them fail, so fetching their rows seldom needs a shuffle.
     """
     misplaced = _placements(fact, listings, dim_listing).where(_is_misplaced()).drop("fact_rows")
     return lookup_join(fact, misplaced, ["listing_id", *COORDINATES], fact.columns, "inner", nulls_match=True)
 
 
 def row_counts(calendar: DataFrame, fact: DataFrame) -> DataFrame:
-    """``calendar_rows``, ``fact_rows`` and their difference per ``listing_id``, which is the source id on both sides."""
+    """``calendar_rows``, ``fact_rows`` and ``extra_rows`` per ``listing_id``, the source id on both sides."""
     return _compare_counts(_count_by_listing(calendar, "calendar_rows"), _count_by_listing(fact, "fact_rows"))
 
 

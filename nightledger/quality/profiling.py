@@ -10,6 +10,7 @@ from nightledger.functions.text import normalize_name
 from nightledger.model.calendar import dated_rows
 from nightledger.operators.dedup import first_per_key
 from nightledger.operators.merge import union_all
+from nightledger.operators.sizing import spread
 from nightledger.sources.tables import Sources
 
 
@@ -47,7 +48,7 @@ def repeated_keys(sources: Sources) -> DataFrame:
     }
     reports = []
     for source, (listing_id, key_text) in keys.items():
-        rows = getattr(sources, source)
+        rows = spread(sources.calendar, "row_no") if source == "calendar" else getattr(sources, source)
         versions = rows.groupBy(*rows.drop("row_no").columns).agg(
             F.count("*").alias("copies"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no")
         )
@@ -104,7 +105,7 @@ def coverage_gaps(calendar: DataFrame) -> DataFrame:
 
 
 def schema_drift(column_types: DataFrame) -> DataFrame:
-    """Per ``file_name`` and column, from each file's inferred types: how many files have it, in which type, and where."""
+    """Per ``file_name`` and column of the inferred types: how many files have it, as what, and in how many places."""
     kinds = [F.count_if(F.col("inferred_type") == kind).alias(f"as_{kind}") for kind in ("bigint", "double", "string")]
     named = column_types.withColumn("column_name", normalize_name("column_name"))
     columns = first_per_key(named, ["file_id", "column_name"], ["position"]).groupBy("file_name", "column_name").agg(

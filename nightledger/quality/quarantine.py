@@ -42,8 +42,9 @@ def screen(sources: Sources) -> Screened:
     listings = materialize(_judge_listings(sources.listings))
     kept_listings = listings.where(is_kept).select(*sources.listings.columns)
     calendar = materialize(_judge_calendar(sources.calendar, kept_listings))
+    kept_calendar = calendar.where(is_kept).select(*sources.calendar.columns)
     return Screened(
-        kept=replace(sources, listings=kept_listings, calendar=calendar.where(is_kept).select(*sources.calendar.columns)),
+        kept=replace(sources, listings=kept_listings, calendar=kept_calendar),
         rejected={
             "listings": listings.where(~is_kept).select(*sources.listings.columns, "reason"),
             "calendar": calendar.where(~is_kept).select("original.*", "reason"),
@@ -52,7 +53,8 @@ def screen(sources: Sources) -> Screened:
 
 
 def _judge_listings(listings: DataFrame) -> DataFrame:
-    incomplete = F.when(F.isnull("id"), "missing_id").when(F.isnull("latitude") | F.isnull("longitude"), "missing_coordinates")
+    unplaced = F.isnull("latitude") | F.isnull("longitude")
+    incomplete = F.when(F.isnull("id"), "missing_id").when(unplaced, "missing_coordinates")
     firsts = listings.where(incomplete.isNull()).groupBy("id").agg(F.min("row_no").alias("row_no"))
     # Joining on the row number, which is unique, is balanced however often an id repeats.
     marked = listings.join(firsts.select("row_no", F.lit(True).alias("is_first")), "row_no", "left")
@@ -62,7 +64,8 @@ def _judge_listings(listings: DataFrame) -> DataFrame:
 def _judge_calendar(calendar: DataFrame, kept_listings: DataFrame) -> DataFrame:
     """Typed rows with their ``reason``; rejected ones also keep their ``original``."""
     # Unknown ids are far fewer than known ones, so this join can usually do without shuffling the calendar.
-    unknown = calendar.select("listing_id").distinct().join(kept_listings, F.col("listing_id") == F.col("id"), "left_anti")
+    known = kept_listings.select(F.col("id").alias("listing_id"))
+    unknown = calendar.select("listing_id").distinct().join(known, "listing_id", "left_anti")
     unknown = unknown.withColumn("unknown", F.lit(True))
     marked = lookup_join(spread(calendar, "row_no"), unknown, ["listing_id"], ["row_no"], nulls_match=True)
     cleaned = clean_calendar(marked.withColumn("original", F.struct(*calendar.columns)))

@@ -8,7 +8,8 @@ FROM (
     FROM listing_rows
     UNION ALL
     SELECT 'listings_details', id, NULL, row_no,
-        dense_rank() OVER (ORDER BY name, property_type, description, neighbourhood_cleansed, city, accommodates, bedrooms)
+        dense_rank() OVER (
+            ORDER BY name, property_type, description, neighbourhood_cleansed, city, accommodates, bedrooms)
     FROM listings_details
     UNION ALL
     SELECT 'neighbourhoods', NULL, neighborhood, row_no, dense_rank() OVER (ORDER BY neighbourhood, neighbourhood_group)

@@ -29,26 +29,27 @@ def occupancy_sketches(calendar: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def combine_sketches(sketches: DataFrame) -> DataFrame:
-    """Distinct occupied listings per city and month, per city, per month and overall. Filter the sketches for a period."""
+    """Distinct occupied listings per city and month, per city, per month and over all the given sketches."""
     level = F.get(F.lit(["city_month", "city", "month", "all"]), F.grouping_id().cast("int"))
     combined = sketches.cube("city", "month").agg(
         level.alias("level"),
         F.sum("occupied_rows").alias("occupied_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listings_estimate"),
     )
-    return combined.where(F.col("occupied_rows") > 0).select("level", "city", "month", "occupied_rows", "listings_estimate")
+    return combined.select("level", "city", "month", "occupied_rows", "listings_estimate").where("occupied_rows > 0")
 
 
 def price_quantiles(calendar: DataFrame, details: DataFrame) -> DataFrame:
     """Estimated quantiles of daily prices per city and month. Each estimate is a price that occurs."""
-    rows = priced_rows(with_real_date(calendar)).select("row_no", "listing_id", month_start("date").alias("month"), "daily_price")
+    rows = priced_rows(with_real_date(calendar)).withColumn("month", month_start("date"))
     estimates = F.percentile_approx("daily_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         lookup_join(rows, listing_cities(details), ["listing_id"], ["row_no"])
         .groupBy("city", "month")
         .agg(F.count("daily_price").alias("priced_rows"), estimates.alias("estimates"))
         .where(F.col("priced_rows") > 0)
-        .select("city", "month", "priced_rows", *(F.col("estimates")[n].alias(name) for n, name in enumerate(QUANTILES)))
+        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})
+        .drop("estimates")
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start, season
@@ -16,7 +16,10 @@ PACE_DAYS = (90, 60, 30, 14, 7, 0)
 
 
 def cube(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
-    """Occupancy and mean price by season, room type and property type; ``summed_over`` adds 4, 2 and 1 for each left out."""
+    """Occupancy and mean price by every subset of season, room type and property type.
+
+    ``summed_over`` adds 4, 2 and 1 respectively for those that a row leaves out.
+    """
     axes = ("season", "room_type", "property_type")
     finest = (
         night_totals(dated_rows(calendar), season("date").alias("season"))
@@ -94,9 +97,11 @@ def host_concentration(calendar: DataFrame, listings: DataFrame, details: DataFr
 def booking_pace(updates: DataFrame, days_ahead: Sequence[int] = PACE_DAYS) -> DataFrame:
     """How many of each month's nights were known, and how many taken, so many days before they began."""
     lead = F.datediff("date", F.to_date("changed_at"))
-    states = dated_rows(updates).groupBy(*NIGHT_KEY).agg(
-        *(F.max_by("occupied_flag", F.when(lead > days, F.struct(*CHANGE_ORDER))).alias(f"at_{days}") for days in days_ahead)
-    )
+
+    def state(days: int) -> Column:
+        return F.max_by("occupied_flag", F.when(lead > days, F.struct(*CHANGE_ORDER))).alias(f"at_{days}")
+
+    states = dated_rows(updates).groupBy(*NIGHT_KEY).agg(*map(state, days_ahead))
     cutoffs = [
         F.struct(
             F.lit(days).alias("days_ahead"),

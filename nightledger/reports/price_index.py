@@ -54,15 +54,22 @@ def mix_adjusted_index(calendar: DataFrame) -> DataFrame:
 
 
 def _laplacian(cells: DataFrame, months: int) -> np.ndarray:
+    """A month's links are the sum of its listings' profiles, each the share of its nights in every month."""
     links = np.zeros((months, months))
-    if months:
-        by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "share")))
-        profiles = cells.groupBy("listing_id").agg(by_slot.alias("shares"), F.sum("nights").alias("nights"))
-        dense = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda at: F.coalesce(F.col("shares")[at], F.lit(0.0)))
-        rows = profiles.withColumn("profile", array_to_vector(dense)).select("*", F.explode("shares").alias("slot", "share"))
-        weighted = Summarizer.sum(F.col("profile"), F.col("share") * F.col("nights"))
-        for slot, row in rows.groupBy("slot").agg(weighted).collect():
-            links[slot] = row.toArray()
+    if not months:
+        return links
+    profile = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda slot: F.zeroifnull(F.col("shares")[slot]))
+    shares = F.map_from_entries(F.collect_list(F.struct("slot", "share")))
+    sums = (
+        cells.groupBy("listing_id")
+        .agg(shares.alias("shares"), F.sum("nights").alias("nights"))
+        .withColumn("profile", array_to_vector(profile))
+        .select("nights", "profile", F.explode("shares").alias("slot", "share"))
+        .groupBy("slot")
+        .agg(Summarizer.sum(F.col("profile"), F.col("share") * F.col("nights")))
+    )
+    for slot, row in sums.collect():
+        links[slot] = row.toArray()
     np.fill_diagonal(links, 0.0)
     return np.diag(links.sum(axis=1)) - links
 

@@ -1,6 +1,6 @@
 """Asking prices by season, quarter and day of the week."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import SEASONS, iso_weekday, season
@@ -16,7 +16,7 @@ PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 def by_season(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
     """The mean daily price per neighbourhood and room type, with the four seasons side by side."""
 
-    def total_in(name: str, measure: str):
+    def total_in(name: str, measure: str) -> Column:
         return F.sum(F.when(F.col("season") == name, F.col(measure)))
 
     means = [(total_in(name, "asked") / total_in(name, "priced_nights")).alias(name.lower()) for name in SEASONS]
@@ -32,8 +32,10 @@ def by_season(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> D
 
 def percentiles(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """The exact quartiles and 95th percentile of all daily prices per room type and quarter."""
-    counted = dated_rows(calendar).groupBy("listing_id", F.trunc("date", "quarter").alias("first_day"), "daily_price").count()
-    typed = lookup_join(counted, per_listing(listings, "room_type"), ["listing_id"], ["first_day", "daily_price"], "inner")
+    first_day = F.trunc("date", "quarter").alias("first_day")
+    counted = dated_rows(calendar).groupBy("listing_id", first_day, "daily_price").count()
+    room_types = per_listing(listings, "room_type")
+    typed = lookup_join(counted, room_types, ["listing_id"], spread_by=["first_day", "daily_price"], how="inner")
     found = exact_quantiles(typed, ["room_type", "first_day"], "daily_price", PERCENTILES, weight=F.col("count"))
     return found.select(
         "room_type",

@@ -102,10 +102,11 @@ class CsvFiles:
         tallies = cells.groupBy("path", "file_id", "place", "name", "kind").agg(
             F.count("kind").alias("values"), F.max("record_no").alias("last_record")
         )
+        all_records = F.max(F.max("last_record")).over(Window.partitionBy("path", "file_id"))
         columns = tallies.groupBy("path", "file_id", (F.col("place") + 1).alias("position")).agg(
             F.max("name").alias("column_name"),
             F.max("kind").alias("kind"),
-            (F.max(F.max("last_record")).over(Window.partitionBy("path", "file_id")) - F.sum("values")).alias("missing"),
+            (all_records - F.sum("values")).alias("missing"),
         )
         kind, complete = F.col("kind"), F.col("missing") == 0
         inferred = F.when(kind == 2, "string").when((kind == 0) & complete, "bigint").otherwise("double")
@@ -123,7 +124,7 @@ class CsvFiles:
         numbered = F.transform("header", lambda name: F.array_position(F.lit(list(kinds)), name).cast("string"))
         numbers = [str(number) for number in range(1, len(kinds) + 1)]
         text = CsvFiles(self._runs.withColumn("header", numbered) if kinds else self._runs).select(numbers)
-        return text.select(*(F.col(number).cast(kind).alias(name) for number, (name, kind) in zip(numbers, kinds.items())))
+        return text.select(*(F.col(number).cast(kind) for number, kind in zip(numbers, kinds.values()))).toDF(*kinds)
 
     def _records(self, per_file: Column) -> DataFrame:
         runs = self._runs.select("path", "file_id", "first_record_no", "records", per_file)

@@ -14,7 +14,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unre
 
 
 def read_bodies(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per file: ``path``, ``file_id`` and ``body``. A JSON document cannot be split, so deliver one per city."""
+    """One row per file: ``path``, ``file_id`` and ``body``. JSON cannot be split, so deliver one file per city."""
     files = scan_text(spark, location, wholetext=True)
     path = F.col("_metadata.file_path")
     return files.select(path.alias("path"), file_id(path).alias("file_id"), F.col("value").alias("body"))

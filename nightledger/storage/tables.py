@@ -90,6 +90,10 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self._head()["tables"]
 
+    def parts(self, name: str) -> list[str]:
+        """The names of a table's parts; none if the table does not exist."""
+        return sorted(self.snapshots()[name].parts) if self.has(name) else []
+
     def mark(self, name: str, default=None):
         """A value that a writer committed along with its tables, such as the last batch it applied."""
         return self._head()["marks"].get(name, default)
@@ -102,6 +106,10 @@ class TableStore:
         paths = [escape_glob(f"{self.root}/{folder}") for name in names for folder in snapshot.parts.get(name, ())]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def read_or_empty(self, name: str, parts: Iterable[str] | None = None, *, like: DataFrame) -> DataFrame:
+        """``read`` for a table that its first writer has yet to create, with the columns of ``like``."""
+        return self.read(name, parts) if self.has(name) else no_rows(self.spark, like.schema)
+
     def stage(self, name: str, rows: DataFrame, part: Column | None = None, rebalance: bool = True) -> Snapshot:
         """Stage a table that consists of exactly these rows and columns.
 
@@ -155,15 +163,19 @@ class TableStore:
         self.commit({name: snapshot})
         return snapshot.rows_written
 
+    def close(self) -> None:
+        """Declare that this log has served its purpose, so that it no longer keeps any folders in use."""
+        self.commit({}, closed=True)
+
+    def is_closed(self) -> bool:
+        return self.mark("closed", False)
+
     def unused_folders(self) -> list[str]:
-        """The folders of superseded or abandoned writes: those that the newest commit of no log points into."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for log in self._folder.names("_commits")
-            for snapshot in TableStore(self.spark, self.root, log).snapshots().values()
-            for folders in snapshot.parts.values()
-            for folder in folders
-        }
+        """The folders of superseded or abandoned writes: those that the newest commit of no open log points into."""
+        logs = [TableStore(self.spark, self.root, log) for log in self._folder.names("_commits")]
+        snapshots = [snapshot for log in logs if not log.is_closed() for snapshot in log.snapshots().values()]
+        folders = [folder for snapshot in snapshots for part in snapshot.parts.values() for folder in part]
+        used = {"/".join(folder.split("/")[:2]) for folder in folders}
         tables = [name for name in self._folder.names() if not name.startswith("_")]
         loads = [f"{name}/{load}" for name in tables for load in self._folder.names(name) if load.startswith("load-")]
         return [f"{self.root}/{load}" for load in loads if load not in used]

@@ -6,19 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.functions.parsing import occupied_flag, parse_date
 from nightledger.model.calendar import priced_rows
-from nightledger.model.dimensions import COORDINATES
 from nightledger.model.fact import listing_facts
 from nightledger.operators.joins import lookup_join
 from nightledger.session import run_together
 from nightledger.sources.exports import CsvSource
 from nightledger.storage.files import escape_glob
-from nightledger.storage.tables import TableStore
+from nightledger.storage.tables import Snapshot, TableStore
 from nightledger.streaming.runner import ACCEPT_OLD_FILES, Pace, read_feed, start
 
 CALENDAR_RECORDS = "calendar_records"
 UPDATE_FACTS = "update_facts"
 QUARANTINE = "quarantined_updates"
 
+_UPDATE_FACT_COLUMNS = (
+    "update_id", "date", "daily_price", "occupied_flag", "default_price", "listing_id", "latitude", "longitude",
+)
+
 
 def load_calendar_files(store: TableStore, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append the typed records of every calendar CSV file that lands in the folder tree, each file once."""
@@ -28,7 +31,7 @@ def load_calendar_files(store: TableStore, folder: str, pace: Pace = Pace()) ->
     # The stream only tells which files are new. They are read in the batch, where large ones can be split.
     arrivals = watcher.option("maxFilesPerTrigger", pace.files_per_batch).load(folder).select("path")
 
-    def stage(files: DataFrame):
+    def stage(files: DataFrame) -> dict[str, Snapshot]:
         records = CsvSource(spark, "calendar", [escape_glob(path) for (path,) in files.collect()]).typed()
         return {CALENDAR_RECORDS: store.stage_change(CALENDAR_RECORDS, records)}
 
@@ -55,16 +58,15 @@ def append_update_facts(store: TableStore, calendar_feed: str, keyed: DataFrame,
         .when(parse_date("date").isNull(), "unusable_date")
     )
 
-    def stage(batch: DataFrame):
+    def stage(batch: DataFrame) -> dict[str, Snapshot]:
         sourced = batch.withColumnRenamed("listing_id", "source_listing_id")
-        judged = lookup_join(sourced, listing_facts(keyed), ["source_listing_id"], ["update_id"]).withColumn("reason", reason)
-        facts = priced_rows(judged.where(F.isnull("reason"))).select(
-            "update_id", parse_date("date").alias("date"), "daily_price", "occupied_flag", "default_price", "listing_id", *COORDINATES
-        )
+        enriched = lookup_join(sourced, listing_facts(keyed), ["source_listing_id"], ["update_id"])
+        judged = enriched.withColumn("reason", reason)
+        facts = priced_rows(judged.where(F.isnull("reason"))).withColumn("date", parse_date("date"))
         rejected = judged.where(F.isnotnull("reason")).withColumn("listing_id", F.col("source_listing_id"))
         return run_together(
             {
-                UPDATE_FACTS: lambda: store.stage_change(UPDATE_FACTS, facts),
+                UPDATE_FACTS: lambda: store.stage_change(UPDATE_FACTS, facts.select(*_UPDATE_FACT_COLUMNS)),
                 QUARANTINE: lambda: store.stage_change(QUARANTINE, rejected.select(*batch.columns, "reason")),
             }
         )

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.functions.dates import HOUR, month_start, seconds
+from nightledger.functions.numbers import total
 from nightledger.incremental.nights import NIGHTS, stage_delivery
 from nightledger.model.calendar import clean_calendar
 from nightledger.model.listings import listing_cities, per_listing
 from nightledger.model.measures import summed
 from nightledger.operators.joins import lookup_join
-from nightledger.storage.tables import TableStore, part_name
+from nightledger.operators.merge import union_all
+from nightledger.storage.scratch import materialize
+from nightledger.storage.tables import Snapshot, TableStore, part_name
 from nightledger.streaming.runner import Pace, read_feed, start
 
 FEED_HEALTH = "feed_health"
@@ -23,8 +26,8 @@ def watch_feed_health(
     """Count, per day of change, all deliveries and the distinct updates that are late, unknown or unreadable."""
     feed = read_feed(store.spark, "calendar_updates", calendar_feed, pace)
     firsts = feed.dropDuplicates(["update_id"]).withColumn("is_update", F.lit(True))
-    sightings = firsts.unionByName(feed.select("update_id", "changed_at", F.lit(False).alias("is_update")), allowMissingColumns=True)
-    known = per_listing(listings).withColumn("is_known", F.lit(True))
+    sightings = union_all([firsts, feed.select("update_id", "changed_at", F.lit(False).alias("is_update"))])
+    known = materialize(per_listing(listings).withColumn("is_known", F.lit(True)))
     is_update = F.col("is_update")
     tests = {
         "deliveries": ~is_update,
@@ -35,12 +38,13 @@ def watch_feed_health(
         "bad_price": F.col("bad_price"),
     }
 
-    def stage(batch: DataFrame):
+    def stage(batch: DataFrame) -> dict[str, Snapshot]:
         judged = clean_calendar(lookup_join(batch, known, ["listing_id"], ["update_id"]))
-        counts = judged.groupBy(F.to_date("changed_at").alias("day")).agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
-        if store.has(FEED_HEALTH):
-            counts = counts.unionByName(store.read(FEED_HEALTH)).groupBy("day").agg(*summed(*tests))
-        return {FEED_HEALTH: store.stage(FEED_HEALTH, counts)}
+        counts = judged.groupBy(F.to_date("changed_at").alias("day")).agg(
+            *(F.count_if(test).alias(name) for name, test in tests.items())
+        )
+        totals = counts.unionByName(store.read_or_empty(FEED_HEALTH, like=counts)).groupBy("day").agg(*summed(*tests))
+        return {FEED_HEALTH: store.stage(FEED_HEALTH, totals)}
 
     return start(sightings, store, stage, pace)
 
@@ -50,22 +54,22 @@ def watch_occupancy(store: TableStore, calendar_feed: str, details: DataFrame, p
 
     Recounting, rather than adding and taking back, keeps the booked value free of accumulated rounding errors.
     """
+    cities = materialize(listing_cities(details))
     booked = F.when(F.col("occupied_flag") == 1, F.col("daily_price"))
 
-    def stage(batch: DataFrame):
+    def stage(batch: DataFrame) -> dict[str, Snapshot]:
         merged, months = stage_delivery(store, batch)
         counts = (
             store.read(merged, months)
-            .join(listing_cities(details), "listing_id", "left")
+            .join(cities, "listing_id", "left")
             .groupBy("city", "date")
             .agg(
                 F.count("*").alias("nights"),
                 F.sum("occupied_flag").alias("occupied_nights"),
-                F.coalesce(F.sum(booked), F.lit(0.0)).alias("booked_value"),
+                total(booked).alias("booked_value"),
             )
         )
-        if store.has(LIVE_OCCUPANCY):
-            counts = counts.unionByName(store.read(LIVE_OCCUPANCY).where(~part_name(month_start("date")).isin(months)))
-        return {NIGHTS: merged, LIVE_OCCUPANCY: store.stage(LIVE_OCCUPANCY, counts)}
+        untouched = store.read_or_empty(LIVE_OCCUPANCY, like=counts).where(~part_name(month_start("date")).isin(months))
+        return {NIGHTS: merged, LIVE_OCCUPANCY: store.stage(LIVE_OCCUPANCY, counts.unionByName(untouched))}
 
     return start(read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)

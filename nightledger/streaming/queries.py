@@ -1,4 +1,4 @@
-"""The streaming jobs, run to their end over the feeds recorded in ``data_dir``, with a stop and a restart on the way."""
+"""The streaming jobs, run over the feeds recorded in ``data_dir``, with a stop and a restart on the way."""
 
 from functools import partial
 
@@ -12,7 +12,7 @@ from nightledger.sources.feeds import consecutive_slices
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.scratch import scratch_path
 from nightledger.storage.tables import TableStore
-from nightledger.streaming import events, loading, monitoring
+from nightledger.streaming import bookings, followups, loading, monitoring, sessions
 from nightledger.streaming.replay import replay
 
 
@@ -51,17 +51,17 @@ def stream_live_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings and cancellations that the availability changes amount to."""
     feeds = {"calendar_feed": SourceTables(spark, data_dir).calendar_updates}
-    return replay(feeds, events.track_bookings).read(events.BOOKING_EVENTS)
+    return replay(feeds, bookings.track_bookings).read(bookings.EVENTS)
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's calendar changes, grouped into sessions that end after half an hour of quiet."""
     feeds = {"calendar_feed": SourceTables(spark, data_dir).calendar_updates}
-    return replay(feeds, events.track_sessions).read(events.EDIT_SESSIONS)
+    return replay(feeds, sessions.track_sessions).read(sessions.SESSIONS)
 
 
 def stream_listing_edit_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing edit with the calendar changes that followed it within a day."""
     tables = SourceTables(spark, data_dir)
     feeds = {"listing_feed": tables.listing_updates, "calendar_feed": tables.calendar_updates}
-    return replay(feeds, events.track_followups).read(events.FOLLOWUPS).drop("edited_at")
+    return replay(feeds, followups.track_followups).read(followups.FOLLOWUPS).drop("edited_at")

@@ -17,7 +17,9 @@ from nightledger.streaming.runner import Pace
 _FEED_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
-def replay(feeds: Mapping[str, DataFrame], start_job: Callable[..., StreamingQuery], delivery_count: int = 2) -> TableStore:
+def replay(
+    feeds: Mapping[str, DataFrame], start_job: Callable[..., StreamingQuery], delivery_count: int = 2
+) -> TableStore:
     """Deliver the feeds to watched folders piece by piece, and return the store that the job has filled.
 
     ``start_job`` gets the ``store``, a ``pace`` and each feed's folder under its name in ``feeds``. It is started anew
@@ -28,8 +30,9 @@ def replay(feeds: Mapping[str, DataFrame], start_job: Callable[..., StreamingQue
     folders = {name: scratch_path(spark, name) for name in feeds}
     needed = sum(map(estimated_bytes, feeds.values())) // _FEED_BYTES_PER_STATE_PARTITION + 2
     pace = Pace(state_partitions=min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    watched = {name: escape_glob(folder) for name, folder in folders.items()}
     for delivery in zip(*(deliveries(feed, delivery_count) for feed in feeds.values())):
-        run_together({name: partial(rows.write.parquet, folders[name], "append") for name, rows in zip(feeds, delivery)})
-        watched = {name: escape_glob(folder) for name, folder in folders.items()}
+        writers = {name: rows.write.mode("append") for name, rows in zip(feeds, delivery)}
+        run_together({name: partial(writer.parquet, folders[name]) for name, writer in writers.items()})
         start_job(store=store, pace=pace, **watched).awaitTermination()
     return store

@@ -36,7 +36,7 @@ class Pace:
     """
 
     interval: str | None = None
-    bytes_per_batch: int = 16 << 30
+    bytes_per_batch: int = 1 << 30
     files_per_batch: int = 10_000
     state_partitions: int | None = None
 

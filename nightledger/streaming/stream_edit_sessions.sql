@@ -1,5 +1,6 @@
 WITH pauses AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY listing_id ORDER BY changed_at) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        changed_at > lag(changed_at) OVER (PARTITION BY listing_id ORDER BY changed_at) + INTERVAL 30 MINUTE AS opens
     FROM night_updates WHERE listing_id IS NOT NULL)
 SELECT listing_id, min(changed_at) AS started_at, max(changed_at) AS ended_at, count(*) AS updates,
     sum(occupied_flag)::BIGINT AS occupied_updates
