@@ -19,6 +19,7 @@ ODD_DATES = [
     None, "", "N/A", "2020-02-30", "15/06/2020", "2020-6-1", " 2020-06-01", "2020-06-01\n", "2020-06-1T",
     "0000-01-01", "+020-06-01", "2020-06-01 00:00", "٢٠٢٠-٠٦-٠١", "2020-02-29", "1999-12-31",
 ]
+PRICES = ["$80", "$100.00", "60", "$1,250.00", "$72.25"]
 ODD_PRICES = [
     None, "", "NaN", "-nan", "#N/A", "$", "€90", "12d", "12f", "0x1p3", "Infinity", "1e999", "1_000", "$1.2.3", "٩٠",
     "1 000", "-$15.00", "$0", "1e2", ".5", "7.", f"{NO_BREAK}$80\t", "$9,999,999.99", "$1.250,00", "+3", " NA",
@@ -58,7 +59,7 @@ def _night(draw: random.Random, listing_id: int | None, day: date) -> dict:
         "listing_id": listing_id,
         "date": draw.choice(ODD_DATES) if draw.random() < 0.03 else day.isoformat(),
         "available": draw.choice([None, "T", " t", ""]) if draw.random() < 0.03 else "ft"[free],
-        "price": draw.choice(ODD_PRICES) if draw.random() < 0.08 else draw.choice(["$80", "$100.00", "60", "$1,250.00", "$72.25"]),
+        "price": draw.choice(ODD_PRICES if draw.random() < 0.08 else PRICES),
     }
 
 
@@ -121,16 +122,19 @@ def _export_files() -> list[dict]:
     files = {
         "calendar.csv": {
             10: 'listing_id,date,available,price\n30,2019-06-01,t,"$1,250.00"\n\n30,2018-12-31,f,\n10,N/A,T\n',
-            9: f'{BOM}"date",extra,"price",listing_id\r\n\r\n2019-03-01,"a\r\nb", $80.50 ,10,surplus\r\n2019-06-01,,60,20',
+            9: f'{BOM}"date",extra,"price",listing_id\r\n\r\n'
+            '2019-03-01,"a\r\nb", $80.50 ,10,surplus\r\n2019-06-01,,60,20',
             -3: "listing_id,date,available,price\n",
             4: "",
         },
         "listings.csv": {
-            21: 'id,name,host_name,room_type,latitude,longitude,price\n30,"Loft, ""top""",NA,Entire home,52.37,4.89,1200\n',
+            21: "id,name,host_name,room_type,latitude,longitude,price\n"
+            '30,"Loft, ""top""",NA,Entire home,52.37,4.89,1200\n',
             3: "longitude,latitude,id,price,name\n4.87,52.35,10,80,Garden\n4.89,52.37,20,,5\" twin\n",
         },
         "listings_details.csv": {
-            2: 'id,description,city,neighbourhood_cleansed,property_type\n30,"Two\nlines, \\ and ""quotes""\r",Ülm, Market HILL ,Loft\n',
+            2: "id,description,city,neighbourhood_cleansed,property_type\n"
+            '30,"Two\nlines, \\ and ""quotes""\r",Ülm, Market HILL ,Loft\n',
             100: 'id,neighbourhood_cleansed\n30,Later\n10,"old harbour\n"\n99,Unused\n,No id\n',
         },
         "neighbourhoods.csv": {
@@ -176,14 +180,18 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         start = draw.choice([date(2019, 12, 1), date(2020, 1, 20), date(2020, 5, 20), date(2020, 11, 25)])
         days = 150 if listing_id == 2 else draw.choice([1, 30, 60])
         calendar += [_night(draw, listing_id, start + timedelta(day)) for day in range(days) if draw.random() < 0.97]
-    calendar += [_night(draw, HOTEL, date(2019, 12, 28) + timedelta(draw.randrange(9))) for _ in range(len(calendar) // 2)]
+    for _ in range(len(calendar) // 2):
+        calendar.append(_night(draw, HOTEL, date(2019, 12, 28) + timedelta(draw.randrange(9))))
     calendar += draw.sample(calendar, 40)
 
     changed_ids = [HOTEL] * 4 + [1, 2, 3, 12, 900, 950, None]
-    changed_days = [date(2019, 12, 30), date(2020, 1, 1), date(2020, 1, 31), date(2021, 1, 1), date(2022, 3, 1), date(2018, 1, 1)]
+    changed_days = [date(2019, 12, 30), date(2020, 1, 1), date(2020, 1, 31), date(2021, 1, 1)]
+    changed_days += [date(2022, 3, 1), date(2018, 1, 1)]
     calendar_updates = [_night(draw, draw.choice(changed_ids), draw.choice(changed_days)) for _ in range(500)]
     edited_ids = [HOTEL] * 5 + [1, 2, 3, 4, 5, 6, 8, 50, 900, 901, 950, None]
-    edits = [{**_listing(draw, draw.choice(edited_ids)), "delisted": draw.choice([True, False, None])} for _ in range(70)]
+    edits = [
+        {**_listing(draw, draw.choice(edited_ids)), "delisted": draw.choice([True, False, None])} for _ in range(70)
+    ]
     edits += [{**row, "delisted": False} for row in listings[20:26] * 2]
 
     return {

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.definitions import defining_sql, with_shared_terms
@@ -27,6 +28,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+on_the_sample = pytest.mark.parametrize("scenario", ["sample"])
+
 
 def arrow_source(source: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a source table. Columns that a row leaves out are null, except that ``row_no`` counts up."""
@@ -83,13 +86,16 @@ def expected_table(query: Callable, folder: str) -> pa.Table:
     return pa.table(connect(folder).sql(defining_sql(query)))
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(rows).columns)))
 
 
-def dicts(rows: DataFrame) -> list[dict]:
-    return rows.toArrow().to_pylist()
+def dicts(rows: DataFrame | pa.Table) -> list[dict]:
+    return _as_arrow(rows).to_pylist()
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -119,7 +125,7 @@ def _tables_alike(found: pa.Table, wanted: pa.Table) -> bool:
 def differences(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Iterable[Sequence]) -> str:
     """How two collections of rows differ, regardless of row order; empty if they do not."""
     if isinstance(wanted, pa.Table):
-        found = found.toArrow() if isinstance(found, DataFrame) else found
+        found = _as_arrow(found)
         columns = [[(field.name, str(field.type)) for field in table.schema] for table in (found, wanted)]
         if columns[0] != columns[1]:
             return f"columns {columns[0]} instead of {columns[1]}"

@@ -1,6 +1,8 @@
 import itertools
 from collections import Counter
 
+import pytest
+
 from nightledger.quality import queries
 from tests.plain_python import edit_distance, lowest_connected
 from tests.support import assert_rows, first_by_id, read_source, write_sources
@@ -10,7 +12,8 @@ def normalized(name: str | None) -> str:
     return (name or "").strip().lower()
 
 
-def test_unmatched_names_get_the_closest_known_one(spark, folder):
+@pytest.mark.query("unmatched_neighbourhoods")
+def test_unmatched_names_get_the_closest_known_one(result, folder):
     lookup = reversed(read_source(folder, "neighbourhoods"))
     boroughs = {name: row["neighbourhood_group"] for row in lookup if (name := normalized(row["neighbourhood"]))}
     details = first_by_id(read_source(folder, "listings_details")).values()
@@ -19,7 +22,7 @@ def test_unmatched_names_get_the_closest_known_one(spark, folder):
         if name and name not in boroughs:
             distance, closest = min((edit_distance(name, known), known) for known in boroughs)
             wanted.append((name, listings, *((closest, distance, boroughs[closest]) if distance <= 3 else [None] * 3)))
-    assert_rows(queries.unmatched_neighbourhoods(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
 def expected_groups(folder: str) -> list[tuple]:
@@ -36,8 +39,9 @@ def expected_groups(folder: str) -> list[tuple]:
     return [(listing, group, sizes[group]) for listing, group in groups.items()]
 
 
-def test_duplicate_groups_equal_comparing_all_pairs(spark, folder):
-    assert_rows(queries.duplicate_listing_groups(spark, folder), expected_groups(folder))
+@pytest.mark.query("duplicate_listing_groups")
+def test_duplicate_groups_equal_comparing_all_pairs(result, folder):
+    assert_rows(result, expected_groups(folder))
 
 
 def test_a_chain_of_alternating_links_is_one_group(spark, tmp_path, as_if_large):

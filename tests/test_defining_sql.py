@@ -1,40 +1,18 @@
 """Every query that has a SQL statement returns what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from nightledger.catalogue import all_queries
 from nightledger.definitions import defining_sql
-from nightledger.operators import joins
-from tests.support import NO_BROADCAST, assert_rows, expected_table, settings
-
-QUERIES = {name: query for name, query in all_queries().items() if defining_sql(query)}
-# The time zone is one whose clocks jump at midnight.
-UNUSUAL_SESSION = {**NO_BROADCAST, "spark.sql.session.timeZone": "America/Havana", "spark.sql.ansi.enabled": "false"}
-SCENARIOS = {
-    "sample": ("sample", {}),
-    "messy": ("messy", {}),
-    "messy_as_if_large": ("messy", UNUSUAL_SESSION),
-    "empty": ("empty", {}),
-}
-
+from tests.support import assert_rows, expected_table
 
-@pytest.fixture(scope="module", params=SCENARIOS)
-def scenario(request, spark):
-    """The folder and the results of the selected queries. On so little data they are quickest run side by side."""
-    tables, session_settings = SCENARIOS[request.param]
-    folder = request.getfixturevalue(tables)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [params["name"] for params in selected if params["scenario"] == request.param]
-    with pytest.MonkeyPatch.context() as patch, settings(spark, session_settings), ThreadPoolExecutor(5) as pool:
-        if session_settings:
-            patch.setattr(joins, "ROWS_PER_PIECE", 5)
-        results = {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
-    return folder, results
+DEFINED = [
+    pytest.param(query, id=name, marks=pytest.mark.query(name))
+    for name, query in all_queries().items()
+    if defining_sql(query)
+]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(scenario, name):
-    folder, results = scenario
-    assert_rows(results[name].result(), expected_table(QUERIES[name], folder))
+@pytest.mark.parametrize("query", DEFINED)
+def test_query_matches_its_sql(result, folder, query):
+    assert_rows(result, expected_table(query, folder))

@@ -6,7 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from nightledger.reports import estimates, price_index, queries
+from nightledger.reports import estimates, price_index
 from nightledger.sources.tables import SourceTables
 from tests.plain_python import read_date
 from tests.support import assert_rows, dicts, read_source, select, source_frame, tuples
@@ -16,7 +16,8 @@ PLACED_ROWS = """(
     FROM calendar_rows c LEFT JOIN first_details d ON d.id = c.listing_id WHERE c.date IS NOT NULL)"""
 
 
-def test_distinct_listings_are_estimated_within_five_percent_at_every_level(spark, folder):
+@pytest.mark.query("approx_occupied_listings")
+def test_distinct_listings_are_estimated_within_five_percent_at_every_level(result, folder):
     truth = select(
         folder,
         f"""SELECT ['city_month', 'city', 'month', 'all'][grouping(city, month) + 1] AS level, city, month,
@@ -24,20 +25,21 @@ def test_distinct_listings_are_estimated_within_five_percent_at_every_level(spar
             FROM {PLACED_ROWS} WHERE occupied_flag = 1 AND listing_id IS NOT NULL
             GROUP BY CUBE (city, month) HAVING count(*) > 0""",
     )
-    rows = tuples(queries.approx_occupied_listings(spark, folder))
+    rows = tuples(result)
     found = {row[:4]: row[4] for row in rows}
     assert len(rows) == len(truth)
     for *group, listings in (row.values() for row in truth):
         assert found[tuple(group)] == pytest.approx(listings, rel=0.05, abs=2)
 
 
-def test_estimated_quantiles_are_prices_of_nearly_the_right_rank(spark, folder):
+@pytest.mark.query("approx_price_quantiles")
+def test_estimated_quantiles_are_prices_of_nearly_the_right_rank(result, folder):
     truth = select(
         folder,
         f"""SELECT city, month, list(daily_price ORDER BY daily_price) AS prices
             FROM {PLACED_ROWS} WHERE daily_price IS NOT NULL GROUP BY city, month""",
     )
-    found = {row[:2]: row[2:] for row in tuples(queries.approx_price_quantiles(spark, folder))}
+    found = {row[:2]: row[2:] for row in tuples(result)}
     assert len(found) == len(truth)
     for city, month, prices in (row.values() for row in truth):
         count, *quantiles = found[city, month]
@@ -47,13 +49,14 @@ def test_estimated_quantiles_are_prices_of_nearly_the_right_rank(spark, folder):
             assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
 
 
-def test_the_audit_sample_stands_for_each_month(spark, folder):
+@pytest.mark.query("calendar_audit_sample")
+def test_the_audit_sample_stands_for_each_month(result, folder):
     months = defaultdict(dict)
     for row in read_source(folder, "calendar"):
         day = read_date(row["date"])
         months[day and day.replace(day=1)][row["row_no"]] = row
     drawn = defaultdict(list)
-    for row in dicts(queries.calendar_audit_sample(spark, folder)):
+    for row in dicts(result):
         drawn[row.pop("month")].append(row)
 
     def free_share(rows) -> float:
@@ -74,7 +77,8 @@ def test_the_audit_sample_does_not_depend_on_stored_order(spark, messy):
 
 def solve_index(cells: list[dict]) -> dict[date, float]:
     """The index from the full normal equations, with one unknown per listing and per month."""
-    unknowns = {key: place for place, key in enumerate({cell[name] for cell in cells for name in ("listing_id", "month")})}
+    names = {cell[name] for cell in cells for name in ("listing_id", "month")}
+    unknowns = {key: place for place, key in enumerate(names)}
     matrix = np.diag([float(isinstance(key, date)) for key in unknowns])
     target = np.zeros(len(unknowns))
     for cell in cells:
@@ -85,7 +89,8 @@ def solve_index(cells: list[dict]) -> dict[date, float]:
     return {key: float(100 * np.exp(solution[place])) for key, place in unknowns.items() if isinstance(key, date)}
 
 
-def test_the_price_index_solves_its_least_squares_problem(spark, folder):
+@pytest.mark.query("mix_adjusted_price_index")
+def test_the_price_index_solves_its_least_squares_problem(result, folder):
     cells = select(
         folder,
         """SELECT listing_id, date_trunc('month', date)::DATE AS month, count(*) AS nights, sum(ln(daily_price)) AS logs
@@ -95,7 +100,7 @@ def test_the_price_index_solves_its_least_squares_problem(spark, folder):
     for month, index in solve_index(cells).items():
         nights = [cell["nights"] for cell in cells if cell["month"] == month]
         wanted.append((month, sum(nights), len(nights), index))
-    assert_rows(queries.mix_adjusted_price_index(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
 def test_the_price_index_is_the_same_by_iteration_and_ignores_a_listings_level(spark, monkeypatch):

@@ -1,4 +1,4 @@
-"""The CSV and GeoJSON readers, against Python's own. The files built here are made up, and often deliberately broken."""
+"""The CSV and GeoJSON readers, against Python's own. The files here are made up, and often deliberately broken."""
 
 import random
 from collections import defaultdict
@@ -6,14 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from nightledger.plans import ingest, queries
+from nightledger.plans import ingest
 from nightledger.sources import archive, csv_files
 from nightledger.sources.csv_files import CsvFiles
 from nightledger.sources.exports import LAYOUTS, Export
 from nightledger.sources.tables import SourceTables
 from tests import plain_python as plain
 from tests.messy_sources import BOM
-from tests.support import assert_rows, dicts, read_source, settings
+from tests.support import assert_rows, dicts, on_the_sample, read_source, settings
 
 
 def records(folder: str, source: str) -> list[dict]:
@@ -56,23 +56,26 @@ def test_files_without_a_declared_schema_get_the_narrowest_common_types(spark, t
     assert_rows(table.select("id", "path", "`size m.2`"), [(1, "a,b", 30.0), (2, None, 45.0), (3, "7", 12.5)])
 
 
-def test_calendar_ingest(spark, folder):
+@pytest.mark.query("calendar_csv_ingest")
+def test_calendar_ingest(result, folder):
     readers = {"listing_id": plain.read_integer, "date": plain.read_date, "price": plain.read_price}
-    typed = [{**row, **{name: read(row[name]) for name, read in readers.items()}} for row in records(folder, "calendar")]
-    assert_rows(queries.calendar_csv_ingest(spark, folder), [tuple(row.values()) for row in typed])
+    typed = [row | {name: read(row[name]) for name, read in readers.items()} for row in records(folder, "calendar")]
+    assert_rows(result, [tuple(row.values()) for row in typed])
 
 
-def test_details_ingest(spark, folder):
+@pytest.mark.query("details_csv_ingest")
+def test_details_ingest(result, folder):
     typed = [{**row, "id": plain.read_integer(row["id"])} for row in records(folder, "listings_details")]
-    assert_rows(queries.details_csv_ingest(spark, folder), [tuple(row.values()) for row in typed])
+    assert_rows(result, [tuple(row.values()) for row in typed])
 
 
-def test_lookup_ingest(spark, folder):
+@pytest.mark.query("lookup_csv_ingest")
+def test_lookup_ingest(result, folder):
     claims = defaultdict(list)
     for row in records(folder, "neighbourhoods"):
         claims[row["neighbourhood"] and row["neighbourhood"].strip().lower()].append(row["neighbourhood_group"])
     wanted = [(name, boroughs[0], len(boroughs), len(set(boroughs) - {None})) for name, boroughs in claims.items()]
-    assert_rows(queries.lookup_csv_ingest(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
 def inferred_columns(folder: str) -> list[tuple]:
@@ -88,11 +91,13 @@ def inferred_columns(folder: str) -> list[tuple]:
     return columns
 
 
-def test_schema_inference(spark, folder):
-    assert_rows(queries.csv_schema_inference(spark, folder), inferred_columns(folder))
+@pytest.mark.query("csv_schema_inference")
+def test_schema_inference(result, folder):
+    assert_rows(result, inferred_columns(folder))
 
 
-def test_schema_drift(spark, folder):
+@pytest.mark.query("export_schema_drift")
+def test_schema_drift(result, folder):
     files, sightings = defaultdict(set), defaultdict(dict)
     for file_id, position, file_name, name, kind, _ in inferred_columns(folder):
         files[file_name].add(file_id)
@@ -102,29 +107,33 @@ def test_schema_drift(spark, folder):
         positions, kinds = zip(*seen.values())
         by_kind = map(kinds.count, ("bigint", "double", "string"))
         wanted.append((file_name, name, len(seen), *by_kind, len(set(positions)), len(files[file_name]) - len(seen)))
-    assert_rows(queries.export_schema_drift(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_a_scan_without_a_schema_keeps_every_column_and_value(spark, sample):
-    table = queries.csv_scan(spark, sample)
-    assert {("id", "bigint"), ("latitude", "double"), ("name", "string")} < set(table.dtypes)
-    readers = {"bigint": plain.read_integer, "double": plain.read_decimal, "string": lambda text: text}
-    rows = plain.csv_records(read_source(sample, "export_files"), "listings", table.columns)
-    assert_rows(table, [tuple(readers[kind](row[name]) for name, kind in table.dtypes) for row in rows])
+@pytest.mark.query("csv_scan")
+@on_the_sample
+def test_a_scan_without_a_schema_keeps_every_column_and_value(result, folder):
+    kinds = {field.name: str(field.type) for field in result.schema}
+    assert {"id": "int64", "latitude": "double", "name": "string"}.items() < kinds.items()
+    readers = {"int64": plain.read_integer, "double": plain.read_decimal, "string": lambda text: text}
+    rows = plain.csv_records(read_source(folder, "export_files"), "listings", kinds)
+    assert_rows(result, [tuple(readers[kind](row[name]) for name, kind in kinds.items()) for row in rows])
 
 
-def test_completeness_of_the_five_sources(spark, folder):
+@pytest.mark.query("extract_sources")
+def test_completeness_of_the_five_sources(result, folder):
     features = plain.geojson_features(read_source(folder, "boundary_files"))
     wanted = [("geojson", "geometry", len(features), sum(feature["geometry_type"] is None for feature in features))]
     for source, layout in LAYOUTS.items():
         rows = records(folder, source)
         wanted += [(source, name, len(rows), sum(row[name] is None for row in rows)) for name in layout.columns]
     assert len(wanted) == 19
-    assert_rows(queries.extract_sources(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_geojson_scan(spark, folder):
-    found = sorted(dicts(queries.geojson_scan(spark, folder)), key=lambda row: (row["file_id"], row["feature_no"]))
+@pytest.mark.query("geojson_scan")
+def test_geojson_scan(result, folder):
+    found = sorted(dicts(result), key=lambda row: (row["file_id"], row["feature_no"]))
     assert found == plain.geojson_features(read_source(folder, "boundary_files"))
 
 

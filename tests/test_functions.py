@@ -78,12 +78,14 @@ def test_time_slots_ignore_daylight_saving_and_the_epoch(spark):
     moments = [datetime(2020, 3, 29, hour, 30) for hour in (1, 2, 3)]
     moments += [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1)]
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        a, b, c, before, after = evaluate(spark, "string", map(str, moments), dates.time_slot(F.col("value").cast("timestamp_ntz"), dates.HOUR))
+        slot = dates.time_slot(F.col("value").cast("timestamp_ntz"), dates.HOUR)
+        a, b, c, before, after = evaluate(spark, "string", map(str, moments), slot)
     assert (b - a, c - b, after - before) == (1, 1, 1)
 
 
 def test_great_circle_distances(spark):
     trips = [(0.0, 0.0, 90.0, 0.0), (0.0, 179.5, 0.0, -179.5), (10.0, 20.0, -10.0, -160.0), (5.0, 5.0, 5.0, 5.0)]
-    rows = frame(spark, "a double, b double, c double, d double", trips).select(sphere.great_circle_m(*map(F.col, "abcd")))
+    ends = frame(spark, "a double, b double, c double, d double", trips)
+    rows = ends.select(sphere.great_circle_m(*map(F.col, ends.columns)))
     degree = math.pi * sphere.EARTH_RADIUS_M / 180
     assert [metres for (metres,) in tuples(rows)] == pytest.approx([90 * degree, degree, 180 * degree, 0])

@@ -22,8 +22,8 @@ def crowded(tmp_path_factory) -> str:
     spots += [(90 - draw.random() / 900, draw.uniform(-180, 180)) for _ in range(40)]
     spots += [(draw.gauss(0, 4e-4), draw.choice([-1, 1]) * (180 - draw.random() / 1000)) for _ in range(40)]
     listings = [
-        {"id": listing_id, "latitude": lat, "longitude": lon, "room_type": draw.choice("AAAB"), "price": float(listing_id)}
-        for listing_id, (lat, lon) in zip(draw.sample(range(10_000), len(spots)), spots)
+        {"id": number, "latitude": lat, "longitude": lon, "room_type": draw.choice("AAAB"), "price": float(number)}
+        for number, (lat, lon) in zip(draw.sample(range(10_000), len(spots)), spots)
     ]
     return write_sources(tmp_path_factory.mktemp("crowded"), listings=listings)
 
@@ -47,7 +47,8 @@ def features_with_listings(folder: str) -> list[tuple[dict, list[dict]]]:
     ]
 
 
-def test_listings_match_the_first_polygon_around_them(spark, folder):
+@pytest.mark.query("listing_boundary_match")
+def test_listings_match_the_first_polygon_around_them(result, folder):
     around = {row["id"]: feature for feature, rows in reversed(features_with_listings(folder)) for row in rows}
     details = first_by_id(read_source(folder, "listings_details"))
     wanted = []
@@ -57,10 +58,11 @@ def test_listings_match_the_first_polygon_around_them(spark, folder):
         found, stated = (name and name.strip().lower() for name in names)
         agrees = None if None in names else found == stated
         wanted.append((row["id"], feature.get("file_id"), feature.get("feature_no"), found, stated, agrees))
-    assert_rows(queries.listing_boundary_match(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
-def test_polygons_get_their_area_density_and_median(spark, folder):
+@pytest.mark.query("boundary_listing_density")
+def test_polygons_get_their_area_density_and_median(result, folder):
     wanted = []
     for feature, rows in features_with_listings(folder):
         latitudes = [y for polygon in feature["polygons"] for ring in polygon for _, y in ring] or [0]
@@ -69,12 +71,12 @@ def test_polygons_get_their_area_density_and_median(spark, folder):
         prices = [row["price"] for row in rows if row["price"] is not None]
         measures = area, len(rows), len(rows) / area if area else None, statistics.median(prices) if prices else None
         wanted.append((feature["file_id"], feature["feature_no"], feature["neighbourhood"], *measures))
-    assert_rows(queries.boundary_listing_density(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
-def assert_nearest(spark, folder: str) -> None:
+def assert_nearest(result, folder: str) -> None:
     found = defaultdict(list)
-    for row in sorted(dicts(queries.nearest_comparable_listings(spark, folder)), key=lambda row: row["place"]):
+    for row in sorted(dicts(result), key=lambda row: row["place"]):
         found[row["listing_id"]].append(row)
     points = [row for row in on_globe(folder) if row["room_type"] is not None]
     position = {row["id"]: index for index, row in enumerate(points)}
@@ -95,12 +97,13 @@ def assert_nearest(spark, folder: str) -> None:
             assert (row["price"], row["neighbour_price"]) == (point["price"], points[chosen]["price"])
 
 
-def test_nearest_competitors_equal_comparing_all_pairs(spark, folder):
-    assert_nearest(spark, folder)
+@pytest.mark.query("nearest_comparable_listings")
+def test_nearest_competitors_equal_comparing_all_pairs(result, folder):
+    assert_nearest(result, folder)
 
 
 def test_nearest_competitors_in_crowds_at_the_pole_and_across_the_date_line(spark, crowded, as_if_large):
-    assert_nearest(spark, crowded)
+    assert_nearest(queries.nearest_comparable_listings(spark, crowded), crowded)
 
 
 def expected_hotspots(folder: str) -> list[tuple]:
@@ -111,12 +114,14 @@ def expected_hotspots(folder: str) -> list[tuple]:
     wanted = []
     for listing_id, is_core, row in zip(ids.tolist(), core, near):
         hotspot = min((clusters[other] for other in ids[row & core].tolist()), default=None)
-        wanted.append((listing_id, int(row.sum()), "core" if is_core else "noise" if hotspot is None else "border", hotspot))
+        role = "core" if is_core else "noise" if hotspot is None else "border"
+        wanted.append((listing_id, int(row.sum()), role, hotspot))
     return wanted
 
 
-def test_hotspots_equal_comparing_all_pairs(spark, folder):
-    assert_rows(queries.listing_hotspots(spark, folder), expected_hotspots(folder))
+@pytest.mark.query("listing_hotspots")
+def test_hotspots_equal_comparing_all_pairs(result, folder):
+    assert_rows(result, expected_hotspots(folder))
 
 
 def test_hotspots_are_exact_where_crowded_cubes_have_to_be_opened(spark, crowded, monkeypatch):

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.incremental import dimensions, facts, nights, queries
-from nightledger.model.dimensions import keyed_listings
 from nightledger.sources.feeds import CHANGE_ORDER, deliveries
 from nightledger.sources.tables import SourceTables
 from tests.support import assert_rows, expected_table, select, tuples
@@ -16,7 +15,7 @@ def tables(spark, messy) -> SourceTables:
 
 
 def test_deliveries_hold_every_row_once_in_order_of_arrival(tables):
-    arrivals = [[moment for (moment,) in tuples(rows.select("received_at"))] for rows in deliveries(tables.calendar_updates, 3)]
+    arrivals = [tuples(rows.select("received_at")) for rows in deliveries(tables.calendar_updates, 3)]
     assert sum(map(len, arrivals)) == tables.calendar_updates.count()
     assert max(arrivals[0]) < min(arrivals[1]) and max(arrivals[1]) < min(arrivals[2])
 
@@ -40,7 +39,8 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(tables, store):
     touched = ["2020-01-01", "2022-03-01"]
     assert nights.refresh_summary(store, delivery) == touched
     for name, snapshot in store.snapshots().items():
-        assert sorted(month for month, folders in snapshot.parts.items() if folders != before[name].parts.get(month)) == touched
+        rewritten = [month for month, folders in snapshot.parts.items() if folders != before[name].parts.get(month)]
+        assert sorted(rewritten) == touched
     refreshed = tuples(store.read(nights.SUMMARY))
     nights.refresh_summary(store, delivery)
     assert_rows(store.read(nights.SUMMARY), refreshed)
@@ -48,7 +48,7 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(tables, store):
 
 def test_listing_updates_merge_the_same_in_pieces_and_again(tables, store, messy):
     details = tables.listings_details
-    store.replace(dimensions.LISTINGS, dimensions.tracked_dimension(keyed_listings(tables.listings), details))
+    dimensions.store_listings(store, tables.listings, details)
     for delivery in [*deliveries(tables.listing_updates, 2), tables.listing_updates]:
         dimensions.merge_listing_updates(store, delivery, details)
     assert_rows(store.read(dimensions.LISTINGS).drop(*CHANGE_ORDER), expected_table(queries.dim_listing_upsert, messy))

@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.catalogue import queries_of
-from nightledger.learning import occupancy, prices, pricing, property_types, queries, segments
-from nightledger.learning.additive import fit_additive, is_held_out
+from nightledger.learning import forecast, occupancy, prices, pricing, property_types, queries, segments
+from nightledger.learning.additive import fit_additive
+from nightledger.learning.features import is_held_out
 from nightledger.sources.tables import SourceTables
-from tests.support import assert_rows, dicts, frame, select, tuples, write_sources
+from tests.support import assert_rows, dicts, frame, on_the_sample, select, tuples, write_sources
 
 EVERY_FIFTH = "id % 5 = 0"
+CURRENT_NIGHTS = "SELECT listing_id, date FROM current_nights JOIN homes USING (listing_id)"
 
 
 def log_error(rows: list[dict], truth: str, estimate) -> float:
@@ -31,9 +33,10 @@ def keys(folder: str, statement: str) -> list[tuple]:
     return [tuple(row.values()) for row in select(folder, statement)]
 
 
-@pytest.mark.parametrize("name", queries_of("learning"))
-def test_no_input_gives_no_rows(spark, empty, name):
-    assert queries_of("learning")[name](spark, empty).isEmpty()
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in queries_of("learning")])
+def test_a_model_gives_rows_for_any_input_and_never_nan(result, scenario, name):
+    assert (result.num_rows == 0) == (scenario == "empty")
+    assert all(value == value for row in tuples(result) for value in row)
 
 
 def test_an_additive_model_recovers_effects_and_shrinks_them_by_its_caution(spark):
@@ -44,25 +47,31 @@ def test_an_additive_model_recovers_effects_and_shrinks_them_by_its_caution(spar
     assert [value for (value,) in tuples(cases.select(model.prediction()))] == pytest.approx([0.5, -0.5, 4.0])
 
 
-def test_default_prices_beat_the_median(spark, sample):
-    rows = dicts(queries.default_price_model(spark, sample))
+@pytest.mark.query("default_price_model")
+@on_the_sample
+def test_default_prices_beat_the_median(result):
+    rows = dicts(result)
     median = statistics.median(row["price"] for row in priced(rows, "price", held_out=False))
     tested = priced(rows, "price", held_out=True)
-    assert log_error(tested, "price", lambda row: row["predicted_price"]) <= 0.8 * log_error(tested, "price", lambda row: median)
+    by_median = log_error(tested, "price", lambda row: median)
+    assert log_error(tested, "price", lambda row: row["predicted_price"]) <= 0.8 * by_median
 
 
 def test_default_prices_are_usable_and_ignore_held_out_prices(spark, messy):
     tables, held_out = SourceTables(spark, messy), is_held_out("listing_id", 5)
     changed = tables.listings.withColumn("price", F.expr(f"if({EVERY_FIFTH}, 12345.0D, price)"))
-    first, second = (prices.expected_default_prices(rows, tables.listings_details, held_out) for rows in (tables.listings, changed))
+    first = prices.expected_default_prices(tables.listings, tables.listings_details, held_out)
+    second = prices.expected_default_prices(changed, tables.listings_details, held_out)
     assert_rows(first.select("listing_id", "price"), keys(messy, "SELECT listing_id, price FROM homes"))
     assert all(0 < row["predicted_price"] < math.inf for row in dicts(first))
     assert_rows(first.drop("price"), second.drop("price"))
 
 
-def test_daily_prices_beat_the_default_price(spark, sample):
-    defaults = dict(keys(sample, "SELECT listing_id, price FROM homes"))
-    tested = priced(dicts(queries.daily_price_imputation(spark, sample)), "daily_price", held_out=True)
+@pytest.mark.query("daily_price_imputation")
+@on_the_sample
+def test_daily_prices_beat_the_default_price(result, folder):
+    defaults = dict(keys(folder, "SELECT listing_id, price FROM homes"))
+    tested = priced(dicts(result), "daily_price", held_out=True)
     by_default = log_error(tested, "daily_price", lambda row: defaults[row["listing_id"]])
     assert log_error(tested, "daily_price", lambda row: row["estimated_price"]) < 0.6 * by_default
 
@@ -70,15 +79,18 @@ def test_daily_prices_beat_the_default_price(spark, sample):
 def test_daily_prices_are_usable_and_ignore_held_out_prices(spark, messy):
     tables, held_out = SourceTables(spark, messy), is_held_out("row_no", 10)
     changed = tables.calendar.withColumn("price", F.when(held_out, "$77").otherwise(F.col("price")))
-    first, second = (prices.estimated_daily_prices(rows, tables.listings, held_out) for rows in (tables.calendar, changed))
+    first = prices.estimated_daily_prices(tables.calendar, tables.listings, held_out)
+    second = prices.estimated_daily_prices(changed, tables.listings, held_out)
     wanted = keys(messy, "SELECT listing_id, date, daily_price, row_no % 10 = 0 FROM home_nights WHERE price > 0")
     assert_rows(first.drop("estimated_price"), wanted)
     assert all(0 < row["estimated_price"] < math.inf for row in dicts(first))
     assert_rows(first.drop("daily_price"), second.drop("daily_price"))
 
 
-def test_night_probabilities_beat_the_overall_share(spark, sample):
-    rows = dicts(queries.night_occupancy_model(spark, sample))
+@pytest.mark.query("night_occupancy_model")
+@on_the_sample
+def test_night_probabilities_beat_the_overall_share(result):
+    rows = dicts(result)
     share = statistics.fmean(row["occupied_flag"] for row in rows if not row["held_out"])
     flags, chances = np.array([(row["occupied_flag"], row["probability"]) for row in rows if row["held_out"]]).T
     assert np.mean((flags - chances) ** 2) < np.mean((flags - share) ** 2)
@@ -86,10 +98,10 @@ def test_night_probabilities_beat_the_overall_share(spark, sample):
 
 def test_night_probabilities_ignore_held_out_flags_and_all_calendar_prices(spark, messy):
     tables, held_out = SourceTables(spark, messy), is_held_out("listing_id", 5)
-    changed = tables.calendar.withColumns({"available": F.when(held_out, "t").otherwise(F.col("available")), "price": F.lit("1")})
-    first, second = (
-        occupancy.night_probabilities(rows, tables.listings, tables.listings_details, held_out) for rows in (tables.calendar, changed)
-    )
+    freed = F.when(held_out, "t").otherwise(F.col("available"))
+    changed = tables.calendar.withColumns({"available": freed, "price": F.lit("1")})
+    first = occupancy.night_probabilities(tables.calendar, tables.listings, tables.listings_details, held_out)
+    second = occupancy.night_probabilities(changed, tables.listings, tables.listings_details, held_out)
     wanted = keys(messy, "SELECT listing_id, date, occupied_flag, listing_id % 5 = 0 FROM home_nights")
     assert_rows(first.drop("probability"), wanted)
     assert all(0 < row["probability"] < 1 for row in dicts(first))
@@ -116,10 +128,11 @@ def test_the_forecast_is_no_worse_than_each_citys_mean(spark, sample, caplog):
 
 def test_the_forecast_covers_every_test_day_and_does_not_see_them(spark, messy):
     tables = SourceTables(spark, messy)
-    first = occupancy.backtest_forecast(tables.calendar, tables.listings_details)
+    first = forecast.backtest(tables.calendar, tables.listings_details)
     wanted = keys(
         messy,
-        """WITH placed AS (SELECT * FROM first_nights JOIN first_details ON id = listing_id WHERE city_name IS NOT NULL),
+        """WITH
+               placed AS (SELECT * FROM first_nights JOIN first_details ON id = listing_id WHERE city_name IS NOT NULL),
                days AS (SELECT (SELECT max(date) FROM placed) - back::INT AS date FROM range(28) AS steps(back))
            SELECT city_name, date, count(occupied_flag), avg(occupied_flag)
            FROM (SELECT DISTINCT city_name FROM placed WHERE date < (SELECT min(date) FROM days))
@@ -129,21 +142,25 @@ def test_the_forecast_covers_every_test_day_and_does_not_see_them(spark, messy):
     assert all(0 <= row["forecast_rate"] <= 1 for row in dicts(first))
     is_tested = F.col("date") >= str(min(day for _, day, *_ in wanted))
     changed = tables.calendar.withColumn("available", F.when(is_tested, "t").otherwise(F.col("available")))
-    assert_rows(first.drop("actual_rate"), occupancy.backtest_forecast(changed, tables.listings_details).drop("actual_rate"))
+    assert_rows(first.drop("actual_rate"), forecast.backtest(changed, tables.listings_details).drop("actual_rate"))
 
 
-def test_property_types_beat_the_commonest_one(spark, sample):
-    rows = [row for row in dicts(queries.property_type_imputation(spark, sample)) if row["property_type"]]
+@pytest.mark.query("property_type_imputation")
+@on_the_sample
+def test_property_types_beat_the_commonest_one(result):
+    rows = [row for row in dicts(result) if row["property_type"]]
     commonest = statistics.mode(row["property_type"] for row in rows if not row["held_out"])
     tested = [row for row in rows if row["held_out"]]
-    assert sum(row["predicted_type"] == row["property_type"] for row in tested) > sum(row["property_type"] == commonest for row in tested)
+    right = sum(row["predicted_type"] == row["property_type"] for row in tested)
+    assert right > sum(row["property_type"] == commonest for row in tested)
 
 
 def test_property_types_read_whole_texts_and_ignore_case_and_held_out_types(spark, tmp_path):
     # Made-up descriptions whose only telling word comes last.
     words = {"Boat": "deck", "Cabin": "große", "Flat": "lift"}
     kinds = dict(enumerate([*words, "Flat"] * 40))
-    details = [{"id": n, "property_type": kind, "description": "cosy " * 3000 + words[kind]} for n, kind in kinds.items()]
+    padding = "cosy " * 3000
+    details = [{"id": n, "property_type": kind, "description": padding + words[kind]} for n, kind in kinds.items()]
     rows = SourceTables(spark, write_sources(tmp_path, listings_details=[*details, {"id": -1}])).listings_details
     changed = rows.withColumns(
         {
@@ -151,7 +168,8 @@ def test_property_types_read_whole_texts_and_ignore_case_and_held_out_types(spar
             "description": F.expr(f"if({EVERY_FIFTH}, upper(description), description)"),
         }
     )
-    predicted = dict(tuples(property_types.predicted_types(changed, is_held_out("listing_id", 5)).select("listing_id", "predicted_type")))
+    found = property_types.predicted_types(changed, is_held_out("listing_id", 5))
+    predicted = dict(tuples(found.select("listing_id", "predicted_type")))
     assert predicted.pop(-1) in words and predicted == kinds
 
 
@@ -171,13 +189,12 @@ def test_models_with_nothing_to_learn_from_fall_back(spark, tmp_path):
     assert {query: tuples(query(spark, folder))[0][-1] for query in fallbacks} == fallbacks
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy"])
-def test_segments_are_tight_and_each_point_is_nearest_its_own(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    found = queries.listing_segments(spark, folder)
+@pytest.mark.query("listing_segments")
+@pytest.mark.parametrize("scenario", ["sample", "messy"])
+def test_segments_are_tight_and_each_point_is_nearest_its_own(result, folder):
     wanted = keys(folder, "SELECT listing_id, price, avg(occupied_flag) FROM home_nights WHERE price > 0 GROUP BY 1, 2")
-    assert_rows(found.drop("segment"), wanted)
-    price, rate, segment = np.array([row[1:] for row in tuples(found)]).T
+    assert_rows(result.drop_columns("segment"), wanted)
+    price, rate, segment = np.array([row[1:] for row in tuples(result)]).T
     points = np.column_stack([np.log(price), rate])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == {1, 2, 3, 4, 5, 6}
@@ -212,11 +229,13 @@ def test_planted_blocks_are_told_from_stays(spark, tmp_path):
                 night = {"listing_id": listing_id, "date": day.isoformat(), "price": "$100"}
                 calendar.append({**night, "available": "t" if kind == "free" or by_feed else "f"})
                 if by_feed:
-                    updates.append({**night, "available": "f", "update_id": len(updates), "changed_at": moment, "received_at": moment})
+                    times = {"changed_at": moment, "received_at": moment}
+                    updates.append({**night, **times, "available": "f", "update_id": len(updates)})
                 if kind == "block":
                     blocked.add((listing_id, day))
                 day += timedelta(1)
-    folder = write_sources(tmp_path, calendar=calendar, calendar_updates=updates, listings=[{"id": n} for n in range(60)])
+    listings = [{"id": n} for n in range(60)]
+    folder = write_sources(tmp_path, calendar=calendar, calendar_updates=updates, listings=listings)
     rows = dicts(queries.blocked_night_detection(spark, folder))
     called = {(row["listing_id"], row["date"]) for row in rows if row["verdict"] == "blocked"}
     assert len(called & blocked) >= 0.9 * max(len(called), len(blocked))
@@ -225,10 +244,11 @@ def test_planted_blocks_are_told_from_stays(spark, tmp_path):
 
 def test_every_occupied_night_gets_one_verdict(spark, messy):
     found = queries.blocked_night_detection(spark, messy)
-    wanted = keys(messy, "SELECT listing_id, date FROM current_nights JOIN homes USING (listing_id) WHERE occupied_flag = 1")
+    wanted = keys(messy, f"{CURRENT_NIGHTS} WHERE occupied_flag = 1")
     assert_rows(found.select("listing_id", "date"), wanted)
     rows = dicts(found)
-    assert all(0 <= row["blocked_probability"] <= 1 and (row["verdict"] == "blocked") == bool(row["reason"]) for row in rows)
+    assert all(0 <= row["blocked_probability"] <= 1 for row in rows)
+    assert all((row["verdict"] == "blocked") == bool(row["reason"]) for row in rows)
     assert Counter(row["reason"] for row in rows)["below_minimum_stay"]
 
 
@@ -237,15 +257,17 @@ def test_the_best_price_factor_beats_every_other_in_range(spark):
     best = pricing.best_price_factor(chance, 2.5, 0.25)
     rivals = [F.lit(factor / 100) for factor in range(75, 126, 5)]
     earnings = [factor * pricing.chance_at(chance, factor, 2.5) for factor in (best, *rivals)]
-    for own, *others in tuples(frame(spark, "chance double", zip(np.linspace(0.02, 0.98, 25).tolist())).select(*earnings)):
+    chances = frame(spark, "chance double", zip(np.linspace(0.02, 0.98, 25).tolist()))
+    for own, *others in tuples(chances.select(*earnings)):
         assert own >= max(others) - 1e-12
 
 
-def test_recommendations_cover_the_free_nights_and_follow_demand(spark, sample):
-    found = queries.price_recommendation(spark, sample)
-    free = keys(sample, "SELECT listing_id, date FROM current_nights JOIN homes USING (listing_id) WHERE occupied_flag = 0")
-    assert_rows(found.select("listing_id", "date"), free)
-    rows = [row for row in dicts(found) if row["current_price"]]
+@pytest.mark.query("price_recommendation")
+@on_the_sample
+def test_recommendations_cover_the_free_nights_and_follow_demand(result, folder):
+    free = keys(folder, f"{CURRENT_NIGHTS} WHERE occupied_flag = 0")
+    assert_rows(result.select(["listing_id", "date"]), free)
+    rows = [row for row in dicts(result) if row["current_price"]]
     assert len(rows) > 0.99 * len(free) and all(row["expected_gain"] >= -1e-9 for row in rows)
     factors = np.array([row["recommended_price"] / row["current_price"] for row in rows])
     weekend = np.array([row["date"].isoweekday() in (5, 6) for row in rows])

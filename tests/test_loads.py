@@ -48,8 +48,12 @@ with ""quotes""",Market Hill,Portville
 99,details only,Tent,Dropped,Market Hill,Portville
 10,second row,Tent,Ignored,Market Hill,Othertown
 ''',
-    "neighbourhoods": " Neighbourhood_Group , NEIGHBOURHOOD\nCentre,market hill\nSouth, Old Harbour\nWest,MARKET HILL\n",
-    "geojson": json.dumps({"type": "FeatureCollection", "features": [feature("Market Hill", "Polygon", [ring(5, 52, 1)])]}),
+    "neighbourhoods": """ Neighbourhood_Group , NEIGHBOURHOOD
+Centre,market hill
+South, Old Harbour
+West,MARKET HILL
+""",
+    "geojson": json.dumps({"type": "FeatureCollection", "features": [feature("Hill", "Polygon", [ring(5, 52, 1)])]}),
 }
 LOADED = {
     "dim_listing": [
@@ -110,7 +114,9 @@ def test_loading_an_export_twice_gives_the_expected_tables(warehouse, tmp_path):
         ("listings", "10,Again,,,52.35,4.87,80", "fact_row_count", {"listing_id": 2, "extra_rows": 2}),
     ],
 )
-def test_a_failed_check_is_named_with_its_keys_and_nothing_is_published(spark, warehouse, tmp_path, source, line, check, example):
+def test_a_failed_check_is_named_with_its_keys_and_nothing_is_published(
+    spark, warehouse, tmp_path, source, line, check, example
+):
     with pytest.raises(CheckFailed) as refusal:
         loads.load_from_files(write_export(tmp_path / "export", **{source: line}), warehouse)
     assert refusal.value.check == check
@@ -140,7 +146,8 @@ def test_a_refused_archive_gives_no_rows(spark, tmp_path):
     assert refused.isEmpty() and refused.columns[-1] == "full_date"
 
 
-def test_the_published_fact_follows_the_archived_files(spark, folder):
+@pytest.mark.query("warehouse_from_files")
+def test_the_published_fact_follows_the_archived_files(result, folder):
     files = read_source(folder, "export_files")
     rows = {source: plain.csv_records(files, source, layout.columns) for source, layout in LAYOUTS.items()}
 
@@ -148,11 +155,12 @@ def test_the_published_fact_follows_the_archived_files(spark, folder):
         return name and name.strip().lower()
 
     names = {row["id"]: normalized(row["neighbourhood_cleansed"]) for row in reversed(rows["listings_details"])}
-    boroughs = {normalized(row["neighbourhood"]): row["neighbourhood_group"] for row in reversed(rows["neighbourhoods"])}
+    boroughs = {normalized(row["neighbourhood"]): row["neighbourhood_group"] for row in rows["neighbourhoods"][::-1]}
     listings, spots = {}, {}
     for key, row in enumerate(rows["listings"], 1):
         spot = float(row["latitude"]), float(row["longitude"])
-        listings[row["id"]] = (plain.read_price(row["price"]), key, *spot), row["name"], spots.setdefault(spot, names.get(row["id"]))
+        place = spots.setdefault(spot, names.get(row["id"]))
+        listings[row["id"]] = (plain.read_price(row["price"]), key, *spot), row["name"], place
     days = sorted({plain.read_date(row["date"]) for row in rows["calendar"]}, key=lambda day: day or date.max)
     date_ids = {day: number for number, day in enumerate(days, 1)}
 
@@ -161,7 +169,7 @@ def test_the_published_fact_follows_the_archived_files(spark, folder):
         (facts, title, place), day = listings[row["listing_id"]], plain.read_date(row["date"])
         measures = plain.read_price(row["price"]), int(row["available"] != "t")
         wanted.append((*measures, *facts, date_ids[day], title, place, boroughs.get(place), day))
-    assert_rows(queries.warehouse_from_files(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
 def test_the_checks_look_at_the_built_tables_themselves(spark, messy):
@@ -231,8 +239,9 @@ def test_the_gate_opens_for_sources_that_reconcile(spark, tmp_path):
 
 def test_a_source_without_a_required_column_is_refused(spark, messy, warehouse):
     sources = SourceTables(spark, messy).star_sources()
-    with pytest.raises(MissingColumns, match="listings lacks the columns latitude"):
-        loads.rebuild_with_quarantine(replace(sources, listings=sources.listings.drop("latitude", "host_id")), warehouse)
+    incomplete = replace(sources, listings=sources.listings.drop("latitude", "host_id"))
+    with pytest.raises(MissingColumns, match="listings lacks the columns latitude$"):
+        loads.rebuild_with_quarantine(incomplete, warehouse)
 
 
 def test_a_load_stopped_after_every_write_ends_like_an_uninterrupted_one(spark, messy, warehouse, monkeypatch):
@@ -240,7 +249,7 @@ def test_a_load_stopped_after_every_write_ends_like_an_uninterrupted_one(spark,
 
     def commit_on_second_try(store, snapshots, **marks):
         attempted.append(tuple(snapshots))
-        if attempted.count(tuple(snapshots)) == 1:
+        if snapshots and attempted.count(tuple(snapshots)) == 1:
             raise InterruptedError
         commit(store, snapshots, **marks)
 
@@ -250,10 +259,14 @@ def test_a_load_stopped_after_every_write_ends_like_an_uninterrupted_one(spark,
             loads.resumable_load(sources, Warehouse(spark, warehouse.database, warehouse.store.root), "monday")
         assert not warehouse.store.snapshots()
     loads.resumable_load(sources, warehouse, "monday")
-    assert all(attempted.count(step) == 2 for step in attempted)
+    assert all(attempted.count(step) == 2 for step in attempted if step)
     for name in TABLE_KEYS:
         assert_rows(warehouse.table(name), expected_table(getattr(model_queries, name), messy))
 
+    warehouse.create_empty("dim_date", like=warehouse.table("dim_date"))
+    loads.resumable_load(sources, warehouse, "monday")
+    assert warehouse.table("dim_date").isEmpty()
+
 
 @pytest.mark.parametrize("column, text", [("date", "2020-02-30"), ("price", "€90")])
 def test_strict_cleaning_stops_even_a_count(spark, tmp_path, column, text):

@@ -64,7 +64,8 @@ def test_keys_beyond_the_heavy_list_are_still_joined(spark, as_if_large, monkeyp
     monkeypatch.setattr(joins, "HEAVY_KEY_LIMIT", 2)
     rows = spark.range(100).withColumn("key", F.col("id") % 10)
     lookup = spark.range(10).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    assert_rows(joins.lookup_join(rows, lookup, ["key"], ["id"]).select("id", "value"), [(n, -(n % 10)) for n in range(100)])
+    joined = joins.lookup_join(rows, lookup, ["key"], ["id"])
+    assert_rows(joined.select("id", "value"), [(n, -(n % 10)) for n in range(100)])
 
 
 def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(spark, as_if_large):
@@ -98,7 +99,8 @@ def test_timeline_windows_reach_across_spans(spark):
 
 
 def test_as_of_join_takes_the_latest_version_even_if_it_is_null(spark, as_if_large):
-    rows = frame(spark, "id int, key int, at int", [(n, 1, n) for n in range(12)] + [(20, 2, 4), (21, 2, 5), (22, 3, 0)])
+    moments = [(n, 1, n) for n in range(12)] + [(20, 2, 4), (21, 2, 5), (22, 3, 0)]
+    rows = frame(spark, "id int, key int, at int", moments)
     versions = frame(spark, "key int, at int, price int", [(1, None, 10), (1, 4, None), (1, 8, 30), (2, 5, 50)])
     wanted = [*enumerate([10] * 4 + [None] * 4 + [30] * 4), (20, None), (21, 50), (22, None)]
     assert_rows(as_of_join(rows, versions, ["key"], "at", "id").select("id", "price"), wanted)
@@ -122,7 +124,7 @@ def test_exact_quantiles_equal_numpy(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in values] + [(2, None), (4, None)]
     shares = {"lowest": 0, "p25": 0.25, "median": 0.5, "p95": 0.95, "highest": 1}
-    wanted = [(key, len(values), *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()]
+    wanted = [(key, len(values), *np.quantile(values, [*shares.values()]).tolist()) for key, values in groups.items()]
     assert_rows(exact_quantiles(frame(spark, "key int, value double", rows), ["key"], "value", shares), wanted)
 
 

@@ -17,7 +17,9 @@ def shuffle_keys(plan: str) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", plan)]
 
 
-@pytest.mark.parametrize("query", [queries.rolling_listing_occupancy, queries.occupied_runs, queries.annual_night_limit])
+@pytest.mark.parametrize(
+    "query", [queries.rolling_listing_occupancy, queries.occupied_runs, queries.annual_night_limit]
+)
 def test_per_listing_windows_shuffle_the_calendar_once(spark, messy, query):
     plan = final_plan(query(spark, messy))
     # One shuffle carries the counts that find flooding listings, the other the rows.

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.errors import SPARK_FAILURES, LoadFailed
-from nightledger.plans import queries
 from nightledger.sinks import csv_export
 from nightledger.sinks.database import SETTINGS_PREFIX, Database, private_database
 from nightledger.sinks.warehouse import Warehouse
@@ -43,10 +42,10 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
 
 def test_any_text_survives_an_export(spark, tmp_path):
     letters = ["a", " ", ",", '"', "\n", "\r", "\\", "\t", "🌿", "#", "NA", "\0"]
-    texts = ["".join(chars) for size in range(4) for chars in itertools.product(letters, repeat=size)]
-    rows = frame(spark, "id int, middle string, last string", [(n, text, text) for n, text in enumerate([*texts, None])])
+    texts = [None, *("".join(chars) for size in range(4) for chars in itertools.product(letters, repeat=size))]
+    rows = frame(spark, "id int, middle string, last string", [(n, text, text) for n, text in enumerate(texts)])
     read_back = csv_export.read_export(spark, csv_export.write_export(rows, str(tmp_path)), rows.schema)
-    assert_rows(read_back, [(n, text or None, text or None) for n, text in enumerate([*texts, None])])
+    assert_rows(read_back, [(n, text or None, text or None) for n, text in enumerate(texts)])
 
 
 def test_an_export_has_the_plain_form_and_replaces_only_when_complete(spark, tmp_path):
@@ -60,10 +59,11 @@ def test_an_export_has_the_plain_form_and_replaces_only_when_complete(spark, tmp
     assert [file.read_text() for file in tmp_path.glob("export-000002/*.csv")] == ['1," say ""hi"", ",, x\\y \n']
 
 
-def test_the_listing_export_equals_the_dimension(spark, folder):
+@pytest.mark.query("listing_csv_export")
+def test_the_listing_export_equals_the_dimension(result, folder):
     dimension = select(folder, "SELECT * FROM listing_dimension")
     wanted = [tuple(None if value == "" else value for value in row.values()) for row in dimension]
-    assert_rows(queries.listing_csv_export(spark, folder), wanted)
+    assert_rows(result, wanted)
 
 
 @pytest.mark.parametrize("bad_record", ["1.5,x", "1.5", "1.5,2,3"])

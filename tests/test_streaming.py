@@ -12,7 +12,7 @@ from nightledger.model.dimensions import keyed_listings
 from nightledger.sources.exports import LAYOUTS
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.tables import TableStore
-from nightledger.streaming import events, loading, monitoring, queries
+from nightledger.streaming import bookings, followups, loading, monitoring, queries, sessions
 from nightledger.streaming.runner import Pace
 from tests import plain_python as plain
 from tests.support import assert_rows, expected_table, read_source
@@ -33,9 +33,9 @@ JOBS = {
         monitoring.LIVE_OCCUPANCY,
         lambda tables: partial(monitoring.watch_occupancy, details=tables.listings_details),
     ),
-    queries.stream_booking_changes: (events.BOOKING_EVENTS, lambda tables: events.track_bookings),
-    queries.stream_edit_sessions: (events.EDIT_SESSIONS, lambda tables: events.track_sessions),
-    queries.stream_listing_edit_followups: (events.FOLLOWUPS, lambda tables: events.track_followups),
+    queries.stream_booking_changes: (bookings.EVENTS, lambda tables: bookings.track_bookings),
+    queries.stream_edit_sessions: (sessions.SESSIONS, lambda tables: sessions.track_sessions),
+    queries.stream_listing_edit_followups: (followups.FOLLOWUPS, lambda tables: followups.track_followups),
 }
 
 
@@ -79,7 +79,8 @@ def test_random_arrival_and_a_crash_do_not_change_the_result(spark, messy, store
         assert_rows(everything, {(row["update_id"],) for row in read_source(messy, "calendar_updates")})
 
 
-def test_the_ledger_describes_every_archived_calendar_file(spark, folder):
+@pytest.mark.query("stream_export_folder")
+def test_the_ledger_describes_every_archived_calendar_file(result, folder):
     files = defaultdict(list)
     for record in plain.csv_records(read_source(folder, "export_files"), "calendar", LAYOUTS["calendar"].columns):
         files[record["file_id"]].append(record)
@@ -88,8 +89,9 @@ def test_the_ledger_describes_every_archived_calendar_file(spark, folder):
         listings = {plain.read_integer(record["listing_id"]) for record in records} - {None}
         days = {plain.read_date(record["date"]) for record in records} - {None}
         occupied = sum(record["available"] != "t" for record in records)
-        wanted.append((file_id, len(records), len(listings), occupied, min(days, default=None), max(days, default=None)))
-    assert_rows(queries.stream_export_folder(spark, folder), wanted)
+        span = min(days, default=None), max(days, default=None)
+        wanted.append((file_id, len(records), len(listings), occupied, *span))
+    assert_rows(result, wanted)
 
 
 def test_each_landed_file_is_loaded_once_across_a_crash_and_a_restart(spark, store, tmp_path):
@@ -112,5 +114,5 @@ def test_each_landed_file_is_loaded_once_across_a_crash_and_a_restart(spark, sto
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, store, tmp_path):
     before = spark.conf.getAll
     (tmp_path / "feed").mkdir()
-    events.track_sessions(store, str(tmp_path / "feed"), pace=ONE_FILE_AT_A_TIME).awaitTermination()
+    sessions.track_sessions(store, str(tmp_path / "feed"), pace=ONE_FILE_AT_A_TIME).awaitTermination()
     assert spark.conf.getAll == before
