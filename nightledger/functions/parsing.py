@@ -38,8 +38,10 @@ def parse_date(column: str) -> Column:
 @cache
 def parse_integer(column: str) -> Column:
     """The 64-bit integer written as ASCII digits with an optional sign."""
-    digits = strip(column)
-    return F.when(digits.rlike(rf"^{INTEGER}\z"), digits.try_cast("bigint"))
+    text, digits = F.col(column), strip(column)
+    # Between a first and a last digit the cast accepts nothing but digits, so bare numbers need no pattern.
+    is_bare = text.between("0", ":") & F.substring(text.cast("binary"), -1, 1).between(b"0", b"9")
+    return F.when(is_bare, text).when(digits.rlike(rf"^{INTEGER}\z"), digits).try_cast("bigint")
 
 
 @cache

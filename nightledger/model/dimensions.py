@@ -1,6 +1,6 @@
 """The three dimensions: listing, location and date."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import date_attributes
@@ -59,8 +59,8 @@ def distinct_dates(calendar: DataFrame) -> DataFrame:
 def date_dimension(dates: DataFrame, after: int = 0) -> DataFrame:
     """Distinct dates with their attributes, numbered from ``after + 1`` in ascending order with null last.
 
-    Four-digit years have under 3.7 million days between them, so however long the calendar is, one task can number
-    this table and joins may broadcast it.
+    Four-digit years have under 3.7 million days between them, so joins may broadcast this table however long the
+    calendar is.
     """
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("full_date")))
-    return dates.select((number.cast("bigint") + after).alias("date_id"), "full_date", *date_attributes("full_date"))
+    numbered = with_row_number(dates, [F.asc_nulls_last("full_date")], "date_id", after)
+    return numbered.select("date_id", "full_date", *date_attributes("full_date"))

@@ -61,10 +61,7 @@ class StarSchema:
 def assign_keys(calendar: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The keyed listings and the date dimension, each computed once so that every table agrees with them."""
     keys = run_together(
-        {
-            "listings": lambda: keyed_listings(listings),
-            "dates": lambda: materialize(date_dimension(distinct_dates(calendar))),
-        }
+        {"listings": lambda: keyed_listings(listings), "dates": lambda: date_dimension(distinct_dates(calendar))}
     )
     return keys["listings"], keys["dates"]
 

@@ -1,12 +1,8 @@
 """CSV files whose columns bind by each file's own header.
 
 Spark's CSV source applies one header to all files, gives a file with quoted line breaks to a single task, and alters
-carriage returns inside fields. So files are scanned as text and cut with two patterns instead. A small file is cut by
-the task that reads it, without any shuffle. A large one is read in splits, and the few records that straddle two
-blocks of lines are put together afterwards.
-
-The form: commas, a header, LF or CRLF. A field that starts with a double quote may hold commas, line breaks and
-doubled quotes. Backslashes and padding are plain text. Blank lines and a byte order mark are skipped.
+carriage returns inside fields. So files are scanned as text and cut by column expressions instead. A small file is cut
+by the task that reads it, without any shuffle; a large one is read in splits.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,19 +12,13 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import is_finite
 from nightledger.functions.parsing import DECIMAL, INTEGER
-from nightledger.functions.text import as_column, holds_value, normalize_name, null_if_missing
-from nightledger.operators.joins import lookup_join
+from nightledger.functions.text import holds_value, normalize_name, null_if_missing
+from nightledger.sources.csv_splits import runs_of_lines
+from nightledger.sources.csv_syntax import cut_fields, cut_records, header_names, unquote
 from nightledger.sources.text_files import Location, file_id, scan_text, without_byte_order_mark
-from nightledger.storage.scratch import materialize
 
 # Larger files than this are read in splits.
 WHOLE_FILE_BYTES = 16 << 20
-LINES_PER_BLOCK = 1 << 15
-
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?!\r(?:\n|\z))(?:[^"\n]++|(?<![^,\n])"{_IN_QUOTES}"?+|")++'
-_FIELD = rf',((?:"{_IN_QUOTES}"?+)?+[^,]*+)'
-_BLOCK = ["path", "split", "block"]
 
 
 class CsvFiles:
@@ -45,13 +35,14 @@ class CsvFiles:
         is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
         path = F.col("_metadata.file_path").alias("path")
         whole = scan_text(spark, location, wholetext=True)
-        runs = _runs_of_bodies(whole.where(is_small).select(path, F.col("value").alias("body")))
+        bodies = whole.where(is_small).select(path, F.col("value").alias("body"))
+        runs = _runs_of_bodies(bodies.withColumn("file_id", file_id()))
         # The size filter is answered from the file listing, so this reads nothing.
         if whole.where(~is_small).rdd.getNumPartitions():
-            lines = scan_text(spark, location, lineSep="\n").where(~is_small)
-            lines = lines.select(path, F.col("_metadata.file_block_start").alias("split"), "value")
-            runs = runs.unionByName(_runs_of_lines(lines))
-        return cls(runs.withColumn("file_id", file_id()))
+            split, text = F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text")
+            lines = scan_text(spark, location, lineSep="\n").where(~is_small).select(path, split, text)
+            runs = runs.unionByName(runs_of_lines(lines))
+        return cls(runs)
 
     @classmethod
     def from_bodies(cls, bodies: DataFrame) -> "CsvFiles":
@@ -71,7 +62,7 @@ class CsvFiles:
         records = self._records(places.alias("places")).where(F.col("record_no") > 0)
         fields = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(columns)}
         raw = records.withColumns(fields).drop("places", "fields")
-        return _apply(_apply(raw, columns, _unquote), columns, null_if_missing)
+        return _apply(_apply(raw, columns, unquote), columns, null_if_missing)
 
     def lacking(self, columns: Sequence[str]) -> DataFrame:
         """``path`` and ``column_name`` for each of the columns that a file's header does not have."""
@@ -98,7 +89,7 @@ class CsvFiles:
             .when(digits.rlike(rf"^{DECIMAL}\z") & is_finite(digits.try_cast("double")), 1)
             .otherwise(2)
         )
-        cells = _apply(cells, ["text"], _unquote).withColumns({"kind": generality, "name": F.when(is_header, text)})
+        cells = _apply(cells, ["text"], unquote).withColumns({"kind": generality, "name": F.when(is_header, text)})
         tallies = cells.groupBy("path", "file_id", "place", "name", "kind").agg(
             F.count("kind").alias("values"), F.max("record_no").alias("last_record")
         )
@@ -131,7 +122,7 @@ class CsvFiles:
         # With a plain explode, Spark would add an emptiness filter that cuts every file a second time.
         records = runs.select("*", F.posexplode_outer("records").alias("offset", "record"))
         return records.withColumns(
-            {"record_no": F.col("first_record_no") + F.col("offset"), "fields": _fields(F.col("record"))}
+            {"record_no": F.col("first_record_no") + F.col("offset"), "fields": cut_fields(F.col("record"))}
         ).drop("first_record_no", "records", "offset", "record")
 
 
@@ -139,93 +130,7 @@ def _apply(rows: DataFrame, columns: Sequence[str], function: Callable[[str], Co
     return rows.withColumns({name: function(name) for name in columns})
 
 
-def _cut_records(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
-
-
-def _fields(record: Column) -> Column:
-    """The record's fields, still quoted."""
-    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column | str) -> Column:
-    field = as_column(field)
-    inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _names(header: Column) -> Column:
-    return F.transform(_fields(header), _unquote)
-
-
 def _runs_of_bodies(bodies: DataFrame) -> DataFrame:
-    # The header is cut on its own, so that a query about headers does not pay for cutting the records.
-    cut = {"header": F.regexp_substr("body", F.lit(_RECORD)), "records": _cut_records(F.col("body"))}
-    runs = bodies.withColumn("body", without_byte_order_mark(F.col("body"))).withColumns(cut).drop("body")
-    return runs.withColumns({"header": _names(F.col("header")), "first_record_no": F.lit(0).cast("bigint")})
-
-
-def _runs_of_lines(lines: DataFrame) -> DataFrame:
-    """Runs of records from the lines of files that are too large for one task."""
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    block = F.expr(f"line div {LINES_PER_BLOCK}").alias("block")
-    blocks = materialize(numbered.groupBy("path", "split", block).agg(F.array_join(in_order, "\n").alias("text")))
-    blocks = blocks.join(materialize(_block_states(blocks)), _BLOCK)
-    blocks = blocks.withColumn("pieces", _pieces(F.col("starts_open") == 1))
-
-    starts_open, last = F.col("starts_open"), F.size("pieces") - 1
-    whole = F.slice("pieces", starts_open + 1, F.greatest(last - starts_open, F.lit(0)))
-    complete = blocks.where(F.col("begun") > F.col("ends_open")).select(
-        "path", F.col("begun_before").alias("first_record_no"), whole.alias("records")
-    )
-
-    is_tail = (F.col("place") == 0) & (starts_open == 1)
-    is_head = (F.col("place") == F.col("last")) & (F.col("ends_open") == 1)
-    fragment = F.substr(F.left("piece", F.length("piece") - is_head.cast("int")), is_tail.cast("int") + 1)
-    straddling = (
-        blocks.where(starts_open + F.col("ends_open") > 0)
-        .withColumn("last", last)
-        .select("*", F.posexplode_outer("pieces").alias("place", "piece"))
-        .where(is_tail | is_head)
-        .groupBy("path", (F.col("begun_before") - starts_open + F.col("place")).alias("first_record_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("split", "block", fragment.alias("text")))).alias("fragments"))
-        .select("path", "first_record_no", F.array(F.array_join("fragments.text", "")).alias("records"))
-    )
-
-    runs = complete.unionByName(straddling)
-    headers = runs.where(F.col("first_record_no") == 0).select("path", _names(F.get("records", 0)).alias("header"))
-    return lookup_join(runs, headers, ["path"], spread_by=["first_record_no"], how="inner")
-
-
-def _pieces(starts_open: Column) -> Column:
-    """A block's records. A line with one dot is added, which stays apart only if the block ends outside quotes."""
-    return _cut_records(F.concat(F.when(starts_open, '"').otherwise(""), "text", F.lit("\n.")))
-
-
-def _block_states(blocks: DataFrame) -> DataFrame:
-    """Whether each block starts and ends inside quotes, and how many records begin in it and before it.
-
-    Every block is cut both ways. It then either settles the state whatever came before, or keeps it, or flips it, so
-    the true states follow from a window over one small row per block.
-    """
-    both_ways = blocks.select(*_BLOCK, _pieces(F.lit(False)).alias("if_shut"), _pieces(F.lit(True)).alias("if_open"))
-    outcomes = both_ways.select(
-        *_BLOCK,
-        F.array(F.size("if_shut"), F.size("if_open")).alias("pieces"),
-        (F.element_at("if_shut", -1) != ".").cast("int").alias("opens"),
-        (F.element_at("if_open", -1) != ".").cast("int").alias("stays_open"),
-    )
-    so_far = Window.partitionBy("path").orderBy("split", "block")
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    last_settled = F.last(F.when(opens == stays_open, opens + flips), ignorenulls=True).over(so_far)
-    return (
-        outcomes.withColumn("flips", F.count_if(opens > stays_open).over(so_far))
-        .withColumn("ends_open", ((F.coalesce(last_settled, F.lit(0)) + flips) % 2).cast("int"))
-        .withColumn("starts_open", F.lag("ends_open", 1, 0).over(so_far))
-        .withColumn("begun", F.get("pieces", "starts_open") - F.col("starts_open") - 1 + F.col("ends_open"))
-        .withColumn("begun_before", F.sum("begun").over(so_far) - F.col("begun"))
-        .select(*_BLOCK, "starts_open", "ends_open", "begun", "begun_before")
-    )
+    body = F.col("body")
+    cut = {"header": header_names(body), "first_record_no": F.lit(0).cast("bigint"), "records": cut_records(body)}
+    return bodies.withColumn("body", without_byte_order_mark(body)).withColumns(cut).drop("body")

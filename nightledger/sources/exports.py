@@ -2,8 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,20 +65,20 @@ class CsvSource:
     def typed(self) -> DataFrame:
         """The records with their origin and typed columns.
 
-        A value that cannot be read is null. Its column and text are kept in ``malformed``, which is null for a sound
-        record.
+        A value that cannot be read is null. Its text is kept under its column's name in the map ``malformed``, which
+        is null for a sound record.
         """
         parsers = self.layout.parsers
         both = self.text().withColumns({f"_{name}": parse(name) for name, parse in parsers.items()})
-        failed = {name: F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in parsers}
-        reports = [F.when(failed[name], F.struct(F.lit(name), F.col(name).alias("text"))) for name in parsers]
-        listed = F.array_compact(F.array(*reports).cast("array<struct<column_name: string, text: string>>"))
+        unread = {name: F.when(F.isnull(f"_{name}"), F.col(name)) for name in parsers}
+        report = F.create_map(*(item for name, text in unread.items() for item in (F.lit(name), text)))
+        is_unsound = F.coalesce(*unread.values(), F.lit(None)).isNotNull()
         return both.select(
             "path",
             "file_id",
             "record_no",
             *(F.col(f"_{name}").alias(name) if name in parsers else name for name in self.layout.columns),
-            F.when(reduce(or_, failed.values(), F.lit(False)), listed).alias("malformed"),
+            F.when(is_unsound, report.cast("map<string, string>")).alias("malformed"),
         )
 
     def lacking_columns(self) -> DataFrame:
@@ -88,7 +87,8 @@ class CsvSource:
 
 def malformed_values(typed: DataFrame) -> DataFrame:
     """One row per unreadable value of a typed source: its file, record, column and text."""
-    return typed.where(F.col("malformed").isNotNull()).select("path", "file_id", "record_no", F.inline("malformed"))
+    values = typed.select("path", "file_id", "record_no", F.explode("malformed").alias("column_name", "text"))
+    return values.where(F.col("text").isNotNull())
 
 
 class Export:

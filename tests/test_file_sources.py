@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from nightledger.plans import ingest
-from nightledger.sources import archive, csv_files
+from nightledger.sources import archive, csv_files, csv_splits
 from nightledger.sources.csv_files import CsvFiles
 from nightledger.sources.exports import LAYOUTS, Export
 from nightledger.sources.tables import SourceTables
@@ -15,34 +15,41 @@ from tests import plain_python as plain
 from tests.messy_sources import BOM
 from tests.support import assert_rows, dicts, on_the_sample, read_source, settings
 
+BREAKS = ["\n", "\r\n"]
+
 
 def records(folder: str, source: str) -> list[dict]:
     return plain.csv_records(read_source(folder, "export_files"), source, LAYOUTS[source].columns)
 
 
-def random_body(draw: random.Random) -> str:
+def random_body(draw: random.Random, line_breaks: list[str]) -> str:
     def field() -> str:
-        letters = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\", "🌿", "\0", "#", ".", "NA"]
+        letters = ["a", " ", ",", '"', *line_breaks, "\r", "\\", "🌿", "\0", "#", ".", "NA"]
         value = "".join(draw.choices(letters, k=draw.choice([0, 1, 1, 2, 5, 12])))
         needs_quotes = value.startswith('"') or any(letter in value for letter in ",\r\n")
         return '"' + value.replace('"', '""') + '"' if needs_quotes or draw.random() < 0.3 else value
 
-    header = ",".join(draw.sample(["x", '"y"', "z", '"un\nused"'], draw.randint(2, 4)))
+    header = ",".join(draw.sample(["x", '"y"', "z", f'"un{"".join(line_breaks)}used"'], draw.randint(2, 4)))
     lines = ["", header, *(",".join(field() for _ in range(draw.randint(1, 5))) for _ in range(draw.randrange(25)))]
     body = "".join(line + draw.choice(["\n", "\r\n", "\n\n"]) for line in lines[draw.randrange(2) :])
     return draw.choice(["", BOM]) + (body if draw.random() < 0.7 else body.rstrip("\r\n"))
 
 
-@pytest.mark.parametrize("whole_file_bytes, lines_per_block", [(1 << 20, 1), (0, 1), (0, 3), (300, 1000)])
-def test_any_file_reads_the_same_whole_or_in_splits(spark, tmp_path, monkeypatch, whole_file_bytes, lines_per_block):
+@pytest.mark.parametrize(
+    "whole_file_bytes, lines_per_block, line_breaks",
+    [(1 << 20, 1, BREAKS), (0, 1, BREAKS), (0, 3, BREAKS), (300, 1000, BREAKS), (100, 1, [])],
+)
+def test_any_file_reads_the_same_whole_or_in_splits(
+    spark, tmp_path, monkeypatch, whole_file_bytes, lines_per_block, line_breaks
+):
     draw = random.Random(whole_file_bytes + lines_per_block)
-    files = [{"file_id": number, "file_name": "any.csv", "body": random_body(draw)} for number in range(30)]
+    files = [{"file_id": n, "file_name": "any.csv", "body": random_body(draw, line_breaks)} for n in range(30)]
     for file in files:
         path = tmp_path / f"file_id={file['file_id']}" / "any.csv"
         path.parent.mkdir()
         path.write_bytes(file["body"].encode())
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", lines_per_block)
+    monkeypatch.setattr(csv_splits, "LINES_PER_BLOCK", lines_per_block)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         found = CsvFiles.read(spark, str(tmp_path)).select(["x", "y", "z"]).drop("path")
         assert_rows(found, [tuple(record.values()) for record in plain.csv_records(files, "any", "xyz")])

@@ -43,6 +43,7 @@ def test_dates_agree_with_a_plain_reading_after_any_two_changes(spark):
 
 def test_integers_are_digits_that_fit_in_64_bits(spark):
     known = {"+7": 7, " -7 ": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.0": None, "7L": None, "٧": None}
+    known |= {"1e3": None, "1 0": None, "1_0": None, "7\0": None, "007": 7}
     assert evaluate(spark, "string", known, parsing.parse_integer("value")) == list(known.values())
 
 
