@@ -6,6 +6,7 @@ the price, the *sensitivity* s. Price times chance peaks where the chance is 1 -
 """
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 EARLY_DAYS = 14
 # Competitors are the listings of the same room type in the same map cell, of about a kilometre.
 CELLS_PER_DEGREE = 100
+# A price that is further than this factor from what else is known of the night is taken for an error.
+PLAUSIBLE_FACTOR = 4
 # Imagined nights that steady the pace of a small city, and the record of a short calendar.
 PACE_CAUTION, RECORD_CAUTION = 20, 60
 
@@ -32,8 +35,8 @@ def recommended_prices(
 ) -> DataFrame:
     """For each free night: the best price within ``max_change`` of its current one, and what that should earn.
 
-    The current price is the night's own, else the listing's default, else its competitors'; without any, there is no
-    recommendation.
+    The current price is the first plausible one of the night's own, the listing's default and its competitors'.
+    Without any, there is no recommendation.
     """
     offers, market = materialize_measured(_offers(calendar, updates, listings, details), full=F.avg("occupied_flag"))
     rows = with_demand_traits(_with_pace(offers))
@@ -90,7 +93,6 @@ def _offers(calendar: DataFrame, updates: DataFrame, listings: DataFrame, detail
     """Every listing's nights as they stand, with their prices and whether they were booked ``early``."""
     placed = listing_traits(listings, details).withColumn("cell", map_cell(CELLS_PER_DEGREE))
     homes = with_price_gap(placed, ("area", "room_type"), ("cell", "room_type"))
-    prices = [F.when(log_price(name).isNotNull(), F.col(name)) for name in ("daily_price", "price", "competitor_price")]
     is_early = (F.col("occupied_flag") == 1) & (F.datediff("date", F.to_date("changed_at")) >= EARLY_DAYS)
     return (
         current_nights(calendar, updates)
@@ -98,12 +100,21 @@ def _offers(calendar: DataFrame, updates: DataFrame, listings: DataFrame, detail
         .select(
             *NIGHT_KEY,
             *("occupied_flag", "latitude", "city", "room_type", "price_gap", "competitor_price"),
-            F.coalesce(*prices).alias("current_price"),
+            _first_plausible("daily_price", "price", "competitor_price").alias("current_price"),
             F.when(is_early, 1).otherwise(0).alias("early"),
         )
     )
 
 
+def _first_plausible(*prices: str) -> Column:
+    """The first positive price that is not far from the middle one, so that a typing error is outvoted."""
+    known = F.sort_array(F.array(*map(log_price, prices)), asc=False)
+    middle = F.coalesce(known[len(prices) // 2], known[0])
+    return F.coalesce(
+        *(F.when(F.abs(log_price(name) - middle) <= math.log(PLAUSIBLE_FACTOR), F.col(name)) for name in prices)
+    )
+
+
 def _with_pace(offers: DataFrame) -> DataFrame:
     """Add ``booking_pace``: the percentage of the city's other nights on that date that were booked early."""
     market = offers.groupBy("city", "date").agg(F.sum("early").alias("all_early"), F.count("*").alias("all_nights"))

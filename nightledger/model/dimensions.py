@@ -29,7 +29,11 @@ def keyed_as_stored(listings: DataFrame, stored_dimension: DataFrame) -> DataFra
 
 def listing_dimension(keyed: DataFrame, details: DataFrame, *carried: str) -> DataFrame:
     """One row per keyed listing, described by its first details row. Gaps in the summary are never filled."""
-    described = equi_join(keyed, first_per_id(details, "property_type", "description"), ["id"], nulls_match=True)
+    # Inside a struct, null ids match in a plain join. That join can reuse the partitioning of the deduplication, so
+    # the long descriptions are shuffled only once.
+    match = F.struct("id").alias("match")
+    firsts = first_per_key(details.select(match, "row_no", "property_type", "description"), ["match"], ["row_no"])
+    described = keyed.select("*", match).join(firsts.drop("row_no"), "match", "left")
     return described.select(
         SURROGATE_KEY,
         F.col("id").alias(BUSINESS_KEY),

@@ -13,8 +13,8 @@ from nightledger.functions.numbers import is_finite
 from nightledger.operators.joins import lookup_join
 from nightledger.storage.scratch import materialize_measured
 
-# A ring's box is cut into at most this many grid cells a side, the more the more vertices it has.
-_MOST_CELLS_A_SIDE = 64
+# Grid cells are this many times wider than high, so that each holds only a few of its ring's edges.
+_ROWS_PER_WIDTH = 64
 
 
 def _edges(ring: Column) -> Column:
@@ -50,22 +50,22 @@ def points_in_shapes(
 ) -> DataFrame:
     """Each point's columns beside the ids of every shape that contains it.
 
-    Every ring is laid over a grid whose cell size, a power of two, suits it, and each cell keeps the edges that reach
-    into its row. A point looks up its cell in each size in use and counts the edges that a ray from it crosses.
+    Every ring is laid over a grid of flat cells whose width, a power of two, suits it, and each cell keeps the edges
+    that reach into its row. A point looks up its cell in each grid in use, and counts the edges that a ray crosses.
     """
     ring_ids = [*shape_ids, "polygon_no", "ring_no"]
-    cells, measured = materialize_measured(_ring_cells(shapes, shape_ids), sizes=F.collect_set("cell_size"))
-    px, py, size = F.col(x), F.col(y), F.col("cell_size")
+    cells, measured = materialize_measured(_ring_cells(shapes, shape_ids), widths=F.collect_set("cell_width"))
+    px, py = F.col(x), F.col(y)
     probes = (
         points.where(is_finite(x) & is_finite(y))
-        .withColumn("cell_size", F.explode(array_literal(measured["sizes"], "double")))
-        .withColumns({"cell_x": F.floor(px / size), "cell_y": F.floor(py / size)})
+        .withColumn("cell_width", F.explode(array_literal(measured["widths"], "double")))
+        .withColumns({"cell_x": _grid_column(px), "cell_y": _grid_row(py)})
     )
 
     def is_crossed(e: Column) -> Column:
         return ((e.y1 > py) != (e.y2 > py)) & (px < e.x1 + F.try_divide((e.x2 - e.x1) * (py - e.y1), e.y2 - e.y1))
 
-    candidates = lookup_join(probes, cells, ["cell_size", "cell_x", "cell_y"], [point_id], "inner")
+    candidates = lookup_join(probes, cells, ["cell_width", "cell_x", "cell_y"], [point_id], "inner")
     in_rings = candidates.where(F.size(F.filter("edges", is_crossed)) % 2 == 1).select(*points.columns, *ring_ids)
     # A point is in a polygon if the outline is the only ring around it. Both groupings share the one shuffle.
     per_polygon = in_rings.repartition(point_id).groupBy(*points.columns, *shape_ids, "polygon_no")
@@ -73,6 +73,14 @@ def points_in_shapes(
     return inside.select(*points.columns, *shape_ids).distinct()
 
 
+def _grid_column(x: Column) -> Column:
+    return F.floor(x / F.col("cell_width"))
+
+
+def _grid_row(y: Column) -> Column:
+    return F.floor(y / F.col("cell_width") * _ROWS_PER_WIDTH)
+
+
 def _ring_cells(shapes: DataFrame, shape_ids: Sequence[str]) -> DataFrame:
     rings = shapes.select(*shape_ids, F.posexplode_outer("polygons").alias("polygon_no", "rings"))
     rings = rings.select(*shape_ids, "polygon_no", F.posexplode("rings").alias("ring_no", "ring"))
@@ -81,19 +89,15 @@ def _ring_cells(shapes: DataFrame, shape_ids: Sequence[str]) -> DataFrame:
         {"west": F.array_min(xs), "east": F.array_max(xs), "south": F.array_min(ys), "north": F.array_max(ys)}
     )
     extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
-    cells_a_side = F.least(F.sqrt(F.size("ring")), F.lit(_MOST_CELLS_A_SIDE))
-
-    def cell(value: Column) -> Column:
-        return F.floor(value / F.col("cell_size"))
 
     def reaches_row(e: Column) -> Column:
-        return F.col("cell_y").between(cell(F.least(e.y1, e.y2)), cell(F.greatest(e.y1, e.y2)))
+        return F.col("cell_y").between(_grid_row(F.least(e.y1, e.y2)), _grid_row(F.greatest(e.y1, e.y2)))
 
     return (
         boxed.where((extent > 0) & is_finite(extent))
-        .withColumns({"cell_size": F.pow(2, F.ceil(F.log2(extent / cells_a_side))), "edges": _edges(F.col("ring"))})
-        .withColumn("cell_y", F.explode(F.sequence(cell(F.col("south")), cell(F.col("north")))))
+        .withColumns({"cell_width": F.pow(2, F.ceil(F.log2(extent))), "edges": _edges(F.col("ring"))})
+        .withColumn("cell_y", F.explode(F.sequence(_grid_row(F.col("south")), _grid_row(F.col("north")))))
         .withColumn("edges", F.filter("edges", reaches_row))
-        .withColumn("cell_x", F.explode(F.sequence(cell(F.col("west")), cell(F.col("east")))))
-        .select(*shape_ids, "polygon_no", "ring_no", "cell_size", "cell_x", "cell_y", "edges")
+        .withColumn("cell_x", F.explode(F.sequence(_grid_column(F.col("west")), _grid_column(F.col("east")))))
+        .select(*shape_ids, "polygon_no", "ring_no", "cell_width", "cell_x", "cell_y", "edges")
     )

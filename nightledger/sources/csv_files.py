@@ -18,7 +18,7 @@ from nightledger.sources.csv_syntax import cut_fields, cut_records, header_names
 from nightledger.sources.text_files import Location, file_id, scan_text, without_byte_order_mark
 
 # Larger files than this are read in splits.
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 8 << 20
 
 
 class CsvFiles:

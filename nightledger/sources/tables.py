@@ -4,13 +4,14 @@
 rows is the first. Rows of a feed that share an ``update_id`` are copies of each other.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, fields
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import nan_to_null
+from nightledger.session import run_together
 
 _NIGHT = {"listing_id": "bigint", "date": "string", "available": "string", "price": "string"}
 _LISTING = {
@@ -73,11 +74,12 @@ def conform(rows: DataFrame, source: str) -> DataFrame:
     require_columns(rows, source)
     found = dict(rows.dtypes)
 
-    def conformed(name: str, kind: str):
-        if found.get(name) == kind != "double":
-            return name
-        value = (F.col(name) if name in found else F.lit(None)).cast(kind)
-        return (nan_to_null(value) if kind == "double" else value).alias(name)
+    def conformed(name: str, kind: str) -> Column | str:
+        if name not in found:
+            return F.lit(None).cast(kind).alias(name)
+        if kind == "double":
+            return nan_to_null(F.col(name).cast(kind)).alias(name)
+        return name if found[name] == kind else F.col(name).cast(kind)
 
     return rows.select(*(conformed(name, kind) for name, kind in SCHEMAS[source].items()))
 
@@ -117,4 +119,4 @@ class SourceTables:
         self.folder = folder
 
     def star_sources(self) -> Sources:
-        return Sources(self.calendar, self.listings, self.listings_details, self.neighbourhoods)
+        return Sources(**run_together({source.name: partial(getattr, self, source.name) for source in fields(Sources)}))

@@ -137,15 +137,15 @@ class TableStore:
         self, name: str, rows: DataFrame, part: Column | None = None, replacing: Iterable[str] = ()
     ) -> Snapshot:
         """Stage the committed table without the parts named in ``replacing``, and with these rows added."""
-        current = self.snapshots().get(name)
-        if current and _column_types(current.schema) != _column_types(rows.schema.jsonValue()):
+        schema, replaced = rows.schema.jsonValue(), set(replacing)
+        current = self.snapshots().get(name, Snapshot(schema, {}, 0))
+        if _column_types(current.schema) != _column_types(schema):
             raise ValueError(f"The rows for {name} do not have its columns: {rows.schema.simpleString()}")
         added = self.stage(name, rows, part)
-        replaced = set(replacing)
-        parts = {key: folders for key, folders in current.parts.items() if key not in replaced} if current else {}
+        parts = {key: folders for key, folders in current.parts.items() if key not in replaced}
         if added.rows_written:
             parts |= {key: parts.get(key, []) + folders for key, folders in added.parts.items()}
-        return Snapshot(added.schema, parts, added.rows_written)
+        return Snapshot(current.schema, parts, added.rows_written)
 
     def commit(self, snapshots: Mapping[str, Snapshot], **marks) -> None:
         """Make the staged tables, and the marks, visible together."""

@@ -272,4 +272,5 @@ def test_recommendations_cover_the_free_nights_and_follow_demand(result, folder)
     factors = np.array([row["recommended_price"] / row["current_price"] for row in rows])
     weekend = np.array([row["date"].isoweekday() in (5, 6) for row in rows])
     assert 0.75 - 1e-9 <= factors.min() < 1 < factors.max() <= 1.25 + 1e-9
+    assert max(row["recommended_price"] for row in rows) < 20_000
     assert factors[weekend].mean() > factors[~weekend].mean()

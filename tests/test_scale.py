@@ -53,3 +53,9 @@ def test_the_fact_shuffles_the_calendar_once_at_most(spark, messy, monkeypatch):
 def test_dates_are_parsed_once_even_though_they_are_filtered(spark, messy):
     rows = calendar.with_real_date(SourceTables(spark, messy).calendar).where(F.year("date") == 2020)
     assert final_plan(rows).count("as date") == 1
+
+
+def test_long_descriptions_are_shuffled_once(spark, messy):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(build_star(SourceTables(spark, messy).star_sources()).dim_listing)
+    assert shuffle_keys(plan) == ["match", "match"]

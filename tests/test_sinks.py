@@ -1,5 +1,7 @@
 import itertools
+from contextlib import nullcontext
 from dataclasses import replace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +130,16 @@ def test_rows_that_a_repeated_task_inserted_twice_are_loaded_again(spark, databa
     assert_rows(database.read("t"), zip(range(5)))
 
 
+@pytest.mark.parametrize("existing, statements", [(["admin"], ["CREATE DATABASE Stays"]), (["admin", "stays"], [])])
+def test_a_server_database_is_created_only_if_absent(spark, monkeypatch, existing, statements):
+    server = MagicMock()
+    catalogs = server.getMetaData().getCatalogs()
+    catalogs.next.side_effect, catalogs.getString.side_effect = [True] * len(existing) + [False], existing
+    monkeypatch.setattr(Database, "_connection", lambda self, url: nullcontext(server))
+    Database(spark, "jdbc:made-up:stays", name="Stays", admin_url="jdbc:made-up:admin").create_if_absent()
+    assert [call.args[0] for call in server.createStatement().executeUpdate.call_args_list] == statements
+
+
 def test_table_names_cannot_smuggle_sql(spark, database):
     with pytest.raises(ValueError):
         database.replace_tables({"t; DROP TABLE u": spark.range(1)})
