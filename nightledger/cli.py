@@ -1,53 +1,88 @@
-"""Build and query a warehouse of short-term rentals."""
+"""Build, update and query a warehouse of short-term rentals."""
 
-import argparse
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
-
 from nightledger.catalogue import AREAS, all_queries, queries_of
 from nightledger.errors import LoadFailed
-from nightledger.model.star import TABLE_KEYS
+from nightledger.incremental.jobs import UPDATES
+from nightledger.model.star import StarSchema
 from nightledger.plans import loads
 from nightledger.session import build_session
 from nightledger.sinks.database import SETTINGS_PREFIX, Database
 from nightledger.sinks.warehouse import Warehouse
 from nightledger.sources.exports import ExportLocations
-from nightledger.sources.tables import SourceTables
+from nightledger.sources.tables import MissingColumns, SourceTables
+from nightledger.storage.tables import TableStore
+from nightledger.streaming.jobs import STREAMS
+from nightledger.streaming.loading import load_calendar_files
+from nightledger.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="nightledger", description=__doc__)
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. A load prints the rows it loaded per table; if it was refused, the exit status is 1."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        options.run(options)
+    except (LoadFailed, MissingColumns) as refusal:
+        log.error("%s", refusal)
+        return 1
+    return 0
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="nightledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    target = argparse.ArgumentParser(add_help=False)
+    def command(name: str, run: Callable[[Namespace], None], purpose: str, *shared: ArgumentParser) -> ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared, help=purpose)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    tables, root, target, pace = (ArgumentParser(add_help=False) for _ in range(4))
+    tables.add_argument("--tables", required=True, help="the folder of Parquet source tables")
+    root.add_argument("--root", required=True, help="the shared folder that holds the stored tables")
     target.add_argument("--database", required=True, help="the catalog database, which is created if absent")
-    target.add_argument("--root", required=True, help="the shared folder that holds the warehouse's files")
     target.add_argument("--copy-to-jdbc", action="store_true", help=f"also load the database at {SETTINGS_PREFIX}url")
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--tables", required=True, help="the folder of Parquet source tables")
+    pace.add_argument("--interval", help="such as '5 minutes'; without it, catch up with what has arrived and stop")
 
-    load = commands.add_parser("load", parents=[target], help="load the warehouse from exported CSV and GeoJSON files")
+    load = command("load", _load, "load the warehouse from exported CSV and GeoJSON files", root, target)
     for source in fields(ExportLocations):
-        load.add_argument(f"--{source.name.replace('_', '-')}", required=True, help="a file, a folder or a pattern")
-    commands.add_parser("refresh", parents=[target, tables], help="load it from source tables if all checks pass")
-    commands.add_parser("rebuild", parents=[target, tables], help="load it from source tables, setting bad rows aside")
-    resume = commands.add_parser("resume", parents=[target, tables], help="start or finish an unchecked load")
+        load.add_argument(_flag(source.name), required=True, help="a file, a folder or a pattern")
+    command("refresh", _load, "load it from source tables if all checks pass", tables, root, target)
+    command("rebuild", _load, "load it from source tables, setting bad rows aside", tables, root, target)
+    resume = command("resume", _load, "start or finish an unchecked load", tables, root, target)
     resume.add_argument("--load-id", required=True, help="a name that is the same for all attempts of one load")
 
-    query = commands.add_parser("query", parents=[tables], help="run a ready-made query")
+    update = command("update", _update, "apply a change feed to stored tables", tables, root)
+    update.add_argument("job", choices=UPDATES)
+    streams = command("stream", _stream, "follow the change feeds").add_subparsers(dest="job", required=True)
+    for name, job in STREAMS.items():
+        stream = streams.add_parser(name, parents=[tables, root, pace], help=f"keep the table {job.table} current")
+        for feed in job.feeds:
+            stream.add_argument(_flag(feed), required=True, help="the folder in which its Parquet files arrive")
+    command("watch", _watch, "load calendar CSV files as they land in a folder", root, pace).add_argument("folder")
+
+    query = command("query", _query, "run a ready-made query", tables)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that 'list' shows")
     query.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
-    commands.add_parser("list", help="show the ready-made queries")
+    command("list", _list, "show the ready-made queries")
     return parser
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
+def _load(options: Namespace) -> None:
+    spark = build_session()
     warehouse = Warehouse(spark, options.database, options.root)
     database = Database.from_settings(spark) if options.copy_to_jdbc else None
     if options.copy_to_jdbc and not database:
@@ -56,46 +91,43 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
     if options.command == "load":
         locations = {source.name: getattr(options, source.name) for source in fields(ExportLocations)}
         loaded = loads.load_from_files(ExportLocations(**locations), warehouse)
+    elif options.command == "resume":
+        loaded = loads.resumable_load(SourceTables(spark, options.tables).star_sources(), warehouse, options.load_id)
     else:
-        sources = SourceTables(spark, options.tables).star_sources()
-        if options.command == "resume":
-            loaded = loads.resumable_load(sources, warehouse, options.load_id)
-        else:
-            job = loads.refresh if options.command == "refresh" else loads.rebuild_with_quarantine
-            loaded = job(sources, warehouse)
+        job = loads.refresh if options.command == "refresh" else loads.rebuild_with_quarantine
+        loaded = job(SourceTables(spark, options.tables).star_sources(), warehouse)
     if database:
-        database.replace_tables({name: warehouse.table(name) for name in TABLE_KEYS})
-    return loaded
+        database.replace_tables(StarSchema.read(warehouse.table).tables())
+    print(json.dumps(loaded))
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.tables)
+def _update(options: Namespace) -> None:
+    spark = build_session()
+    UPDATES[options.job](SourceTables(spark, options.tables), TableStore(spark, options.root))
+
+
+def _stream(options: Namespace) -> None:
+    spark, job = build_session(), STREAMS[options.job]
+    start = job.prepare(SourceTables(spark, options.tables))
+    folders = {feed: getattr(options, feed) for feed in job.feeds}
+    start(store=TableStore(spark, options.root), pace=Pace(options.interval), **folders).awaitTermination()
+
+
+def _watch(options: Namespace) -> None:
+    store = TableStore(build_session(), options.root)
+    load_calendar_files(store, options.folder, Pace(options.interval)).awaitTermination()
+
+
+def _query(options: Namespace) -> None:
+    result = all_queries()[options.name](build_session(), options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
-def _list() -> None:
+def _list(options: Namespace) -> None:
     for area in AREAS:
         print(area)
         for name, query in queries_of(area).items():
             print(f"  {name}: {query.__doc__.splitlines()[0]}")
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. A load prints the rows it loaded per table; if it was refused, the exit status is 1."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    if options.command == "list":
-        _list()
-    elif options.command == "query":
-        _query(build_session(), options)
-    else:
-        try:
-            print(json.dumps(_load(build_session(), options)))
-        except LoadFailed as refusal:
-            log.error("%s", refusal)
-            return 1
-    return 0

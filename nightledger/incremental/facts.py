@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start
 from nightledger.functions.parsing import parse_date
-from nightledger.incremental.dimensions import LISTINGS, key_new_listings, latest_listing_updates, tracked_dimension
+from nightledger.incremental.dimensions import (
+    LISTINGS,
+    key_new_listings,
+    latest_listing_updates,
+    store_listings,
+    tracked_dimension,
+)
 from nightledger.model.calendar import priced_rows
-from nightledger.model.dimensions import BUSINESS_KEY, SURROGATE_KEY, keyed_listings
+from nightledger.model.dimensions import BUSINESS_KEY, SURROGATE_KEY, keyed_as_stored
 from nightledger.model.fact import listing_facts
 from nightledger.operators.dedup import first_per_key
 from nightledger.operators.joins import lookup_join
 from nightledger.operators.sizing import spread
-from nightledger.session import run_together
 from nightledger.sources.feeds import ARRIVAL_ORDER
 from nightledger.storage.scratch import materialize, materialize_measured, scratch_scope
 from nightledger.storage.tables import TableStore, part_name
@@ -33,19 +38,18 @@ def _fact_part(otherwise: str) -> Column:
 
 
 def store_facts(store: TableStore, calendar: DataFrame, listings: DataFrame, details: DataFrame) -> None:
-    """Store the listing dimension and one fact row per calendar row, including those whose listing is not known yet."""
+    """Store one fact row per calendar row, including those whose listing is not known yet.
+
+    The keys are those of the stored listing dimension, which is built first if there is none.
+    """
+    if not store.has(LISTINGS):
+        store_listings(store, listings, details)
+    known = listing_facts(keyed_as_stored(listings, store.read(LISTINGS)))
     rows = priced_rows(spread(calendar, "row_no")).withColumn("date", parse_date("date"))
     rows = rows.withColumnRenamed("listing_id", "source_listing_id")
     with scratch_scope(store.spark):
-        keyed = keyed_listings(listings)
-        facts = lookup_join(rows, listing_facts(keyed), ["source_listing_id"], ["row_no"], nulls_match=True)
-        staged = run_together(
-            {
-                LISTINGS: lambda: store.stage(LISTINGS, tracked_dimension(keyed, details)),
-                FACTS: lambda: store.stage(FACTS, facts, _fact_part(SETTLED), rebalance=False),
-            }
-        )
-    store.commit(staged)
+        facts = lookup_join(rows, known, ["source_listing_id"], ["row_no"], nulls_match=True)
+        store.commit({FACTS: store.stage(FACTS, facts, _fact_part(SETTLED), rebalance=False)})
 
 
 def repair_orphans(store: TableStore, updates: DataFrame, details: DataFrame) -> None:

@@ -39,37 +39,38 @@ def stage_delivery(store: TableStore, delivery: DataFrame) -> tuple[Snapshot, li
     return store.stage_change(NIGHTS, merged, month, replacing=months), months
 
 
-def merge_delivery(store: TableStore, delivery: DataFrame) -> None:
-    """Merge calendar changes into the stored nights. Those without a listing or a real date are quarantined, once."""
-    reason = F.when(F.isnull("listing_id"), "missing_listing").when(parse_date("date").isNull(), "unusable_date")
-    rejected = delivery.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
-    rejected = rejected.join(store.read_or_empty(QUARANTINE, like=rejected), "update_id", "left_anti")
+def merge_delivery(store: TableStore, delivery: DataFrame) -> list[str]:
+    """Merge calendar changes into the stored nights; returns the months that were rewritten.
+
+    In the same commit, updates without a listing or a real date are quarantined, once each, and a stored summary gets
+    those months anew.
+    """
     with scratch_scope(store.spark):
-        staged = run_together(
-            {
-                NIGHTS: lambda: stage_delivery(store, delivery)[0],
-                QUARANTINE: lambda: store.stage_change(QUARANTINE, rejected),
-            }
+        done = run_together(
+            {NIGHTS: lambda: stage_delivery(store, delivery), QUARANTINE: lambda: _stage_rejects(store, delivery)}
         )
+    merged, months = done[NIGHTS]
+    staged = {NIGHTS: merged, QUARANTINE: done[QUARANTINE]}
+    if store.has(SUMMARY):
+        summary = _summarize(store.read(merged, months))
+        staged[SUMMARY] = store.stage_change(SUMMARY, summary, F.col("month"), replacing=months)
     store.commit(staged)
-    log.info("Rewrote %d nights and quarantined %d updates", *(table.rows_written for table in staged.values()))
-
-
-def _summarize(stored_nights: DataFrame) -> DataFrame:
-    totals = night_totals(stored_nights, month_start("date").alias("month"))
-    return totals.select("listing_id", "month", "nights", "occupied_nights")
+    log.info("Rewrote %d months and quarantined %d updates", len(months), staged[QUARANTINE].rows_written)
+    return months
 
 
 def store_summary(store: TableStore) -> int:
-    """Summarize all stored nights per listing and month."""
+    """Summarize all stored nights per listing and month. From then on, ``merge_delivery`` keeps the summary current."""
     return store.replace(SUMMARY, _summarize(store.read(NIGHTS)), F.col("month"))
 
 
-def refresh_summary(store: TableStore, delivery: DataFrame) -> list[str]:
-    """Merge a delivery into the nights and, in the same commit, summarize its months anew; returns those months."""
-    with scratch_scope(store.spark):
-        merged, months = stage_delivery(store, delivery)
-    summary = store.stage_change(SUMMARY, _summarize(store.read(merged, months)), F.col("month"), replacing=months)
-    store.commit({NIGHTS: merged, SUMMARY: summary})
-    log.info("Rewrote the summary of %d months", len(months))
-    return months
+def _stage_rejects(store: TableStore, delivery: DataFrame) -> Snapshot:
+    reason = F.when(F.isnull("listing_id"), "missing_listing").when(parse_date("date").isNull(), "unusable_date")
+    rejected = delivery.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
+    new = rejected.join(store.read_or_empty(QUARANTINE, like=rejected), "update_id", "left_anti")
+    return store.stage_change(QUARANTINE, new)
+
+
+def _summarize(stored_nights: DataFrame) -> DataFrame:
+    totals = night_totals(stored_nights, month_start("date").alias("month"))
+    return totals.select("listing_id", "month", "nights", "occupied_nights")

@@ -28,7 +28,7 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = arrival_month.eqNullSafe(F.lit(dated_rows(feed).agg(F.max(arrival_month)).first()[0]))
     nights.store_nights(store, tables.calendar, feed.where(~is_newest))
     nights.store_summary(store)
-    rewritten = nights.refresh_summary(store, feed.where(is_newest))
+    rewritten = nights.merge_delivery(store, feed.where(is_newest))
     return store.read(nights.SUMMARY).withColumn("rewritten", F.col("month").cast("string").isin(rewritten))
 
 

@@ -1,5 +1,6 @@
 """The star schema as one set of four tables with agreeing keys."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,11 @@ class StarSchema:
     dim_date: DataFrame
     fact_daily_revenue: DataFrame
 
+    @classmethod
+    def read(cls, table: Callable[[str], DataFrame]) -> "StarSchema":
+        """The star whose tables a function gives by name, such as a warehouse's ``table``."""
+        return cls(*map(table, TABLE_KEYS))
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name: the dimensions, then the fact."""
         return {name: getattr(self, name) for name in TABLE_KEYS}

@@ -44,29 +44,37 @@ def refresh(sources: Sources, warehouse: Warehouse, alongside: Mapping[str, Data
     with scratch_scope(warehouse.spark):
         tables = build_star(sources).tables() | dict(alongside or {})
         staged = run_together({name: partial(store.stage, name, rows) for name, rows in tables.items()})
-        built = StarSchema(**{name: store.read(staged[name]) for name in TABLE_KEYS})
+        built = StarSchema.read(lambda name: store.read(staged[name]))
         if failure := checks.first_failure(checks.check_report(sources, built)):
             audit = audit_store(warehouse)
             audit.replace(OFFENDING_KEYS, checks.offending_keys(failure.check_name, sources, built))
-            examples = [row.asDict() for row in audit.read(OFFENDING_KEYS).take(_EXAMPLES_IN_MESSAGE)]
             built_rows = {name: staged[name].rows_written for name in TABLE_KEYS}
-            raise CheckFailed(failure.check_name, failure.violations, examples, built_rows)
+            raise CheckFailed(failure.check_name, failure.violations, _examples(audit.read(OFFENDING_KEYS)), built_rows)
     return warehouse.publish(staged)
 
 
 def load_from_files(locations: ExportLocations, warehouse: Warehouse) -> dict[str, int]:
-    """The main job: read an export and ``refresh`` the warehouse from it. Any malformed value stops the load."""
+    """The main job: read an export and ``refresh`` the warehouse from it.
+
+    Any malformed value stops the load. A column that a file lacks reads as null, with a warning.
+    """
     with scratch_scope(warehouse.spark):
-        tables = Export(warehouse.spark, locations).tables()
-        boundaries = tables.pop("geojson")
+        export = Export(warehouse.spark, locations)
+        tables = export.tables()
         read = run_together(
-            {source: partial(_read_strictly, source, rows) for source, rows in tables.items()}
-            | {"geojson": boundaries.count}
+            {source: partial(_read_strictly, source, tables[source]) for source in export.csv}
+            | {"features": tables["geojson"].count, "lacking": lambda: _examples(export.lacking_columns())}
         )
-        log.info("Read %d boundary features", read.pop("geojson"))
+        log.info("Read %d boundary features", read.pop("features"))
+        if lacking := read.pop("lacking"):
+            log.warning("Files lack required columns, among them: %s", lacking)
         return refresh(Sources(**read), warehouse)
 
 
+def _examples(problems: DataFrame) -> list[dict]:
+    return [row.asDict() for row in problems.take(_EXAMPLES_IN_MESSAGE)]
+
+
 def _read_strictly(source: str, typed: DataFrame) -> DataFrame:
     """Parse a source's files once for all later steps, and give its records their order."""
     rows, measured = materialize_measured(typed, malformed=F.count("malformed"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightledger.errors import CheckFailed, LoadFailed
 from nightledger.model.dimensions import keyed_listings, listing_dimension
-from nightledger.model.star import TABLE_KEYS, StarSchema, build_star
+from nightledger.model.star import FACT, TABLE_KEYS, StarSchema, build_star
 from nightledger.operators.sizing import spread
 from nightledger.plans import ingest, inventory, loads
 from nightledger.quality.profiling import schema_drift
@@ -43,10 +43,6 @@ def _restored_source(spark: SparkSession, data_dir: str, source: str) -> str:
     return archive.restore_files(files, scratch_path(spark, source))
 
 
-def _published(warehouse: Warehouse) -> StarSchema:
-    return StarSchema(**{name: warehouse.table(name) for name in TABLE_KEYS})
-
-
 def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse from exported files and show the published fact; no rows if the load was refused."""
     warehouse, nothing = Warehouse.temporary(spark), no_rows(spark, PUBLISHED_FACT_SCHEMA)
@@ -55,14 +51,14 @@ def warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     except LoadFailed as refusal:
         log.error("Nothing was published. %s", refusal)
         return nothing
-    return _published(warehouse).flat_view().select(*nothing.columns)
+    return StarSchema.read(warehouse.table).flat_view().select(*nothing.columns)
 
 
 def warehouse_rebuild_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse from dirty sources, setting bad rows aside, and show the published fact."""
     warehouse = Warehouse.temporary(spark)
     loads.rebuild_with_quarantine(SourceTables(spark, data_dir).star_sources(), warehouse)
-    return _published(warehouse).fact_daily_revenue
+    return warehouse.table(FACT)
 
 
 def warehouse_refresh_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +71,7 @@ def warehouse_refresh_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         log.error("The previous tables stay. %s", failure)
         built, failed_check = failure.built_rows, failure.check
     built_rows = F.create_map(*(F.lit(item) for pair in built.items() for item in pair))
-    return inventory.table_sizes(_published(warehouse).tables()).select(
+    return inventory.table_sizes(StarSchema.read(warehouse.table).tables()).select(
         "table_name",
         built_rows[F.col("table_name")].cast("bigint").alias("built_rows"),
         F.col("row_count").alias("published_rows"),

@@ -33,4 +33,4 @@ def track_bookings(store: TableStore, calendar_feed: str, pace: Pace = Pace()) -
             }
         )
 
-    return start(read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)
+    return start(EVENTS, read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)

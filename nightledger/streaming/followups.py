@@ -50,7 +50,7 @@ def track_followups(
             }
         )
 
-    return start(updates, store, stage, pace)
+    return start(FOLLOWUPS, updates, store, stage, pace)
 
 
 def _part() -> Column:

@@ -35,7 +35,7 @@ def load_calendar_files(store: TableStore, folder: str, pace: Pace = Pace()) ->
         records = CsvSource(spark, "calendar", [escape_glob(path) for (path,) in files.collect()]).typed()
         return {CALENDAR_RECORDS: store.stage_change(CALENDAR_RECORDS, records)}
 
-    return start(arrivals, store, stage, pace)
+    return start(CALENDAR_RECORDS, arrivals, store, stage, pace)
 
 
 def file_ledger(records: DataFrame) -> DataFrame:
@@ -71,4 +71,4 @@ def append_update_facts(store: TableStore, calendar_feed: str, keyed: DataFrame,
             }
         )
 
-    return start(updates, store, stage, pace)
+    return start(UPDATE_FACTS, updates, store, stage, pace)

@@ -46,7 +46,7 @@ def watch_feed_health(
         totals = counts.unionByName(store.read_or_empty(FEED_HEALTH, like=counts)).groupBy("day").agg(*summed(*tests))
         return {FEED_HEALTH: store.stage(FEED_HEALTH, totals)}
 
-    return start(sightings, store, stage, pace)
+    return start(FEED_HEALTH, sightings, store, stage, pace)
 
 
 def watch_occupancy(store: TableStore, calendar_feed: str, details: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
@@ -72,4 +72,4 @@ def watch_occupancy(store: TableStore, calendar_feed: str, details: DataFrame, p
         untouched = store.read_or_empty(LIVE_OCCUPANCY, like=counts).where(~part_name(month_start("date")).isin(months))
         return {NIGHTS: merged, LIVE_OCCUPANCY: store.stage(LIVE_OCCUPANCY, counts.unionByName(untouched))}
 
-    return start(read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)
+    return start(LIVE_OCCUPANCY, read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)

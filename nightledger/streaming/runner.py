@@ -48,14 +48,20 @@ def read_feed(spark: SparkSession, feed: str, folder: str, pace: Pace) -> DataFr
 
 
 def start(
-    stream: DataFrame, store: TableStore, stage_batch: Callable[[DataFrame], Mapping[str, Snapshot]], pace: Pace
+    name: str,
+    stream: DataFrame,
+    store: TableStore,
+    stage_batch: Callable[[DataFrame], Mapping[str, Snapshot]],
+    pace: Pace,
 ) -> StreamingQuery:
     """Start, or resume, committing what ``stage_batch`` stages for each micro-batch.
 
     The batch number is committed along with the tables, so a batch that Spark repeats after a crash is not applied
-    twice. The stream's checkpoint lies in the store, which therefore serves one stream.
+    twice. The stream's checkpoint lies in the store, which therefore serves only the stream of one ``name``.
     """
     spark = store.spark
+    if store.mark("stream", name) != name:
+        raise ValueError(f"{store.root} already serves the stream {store.mark('stream')}.")
 
     def apply(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
@@ -63,7 +69,8 @@ def start(
             landed = scratch_path(spark, "batch")
             batch.write.parquet(landed)
             if number > store.mark("batch", -1):
-                store.commit(stage_batch(spark.read.schema(batch.schema).parquet(escape_glob(landed))), batch=number)
+                staged = stage_batch(spark.read.schema(batch.schema).parquet(escape_glob(landed)))
+                store.commit(staged, stream=name, batch=number)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_checkpoint")
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)

@@ -37,7 +37,7 @@ def track_sessions(
         sessions = _join_periods(periods.unionByName(store.read_or_empty(SESSIONS, months, like=periods)), pause)
         return {SESSIONS: store.stage_change(SESSIONS, sessions, month_start("ended_at"), replacing=months)}
 
-    return start(updates, store, stage, pace)
+    return start(SESSIONS, updates, store, stage, pace)
 
 
 def _merged(periods: DataFrame, by: Column | str) -> DataFrame:

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger import cli
 from nightledger.incremental import dimensions, facts, nights, queries
+from nightledger.incremental.jobs import UPDATES
 from nightledger.sources.feeds import CHANGE_ORDER, deliveries
 from nightledger.sources.tables import SourceTables
 from tests.support import assert_rows, expected_table, select, tuples
@@ -37,12 +39,12 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(tables, store):
     before = store.snapshots()
     delivery = tables.calendar_updates.where(F.col("date").isin("2020-01-31", "2022-03-01"))
     touched = ["2020-01-01", "2022-03-01"]
-    assert nights.refresh_summary(store, delivery) == touched
-    for name, snapshot in store.snapshots().items():
-        rewritten = [month for month, folders in snapshot.parts.items() if folders != before[name].parts.get(month)]
-        assert sorted(rewritten) == touched
+    assert nights.merge_delivery(store, delivery) == touched
+    for name in (nights.NIGHTS, nights.SUMMARY):
+        parts = store.snapshots()[name].parts
+        assert sorted(month for month, folders in parts.items() if folders != before[name].parts.get(month)) == touched
     refreshed = tuples(store.read(nights.SUMMARY))
-    nights.refresh_summary(store, delivery)
+    nights.merge_delivery(store, delivery)
     assert_rows(store.read(nights.SUMMARY), refreshed)
 
 
@@ -85,3 +87,20 @@ def test_a_purge_removes_what_it_reports_and_a_second_one_nothing(tables, store)
     assert deleted and store.read(facts.CALENDAR).count() == stored - deleted
     assert_rows(facts.purge_delisted(store, tables.listing_updates), [(*row[:2], 0, row[3]) for row in first])
     assert store.snapshots() == purged
+
+
+def test_all_updates_can_share_one_store_from_the_command_line(spark, messy, store):
+    for job in UPDATES:
+        assert cli.main(["update", job, f"--tables={messy}", f"--root={store.root}"]) == 0
+    former_orphans = store.read(facts.FACTS, [facts.ORPHANS, facts.REPAIRED])
+    stored = {
+        queries.nights_upsert: store.read(nights.NIGHTS),
+        queries.monthly_summary_refresh: store.read(nights.SUMMARY),
+        queries.dim_listing_upsert: store.read(dimensions.LISTINGS),
+        queries.dim_date_append: store.read(dimensions.DATES),
+        queries.fact_late_listing_repair: former_orphans,
+    }
+    for query, rows in stored.items():
+        wanted = expected_table(query, messy)
+        columns = [name for name in wanted.column_names if name in rows.columns]
+        assert_rows(rows.select(*columns), wanted.select(columns))

@@ -140,6 +140,14 @@ def test_a_malformed_value_stops_the_load(warehouse, tmp_path, source, line, tex
     assert not warehouse.store.snapshots()
 
 
+def test_a_file_without_a_required_column_is_loaded_with_a_warning(warehouse, tmp_path, caplog):
+    locations = write_export(tmp_path / "export")
+    (tmp_path / "export" / "calendar").write_text("listing_id,date,available\n10,2019-03-01,t\n")
+    loads.load_from_files(locations, warehouse)
+    assert "Files lack required columns" in caplog.text and "'column_name': 'price'" in caplog.text
+    assert_rows(warehouse.table(FACT), [(None, 0, 80.0, 2, 52.35, 4.87, 1)])
+
+
 def test_a_refused_archive_gives_no_rows(spark, tmp_path):
     files = [{"file_id": 1, "file_name": "calendar.csv", "body": EXPORT["calendar"]}]
     refused = queries.warehouse_from_files(spark, write_sources(tmp_path, export_files=files))

@@ -8,34 +8,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nightledger.model.dimensions import keyed_listings
+from nightledger import cli
 from nightledger.sources.exports import LAYOUTS
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.tables import TableStore
-from nightledger.streaming import bookings, followups, loading, monitoring, queries, sessions
+from nightledger.streaming import bookings, loading, queries, sessions
+from nightledger.streaming.jobs import STREAMS
 from nightledger.streaming.runner import Pace
 from tests import plain_python as plain
 from tests.support import assert_rows, expected_table, read_source
 
 ONE_FILE_AT_A_TIME = Pace(bytes_per_batch=1, files_per_batch=1, state_partitions=2)
 
-# For each query: the table it returns, and how to get its job from the static sources.
-JOBS = {
-    queries.stream_calendar_to_fact: (
-        loading.UPDATE_FACTS,
-        lambda tables: partial(loading.append_update_facts, keyed=keyed_listings(tables.listings)),
-    ),
-    queries.stream_daily_feed_health: (
-        monitoring.FEED_HEALTH,
-        lambda tables: partial(monitoring.watch_feed_health, listings=tables.listings),
-    ),
-    queries.stream_live_occupancy: (
-        monitoring.LIVE_OCCUPANCY,
-        lambda tables: partial(monitoring.watch_occupancy, details=tables.listings_details),
-    ),
-    queries.stream_booking_changes: (bookings.EVENTS, lambda tables: bookings.track_bookings),
-    queries.stream_edit_sessions: (sessions.SESSIONS, lambda tables: sessions.track_sessions),
-    queries.stream_listing_edit_followups: (followups.FOLLOWUPS, lambda tables: followups.track_followups),
+QUERIES = {
+    "facts": queries.stream_calendar_to_fact,
+    "health": queries.stream_daily_feed_health,
+    "occupancy": queries.stream_live_occupancy,
+    "bookings": queries.stream_booking_changes,
+    "sessions": queries.stream_edit_sessions,
+    "followups": queries.stream_listing_edit_followups,
 }
 
 
@@ -58,13 +49,13 @@ def scatter(source_file: str, folder, files: int) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_random_arrival_and_a_crash_do_not_change_the_result(spark, messy, store, tmp_path, query):
-    table, make_job = JOBS[query]
+@pytest.mark.parametrize("name", STREAMS)
+def test_random_arrival_and_a_crash_do_not_change_the_result(spark, messy, store, tmp_path, name):
+    table, query = STREAMS[name].table, QUERIES[name]
     feeds = {"calendar_feed": scatter(f"{messy}/calendar_updates.parquet", tmp_path / "calendar", 3)}
-    if query is queries.stream_listing_edit_followups:
+    if "listing_feed" in STREAMS[name].feeds:
         feeds["listing_feed"] = scatter(f"{messy}/listing_updates.parquet", tmp_path / "listings", 2)
-    job = partial(make_job(SourceTables(spark, messy)), pace=ONE_FILE_AT_A_TIME, **feeds)
+    job = partial(STREAMS[name].prepare(SourceTables(spark, messy)), pace=ONE_FILE_AT_A_TIME, **feeds)
 
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         job(store=CrashingStore(spark, store.root)).awaitTermination()
@@ -107,7 +98,7 @@ def test_each_landed_file_is_loaded_once_across_a_crash_and_a_restart(spark, sto
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         loading.load_calendar_files(CrashingStore(spark, store.root), str(inbox), ONE_FILE_AT_A_TIME).awaitTermination()
     land(3)
-    loading.load_calendar_files(store, str(inbox)).awaitTermination()
+    assert cli.main(["watch", str(inbox), f"--root={store.root}"]) == 0
     assert_rows(store.read(loading.CALENDAR_RECORDS).select("listing_id", "price"), [(n, 5.0) for n in range(4)])
 
 
@@ -116,3 +107,11 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, store, tmp_path):
     (tmp_path / "feed").mkdir()
     sessions.track_sessions(store, str(tmp_path / "feed"), pace=ONE_FILE_AT_A_TIME).awaitTermination()
     assert spark.conf.getAll == before
+
+
+def test_the_command_line_runs_a_stream_and_a_store_refuses_a_second_one(spark, messy, store, tmp_path):
+    feed = scatter(f"{messy}/calendar_updates.parquet", tmp_path / "feed", 1)
+    assert cli.main(["stream", "bookings", f"--tables={messy}", f"--root={store.root}", f"--calendar-feed={feed}"]) == 0
+    assert_rows(store.read(bookings.EVENTS), expected_table(queries.stream_booking_changes, messy))
+    with pytest.raises(ValueError, match="already serves"):
+        sessions.track_sessions(store, feed)
