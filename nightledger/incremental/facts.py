@@ -82,18 +82,26 @@ def purge_delisted(store: TableStore, updates: DataFrame) -> DataFrame:
     """
     delistings = latest_listing_updates(updates).where("delisted").withColumnRenamed("id", "listing_id")
     off_market = materialize(delistings.select("listing_id", F.to_date("changed_at").alias("delisted_on")))
-    is_due = F.coalesce(F.col("delisted_on") < parse_date("date"), F.lit(False))
-
-    before = lookup_join(store.read(CALENDAR), off_market, ["listing_id"], ["row_no"], "inner")
-    due = before.where(is_due).groupBy("listing_id", part_name(_calendar_month()).alias("month")).count()
-    due, measured = materialize_measured(due, months=F.collect_set("month"), deleted=F.sum("count"))
-    if months := measured["months"]:
+    date, month = parse_date("date"), _calendar_month()
+
+    # Each listing's last date in a month shows whether that month needs rewriting, without joining any single rows.
+    held = store.read(CALENDAR).groupBy("listing_id", part_name(month).alias("month"))
+    before, due = materialize_measured(
+        held.agg(F.count("*").alias("rows"), F.max(date).alias("last_date")).join(off_market, "listing_id"),
+        months=F.collect_set(F.when(F.col("last_date") > F.col("delisted_on"), F.col("month"))),
+    )
+    if months := due["months"]:
         stored = store.read(CALENDAR, months)
-        kept = lookup_join(stored, off_market, ["listing_id"], ["row_no"]).where(~is_due).select(*stored.columns)
-        store.commit({CALENDAR: store.stage_change(CALENDAR, kept, _calendar_month(), replacing=months)})
-    log.info("Deleted %d rows from %d months", measured["deleted"] or 0, len(months))
-
-    deleted = due.groupBy("listing_id").agg(F.sum("count").alias("deleted_rows"))
-    remaining = store.read(CALENDAR).groupBy("listing_id").agg(F.count("*").alias("remaining_rows"))
-    report = off_market.join(deleted, "listing_id", "left").join(remaining, "listing_id", "left")
-    return report.fillna(0, ["deleted_rows", "remaining_rows"])
+        stays = F.coalesce(date <= F.col("delisted_on"), F.lit(True))
+        kept = lookup_join(stored, off_market, ["listing_id"], ["row_no"]).where(stays).select(*stored.columns)
+        store.commit({CALENDAR: store.stage_change(CALENDAR, kept, month, replacing=months)})
+    log.info("Purged %d months", len(months))
+
+    after = store.read(CALENDAR).groupBy("listing_id").agg(F.count("*").alias("remaining_rows"))
+    return (
+        off_market.join(before.groupBy("listing_id").agg(F.sum("rows").alias("rows")), "listing_id", "left")
+        .join(after, "listing_id", "left")
+        .fillna(0, ["rows", "remaining_rows"])
+        .withColumn("deleted_rows", F.col("rows") - F.col("remaining_rows"))
+        .select("listing_id", "delisted_on", "deleted_rows", "remaining_rows")
+    )

@@ -6,8 +6,6 @@ meeting the contents of the cubes around them. A crowded cube is met as a boundi
 at once, wholly out of range it is skipped, and only if the circle cuts it is it opened into smaller cubes.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +92,7 @@ def _near_units(sites: DataFrame, radius: float) -> DataFrame:
         if not measured["cut"]:
             break
         searching = spread(tallied.where(F.isnotnull("parent")), "site").select("site", "unit", *AXES, "parent")
-    return reduce(DataFrame.unionByName, found)
+    return union_all(found)
 
 
 def _contents(sites: DataFrame, radius: float, level: int) -> tuple[DataFrame, DataFrame]:
