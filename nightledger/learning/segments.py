@@ -10,6 +10,8 @@ from nightledger.model.calendar import nights
 from nightledger.model.listings import per_listing
 from nightledger.storage.scratch import materialize_measured
 
+_RAW = ("price", "occupancy_rate")
+_POINTS_PER_TASK = 50_000
 _Centres = list[tuple[float, float]]
 
 
@@ -24,19 +26,21 @@ def market_segments(calendar: DataFrame, listings: DataFrame, count: int = 6, se
     }
     homes, scales = materialize_measured(homes, **moments)
     homes = homes.withColumns({name: (axis - scales[name][0]) * scales[name][1] for name, axis in axes.items()})
-    points, measured = materialize_measured(homes.groupBy("x", "y").count())
+    points, measured = materialize_measured(homes.groupBy(*_RAW, *axes).count())
 
     if measured["rows"] <= count:
         centres = [(point.x, point.y) for point in points.collect()]
     else:
-        centres = _all_in_use(points, _k_means(points, count, seed), count)
+        centres = _all_in_use(points, _k_means(points, measured["rows"], count, seed), count)
     segment = _nearest(sorted(centres))["index"] + 1 if centres else F.lit(1)
     return homes.select("listing_id", "price", "occupancy_rate", segment.alias("segment"))
 
 
-def _k_means(points: DataFrame, count: int, seed: int) -> _Centres:
+def _k_means(points: DataFrame, size: int, count: int, seed: int) -> _Centres:
     """Extra seeding steps weigh the bulk of the market well, so that a few absurd prices do not use up centres."""
-    vectors = points.withColumn("features", array_to_vector(F.array("x", "y")))
+    # Seeding draws from the rows in the order they come, so a fixed layout makes the segments repeatable.
+    arranged = points.repartition(1 + size // _POINTS_PER_TASK, *_RAW).sortWithinPartitions(*_RAW)
+    vectors = arranged.withColumn("features", array_to_vector(F.array("x", "y")))
     model = KMeans(k=count, seed=seed, weightCol="count", initSteps=4, maxIter=60, tol=0.01).fit(vectors)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 

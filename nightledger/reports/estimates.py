@@ -32,11 +32,11 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct occupied listings per city and month, per city, per month and over all the given sketches."""
     level = F.get(F.lit(["city_month", "city", "month", "all"]), F.grouping_id().cast("int"))
     combined = sketches.cube("city", "month").agg(
-        level.alias("level"),
-        F.sum("occupied_rows").alias("occupied_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listings_estimate"),
+        level.alias("level"), F.sum("occupied_rows").alias("occupied_rows"), F.hll_union_agg("sketch").alias("sketch")
     )
-    return combined.select("level", "city", "month", "occupied_rows", "listings_estimate").where("occupied_rows > 0")
+    # A sketch's estimate depends on the order in which it saw its values, until it is united with a full sketch.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("listings_estimate")
+    return combined.where(F.col("occupied_rows") > 0).select("level", "city", "month", "occupied_rows", estimate)
 
 
 def price_quantiles(calendar: DataFrame, details: DataFrame) -> DataFrame:

@@ -32,6 +32,16 @@ def test_distinct_listings_are_estimated_within_five_percent_at_every_level(resu
         assert found[tuple(group)] == pytest.approx(listings, rel=0.05, abs=2)
 
 
+def test_the_distinct_estimate_ignores_repeats_and_order(spark):
+    rows = [{"listing_id": number, "date": "2020-01-01"} for number in range(2500)]
+
+    def estimate(calendar_rows):
+        calendar, details = source_frame(spark, "calendar", calendar_rows), source_frame(spark, "listings_details")
+        return estimates.combine_sketches(estimates.occupancy_sketches(calendar, details)).drop("occupied_rows")
+
+    assert_rows(estimate(rows[::-1] * 2), estimate(rows))
+
+
 @pytest.mark.query("approx_price_quantiles")
 def test_estimated_quantiles_are_prices_of_nearly_the_right_rank(result, folder):
     truth = select(

@@ -15,7 +15,17 @@ from nightledger.learning import forecast, occupancy, prices, pricing, property_
 from nightledger.learning.additive import fit_additive
 from nightledger.learning.features import is_held_out
 from nightledger.sources.tables import SourceTables
-from tests.support import assert_rows, dicts, frame, on_the_sample, select, tuples, write_sources
+from tests.support import (
+    NO_BROADCAST,
+    assert_rows,
+    dicts,
+    frame,
+    on_the_sample,
+    select,
+    settings,
+    tuples,
+    write_sources,
+)
 
 EVERY_FIFTH = "id % 5 = 0"
 CURRENT_NIGHTS = "SELECT listing_id, date FROM current_nights JOIN homes USING (listing_id)"
@@ -204,6 +214,13 @@ def test_segments_are_tight_and_each_point_is_nearest_its_own(result, folder):
     assert own.sum() <= 0.35 * (points**2).sum()
 
 
+def test_segments_do_not_depend_on_how_the_sources_are_partitioned(spark, messy):
+    tables = SourceTables(spark, messy)
+    usual = tuples(segments.market_segments(tables.calendar, tables.listings))
+    with settings(spark, NO_BROADCAST):
+        assert_rows(segments.market_segments(tables.calendar.repartition(3), tables.listings.repartition(5)), usual)
+
+
 def test_few_distinct_points_get_a_segment_each(spark, tmp_path):
     listings = [{"id": n, "price": price} for n, price in enumerate([90.0, 30.0, 90.0, 60.0])]
     calendar = [{"listing_id": n, "date": "2020-01-01"} for n in range(4)]
