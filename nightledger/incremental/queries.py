@@ -1,10 +1,13 @@
-"""The incremental jobs, run on the source tables in ``data_dir``: store the starting state, then apply the feed."""
+"""The incremental jobs, run on the source tables in ``data_dir``: store the starting state, then apply the feed.
+
+Applying the same feed again, whole or in part, changes no stored row.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start
-from nightledger.incremental import dimensions, facts, history, nights
+from nightledger.incremental import dimensions, facts, history, jobs, nights
 from nightledger.model.calendar import dated_rows
 from nightledger.model.dimensions import COORDINATES
 from nightledger.sources.feeds import CHANGE_ORDER, deliveries
@@ -34,9 +37,8 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listing dimension and merge the listing feed into it, keeping all existing keys."""
-    tables, store = SourceTables(spark, data_dir), TableStore.temporary(spark)
-    dimensions.store_listings(store, tables.listings, tables.listings_details)
-    dimensions.merge_listing_updates(store, tables.listing_updates, tables.listings_details)
+    store = TableStore.temporary(spark)
+    jobs.update_listings(SourceTables(spark, data_dir), store)
     return store.read(dimensions.LISTINGS).drop(*CHANGE_ORDER)
 
 

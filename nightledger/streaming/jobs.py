@@ -24,19 +24,22 @@ class FeedJob:
     feeds: tuple[str, ...] = ("calendar_feed",)
 
 
+FACTS = FeedJob(
+    loading.UPDATE_FACTS, lambda tables: partial(loading.append_update_facts, keyed=keyed_listings(tables.listings))
+)
+HEALTH = FeedJob(monitoring.FEED_HEALTH, lambda tables: partial(monitoring.watch_feed_health, listings=tables.listings))
+OCCUPANCY = FeedJob(
+    monitoring.LIVE_OCCUPANCY, lambda tables: partial(monitoring.watch_occupancy, details=tables.listings_details)
+)
+BOOKINGS = FeedJob(bookings.EVENTS, lambda tables: bookings.track_bookings)
+SESSIONS = FeedJob(sessions.SESSIONS, lambda tables: sessions.track_sessions)
+FOLLOWUPS = FeedJob(followups.FOLLOWUPS, lambda tables: followups.track_followups, ("calendar_feed", "listing_feed"))
+
 STREAMS = {
-    "facts": FeedJob(
-        loading.UPDATE_FACTS, lambda tables: partial(loading.append_update_facts, keyed=keyed_listings(tables.listings))
-    ),
-    "health": FeedJob(
-        monitoring.FEED_HEALTH, lambda tables: partial(monitoring.watch_feed_health, listings=tables.listings)
-    ),
-    "occupancy": FeedJob(
-        monitoring.LIVE_OCCUPANCY, lambda tables: partial(monitoring.watch_occupancy, details=tables.listings_details)
-    ),
-    "bookings": FeedJob(bookings.EVENTS, lambda tables: bookings.track_bookings),
-    "sessions": FeedJob(sessions.SESSIONS, lambda tables: sessions.track_sessions),
-    "followups": FeedJob(
-        followups.FOLLOWUPS, lambda tables: followups.track_followups, feeds=("calendar_feed", "listing_feed")
-    ),
+    "facts": FACTS,
+    "health": HEALTH,
+    "occupancy": OCCUPANCY,
+    "bookings": BOOKINGS,
+    "sessions": SESSIONS,
+    "followups": FOLLOWUPS,
 }

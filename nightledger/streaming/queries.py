@@ -1,18 +1,15 @@
 """The streaming jobs, run over the feeds recorded in ``data_dir``, with a stop and a restart on the way."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.model.dimensions import keyed_listings
 from nightledger.sources import archive
 from nightledger.sources.exports import CsvSource
 from nightledger.sources.feeds import consecutive_slices
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.scratch import scratch_path
 from nightledger.storage.tables import TableStore
-from nightledger.streaming import bookings, followups, loading, monitoring, sessions
+from nightledger.streaming import jobs, loading
 from nightledger.streaming.replay import replay
 
 
@@ -29,39 +26,29 @@ def stream_export_folder(spark: SparkSession, data_dir: str, delivery_count: int
 
 def stream_calendar_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that cleaning, deduplicating and enriching the calendar feed builds up."""
-    tables = SourceTables(spark, data_dir)
-    job = partial(loading.append_update_facts, keyed=keyed_listings(tables.listings))
-    return replay({"calendar_feed": tables.calendar_updates}, job).read(loading.UPDATE_FACTS)
+    return replay(jobs.FACTS, SourceTables(spark, data_dir))
 
 
 def stream_daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, late rows, unknown listings and unreadable values in the calendar feed, day by day."""
-    tables = SourceTables(spark, data_dir)
-    job = partial(monitoring.watch_feed_health, listings=tables.listings)
-    return replay({"calendar_feed": tables.calendar_updates}, job).read(monitoring.FEED_HEALTH)
+    return replay(jobs.HEALTH, SourceTables(spark, data_dir))
 
 
 def stream_live_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's occupancy per date after all bookings, cancellations and corrections."""
-    tables = SourceTables(spark, data_dir)
-    job = partial(monitoring.watch_occupancy, details=tables.listings_details)
-    return replay({"calendar_feed": tables.calendar_updates}, job).read(monitoring.LIVE_OCCUPANCY)
+    return replay(jobs.OCCUPANCY, SourceTables(spark, data_dir))
 
 
 def stream_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings and cancellations that the availability changes amount to."""
-    feeds = {"calendar_feed": SourceTables(spark, data_dir).calendar_updates}
-    return replay(feeds, bookings.track_bookings).read(bookings.EVENTS)
+    return replay(jobs.BOOKINGS, SourceTables(spark, data_dir))
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's calendar changes, grouped into sessions that end after half an hour of quiet."""
-    feeds = {"calendar_feed": SourceTables(spark, data_dir).calendar_updates}
-    return replay(feeds, sessions.track_sessions).read(sessions.SESSIONS)
+    return replay(jobs.SESSIONS, SourceTables(spark, data_dir))
 
 
 def stream_listing_edit_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing edit with the calendar changes that followed it within a day."""
-    tables = SourceTables(spark, data_dir)
-    feeds = {"listing_feed": tables.listing_updates, "calendar_feed": tables.calendar_updates}
-    return replay(feeds, followups.track_followups).read(followups.FOLLOWUPS).drop("edited_at")
+    return replay(jobs.FOLLOWUPS, SourceTables(spark, data_dir)).drop("edited_at")

@@ -1,38 +1,38 @@
 """Replaying recorded feeds through a streaming job, as a backfill does."""
 
-from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.operators.sizing import estimated_bytes
 from nightledger.session import run_together
 from nightledger.sources.feeds import deliveries
+from nightledger.sources.tables import SourceTables
 from nightledger.storage.files import escape_glob
 from nightledger.storage.scratch import scratch_path
 from nightledger.storage.tables import TableStore
+from nightledger.streaming.jobs import FeedJob
 from nightledger.streaming.runner import Pace
 
-_FEED_BYTES_PER_STATE_PARTITION = 1 << 20
+_RECORDED_IN = {"calendar_feed": "calendar_updates", "listing_feed": "listing_updates"}
+_FEED_BYTES_PER_STATE_PARTITION = 1 << 19
 
 
-def replay(
-    feeds: Mapping[str, DataFrame], start_job: Callable[..., StreamingQuery], delivery_count: int = 2
-) -> TableStore:
-    """Deliver the feeds to watched folders piece by piece, and return the store that the job has filled.
+def replay(job: FeedJob, tables: SourceTables, delivery_count: int = 2) -> DataFrame:
+    """Deliver the recorded feeds to watched folders piece by piece, and return the table that the job has filled.
 
-    ``start_job`` gets the ``store``, a ``pace`` and each feed's folder under its name in ``feeds``. It is started anew
-    for every delivery and stops when it has caught up, so each run after the first resumes from the checkpoint.
+    The stream is started anew for every delivery and stops when it has caught up, so each run after the first resumes
+    from the checkpoint.
     """
-    spark = next(iter(feeds.values())).sparkSession
+    spark, start = tables.spark, job.prepare(tables)
     store = TableStore.temporary(spark)
+    feeds = {name: getattr(tables, _RECORDED_IN[name]) for name in job.feeds}
     folders = {name: scratch_path(spark, name) for name in feeds}
-    needed = sum(map(estimated_bytes, feeds.values())) // _FEED_BYTES_PER_STATE_PARTITION + 2
-    pace = Pace(state_partitions=min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    watched = {name: escape_glob(folder) for name, folder in folders.items()}
+    needed = 1 + sum(map(estimated_bytes, feeds.values())) // _FEED_BYTES_PER_STATE_PARTITION
+    pace = Pace(state_partitions=min(max(needed, 2), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
     for delivery in zip(*(deliveries(feed, delivery_count) for feed in feeds.values())):
         writers = {name: rows.write.mode("append") for name, rows in zip(feeds, delivery)}
         run_together({name: partial(writer.parquet, folders[name]) for name, writer in writers.items()})
-        start_job(store=store, pace=pace, **watched).awaitTermination()
-    return store
+        start(store=store, pace=pace, **{name: escape_glob(path) for name, path in folders.items()}).awaitTermination()
+    return store.read(job.table)
