@@ -9,7 +9,7 @@ from dataclasses import fields
 from nightledger.catalogue import AREAS, all_queries, queries_of
 from nightledger.errors import LoadFailed
 from nightledger.incremental.jobs import UPDATES
-from nightledger.model.star import StarSchema
+from nightledger.model.star import FACT, StarSchema
 from nightledger.plans import loads
 from nightledger.session import build_session
 from nightledger.sinks.database import SETTINGS_PREFIX, Database
@@ -55,6 +55,7 @@ def _parser() -> ArgumentParser:
     root.add_argument("--root", required=True, help="the shared folder that holds the stored tables")
     target.add_argument("--database", required=True, help="the catalog database, which is created if absent")
     target.add_argument("--copy-to-jdbc", action="store_true", help=f"also load the database at {SETTINGS_PREFIX}url")
+    target.add_argument("--cluster-by-date", action="store_true", help="sort the fact so that date filters skip files")
     pace.add_argument("--interval", help="such as '5 minutes'; without it, catch up with what has arrived and stop")
 
     load = command("load", _load, "load the warehouse from exported CSV and GeoJSON files", root, target)
@@ -83,7 +84,7 @@ def _parser() -> ArgumentParser:
 
 def _load(options: Namespace) -> None:
     spark = build_session()
-    warehouse = Warehouse(spark, options.database, options.root)
+    warehouse = Warehouse(spark, options.database, options.root, {FACT: "date_id"} if options.cluster_by_date else {})
     database = Database.from_settings(spark) if options.copy_to_jdbc else None
     if options.copy_to_jdbc and not database:
         raise LoadFailed(f"--copy-to-jdbc needs the setting {SETTINGS_PREFIX}url.")

@@ -39,12 +39,11 @@ def refresh(sources: Sources, warehouse: Warehouse, alongside: Mapping[str, Data
     table is created or changed unless all four pass; otherwise ``CheckFailed`` names the first that did not. Tables
     given as ``alongside`` are published in the same commit.
     """
-    store = warehouse.store
     sources.validate()
     with scratch_scope(warehouse.spark):
         tables = build_star(sources).tables() | dict(alongside or {})
-        staged = run_together({name: partial(store.stage, name, rows) for name, rows in tables.items()})
-        built = StarSchema.read(lambda name: store.read(staged[name]))
+        staged = run_together({name: partial(warehouse.stage, name, rows) for name, rows in tables.items()})
+        built = StarSchema.read(lambda name: warehouse.store.read(staged[name]))
         if failure := checks.first_failure(checks.check_report(sources, built)):
             audit = audit_store(warehouse)
             audit.replace(OFFENDING_KEYS, checks.offending_keys(failure.check_name, sources, built))
@@ -120,7 +119,7 @@ def resumable_load(sources: Sources, warehouse: Warehouse, load_id: str) -> dict
             log.info("%s was finished by an earlier attempt of load %s", name, load_id)
             continue
         with scratch_scope(warehouse.spark):
-            progress.replace(name, build())
+            progress.commit({name: warehouse.stage(name, build())})
     loaded = warehouse.publish(progress.snapshots())
     progress.close()
     return loaded

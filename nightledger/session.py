@@ -10,14 +10,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these; they only make the jobs faster.
+START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+# These apply only where the cluster or the caller has not chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.ui.explainMode": "simple",
     # Calendars compress to about three bytes a row, so a split of the default size would hold forty million.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
@@ -25,9 +26,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``. Under spark-submit, give no master."""
-    builder = SparkSession.builder.appName("nightledger").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for this library, with any further ``settings``. Under spark-submit, give no master."""
+    builder = SparkSession.builder.appName("nightledger").config(map={**START_UP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

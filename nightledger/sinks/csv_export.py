@@ -60,7 +60,7 @@ def bulk_load(warehouse: Warehouse, name: str, location: Location, schema: Struc
     if not warehouse.store.has(name):
         warehouse.create_empty(name, like=records)
     try:
-        staged = warehouse.store.stage(name, records)
+        staged = warehouse.stage(name, records)
     except SPARK_FAILURES as error:
         raise LoadFailed(f"The bulk load of {name} failed; the table keeps its previous rows.") from error
     return warehouse.publish({name: staged})[name]

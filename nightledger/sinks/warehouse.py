@@ -17,12 +17,16 @@ class Warehouse:
 
     The store is the truth, and changes all tables of a load in one commit. The catalog entries follow one by one
     within moments; ``attach`` brings them up to date in a session whose catalog has forgotten them.
+
+    A table named in ``clustering`` is stored sorted by that column, so that filters on it skip most of its files. That
+    costs every load one more shuffle of the table.
     """
 
-    def __init__(self, spark: SparkSession, database: str, root: str):
+    def __init__(self, spark: SparkSession, database: str, root: str, clustering: Mapping[str, str] | None = None):
         self.spark = spark
         self.database = database
         self.store = TableStore(spark, root)
+        self.clustering = dict(clustering or {})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -33,6 +37,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
+    def stage(self, name: str, rows: DataFrame) -> Snapshot:
+        """Write the rows where no reader sees them yet."""
+        if column := self.clustering.get(name):
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column)
+        return self.store.stage(name, rows)
+
     def publish(self, staged: Mapping[str, Snapshot], **marks) -> dict[str, int]:
         """Create the database if it is absent and replace the tables by the staged ones; returns their row counts."""
         self._create_database()
@@ -45,7 +55,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Replace one table's rows and columns, also by no rows at all; returns the number loaded."""
-        return self.publish({name: self.store.stage(name, rows)})[name]
+        return self.publish({name: self.stage(name, rows)})[name]
 
     def create_empty(self, name: str, like: DataFrame) -> None:
         """Create or replace a table with the columns of ``like`` and no rows."""

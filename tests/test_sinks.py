@@ -3,6 +3,7 @@ from contextlib import nullcontext
 from dataclasses import replace
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,14 @@ def test_replacing_a_table_changes_its_rows_and_columns(spark, warehouse):
     assert_rows(warehouse.table("t"), [("a",)])
 
 
+def test_a_clustered_table_keeps_each_value_together(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, "clustered", str(tmp_path), clustering={"t": "day"})
+    assert warehouse.replace("t", spark.range(1000).withColumn("day", F.col("id") % 20)) == 1000
+    files = [pq.read_table(file)["day"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert len(files) > 1 and all(days == sorted(days) for days in files)
+    assert sum(len(set(days)) for days in files) == 20
+
+
 def test_a_catalog_that_has_forgotten_the_tables_finds_them_again(spark, tmp_path):
     root = str(tmp_path / "host's data")
     Warehouse(spark, "before_restart", root).replace("t", spark.range(3))
