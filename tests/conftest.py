@@ -1,33 +1,18 @@
+import multiprocessing
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from nightledger.catalogue import all_queries
 from nightledger.operators import joins
-from nightledger.session import build_session
 from nightledger.sinks.warehouse import Warehouse
 from nightledger.storage.tables import TableStore
 from tests.messy_sources import messy_tables
+from tests.scenarios import SCENARIOS, local_session, run_scenario
 from tests.support import NO_BROADCAST, settings, write_sources
 
-# The time zone is one whose clocks jump at midnight.
-UNUSUAL_SESSION = {
-    **NO_BROADCAST,
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "America/Havana",
-    "spark.sql.ansi.enabled": "false",
-}
-# For each scenario, the fixture that gives its source tables and the settings it runs under.
-SCENARIOS = {
-    "sample": ("sample", {}),
-    "messy": ("messy", {}),
-    "messy_as_if_large": ("messy", UNUSUAL_SESSION),
-    "empty": ("empty", {}),
-}
-
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR that serves as sample data")
@@ -37,14 +22,18 @@ def pytest_configure(config):
     config.addinivalue_line("markers", "query(name): the ready-made query that the 'result' fixture gives the rows of")
 
 
+def pytest_collection_modifyitems(items):
+    """The tests that wait for the background process go last."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
+def query_name(test) -> str:
+    return test.get_closest_marker("query").args[0]
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")
@@ -70,37 +59,30 @@ def scenario(request) -> str:
 @pytest.fixture
 def folder(request, scenario) -> str:
     """The scenario's source tables."""
-    return request.getfixturevalue(SCENARIOS[scenario][0])
+    return request.getfixturevalue(SCENARIOS[scenario])
 
 
-@pytest.fixture(scope="session")
-def finished_scenarios() -> dict:
-    return {}
+@pytest.fixture(scope="session", autouse=True)
+def scenario_runs(request):
+    """Runs the queries that the selected tests need in a second process, while the other tests use this one."""
+    needed = defaultdict(set)
+    for test in request.session.items:
+        if "result" in test.fixturenames:
+            needed[test.callspec.params["scenario"]].add(query_name(test))
+    with multiprocessing.get_context("spawn").Pool(1) as background:
+        yield {
+            name: background.apply_async(run_scenario, (name, request.getfixturevalue(SCENARIOS[name]), queries))
+            for name, queries in needed.items()
+        }
 
 
 @pytest.fixture
-def result(request, spark, scenario, folder, finished_scenarios) -> pa.Table:
-    """What the query that the test is marked with returns in the scenario.
-
-    On so little data a query mostly waits, so all that the selected tests need of a scenario are run side by side.
-    """
-
-    def query_name(test) -> str:
-        return test.get_closest_marker("query").args[0]
-
-    if scenario not in finished_scenarios:
-        tests = [test for test in request.session.items if "result" in test.fixturenames]
-        needed = {query_name(test) for test in tests if test.callspec.params["scenario"] == scenario}
-        session_settings = SCENARIOS[scenario][1]
-        with pytest.MonkeyPatch.context() as patch, settings(spark, session_settings), ThreadPoolExecutor(8) as pool:
-            if session_settings:
-                patch.setattr(joins, "ROWS_PER_PIECE", 5)
-            finished_scenarios[scenario] = {
-                name: pool.submit(lambda query: query(spark, folder).toArrow(), query)
-                for name, query in all_queries().items()
-                if name in needed
-            }
-    return finished_scenarios[scenario][query_name(request.node)].result()
+def result(request, scenario, scenario_runs) -> pa.Table:
+    """What the query that the test is marked with returns in the scenario."""
+    outcome = scenario_runs[scenario].get(timeout=1800)[query_name(request.node)]
+    if isinstance(outcome, str):
+        pytest.fail(outcome, pytrace=False)
+    return outcome
 
 
 @pytest.fixture
