@@ -60,7 +60,9 @@ class StarSchema:
             fact = repeatable(fact)
             placed = lookup_join(materialize(fact.select(*keys).distinct()), locations, COORDINATES, ["listing_id"])
             described = placed.join(listings, "listing_id", "left")
-            flat = lookup_join(fact, described, keys, spread_by=fact.drop(*keys).columns, nulls_match=True)
+            # Fact rows may be exact copies. Their place in the scan tells them apart, the same way on every attempt.
+            numbered = fact.withColumn("place", F.monotonically_increasing_id())
+            flat = lookup_join(numbered, described, keys, spread_by=["place"], nulls_match=True).drop("place")
         return flat.join(F.broadcast(self.dim_date), "date_id", "left")
 
 

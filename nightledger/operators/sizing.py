@@ -7,6 +7,8 @@ from nightledger.storage.scratch import materialize
 # By default, Spark gives a task no less of a file than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+_COSTLY_STEPS = ("JOIN", "AGGREGATE", "WINDOW", "GENERATE", "SORT", "REPARTITION_OPERATION", "REBALANCE_PARTITIONS")
+
 
 def _optimized_plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
@@ -41,8 +43,7 @@ def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
 
 def repeatable(rows: DataFrame) -> DataFrame:
     """The rows in a form that is cheap to read several times: stored, unless they are a plain scan already."""
-    is_costly = any(_plan_has(rows, step) for step in ("JOIN", "AGGREGATE", "WINDOW", "GENERATE"))
-    return materialize(rows) if is_costly else rows
+    return materialize(rows) if any(_plan_has(rows, step) for step in _COSTLY_STEPS) else rows
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

@@ -10,7 +10,7 @@ from nightledger.model.star import build_star
 from nightledger.operators import joins, sizing
 from nightledger.reports import queries
 from nightledger.sources.tables import SourceTables
-from tests.support import NO_BROADCAST, final_plan, settings
+from tests.support import NO_BROADCAST, final_plan, settings, tuples, write_sources
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -59,3 +59,11 @@ def test_long_descriptions_are_shuffled_once(spark, messy):
     with settings(spark, NO_BROADCAST):
         plan = final_plan(build_star(SourceTables(spark, messy).star_sources()).dim_listing)
     assert shuffle_keys(plan) == ["match", "match"]
+
+
+def test_the_flat_view_spreads_exact_copies_of_a_fact_row(spark, tmp_path, as_if_large):
+    copies = [{"listing_id": 1, "date": "2020-01-01"}] * 4000
+    folder = write_sources(tmp_path, calendar=copies, listings=[{"id": 1}])
+    star = build_star(SourceTables(spark, folder).star_sources())
+    sizes = [size for _, size in tuples(star.flat_view().groupBy(F.spark_partition_id()).agg(F.count("ListingID_BK")))]
+    assert sum(sizes) == 4000 and max(sizes) < 1200
