@@ -50,14 +50,14 @@ class StarSchema:
 
     def flat_view(self) -> DataFrame:
         """Every fact row once, beside the attributes of its listing (without the description), location and date."""
-        fact, keys = self.fact_daily_revenue, ["listing_id", *COORDINATES]
+        # A lazy fact is stored first: fused with these joins, its code is too large for the JVM to optimize.
+        fact, keys = repeatable(self.fact_daily_revenue), ["listing_id", *COORDINATES]
         listings = self.dim_listing.drop("description").withColumnRenamed(SURROGATE_KEY, "listing_id")
         (listings, few_listings), (locations, few_locations) = sized(listings), sized(self.dim_location)
         if few_listings and few_locations:
             flat = fact.join(listings, "listing_id", "left").join(locations, list(COORDINATES), "left")
         else:
             # Both dimensions are first joined to the fact's distinct keys, so that the fact is shuffled only once.
-            fact = repeatable(fact)
             placed = lookup_join(materialize(fact.select(*keys).distinct()), locations, COORDINATES, ["listing_id"])
             described = placed.join(listings, "listing_id", "left")
             # Fact rows may be exact copies. Their place in the scan tells them apart, the same way on every attempt.
