@@ -1,0 +1,58 @@
+"""Picking wide rows by their keys without shuffling the rows that are not concerned.
+
+The wanted keys are hashed into a bitmap of bounded size, which is broadcast. A row whose bit is clear is certainly not
+wanted. The others still go through an exact join, so a crowded bitmap costs time but never changes a result.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightledger.storage.scratch import materialize_measured
+
+# Spark's bitmap functions work on pages of this many bits.
+_PAGE_BITS = 32_768
+_BITS_PER_KEY = 32
+# This many pages take 64 MiB.
+MOST_PAGES = 16_384
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Stored ``rows``, ``count`` in number, whose ``keys`` pick rows of other tables."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> "Selection":
+        stored, measured = materialize_measured(rows)
+        return cls(stored, list(keys), measured["rows"])
+
+    def hint(self, others: DataFrame, name: str) -> DataFrame:
+        """``others``, whose keys must have the same types, with a flag that is set wherever they may be selected."""
+        pages = min(math.ceil((self.count + 1) * _BITS_PER_KEY / _PAGE_BITS), MOST_PAGES)
+        hashed = F.xxhash64(*self.keys)
+        page, bit = F.pmod(F.shiftright(hashed, 32), F.lit(pages)), F.pmod(hashed, F.lit(_PAGE_BITS)).cast("int")
+        bitmap = self.rows.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+        byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+        paged = others.join(F.broadcast(bitmap), page == F.col("_page"), "left")
+        return paged.withColumn(name, F.bit_get(byte, bit % 8).eqNullSafe(1)).drop("_page", "_bits")
+
+    def sieve(self, others: DataFrame) -> DataFrame:
+        """All selected rows of ``others``, and few of the rest."""
+        return self.hint(others, "_maybe").where("_maybe").drop("_maybe")
+
+    def fetch(self, others: DataFrame) -> DataFrame:
+        """The selected rows of ``others``, joined with the rows that select them."""
+        return self.sieve(others).join(self.rows, self.keys)
+
+    def exclude(self, others: DataFrame) -> DataFrame:
+        """The rows of ``others`` that are not selected."""
+        hinted = self.hint(others, "_maybe")
+        cleared = hinted.where("_maybe").join(self.rows, self.keys, "left_anti")
+        return hinted.where(~F.col("_maybe")).unionByName(cleared).drop("_maybe")
