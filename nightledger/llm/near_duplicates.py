@@ -36,9 +36,9 @@ _TILE = ["bucket", "left_block", "right_block"]
 class Likeness:
     """When two texts are near duplicates, and how they are looked for.
 
-    Signatures have ``bands`` times ``band_bytes`` bytes. Each of the two screens, by shared bands and by agreeing bytes,
-    misses a pair exactly at the threshold with a chance below ``miss_rate``, and closer pairs far more rarely. A tile
-    compares two blocks of about ``block_rows`` documents.
+    Signatures have ``bands`` times ``band_bytes`` bytes. Each of the two screens, by shared bands and by agreeing
+    bytes, misses a pair exactly at the threshold with a chance below ``miss_rate``, and closer pairs far more rarely. A
+    tile compares two blocks of about ``block_rows`` documents.
     """
 
     threshold: float = 0.8
@@ -80,15 +80,19 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     suspects = Selection.of(_suspects(distinct, likeness), "doc_id")
     suspect_texts = materialize(suspects.fetch(texts).select("doc_id", "leader", "text"))
-    classes = connected_components(_links_to_leaders(suspect_texts, likeness), "doc_id", "leader").toDF("doc_id", "class")
+    classes = _classes(_links_to_leaders(suspect_texts, likeness))
 
     members = distinct.join(suspects.rows.select("doc_id", "bands"), "doc_id").join(classes, "doc_id", "left")
     members = materialize(members.withColumn("class", F.coalesce("class", "doc_id")))
     links = links.union(classes).union(_links_across_classes(members, suspect_texts.drop("leader"), likeness))
 
-    classes = connected_components(links, *links.columns).toDF("doc_id", "class")
-    class_id = F.coalesce("class", "doc_id").alias("class_id")
-    return docs.select("doc_id").join(classes, "doc_id", "left").select("doc_id", class_id, F.isnull("class").alias("kept"))
+    classified = docs.select("doc_id").join(_classes(links), "doc_id", "left")
+    return classified.select("doc_id", F.coalesce("class", "doc_id").alias("class_id"), F.isnull("class").alias("kept"))
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with the lowest id of its ``class``, except for those lowest ones."""
+    return connected_components(links, *links.columns).toDF("doc_id", "class")
 
 
 def _sketch(chunk: pa.RecordBatch, likeness: Likeness) -> Columns:
@@ -132,7 +136,7 @@ def _links_to_leaders(suspects: DataFrame, likeness: Likeness) -> DataFrame:
     followers = suspects.where(F.isnotnull("leader"))
     leaders = Selection.of(followers.select("leader"), "leader").sieve(leaders)
     pairs = lookup_join(followers, leaders, ["leader"], ["doc_id"], "inner")
-    return map_chunks(pairs, verify, "alike boolean", keep=["doc_id", "leader"]).where("alike")
+    return map_chunks(pairs, verify, "alike boolean", keep=["doc_id", "leader"]).where("alike").drop("alike")
 
 
 def _links_across_classes(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -179,8 +183,8 @@ def _screen_tile(rows: list[dict], likeness: Likeness, least_bytes: int) -> Iter
     for left in range(left_rows):
         start = left + 1 if tile[1] == tile[2] else left_rows
         agreeing = marks[start:] == marks[left]
-        likely = np.flatnonzero((agreeing.sum(axis=1, dtype=np.uint16) >= least_bytes) & (classes[start:] != classes[left]))
-        if len(likely):
+        is_close = agreeing.sum(axis=1, dtype=np.uint16) >= least_bytes
+        if len(likely := np.flatnonzero(is_close & (classes[start:] != classes[left]))):
             shared_bands = agreeing[likely].reshape(len(likely), likeness.bands, -1).all(axis=2)
             due = start + likely[shared_bands.argmax(axis=1) == band]
             partners[left] = ids[due]

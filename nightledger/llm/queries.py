@@ -3,17 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.llm.decontamination import find_leaks, flag_contaminated
 from nightledger.llm.exact_duplicates import find_exact_duplicates
+from nightledger.llm.html_extraction import extract_articles
+from nightledger.llm.language_id import fit_language_classifier, identify_languages
+from nightledger.llm.language_model import context_tree_scores, unigram_scores
+from nightledger.llm.license_scan import labels_of, scan_licenses
+from nightledger.llm.license_templates import BASE_TEMPLATES
 from nightledger.llm.mixing import cycling_weights, plan_mixture
 from nightledger.llm.near_duplicates import find_near_duplicates
 from nightledger.llm.secret_rules import BASE_RULES
 from nightledger.llm.secret_scan import scan_secrets
-from nightledger.llm.tables import read_documents
+from nightledger.llm.tables import in_fold, read_documents, read_table
+from nightledger.llm.toxicity import DEFAULT_THRESHOLD, screen_toxicity
+from nightledger.operators.sizing import spread
 from nightledger.storage.tables import TableStore
 
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    articles = extract_articles(spread(read_table(spark, sf_dir, "pages"), "page_id"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the member that stays."""
     return find_exact_duplicates(read_documents(spark, sf_dir))
@@ -38,6 +52,30 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses in each document, and where it names one of the three base families."""
+    base = F.filter("matches", lambda match: match["template"].isin([template.name for template in BASE_TEMPLATES]))
+    return scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under a context tree and under word unigrams, learned with a fifth held out."""
+    docs, training = read_documents(spark, sf_dir), ~in_fold(1, 5)
+    unigrams = unigram_scores(docs, training).withColumnRenamed("score", "base_score")
+    both = unigrams.join(context_tree_scores(docs, training).drop("training"), "doc_id")
+    measures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"
+    return both.select("doc_id", (~F.col("training")).alias("held_out"), *measures)
+
+
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
     return find_near_duplicates(read_documents(spark, sf_dir))
@@ -47,3 +85,24 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with sources weighing 3, 1 and 2 in turn."""
     plan = plan_mixture(read_documents(spark, sf_dir), cycling_weights(SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language as its text shows it, learned with a third held out."""
+    docs, held_out = read_documents(spark, sf_dir), in_fold(1, 3)
+    predicted = identify_languages(docs, fit_language_classifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, whether it contains benchmark items, and which."""
+    docs = read_documents(spark, sf_dir)
+    return flag_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned with a fifth of the labels held out, and its language's verdict on it."""
+    held_out = in_fold(0, 5)
+    screened = screen_toxicity(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return screened.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected")

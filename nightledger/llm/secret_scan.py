@@ -81,7 +81,8 @@ def _findings(scans: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     matches = scans.select("blob", F.inline("matches")).withColumn("rank", rank).where(F.col("rank") >= 0)
     pieces = matches.select("blob", "rank", F.posexplode("pieces").alias("number", "piece"))
     so_far = Window.partitionBy("blob", "rank").orderBy("number")
-    located = pieces.repartition("blob").withColumn("end", F.sum(F.col("piece.gap") + F.col("piece.length")).over(so_far))
+    end = F.sum(F.col("piece.gap") + F.col("piece.length")).over(so_far)
+    located = pieces.repartition("blob").withColumn("end", end)
     kind = F.get(F.lit([rule.kind for rule in rules]), "rank")
     finding = F.struct((F.col("end") - F.col("piece.length")).alias("start"), "rank", kind.alias("kind"), "end")
     return located.where("piece.counts").groupBy("blob").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
