@@ -5,6 +5,7 @@ than Spark's casts, which would take ``12d`` and ``Infinity`` for numbers and ``
 expression takes hundreds of calls into the JVM, so each is built once per name.
 """
 
+import re
 from functools import cache
 
 from pyspark.sql import Column
@@ -15,15 +16,42 @@ from nightledger.functions.text import strip
 
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
+ISO_DATE = ("yyyy-MM-dd",)
+
+# What each field of a date format matches.
+_DATE_FIELDS = {
+    "yyyy": "(?<year>[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "dd": "(?<day>[0-9]{2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 # No run of this many digits overflows a double.
 _SAFE_DIGITS = 300
 
 
 @cache
-def parse_date(column: str) -> Column:
-    """The date, if the text is exactly ``yyyy-MM-dd`` and that day exists."""
-    text, raw = F.col(column), F.col(column).cast("binary")
+def parse_date(column: str, formats: tuple[str, ...] = ISO_DATE) -> Column:
+    """The date, if the text has exactly one of the formats, and that day and time exist. The first format wins.
+
+    A format has ``yyyy``, ``MM`` and ``dd``, perhaps ``HH``, ``mm`` and ``ss``, and any text between them.
+    """
+    return F.coalesce(*(_iso_date(_as_iso(F.col(column), form)) for form in formats))
+
+
+def _as_iso(text: Column, form: str) -> Column:
+    if form in ISO_DATE:
+        return text
+    pieces = re.split(f"({'|'.join(_DATE_FIELDS)})", form)
+    if any(pieces.count(field) != 1 for field in ("yyyy", "MM", "dd")):
+        raise ValueError(f"The date format {form!r} needs each of yyyy, MM and dd once.")
+    pattern = r"\A" + "".join(_DATE_FIELDS.get(piece) or re.escape(piece) for piece in pieces) + r"\z"
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
+
+
+def _iso_date(text: Column) -> Column:
+    raw = text.cast("binary")
     # Together with the cast, these probes of single bytes accept what a regular expression would, at half the cost.
     well_formed = (
         (F.octet_length(text) == 10)

@@ -1,9 +1,12 @@
 """The calendar: what each listing offers, night by night."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.parsing import occupied_flag, parse_date, parse_price
+from nightledger.functions.parsing import ISO_DATE, occupied_flag, parse_date, parse_price
 from nightledger.functions.text import is_malformed
 from nightledger.operators.dedup import first_per_key, last_per_key
 from nightledger.operators.joins import heavy_keys
@@ -25,12 +28,12 @@ def night_date(calendar: DataFrame) -> Column:
     return parse_date("date") if _is_text(calendar, "date") else F.col("date")
 
 
-def clean_calendar(calendar: DataFrame, strict: bool = False) -> DataFrame:
+def clean_calendar(calendar: DataFrame, strict: bool = False, date_formats: Sequence[str] = ISO_DATE) -> DataFrame:
     """Every row with a typed ``date`` and ``price``, an ``occupied_flag``, and ``bad_date`` and ``bad_price`` marks.
 
     With ``strict``, a malformed date or price fails any job that reads the result, whichever columns it uses.
     """
-    for column, parse in {"date": parse_date, "price": parse_price}.items():
+    for column, parse in {"date": partial(parse_date, formats=tuple(date_formats)), "price": parse_price}.items():
         if not _is_text(calendar, column):
             calendar = calendar.withColumn(f"bad_{column}", F.lit(False))
             continue
@@ -67,9 +70,10 @@ def nights(calendar: DataFrame, *superseding: DataFrame) -> DataFrame:
     further shuffle. For that to be safe, listings that flood the calendar are first reduced by aggregation; after
     that they have no more rows than there are dates.
     """
-    flooding = F.broadcast(heavy_keys(calendar, ["listing_id"]).select("listing_id"))
-    reduced = first_per_key(dated_rows(calendar.join(flooding, "listing_id", "left_semi")), NIGHT_KEY, ["row_no"])
-    rows = union_all([dated_rows(calendar.join(flooding, "listing_id", "left_anti")), reduced, *superseding])
+    counts = calendar.dropna(subset="listing_id").groupBy("listing_id").count()
+    is_flooding = F.col("listing_id").isin([row.listing_id for row in heavy_keys(counts, ["listing_id"]).collect()])
+    reduced = first_per_key(dated_rows(calendar.where(is_flooding)), NIGHT_KEY, ["row_no"])
+    rows = union_all([dated_rows(calendar.where(~is_flooding)), reduced, *superseding])
     day_before = F.lag("date").over(Window.partitionBy("listing_id").orderBy("date", F.asc_nulls_first("row_no")))
     return rows.withColumn("_repeat", day_before.eqNullSafe(F.col("date"))).where(~F.col("_repeat")).drop("_repeat")
 

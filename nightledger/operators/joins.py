@@ -1,30 +1,34 @@
-"""Equi-joins that stay balanced when a few keys hold most of the rows.
+"""Equi-joins that stay balanced when a few keys hold most of the rows, or produce most of the pairs.
 
 The smaller side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the
 join shuffles, and the rows of heavy keys are dealt over several tasks. Spark's adaptive skew join is no substitute:
-it gives up when a side comes straight from an aggregation, and never splits the right side of a left join.
+it gives up when a side comes straight from an aggregation, never splits the right side of a left join, and looks at
+a task's input rather than at its output.
+
+Finding the heavy keys takes one pass over the large side's keys. A caller that has counted them already saves that
+pass by handing in the ``counts``: the key columns and a ``count``.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.sizing import sized
+from nightledger.storage.scratch import materialize
 
-# A key with more rows than this is split into pieces of about this size.
+# A key with more rows, or pairs, than this is split into pieces of about this size.
 ROWS_PER_PIECE = 20_000
 # The list of heavy keys is broadcast, so its length is fixed. A key that misses the list holds less than one part in
 # this many of the rows, and is joined whole.
 HEAVY_KEY_LIMIT = 10_000
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than ``ROWS_PER_PIECE`` rows, with their ``count``; few enough to broadcast."""
-    counts = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_PIECE)
-    return counts.orderBy(F.desc("count"), *keys).limit(HEAVY_KEY_LIMIT)
+def heavy_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``count`` is above ``ROWS_PER_PIECE``; few enough to broadcast or collect."""
+    return counts.where(F.col("count") > ROWS_PER_PIECE).orderBy(F.desc("count"), *keys).limit(HEAVY_KEY_LIMIT)
 
 
 def equi_join(
@@ -45,6 +49,7 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavy, to a ``lookup`` that has few rows per key.
 
@@ -54,7 +59,7 @@ def lookup_join(
     lookup, small = sized(lookup)
     if small:
         return equi_join(rows, F.broadcast(lookup), on, how, nulls_match)
-    rows, lookup = split_heavy_keys(rows, lookup, on, spread_by, "_piece")
+    rows, lookup = split_heavy_keys(rows, lookup, on, spread_by, "_piece", counts)
     return equi_join(rows, lookup, [*on, "_piece"], how, nulls_match).drop("_piece")
 
 
@@ -66,33 +71,47 @@ def pairing_join(
     right_id: str,
     how: str = "left",
     nulls_match: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which a key may be heavy on either side or both.
+    """An inner or left join in which a key may be heavy on either side, or only in the product of both.
 
-    ``left_id`` and ``right_id`` name non-null columns that tell each side's rows apart.
+    ``left_id`` and ``right_id`` name non-null columns that tell each side's rows apart. A heavy key's pairs form a
+    grid whose cells go to different tasks. A broadcast would leave them in the task that reads the left rows, so it is
+    used only if no key has many right rows.
     """
-    right, small = sized(right)
-    if small:
+    right, small = sized(right if nulls_match else right.dropna(subset=list(on)))
+    right_counts = right.groupBy(*on).agg(F.count("*").alias("partners"))
+    if small and right_counts.where(F.col("partners") ** 2 > ROWS_PER_PIECE).isEmpty():
         return equi_join(left, F.broadcast(right), on, how, nulls_match)
-    if not nulls_match:
-        right = right.where(reduce(and_, map(F.isnotnull, on)))
-    left_pieces, right_pieces = _piece_counts(left, on), _piece_counts(right, on)
-    left = _deal(left, left_pieces, on, [left_id], "_left_piece")
-    left = _copy(left, right_pieces, on, "_right_piece").withColumnRenamed("_pieces", "_copies")
-    right = _deal(right, right_pieces, on, [right_id], "_right_piece")
-    right = _copy(right, left_pieces, on, "_left_piece").drop("_pieces")
-    joined = equi_join(left, right, [*on, "_left_piece", "_right_piece"], how, nulls_match)
-    # A left row was copied only if its key has partners, so a copy that met an empty piece is not an unmatched row.
-    genuine = F.col(right_id).isNotNull() | (F.col("_copies") == 1)
-    return joined.where(genuine).drop("_left_piece", "_right_piece", "_copies")
+
+    grids = _grids(_counted(left, on, counts), right_counts, on)
+    left = _with_pieces(left, grids, on).withColumn("_column", _every_piece("_columns"))
+    left = left.withColumn("_row", _own_piece([left_id], "_rows"))
+    right = _with_pieces(right, grids, on).withColumn("_row", _every_piece("_rows"))
+    right = right.withColumn("_column", _own_piece([right_id], "_columns"))
+
+    # Inside a struct, nulls match. With a stated number of partitions, Spark does not merge those of little input.
+    cell = F.struct(*on, "_row", "_column")
+    left = left.withColumn("_cell", cell).drop("_row", "_column", "_rows").repartition(_partitions(left), "_cell")
+    right = right.withColumn("_cell", cell).drop(*on, "_row", "_column", "_rows", "_columns")
+    # A left row was copied only if its key has partners, so a copy that met an empty cell is not an unmatched row.
+    genuine = F.col(right_id).isNotNull() | (F.col("_columns") == 1)
+    return left.join(right, "_cell", how).where(genuine).drop("_cell", "_columns")
 
 
 def split_heavy_keys(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: Sequence[str], piece: str
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    piece: str,
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``piece`` column: a heavy key's rows are dealt over pieces, its partners copied to each."""
-    counts = _piece_counts(rows, on)
-    return _deal(rows, counts, on, spread_by, piece), _copy(partners, counts, on, piece).drop("_pieces")
+    pieces = materialize(heavy_keys(_counted(rows, on, counts), on).select(*on, _piece_count(rows).alias("_pieces")))
+    dealt = _with_pieces(rows, pieces, on).withColumn(piece, _own_piece(spread_by, "_pieces"))
+    copied = _with_pieces(partners, pieces, on).withColumn(piece, _every_piece("_pieces"))
+    return dealt.drop("_pieces"), copied.drop("_pieces")
 
 
 def suffix_collisions(right: DataFrame, left: DataFrame, on: Sequence[str], suffix: str) -> DataFrame:
@@ -109,22 +128,38 @@ def missing_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     return counts.join(target.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def _piece_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _counted(rows: DataFrame, on: Sequence[str], counts: DataFrame | None) -> DataFrame:
+    return rows.groupBy(*on).count() if counts is None else counts.select(*on, "count")
+
+
+def _piece_count(rows: DataFrame) -> Column:
     # Pieces beyond a few per shuffle partition would add copies without improving the balance.
-    most = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(most)).cast("int")
-    return F.broadcast(heavy_keys(rows, on).select(*on, pieces.alias("_pieces")))
+    return F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(16 * _partitions(rows))).cast("int")
+
+
+def _grids(left_counts: DataFrame, right_counts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """For the keys with many pairs, into how many ``_rows`` their left side is dealt, and ``_columns`` their right."""
+    both = equi_join(left_counts.withColumnRenamed("count", "own"), right_counts, on, nulls_match=True)
+    both = both.fillna({"partners": 1}).withColumn("count", F.col("own").cast("double") * F.col("partners"))
+    # Square cells need the fewest copies.
+    cells = _piece_count(both)
+    rows = F.least(F.ceil(F.sqrt(cells * (F.col("own") / F.col("partners")))), cells, "own")
+    columns = F.least(F.ceil(cells / rows), "partners")
+    return materialize(heavy_keys(both, on).select(*on, rows.alias("_rows"), columns.alias("_columns")))
 
 
-def _with_piece_count(rows: DataFrame, counts: DataFrame, on: Sequence[str]) -> DataFrame:
-    return equi_join(rows, counts, on, nulls_match=True).fillna({"_pieces": 1})
+def _with_pieces(rows: DataFrame, pieces: DataFrame, on: Sequence[str]) -> DataFrame:
+    numbers = [name for name in pieces.columns if name not in on]
+    return equi_join(rows, F.broadcast(pieces), on, nulls_match=True).fillna(1, numbers)
 
 
-def _deal(rows: DataFrame, counts: DataFrame, on: Sequence[str], spread_by: Sequence[str], piece: str) -> DataFrame:
-    dealt = F.pmod(F.xxhash64(*spread_by), F.col("_pieces")).cast("int")
-    return _with_piece_count(rows, counts, on).withColumn(piece, dealt).drop("_pieces")
+def _own_piece(spread_by: Sequence[str], pieces: str) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.col(pieces)).cast("int")
 
 
-def _copy(rows: DataFrame, counts: DataFrame, on: Sequence[str], piece: str) -> DataFrame:
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    return _with_piece_count(rows, counts, on).withColumn(piece, every_piece)
+def _every_piece(pieces: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(pieces).cast("int") - 1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.functions import dates, parsing, sphere, text
 from tests.messy_sources import ODD_DATES, ODD_PRICES
 from tests.plain_python import read_date, read_price
-from tests.support import frame, settings, tuples
+from tests.support import assert_rows, frame, settings, tuples
 
 
 def evaluate(spark, kind, values, *expressions):
@@ -90,3 +90,18 @@ def test_great_circle_distances(spark):
     rows = ends.select(sphere.great_circle_m(*map(F.col, ends.columns)))
     degree = math.pi * sphere.EARTH_RADIUS_M / 180
     assert [metres for (metres,) in tuples(rows)] == pytest.approx([90 * degree, degree, 180 * degree, 0])
+
+
+def test_dates_in_the_callers_formats_have_exactly_their_form_and_exist(spark):
+    readings = {
+        "15/06/2020": date(2020, 6, 15),
+        "2020-02-29 23:59:59": date(2020, 2, 29),
+        "20200615 (é.)": date(2020, 6, 15),
+        **dict.fromkeys(["2020-06-15", "5/06/2020", "31/06/2020", "15/06/2020\n", "15/06/0000", "20200615 (éx)", None]),
+        **dict.fromkeys(["2021-02-29 00:00:00", "2020-06-15 24:00:00", "2020-06-15 00:60:00", "2020-06-15 00:00"]),
+    }
+    formats = ("dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss", "yyyyMMdd (é.)")
+    texts = frame(spark, "text string", zip(readings))
+    assert_rows(texts.select("text", parsing.parse_date("text", formats)), readings.items())
+    with pytest.raises(ValueError):
+        parsing.parse_date("text", ("MM/yyyy",))
