@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.selection import Selection
+from nightledger.operators.selection import Selection
 from nightledger.storage.scratch import materialize_measured
 
 FIRST_DIGIT_BYTES = 64

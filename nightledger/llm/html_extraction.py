@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from nightledger.llm.batches import Columns, map_chunks, map_groups
 from nightledger.llm.html_tokens import tokenize
 from nightledger.llm.main_content import article_blocks
-from nightledger.llm.selection import Selection
 from nightledger.llm.wrappers import Term, from_json, generalize, infer_wrapper, read_page, to_json
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.selection import Selection
 from nightledger.storage.scratch import materialize
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"

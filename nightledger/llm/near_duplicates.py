@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.batches import Columns, map_chunks, map_groups
 from nightledger.llm.probminhash import WeightedSet, probability_jaccard, shingle, signatures
-from nightledger.llm.selection import Selection
 from nightledger.operators.components import connected_components
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.selection import Selection
 from nightledger.storage.scratch import materialize
 
 _TILE = ["bucket", "left_block", "right_block"]

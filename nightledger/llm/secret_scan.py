@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.secret_rules import DEFAULT_RULES, SecretRule
-from nightledger.llm.selection import Selection
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.selection import Selection
 from nightledger.storage.scratch import materialize, scratch_scope
 from nightledger.storage.tables import TableStore
 

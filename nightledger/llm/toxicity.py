@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.batches import Columns, chunks, map_chunks
-from nightledger.llm.selection import Selection
 from nightledger.llm.text_cnn import TextNetwork, encode, train_network
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.selection import Selection
 from nightledger.storage.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5

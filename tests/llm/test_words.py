@@ -4,12 +4,9 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from nightledger.llm import batches, selection
-from nightledger.llm.selection import Selection
+from nightledger.llm import batches
 from nightledger.llm.words import NOT_SPACE, plain_words, split_words
-from tests.support import assert_rows
 
 TEXTS = st.lists(st.none() | st.text("abAB01 \t\n.,é字🙂\0", max_size=40), min_size=1, max_size=6)
 
@@ -43,12 +40,3 @@ def test_chunks_keep_all_rows_and_never_cut_one():
     pieces = list(batches.chunks([pa.record_batch({"text": texts})]))
     assert [text for piece in pieces for text in piece["text"].to_pylist()] == texts
     assert len(pieces) >= 5 and np.max([piece.num_rows for piece in pieces]) < 1100
-
-
-def test_a_selection_sieves_out_most_rows_and_is_exact_when_crowded(spark, monkeypatch):
-    rows = spark.range(200_000)
-    few = Selection.of(rows.where(F.col("id") % 100 == 0), "id")
-    assert 2000 <= few.sieve(rows).count() < 10_000
-    assert_rows(few.fetch(rows), [(number,) for number in range(0, 200_000, 100)])
-    monkeypatch.setattr(selection, "MOST_PAGES", 1)
-    assert_rows(Selection.of(rows.where(F.col("id") > 2), "id").exclude(rows), [(0,), (1,), (2,)])
