@@ -68,7 +68,8 @@ def _split_groups(rows: DataFrame, width: int, pieces: Column) -> DataFrame:
     goes_on = F.col("maybe_shared") & (F.length("rest") >= width)
     rows = shared.hint(rows, "maybe_shared").withColumn("rest", F.when(goes_on, F.substr("rest", F.lit(width + 1))))
     is_shared = F.isnotnull("subgroup")
-    return rows.join(shared.rows, ["group", "digit", "piece"], "left").select(
+    # Repeated digits compress so well that their files' size says little, so they are never broadcast.
+    return rows.join(shared.rows.hint("merge"), ["group", "digit", "piece"], "left").select(
         "doc_id",
         "text_sha256",
         F.col("subgroup").alias("group"),
