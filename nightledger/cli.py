@@ -4,13 +4,16 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from nightledger.catalogue import AREAS, all_queries, queries_of
 from nightledger.errors import LoadFailed
+from nightledger.functions.parsing import ISO_DATE
+from nightledger.incremental.change_log import compact_log
 from nightledger.incremental.jobs import UPDATES
+from nightledger.incremental.star import replay_quarantine
 from nightledger.model.star import FACT, StarSchema
-from nightledger.plans import loads
+from nightledger.plans import acceptance, loads
 from nightledger.session import build_session
 from nightledger.sinks.database import SETTINGS_PREFIX, Database
 from nightledger.sinks.warehouse import Warehouse
@@ -50,17 +53,23 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    tables, root, target, pace = (ArgumentParser(add_help=False) for _ in range(4))
+    tables, root, target, pace, dates = (ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("--tables", required=True, help="the folder of Parquet source tables")
     root.add_argument("--root", required=True, help="the shared folder that holds the stored tables")
-    target.add_argument("--database", required=True, help="the catalog database, which is created if absent")
-    target.add_argument("--copy-to-jdbc", action="store_true", help=f"also load the database at {SETTINGS_PREFIX}url")
+    root.add_argument("--database", help="the catalog database that lists them; loads need one, and create it")
     target.add_argument("--cluster-by-date", action="store_true", help="sort the fact so that date filters skip files")
+    target.add_argument("--copy-to-jdbc", action="store_true", help=f"also load the database at {SETTINGS_PREFIX}url")
+    target.add_argument("--batch-size", type=int, help="the rows in each insert into that database")
+    target.add_argument("--connections", type=int, help="the most connections to that database at once")
     pace.add_argument("--interval", help="such as '5 minutes'; without it, catch up with what has arrived and stop")
+    dates.add_argument("--date-format", action="append", default=[], help="a form of dates besides yyyy-MM-dd")
 
-    load = command("load", _load, "load the warehouse from exported CSV and GeoJSON files", root, target)
+    load = command("load", _load, "load the warehouse from exported CSV and GeoJSON files", root, target, dates)
     for source in fields(ExportLocations):
         load.add_argument(_flag(source.name), required=True, help="a file, a folder or a pattern")
+    intake = command("intake", _load, "judge each export in a folder, and load the accepted ones", root, target)
+    intake.add_argument("inbox", help="the folder that has one folder of CSV files for each export")
+    intake.add_argument("--geojson", default=[], help="a file, a folder or a pattern")
     command("refresh", _load, "load it from source tables if all checks pass", tables, root, target)
     command("rebuild", _load, "load it from source tables, setting bad rows aside", tables, root, target)
     resume = command("resume", _load, "start or finish an unchecked load", tables, root, target)
@@ -68,6 +77,9 @@ def _parser() -> ArgumentParser:
 
     update = command("update", _update, "apply a change feed to stored tables", tables, root)
     update.add_argument("job", choices=UPDATES)
+    command("release", _release, "retry quarantined calendar rows with other date formats", tables, root, dates)
+    compact = command("compact", _compact, "fold appended and revised rows in, and list the unused folders", root)
+    compact.add_argument("--retention-days", type=int, help="also thin out the log of changes before this many days")
     streams = command("stream", _stream, "follow the change feeds").add_subparsers(dest="job", required=True)
     for name, job in STREAMS.items():
         stream = streams.add_parser(name, parents=[tables, root, pace], help=f"keep the table {job.table} current")
@@ -83,15 +95,18 @@ def _parser() -> ArgumentParser:
 
 
 def _load(options: Namespace) -> None:
+    if not options.database:
+        raise LoadFailed("A load needs --database.")
     spark = build_session()
     warehouse = Warehouse(spark, options.database, options.root, {FACT: "date_id"} if options.cluster_by_date else {})
-    database = Database.from_settings(spark) if options.copy_to_jdbc else None
-    if options.copy_to_jdbc and not database:
-        raise LoadFailed(f"--copy-to-jdbc needs the setting {SETTINGS_PREFIX}url.")
+    database = _database(options) if options.copy_to_jdbc else None
 
     if options.command == "load":
         locations = {source.name: getattr(options, source.name) for source in fields(ExportLocations)}
-        loaded = loads.load_from_files(ExportLocations(**locations), warehouse)
+        loaded = loads.load_from_files(ExportLocations(**locations), warehouse, [*ISO_DATE, *options.date_format])
+    elif options.command == "intake":
+        acceptance.judge_inbox(options.inbox, audit := loads.audit_store(warehouse))
+        loaded = loads.load_from_files(acceptance.accepted_locations(options.inbox, audit, options.geojson), warehouse)
     elif options.command == "resume":
         loaded = loads.resumable_load(SourceTables(spark, options.tables).star_sources(), warehouse, options.load_id)
     else:
@@ -102,21 +117,49 @@ def _load(options: Namespace) -> None:
     print(json.dumps(loaded))
 
 
+def _database(options: Namespace) -> Database:
+    if not (database := Database.from_settings(build_session())):
+        raise LoadFailed(f"--copy-to-jdbc needs the setting {SETTINGS_PREFIX}url.")
+    sizes = {"batch_size": options.batch_size, "connections": options.connections}
+    return replace(database, **{name: size for name, size in sizes.items() if size})
+
+
+def _store(options: Namespace) -> TableStore:
+    """The store under the root. If a database is named, its catalog follows every change."""
+    spark, root = build_session(), options.root
+    return Warehouse(spark, options.database, root).store if options.database else TableStore(spark, root)
+
+
 def _update(options: Namespace) -> None:
-    spark = build_session()
-    UPDATES[options.job](SourceTables(spark, options.tables), TableStore(spark, options.root))
+    store = _store(options)
+    UPDATES[options.job](SourceTables(store.spark, options.tables), store)
+
+
+def _release(options: Namespace) -> None:
+    store = _store(options)
+    listings = SourceTables(store.spark, options.tables).listings
+    retried = replay_quarantine(store, listings, [*ISO_DATE, *options.date_format]).fillna({"reason": "released"})
+    print(json.dumps(dict(retried.groupBy("reason").count().collect())))
+
+
+def _compact(options: Namespace) -> None:
+    store = _store(options)
+    if options.retention_days is not None:
+        compact_log(store, options.retention_days)
+    for name in store.snapshots():
+        store.compact(name)
+    print(*store.unused_folders(), sep="\n")
 
 
 def _stream(options: Namespace) -> None:
-    spark, job = build_session(), STREAMS[options.job]
-    start = job.prepare(SourceTables(spark, options.tables))
+    store, job = _store(options), STREAMS[options.job]
+    start = job.prepare(SourceTables(store.spark, options.tables), store)
     folders = {feed: getattr(options, feed) for feed in job.feeds}
-    start(store=TableStore(spark, options.root), pace=Pace(options.interval), **folders).awaitTermination()
+    start(store=store, pace=Pace(options.interval), **folders).awaitTermination()
 
 
 def _watch(options: Namespace) -> None:
-    store = TableStore(build_session(), options.root)
-    load_calendar_files(store, options.folder, Pace(options.interval)).awaitTermination()
+    load_calendar_files(_store(options), options.folder, Pace(options.interval)).awaitTermination()
 
 
 def _query(options: Namespace) -> None:

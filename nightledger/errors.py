@@ -14,6 +14,10 @@ class MalformedSource(LoadFailed):
     """A source holds a value that cannot be read."""
 
 
+class StaleCommit(LoadFailed):
+    """Another writer changed a table while a change to it was being prepared."""
+
+
 class CheckFailed(LoadFailed):
     """The built tables do not reconcile with their sources."""
 

@@ -1,4 +1,7 @@
-"""Stored dimensions that grow without changing any key they have given out."""
+"""Stored dimensions that grow without changing any key they have given out.
+
+They keep the columns that a full load gives them. What merges have to remember of a listing lies in ``EDITS``.
+"""
 
 import logging
 
@@ -14,18 +17,20 @@ from nightledger.model.dimensions import (
     listing_dimension,
 )
 from nightledger.operators.dedup import first_per_key, last_per_key
-from nightledger.operators.merge import upsert
+from nightledger.operators.joins import equi_join
+from nightledger.operators.merge import newer_changes
 from nightledger.operators.numbering import with_row_number
+from nightledger.session import run_together
 from nightledger.sources.feeds import ARRIVAL_ORDER, CHANGE_ORDER
-from nightledger.storage.scratch import scratch_scope
-from nightledger.storage.tables import TableStore
+from nightledger.storage.scratch import materialize, scratch_scope
+from nightledger.storage.tables import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
 LISTINGS = "dim_listing"
 DATES = "dim_date"
-
-_TRACKING = ("delisted", *CHANGE_ORDER)
+# For each updated ``id``: the update in force, and whether it has ``delisted`` the listing.
+EDITS = "listing_edits"
 
 
 def _highest(rows: DataFrame, key: str) -> int:
@@ -37,35 +42,57 @@ def latest_listing_updates(updates: DataFrame) -> DataFrame:
     return last_per_key(updates.where(F.col("id").isNotNull()), ["id"], CHANGE_ORDER).fillna({"delisted": False})
 
 
-def tracked_dimension(keyed: DataFrame, details: DataFrame) -> DataFrame:
-    """Dimension rows that also say whether the listing is ``delisted`` and which update, if any, they come from."""
-    if "update_id" not in keyed.columns:
-        never = {"delisted": "boolean", "changed_at": "timestamp_ntz", "update_id": "bigint"}
-        keyed = keyed.withColumns({name: F.lit(None).cast(kind) for name, kind in never.items()})
-    return listing_dimension(keyed, details, *_TRACKING).fillna({"delisted": False})
-
-
 def store_listings(store: TableStore, listings: DataFrame, details: DataFrame) -> int:
     with scratch_scope(store.spark):
-        return store.replace(LISTINGS, tracked_dimension(keyed_listings(listings), details))
+        staged = store.stage(LISTINGS, listing_dimension(keyed_listings(listings), details))
+    store.commit({LISTINGS: staged}, dropping=[EDITS])
+    return staged.rows_written
+
+
+def stored_keys(dimension: DataFrame) -> DataFrame:
+    return dimension.select(F.col(BUSINESS_KEY).alias("id"), SURROGATE_KEY)
 
 
 def key_new_listings(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     """The earliest update of each id that the dimension lacks, with the next surrogate keys in order of arrival."""
     earliest = first_per_key(updates.where(F.col("id").isNotNull()), ["id"], ARRIVAL_ORDER)
-    new = earliest.join(dimension.select(F.col(BUSINESS_KEY).alias("id")), "id", "left_anti")
+    new = earliest.join(stored_keys(dimension), "id", "left_anti")
     return with_row_number(new, ARRIVAL_ORDER, SURROGATE_KEY, after=_highest(dimension, SURROGATE_KEY))
 
 
+def changed_listings(store: TableStore, states: str, updates: DataFrame) -> DataFrame:
+    """The keyed updates that are newer than their id's row in the table ``states``, with that row as ``before``."""
+    dimension, latest = store.read(LISTINGS), latest_listing_updates(updates)
+    stored = store.read_or_empty(states, matching=updates.select("id").distinct(), like=latest)
+    new = key_new_listings(dimension, updates.select("id", *ARRIVAL_ORDER)).select("id", SURROGATE_KEY)
+    keys = stored_keys(dimension).unionByName(new)
+    return materialize(newer_changes(stored, latest, ["id"], CHANGE_ORDER).join(keys, "id"))
+
+
+def stage_listings(store: TableStore, changed: DataFrame, details: DataFrame) -> Snapshot:
+    """Stage the listing dimension with the keyed listings added or put in place of their rows."""
+    described = listing_dimension(changed, details.join(changed.select("id"), "id", "left_semi"))
+    return store.stage_revision(LISTINGS, described, [SURROGATE_KEY])
+
+
 def merge_listing_updates(store: TableStore, updates: DataFrame, details: DataFrame) -> None:
     """Bring the stored listing dimension up to date. No row is deleted, and a late update never undoes a newer one."""
-    stored = store.read(LISTINGS)
-    with scratch_scope(store.spark):
-        new = key_new_listings(stored, updates).select("id", SURROGATE_KEY)
-        keys = stored.select(F.col(BUSINESS_KEY).alias("id"), SURROGATE_KEY).unionByName(new)
-        changes = tracked_dimension(latest_listing_updates(updates).join(keys, "id"), details)
-        count = store.replace(LISTINGS, upsert(stored, changes, [SURROGATE_KEY], CHANGE_ORDER))
-    log.info("%s now has %d rows", LISTINGS, count)
+    with store.changing() as staged:
+        changed = changed_listings(store, EDITS, updates)
+        staged |= run_together(
+            {
+                LISTINGS: lambda: stage_listings(store, changed, details),
+                EDITS: lambda: store.stage_revision(EDITS, changed.select("id", "delisted", *CHANGE_ORDER), ["id"]),
+            }
+        )
+    log.info("Added or changed %d rows of %s", staged[LISTINGS].rows_written, LISTINGS)
+
+
+def listings_with_status(store: TableStore) -> DataFrame:
+    """The stored listing dimension, and whether the updates merged into it have ``delisted`` each listing."""
+    delisted = store.read(EDITS).where("delisted").select(F.col("id").alias(BUSINESS_KEY), "delisted")
+    dimension = store.read(LISTINGS)
+    return dimension.join(delisted, BUSINESS_KEY, "left").select(*dimension.columns, "delisted").fillna(False)
 
 
 def store_dates(store: TableStore, calendar: DataFrame) -> int:
@@ -73,12 +100,16 @@ def store_dates(store: TableStore, calendar: DataFrame) -> int:
         return store.replace(DATES, date_dimension(distinct_dates(calendar)))
 
 
+def stage_dates(store: TableStore, dates: DataFrame) -> Snapshot:
+    """Stage the date dimension with those of the distinct ``full_date`` values added that it lacks."""
+    stored = store.read(DATES)
+    new = equi_join(dates, stored.select("full_date"), ["full_date"], "left_anti", nulls_match=True)
+    return store.stage_change(DATES, date_dimension(new, after=_highest(stored, "date_id")))
+
+
 def append_dates(store: TableStore, rows: DataFrame) -> int:
     """Append the real dates of a calendar or its feed that the stored dimension lacks; returns how many."""
-    stored = store.read(DATES)
-    new = distinct_dates(rows).join(stored, "full_date", "left_anti").where(F.col("full_date").isNotNull())
-    with scratch_scope(store.spark):
-        staged = store.stage_change(DATES, date_dimension(new, after=_highest(stored, "date_id")))
-    store.commit({DATES: staged})
-    log.info("Appended %d dates", staged.rows_written)
-    return staged.rows_written
+    with store.changing() as staged:
+        staged[DATES] = stage_dates(store, distinct_dates(rows).dropna())
+    log.info("Appended %d dates", staged[DATES].rows_written)
+    return staged[DATES].rows_written

@@ -11,11 +11,12 @@ from nightledger.incremental.dimensions import (
     LISTINGS,
     key_new_listings,
     latest_listing_updates,
+    stage_listings,
     store_listings,
-    tracked_dimension,
+    stored_keys,
 )
 from nightledger.model.calendar import priced_rows
-from nightledger.model.dimensions import BUSINESS_KEY, SURROGATE_KEY, keyed_as_stored
+from nightledger.model.dimensions import keyed_as_stored
 from nightledger.model.fact import listing_facts
 from nightledger.operators.dedup import first_per_key
 from nightledger.operators.joins import lookup_join
@@ -54,17 +55,15 @@ def store_facts(store: TableStore, calendar: DataFrame, listings: DataFrame, det
 
 def repair_orphans(store: TableStore, updates: DataFrame, details: DataFrame) -> None:
     """Add late listings to the dimension, and give their orphans the key and the values they first arrived with."""
-    with scratch_scope(store.spark):
-        late = key_new_listings(store.read(LISTINGS), updates)
-        dimension = store.stage_change(LISTINGS, tracked_dimension(late, details))
+    with store.changing() as staged:
+        staged[LISTINGS] = stage_listings(store, key_new_listings(store.read(LISTINGS), updates), details)
         # The keys come from the whole dimension, since another job may have added a late listing already.
-        keys = store.read(dimension).select(F.col(BUSINESS_KEY).alias("id"), SURROGATE_KEY)
+        keys = stored_keys(store.read(staged[LISTINGS]))
         arrivals = listing_facts(first_per_key(updates, ["id"], ARRIVAL_ORDER).join(keys, "id"))
         orphans = store.read(FACTS, [ORPHANS]).drop(*arrivals.drop("source_listing_id").columns)
         mended = lookup_join(orphans, arrivals, ["source_listing_id"], ["row_no"])
-        facts = store.stage_change(FACTS, mended, _fact_part(REPAIRED), replacing=[ORPHANS])
-    store.commit({LISTINGS: dimension, FACTS: facts})
-    log.info("Added %d late listings and revisited %d orphans", dimension.rows_written, facts.rows_written)
+        staged[FACTS] = store.stage_change(FACTS, mended, _fact_part(REPAIRED), replacing=[ORPHANS])
+    log.info("Added %d late listings and revisited %d orphans", *(table.rows_written for table in staged.values()))
 
 
 def _calendar_month() -> Column:

@@ -1,13 +1,22 @@
 """The incremental jobs as a scheduler runs them.
 
 The first run stores the starting tables. Every run then applies whatever the feed table holds, so that table may be
-just the newest delivery or overlap with earlier ones.
+just the newest delivery or overlap with earlier ones. Given a warehouse's store, the jobs work on its published
+dimensions, and its catalog shows every change.
 """
 
-from nightledger.incremental import dimensions, facts, nights
+from nightledger.incremental import change_log, dimensions, facts, nights, star
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.tables import TableStore
 
+# What the jobs remember of one load's keys and rows. The next full load voids it.
+TIED_TO_LOAD = (dimensions.EDITS, facts.FACTS, star.LISTING_STATES, star.NIGHT_STATES)
+
+
+def update_warehouse(tables: SourceTables, store: TableStore) -> None:
+    """Apply both feeds to the four tables of a warehouse that has been rebuilt with a quarantine."""
+    star.apply_feeds(store, tables.star_sources(), tables.listing_updates, tables.calendar_updates)
+
 
 def update_nights(tables: SourceTables, store: TableStore) -> None:
     """Merge the calendar feed into the stored nights, quarantining unusable updates."""
@@ -51,11 +60,18 @@ def purge_calendar(tables: SourceTables, store: TableStore) -> None:
     facts.purge_delisted(store, tables.listing_updates)
 
 
+def log_changes(tables: SourceTables, store: TableStore) -> None:
+    """Append the calendar feed to the stored log of changes, whose compaction removes any overlap."""
+    change_log.append_delivery(store, tables.calendar_updates)
+
+
 UPDATES = {
+    "warehouse": update_warehouse,
     "nights": update_nights,
     "summary": update_summary,
     "listings": update_listings,
     "dates": update_dates,
     "repair": repair_facts,
     "purge": purge_calendar,
+    "log": log_changes,
 }

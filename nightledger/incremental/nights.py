@@ -1,19 +1,20 @@
 """The stored state of every night, and its monthly summary. Both are divided by month."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start
 from nightledger.functions.parsing import parse_date
 from nightledger.model.calendar import NIGHT_KEY, current_nights, latest_changes
-from nightledger.model.measures import night_totals
-from nightledger.operators.merge import upsert
+from nightledger.model.measures import night_totals, summed
+from nightledger.operators.merge import newer_changes, union_all
 from nightledger.session import run_together
 from nightledger.sources.feeds import CHANGE_ORDER
 from nightledger.sources.tables import declared_schema
-from nightledger.storage.scratch import materialize_measured, scratch_scope
+from nightledger.storage.scratch import materialize, materialize_measured
 from nightledger.storage.tables import Snapshot, TableStore, no_rows, part_name
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,34 @@ QUARANTINE = "quarantined_updates"
 SUMMARY = "monthly_summary"
 
 
+@dataclass(frozen=True)
+class Merge:
+    """What a delivery does to a table of nights.
+
+    ``changes`` has the nights that get a new state, each with the one it had ``before``, if any. ``months`` are those
+    that the delivery mentions.
+    """
+
+    changes: DataFrame
+    months: list[str]
+
+    @classmethod
+    def of(cls, store: TableStore, table: str, delivery: DataFrame) -> "Merge":
+        month = part_name(month_start("date"))
+        latest, measured = materialize_measured(latest_changes(delivery), months=F.collect_set(month))
+        stored = store.read_or_empty(table, measured["months"], latest.select(*NIGHT_KEY), like=latest)
+        changes = newer_changes(stored, latest, NIGHT_KEY, CHANGE_ORDER)
+        return cls(materialize(changes) if store.has(table) else changes, sorted(measured["months"]))
+
+    def stage(self, store: TableStore, table: str) -> Snapshot:
+        return store.stage_revision(table, self.changes.drop("before"), NIGHT_KEY, month_start("date"))
+
+    def signed_states(self) -> DataFrame:
+        """The new states with a ``sign`` of 1 and those they replace with -1, by which any total can be adjusted."""
+        replaced = self.changes.where(F.isnotnull("before")).select("before.*", F.lit(-1).alias("sign"))
+        return self.changes.drop("before").withColumn("sign", F.lit(1)).unionByName(replaced)
+
+
 def store_nights(store: TableStore, calendar: DataFrame, updates: DataFrame | None = None) -> int:
     """Store the calendar's nights, with any updates that are known already; returns how many there are."""
     if updates is None:
@@ -30,47 +59,49 @@ def store_nights(store: TableStore, calendar: DataFrame, updates: DataFrame | No
     return store.replace(NIGHTS, current_nights(calendar, updates), month_start("date"))
 
 
-def stage_delivery(store: TableStore, delivery: DataFrame) -> tuple[Snapshot, list[str]]:
-    """Stage the nights with a delivery merged in. Also returns the months it touches; no others are read or written."""
-    month = month_start("date")
-    changes, measured = materialize_measured(latest_changes(delivery), months=F.collect_set(part_name(month)))
-    months = sorted(measured["months"])
-    merged = upsert(store.read_or_empty(NIGHTS, months, like=changes), changes, NIGHT_KEY, CHANGE_ORDER)
-    return store.stage_change(NIGHTS, merged, month, replacing=months), months
-
-
 def merge_delivery(store: TableStore, delivery: DataFrame) -> list[str]:
-    """Merge calendar changes into the stored nights; returns the months that were rewritten.
+    """Merge calendar changes into the stored nights, writing only those that change; returns the months it mentions.
 
-    In the same commit, updates without a listing or a real date are quarantined, once each, and a stored summary gets
-    those months anew.
+    In the same commit, updates without a listing or a real date are quarantined, once each, and a stored summary is
+    adjusted in those months.
     """
-    with scratch_scope(store.spark):
-        done = run_together(
-            {NIGHTS: lambda: stage_delivery(store, delivery), QUARANTINE: lambda: _stage_rejects(store, delivery)}
-        )
-    merged, months = done[NIGHTS]
-    staged = {NIGHTS: merged, QUARANTINE: done[QUARANTINE]}
-    if store.has(SUMMARY):
-        summary = _summarize(store.read(merged, months))
-        staged[SUMMARY] = store.stage_change(SUMMARY, summary, F.col("month"), replacing=months)
-    store.commit(staged)
-    log.info("Rewrote %d months and quarantined %d updates", len(months), staged[QUARANTINE].rows_written)
-    return months
+    with store.changing() as staged:
+        merge = Merge.of(store, NIGHTS, delivery)
+        jobs = {
+            NIGHTS: lambda: merge.stage(store, NIGHTS),
+            QUARANTINE: lambda: stage_rejects(store, QUARANTINE, delivery, unusable_night()),
+        }
+        if store.has(SUMMARY):
+            jobs[SUMMARY] = lambda: _stage_summary(store, merge)
+        staged |= run_together(jobs)
+    log.info("Changed %d nights and quarantined %d updates", *(staged[it].rows_written for it in (NIGHTS, QUARANTINE)))
+    return merge.months
 
 
 def store_summary(store: TableStore) -> int:
     """Summarize all stored nights per listing and month. From then on, ``merge_delivery`` keeps the summary current."""
-    return store.replace(SUMMARY, _summarize(store.read(NIGHTS)), F.col("month"))
+    totals = night_totals(store.read(NIGHTS), month_start("date").alias("month"))
+    return store.replace(SUMMARY, totals.select("listing_id", "month", "nights", "occupied_nights"), F.col("month"))
 
 
-def _stage_rejects(store: TableStore, delivery: DataFrame) -> Snapshot:
-    reason = F.when(F.isnull("listing_id"), "missing_listing").when(parse_date("date").isNull(), "unusable_date")
-    rejected = delivery.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
-    new = rejected.join(store.read_or_empty(QUARANTINE, like=rejected), "update_id", "left_anti")
-    return store.stage_change(QUARANTINE, new)
+def unusable_night() -> Column:
+    """Why a calendar update names no night; null if it does."""
+    return F.when(F.isnull("listing_id"), "missing_listing").when(parse_date("date").isNull(), "unusable_date")
 
 
-def _summarize(stored_nights: DataFrame) -> DataFrame:
-    totals = night_totals(stored_nights, month_start("date").alias("month"))
-    return totals.select("listing_id", "month", "nights", "occupied_nights")
+def stage_rejects(store: TableStore, table: str, delivery: DataFrame, reason: Column) -> Snapshot:
+    """Stage a quarantine with the updates added, once each, that have a ``reason`` and are not in it yet."""
+    rejected = delivery.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
+    return store.stage_change(table, rejected.join(store.read_or_empty(table, like=rejected), "update_id", "left_anti"))
+
+
+def _stage_summary(store: TableStore, merge: Merge) -> Snapshot:
+    sign = F.col("sign")
+    steps = merge.signed_states().select(
+        "listing_id",
+        month_start("date").alias("month"),
+        sign.alias("nights"),
+        (sign * F.col("occupied_flag")).alias("occupied_nights"),
+    )
+    totals = union_all([store.read(SUMMARY, merge.months), steps]).groupBy("listing_id", "month")
+    return store.stage_change(SUMMARY, totals.agg(*summed("nights", "occupied_nights")), F.col("month"), merge.months)

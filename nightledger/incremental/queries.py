@@ -3,17 +3,56 @@
 Applying the same feed again, whole or in part, changes no stored row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start
-from nightledger.incremental import dimensions, facts, history, jobs, nights
+from nightledger.incremental import change_log, dimensions, facts, history, jobs, nights, star
 from nightledger.model.calendar import dated_rows
-from nightledger.model.dimensions import COORDINATES
-from nightledger.sources.feeds import CHANGE_ORDER, deliveries
+from nightledger.model.dimensions import BUSINESS_KEY, COORDINATES
+from nightledger.model.fact import FACT_COLUMNS
+from nightledger.model.star import FACT, TABLE_KEYS, StarSchema
+from nightledger.operators.joins import lookup_join
+from nightledger.plans.loads import rebuild_with_quarantine
+from nightledger.sinks.warehouse import Warehouse
+from nightledger.sources.feeds import deliveries
 from nightledger.sources.tables import SourceTables, declared_schema
 from nightledger.storage.tables import TableStore, no_rows
 
+DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss")
+
+
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str, delivery_count: int = 2) -> DataFrame:
+    """Publish a warehouse, keep its four tables current from both feeds, and show the fact that readers then see."""
+    tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
+    rebuild_with_quarantine(tables.star_sources(), warehouse)
+    feeds = tables.listing_updates, tables.calendar_updates
+    for delivery in zip(*(deliveries(feed, delivery_count) for feed in feeds)):
+        star.apply_feeds(warehouse.store, tables.star_sources(), *delivery)
+    return StarSchema.read(warehouse.table).flat_view().select(*FACT_COLUMNS, BUSINESS_KEY, "listing_name", "full_date")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Publish a warehouse, retry its quarantined calendar rows with further date formats, and show each one's fate."""
+    tables, warehouse, night = SourceTables(spark, data_dir), Warehouse.temporary(spark), list(TABLE_KEYS[FACT])
+    rebuild_with_quarantine(tables.star_sources(), warehouse)
+    retried = star.replay_quarantine(warehouse.store, tables.listings, date_formats)
+    published = warehouse.store.read(FACT, matching=retried.select(*night).distinct())
+    counted = lookup_join(retried, published.groupBy(*night).agg(F.count("*").alias("fact_rows")), night, ["row_no"])
+    status = F.coalesce(F.replace("reason", F.lit("malformed_"), F.lit("bad_")), F.lit("released")).alias("status")
+    return counted.select("row_no", status, *night, "daily_price", "occupied_flag", "full_date", "fact_rows")
+
+
+def calendar_log_compaction(spark: SparkSession, data_dir: str, retention_days: int = 90) -> DataFrame:
+    """Log the calendar feed delivery by delivery, then drop its copies and its superseded old changes."""
+    store = TableStore.temporary(spark)
+    for delivery in deliveries(SourceTables(spark, data_dir).calendar_updates, 3):
+        change_log.append_delivery(store, delivery)
+    change_log.compact_log(store, retention_days)
+    return store.read(change_log.CHANGE_LOG)
+
 
 def nights_upsert(spark: SparkSession, data_dir: str, delivery_count: int = 2) -> DataFrame:
     """Store the calendar's nights and merge the calendar feed into them, delivery by delivery."""
@@ -39,7 +78,7 @@ def dim_listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listing dimension and merge the listing feed into it, keeping all existing keys."""
     store = TableStore.temporary(spark)
     jobs.update_listings(SourceTables(spark, data_dir), store)
-    return store.read(dimensions.LISTINGS).drop(*CHANGE_ORDER)
+    return dimensions.listings_with_status(store)
 
 
 def dim_date_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from nightledger.functions.dates import HOUR, time_slot
 from nightledger.model.calendar import NIGHT_KEY, dated_rows
 from nightledger.operators.sequences import Timeline
 from nightledger.sources.feeds import CHANGE_ORDER
+from nightledger.storage.scratch import materialize
 
 
 def availability_changes(updates: DataFrame) -> DataFrame:
@@ -14,10 +15,19 @@ def availability_changes(updates: DataFrame) -> DataFrame:
     return dated_rows(updates).select(*NIGHT_KEY, *CHANGE_ORDER, "occupied_flag").distinct()
 
 
-def booking_events(changes: DataFrame) -> DataFrame:
-    """The ``availability_changes`` that flip their night between free and occupied. A night starts out free."""
+def booking_events(changes: DataFrame, starting_nights: DataFrame | None = None) -> DataFrame:
+    """The ``availability_changes`` that flip their night between free and occupied.
+
+    A night starts out as ``starting_nights`` has it, and otherwise free.
+    """
     timeline = Timeline(NIGHT_KEY, CHANGE_ORDER, time_slot("changed_at", HOUR))
     compared = timeline.with_previous(changes, "occupied_flag", "before")
+    if starting_nights is not None:
+        # Only a night's first change is joined, so a night with very many changes is no heavy key.
+        compared, starts = materialize(compared), starting_nights.withColumnRenamed("occupied_flag", "before")
+        firsts = compared.where(F.isnull("before")).drop("before")
+        firsts = firsts.join(starts.where(F.col("before") == 1).select(*NIGHT_KEY, "before"), list(NIGHT_KEY), "left")
+        compared = compared.where(F.isnotnull("before")).unionByName(firsts)
     return compared.where(F.col("occupied_flag") != F.zeroifnull("before")).select(
         "update_id",
         *NIGHT_KEY,

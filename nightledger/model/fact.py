@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.model.calendar import clean_calendar
+from nightledger.model.census import Census
 from nightledger.model.dimensions import COORDINATES, SURROGATE_KEY
 from nightledger.operators.joins import equi_join, lookup_join, pairing_join
 from nightledger.operators.sizing import spread
@@ -11,12 +12,19 @@ from nightledger.operators.sizing import spread
 FACT_COLUMNS = ("daily_price", "occupied_flag", "default_price", "listing_id", "latitude", "longitude", "date_id")
 
 
-def traced_facts(calendar: DataFrame, listings: DataFrame, keyed: DataFrame) -> DataFrame:
+def traced_facts(
+    calendar: DataFrame,
+    listings: DataFrame,
+    keyed: DataFrame,
+    census: Census | None = None,
+    attributes: DataFrame | None = None,
+) -> DataFrame:
     """Fact rows that still have their ``date`` and show where they came from.
 
     A calendar row is paired with every listings row of its id, so a repeated id multiplies it; the row count check
     exists to catch that. ``is_extra`` marks all pairs but the first. A row without a listing keeps null keys.
-    Everything that the listings contribute is put together first, so that the calendar is joined only once.
+    Everything that the listings contribute is put together first, so that the calendar is joined only once. That
+    includes any ``attributes``, which have one row per surrogate ``listing_id``.
     """
     firsts = keyed.select("id", F.col("row_no").alias("first_row_no"), SURROGATE_KEY, *COORDINATES)
     prices = listings.select("row_no", "id", "price")
@@ -28,18 +36,31 @@ def traced_facts(calendar: DataFrame, listings: DataFrame, keyed: DataFrame) ->
         F.col(SURROGATE_KEY).alias("listing_id"),
         *COORDINATES,
     )
+    if attributes is not None:
+        offers = lookup_join(offers, attributes, ["listing_id"], ["offer"])
     rows = clean_calendar(calendar).withColumnsRenamed({"listing_id": "source_listing_id", "price": "daily_price"})
-    paired = pairing_join(rows, offers, ["source_listing_id"], "row_no", "offer", nulls_match=True)
+    counts = census and census.listings.withColumnRenamed("listing_id", "source_listing_id")
+    paired = pairing_join(rows, offers, ["source_listing_id"], "row_no", "offer", nulls_match=True, counts=counts)
     return paired.drop("offer").fillna({"is_extra": False})
 
 
+def with_date_keys(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Replace each row's ``date`` by the columns of its row in the date dimension."""
+    dates = F.broadcast(dim_date.withColumn("date", F.col("full_date")))
+    return equi_join(facts, dates, ["date"], nulls_match=True).drop("date")
+
+
 def daily_fact(
-    calendar: DataFrame, listings: DataFrame, keyed: DataFrame, dim_date: DataFrame, *traces: str
+    calendar: DataFrame,
+    listings: DataFrame,
+    keyed: DataFrame,
+    dim_date: DataFrame,
+    census: Census | None = None,
+    traces: tuple[str, ...] = (),
 ) -> DataFrame:
     """The fact table, followed by any columns of ``traced_facts`` named in ``traces``."""
-    date_keys = F.broadcast(dim_date.select(F.col("full_date").alias("date"), "date_id"))
-    rows = traced_facts(spread(calendar, "row_no"), listings, keyed)
-    return equi_join(rows, date_keys, ["date"], nulls_match=True).select(*FACT_COLUMNS, *traces)
+    rows = traced_facts(spread(calendar, "row_no"), listings, keyed, census)
+    return with_date_keys(rows, dim_date).select(*FACT_COLUMNS, *traces)
 
 
 def listing_facts(keyed: DataFrame) -> DataFrame:

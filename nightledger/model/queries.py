@@ -69,10 +69,10 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and load the daily fact, reporting how many dates and prices were malformed."""
     tables = SourceTables(spark, data_dir)
-    keyed, dates = star.assign_keys(tables.calendar, tables.listings)
+    keys = star.assign_keys(tables.calendar, tables.listings)
     malformed = Observation()
     counts = [F.count_if(F.col(mark) & ~F.col("is_extra")).alias(mark) for mark in ("bad_date", "bad_price")]
-    rows = fact.daily_fact(tables.calendar, tables.listings, keyed, dates, "bad_date", "bad_price", "is_extra")
+    rows = fact.daily_fact(tables.calendar, tables.listings, *keys, traces=("bad_date", "bad_price", "is_extra"))
     loaded = _loaded(star.FACT, rows.observe(malformed, *counts).select(*fact.FACT_COLUMNS))
     log.info("%(bad_date)d dates and %(bad_price)d prices were malformed", malformed.get)
     return loaded
@@ -80,7 +80,7 @@ def fact_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat view of the fact and its dimensions that analysts query."""
-    flat = star.build_star(SourceTables(spark, data_dir).star_sources()).flat_view()
+    flat = star.flat_view_of(SourceTables(spark, data_dir).star_sources())
     return flat.select(
         *(dimensions.BUSINESS_KEY, "listing_name", "property_type", "room_type", "host"),
         *("neighborhood", "city", "borough"),

@@ -6,18 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.model.census import Census
 from nightledger.model.dimensions import (
     COORDINATES,
     SURROGATE_KEY,
     date_dimension,
-    distinct_dates,
     keyed_listings,
     listing_dimension,
     location_dimension,
 )
-from nightledger.model.fact import daily_fact
+from nightledger.model.fact import FACT_COLUMNS, daily_fact, traced_facts, with_date_keys
 from nightledger.operators.joins import lookup_join
-from nightledger.operators.sizing import repeatable, sized
+from nightledger.operators.sizing import sized, spread
 from nightledger.session import run_together
 from nightledger.sources.tables import Sources
 from nightledger.storage.scratch import materialize
@@ -49,37 +49,71 @@ class StarSchema:
         return {name: getattr(self, name) for name in TABLE_KEYS}
 
     def flat_view(self) -> DataFrame:
-        """Every fact row once, beside the attributes of its listing (without the description), location and date."""
-        # A lazy fact is stored first: fused with these joins, its code is too large for the JVM to optimize.
-        fact, keys = repeatable(self.fact_daily_revenue), ["listing_id", *COORDINATES]
-        listings = self.dim_listing.drop("description").withColumnRenamed(SURROGATE_KEY, "listing_id")
-        (listings, few_listings), (locations, few_locations) = sized(listings), sized(self.dim_location)
+        """Every fact row once, beside the attributes of its listing (without the description), location and date.
+
+        This reads the fact twice, so it is meant for stored tables; ``flat_view_of`` builds the same from sources.
+        """
+        fact, keys = self.fact_daily_revenue, ["listing_id", *COORDINATES]
+        listings, few_listings = sized(_listing_attributes(self.dim_listing))
+        locations, few_locations = sized(self.dim_location)
         if few_listings and few_locations:
             flat = fact.join(listings, "listing_id", "left").join(locations, list(COORDINATES), "left")
         else:
             # Both dimensions are first joined to the fact's distinct keys, so that the fact is shuffled only once.
-            placed = lookup_join(materialize(fact.select(*keys).distinct()), locations, COORDINATES, ["listing_id"])
+            counts = materialize(fact.groupBy(*keys).count())
+            placed = lookup_join(counts.drop("count"), locations, COORDINATES, ["listing_id"])
             described = placed.join(listings, "listing_id", "left")
             # Fact rows may be exact copies. Their place in the scan tells them apart, the same way on every attempt.
             numbered = fact.withColumn("place", F.monotonically_increasing_id())
-            flat = lookup_join(numbered, described, keys, spread_by=["place"], nulls_match=True).drop("place")
+            flat = lookup_join(numbered, described, keys, ["place"], nulls_match=True, counts=counts).drop("place")
         return flat.join(F.broadcast(self.dim_date), "date_id", "left")
 
 
-def assign_keys(calendar: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keyed listings and the date dimension, each computed once so that every table agrees with them."""
-    keys = run_together(
-        {"listings": lambda: keyed_listings(listings), "dates": lambda: date_dimension(distinct_dates(calendar))}
-    )
-    return keys["listings"], keys["dates"]
+def assign_keys(
+    calendar: DataFrame, listings: DataFrame, census: Census | None = None
+) -> tuple[DataFrame, DataFrame, Census]:
+    """The keyed listings, the date dimension and the census, each computed once so that every table agrees."""
+
+    def number_dates() -> tuple[DataFrame, Census]:
+        taken = census or Census.of(calendar)
+        return date_dimension(taken.dates), taken
 
+    keys = run_together({"listings": lambda: keyed_listings(listings), "dates": number_dates})
+    return keys["listings"], *keys["dates"]
 
-def build_star(sources: Sources) -> StarSchema:
+
+def build_star(sources: Sources, census: Census | None = None) -> StarSchema:
     """Assign the keys now; the tables themselves stay lazy."""
-    keyed, dim_date = assign_keys(sources.calendar, sources.listings)
-    return StarSchema(
-        dim_listing=listing_dimension(keyed, sources.listings_details),
-        dim_location=location_dimension(sources.listings, sources.listings_details, sources.neighbourhoods),
-        dim_date=dim_date,
-        fact_daily_revenue=daily_fact(sources.calendar, sources.listings, keyed, dim_date),
+    keyed, dim_date, census = assign_keys(sources.calendar, sources.listings, census)
+    details = sources.listings_details
+    tables = run_together(
+        {
+            "dim_location": lambda: location_dimension(sources.listings, details, sources.neighbourhoods),
+            FACT: lambda: daily_fact(sources.calendar, sources.listings, keyed, dim_date, census),
+        }
+    )
+    return StarSchema(dim_listing=listing_dimension(keyed, details), dim_date=dim_date, **tables)
+
+
+def flat_view_of(sources: Sources) -> DataFrame:
+    """The ``flat_view`` of the sources' star, for which the fact is neither stored nor shuffled a second time.
+
+    A fact row's coordinates follow from its listing, so both dimensions can ride along in the fact's own join.
+    """
+    details = sources.listings_details
+    built = run_together(
+        {
+            "keys": lambda: assign_keys(sources.calendar, sources.listings),
+            "locations": lambda: materialize(location_dimension(sources.listings, details, sources.neighbourhoods)),
+        }
     )
+    keyed, dim_date, census = built["keys"]
+    described = materialize(_listing_attributes(listing_dimension(keyed, details, *COORDINATES)))
+    attributes = lookup_join(described, built["locations"], COORDINATES, ["listing_id"]).drop(*COORDINATES)
+    facts = traced_facts(spread(sources.calendar, "row_no"), sources.listings, keyed, census, attributes)
+    columns = dict.fromkeys([*FACT_COLUMNS, *attributes.columns, *dim_date.columns])
+    return with_date_keys(facts, dim_date).select(*columns)
+
+
+def _listing_attributes(dim_listing: DataFrame) -> DataFrame:
+    return dim_listing.drop("description").withColumnRenamed(SURROGATE_KEY, "listing_id")

@@ -91,7 +91,8 @@ def pairing_join(
     right = right.withColumn("_column", _own_piece([right_id], "_columns"))
 
     # Inside a struct, nulls match. With a stated number of partitions, Spark does not merge those of little input.
-    cell = F.struct(*on, "_row", "_column")
+    keys = [*on, "_row", "_column"]
+    cell = F.struct(*keys).cast(left.select(*keys).schema.toNullable())
     left = left.withColumn("_cell", cell).drop("_row", "_column", "_rows").repartition(_partitions(left), "_cell")
     right = right.withColumn("_cell", cell).drop(*on, "_row", "_column", "_rows", "_columns")
     # A left row was copied only if its key has partners, so a copy that met an empty cell is not an unmatched row.

@@ -6,26 +6,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.storage.scratch import materialize
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """One row per key: the change if its ``version`` columns are greater, otherwise the stored row.
+def newer_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The changes whose ``version`` columns are greater than their key's stored row has, with that row as ``before``.
 
-    Both sides have one row per key, and the keys of changes are not null. A stored row with a null version loses to
-    any change. Late and replayed changes therefore do nothing. Written as two anti-joins, the merge does not shuffle
-    the stored rows as long as Spark finds the changes small enough to broadcast.
+    Both sides have one row per key, and the keys of changes are not null. A key without a stored row, or with a null
+    version, takes any change. Late and replayed changes are therefore left out.
     """
-    same_key = [F.col(key) == F.col(f"_rival_{key}") for key in keys]
-    own, rival = F.struct(*version), F.col("_rival")
+    paired = changes.join(stored.select(*keys, F.struct("*").alias("before")), list(keys), "left")
+    is_newer = F.struct(*version) > F.struct(*(f"before.{name}" for name in version))
+    return paired.where(F.isnull(f"before.{version[0]}") | is_newer)
 
-    def as_rivals(rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(key).alias(f"_rival_{key}") for key in keys), own.alias("_rival"))
 
-    changed_before = stored.where(F.col(version[0]).isNotNull())
-    kept = stored.join(as_rivals(changes), [*same_key, rival > own], "left_anti")
-    applied = changes.join(as_rivals(changed_before), [*same_key, rival >= own], "left_anti")
-    return kept.unionByName(applied)
+def changed_rows(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of two sets of rows, those that only the new one has, and those that only the old one has."""
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    differing = materialize(signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+    return differing.where("_sign > 0").drop("_sign"), differing.where("_sign < 0").drop("_sign")

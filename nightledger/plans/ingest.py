@@ -10,6 +10,7 @@ from nightledger.session import run_together
 from nightledger.sources import geojson
 from nightledger.sources.exports import CsvSource, malformed_values
 from nightledger.sources.text_files import Location, source_order
+from nightledger.storage.scratch import materialize
 from nightledger.storage.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,8 @@ def ingest_csv(source: str, location: Location, store: TableStore) -> DataFrame:
 
 def ingest_lookup(location: Location, store: TableStore) -> DataFrame:
     """Merge lookup files into the table ``borough_lookup``. A name's first record wins, and disagreement is counted."""
-    records = CsvSource(store.spark, "neighbourhoods", location).text()
+    records = materialize(CsvSource(store.spark, "neighbourhoods", location).typed())
+    report_problems(store, "borough_lookup_malformed", malformed_values(records))
     claims = records.groupBy(
         normalize_name("neighbourhood").alias("neighborhood"), F.col("neighbourhood_group").alias("borough")
     ).agg(F.min(source_order()).alias("first_seen"), F.count("*").alias("records"))

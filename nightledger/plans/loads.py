@@ -1,21 +1,26 @@
 """Full loads of the warehouse. Each replaces all four tables or none, and running it again gives the same tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.errors import CheckFailed, MalformedSource
+from nightledger.functions.parsing import ISO_DATE
+from nightledger.incremental.jobs import TIED_TO_LOAD
 from nightledger.model import dimensions
+from nightledger.model.census import Census
 from nightledger.model.fact import daily_fact
 from nightledger.model.star import FACT, TABLE_KEYS, StarSchema, build_star
+from nightledger.plans.ingest import report_problems
 from nightledger.quality import checks
 from nightledger.quality.quarantine import screen
 from nightledger.session import run_together
 from nightledger.sinks.warehouse import Warehouse
-from nightledger.sources.exports import Export, ExportLocations, malformed_values
+from nightledger.sources import geojson
+from nightledger.sources.exports import LAYOUTS, CsvSource, Export, ExportLocations, lacking_columns, malformed_values
 from nightledger.sources.tables import Sources
 from nightledger.sources.text_files import source_order
 from nightledger.storage.scratch import materialize_measured, scratch_scope
@@ -23,73 +28,82 @@ from nightledger.storage.tables import TableStore
 
 log = logging.getLogger(__name__)
 
-OFFENDING_KEYS = "offending_keys"
+OFFENDING_KEYS, LACKING_COLUMNS = "offending_keys", "lacking_columns"
 _EXAMPLES_IN_MESSAGE = 10
 
 
 def audit_store(warehouse: Warehouse) -> TableStore:
-    """Where the last failed check left its ``OFFENDING_KEYS``, out of sight of the warehouse's readers."""
+    """Where loads leave the ``OFFENDING_KEYS`` and ``LACKING_COLUMNS``, out of sight of the warehouse's readers."""
     return TableStore(warehouse.spark, warehouse.store.root, log="audit")
 
 
-def refresh(sources: Sources, warehouse: Warehouse, alongside: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
+def refresh(sources: Sources, warehouse: Warehouse) -> dict[str, int]:
     """Build the star schema, check it and publish it; returns the rows loaded per table.
 
     The star is computed once, into staging folders that belong to no table, and the checks read those very rows. No
-    table is created or changed unless all four pass; otherwise ``CheckFailed`` names the first that did not. Tables
-    given as ``alongside`` are published in the same commit.
+    table is created or changed unless all four pass; otherwise ``CheckFailed`` names the first that did not.
     """
     sources.validate()
     with scratch_scope(warehouse.spark):
-        tables = build_star(sources).tables() | dict(alongside or {})
-        staged = run_together({name: partial(warehouse.stage, name, rows) for name, rows in tables.items()})
-        built = StarSchema.read(lambda name: warehouse.store.read(staged[name]))
-        if failure := checks.first_failure(checks.check_report(sources, built)):
-            audit = audit_store(warehouse)
-            audit.replace(OFFENDING_KEYS, checks.offending_keys(failure.check_name, sources, built))
-            built_rows = {name: staged[name].rows_written for name in TABLE_KEYS}
-            raise CheckFailed(failure.check_name, failure.violations, _examples(audit.read(OFFENDING_KEYS)), built_rows)
-    return warehouse.publish(staged)
-
-
-def load_from_files(locations: ExportLocations, warehouse: Warehouse) -> dict[str, int]:
-    """The main job: read an export and ``refresh`` the warehouse from it.
-
-    Any malformed value stops the load. A column that a file lacks reads as null, with a warning.
+        return _publish_checked(sources, build_star(sources).tables(), warehouse)
+
+
+def _publish_checked(
+    sources: Sources, tables: Mapping[str, DataFrame], warehouse: Warehouse, census: Census | None = None
+) -> dict[str, int]:
+    staged = run_together({name: partial(warehouse.stage, name, rows) for name, rows in tables.items()})
+    built = StarSchema.read(lambda name: warehouse.store.read(staged[name]))
+    if failure := checks.first_failure(checks.check_report(sources, built, census)):
+        audit = audit_store(warehouse)
+        audit.replace(OFFENDING_KEYS, checks.offending_keys(failure.check_name, sources, built))
+        examples = [row.asDict() for row in audit.read(OFFENDING_KEYS).take(_EXAMPLES_IN_MESSAGE)]
+        built_rows = {name: staged[name].rows_written for name in TABLE_KEYS}
+        raise CheckFailed(failure.check_name, failure.violations, examples, built_rows)
+    return warehouse.publish(staged, dropping=TIED_TO_LOAD)
+
+
+def load_from_files(
+    locations: ExportLocations, warehouse: Warehouse, date_formats: Sequence[str] = ISO_DATE
+) -> dict[str, int]:
+    """The main job: read an export, each file once, and ``refresh`` the warehouse from it.
+
+    Any malformed value, and a file that ends inside an open quote, stops the load. A column that a file lacks reads as
+    null; all of those are stored as ``LACKING_COLUMNS``, with a warning.
     """
     with scratch_scope(warehouse.spark):
-        export = Export(warehouse.spark, locations)
-        tables = export.tables()
+        export = Export(warehouse.spark, locations, date_formats)
         read = run_together(
-            {source: partial(_read_strictly, source, tables[source]) for source in export.csv}
-            | {"features": tables["geojson"].count, "lacking": lambda: _examples(export.lacking_columns())}
+            {source: partial(_read_strictly, source, files) for source, files in export.csv.items()}
+            | {"features": geojson.features(export.boundary_files).count}
         )
         log.info("Read %d boundary features", read.pop("features"))
-        if lacking := read.pop("lacking"):
-            log.warning("Files lack required columns, among them: %s", lacking)
-        return refresh(Sources(**read), warehouse)
-
+        records = {source: _in_source_order(source, rows) for source, rows in read.items()}
+        report = partial(report_problems, audit_store(warehouse), LACKING_COLUMNS, lacking_columns(read))
+        return run_together({"report": report, "load": partial(refresh, Sources(**records), warehouse)})["load"]
 
-def _examples(problems: DataFrame) -> list[dict]:
-    return [row.asDict() for row in problems.take(_EXAMPLES_IN_MESSAGE)]
 
-
-def _read_strictly(source: str, typed: DataFrame) -> DataFrame:
-    """Parse a source's files once for all later steps, and give its records their order."""
-    rows, measured = materialize_measured(typed, malformed=F.count("malformed"))
+def _read_strictly(source: str, files: CsvSource) -> DataFrame:
+    """Parse a source's records and headers once for all later steps."""
+    counts = {"records": F.count_if(F.col("record_no") > 0), "malformed": F.count("malformed")}
+    rows, measured = materialize_measured(files.typed(with_headers=True), **counts)
     if measured["malformed"]:
         example = malformed_values(rows).orderBy(source_order()).first()
         raise MalformedSource(f"{measured['malformed']} {source} records are malformed, first {example.asDict()}")
-    log.info("Read %d %s records", measured["rows"], source)
-    return rows.withColumn("row_no", source_order()).drop("path", "file_id", "record_no", "malformed")
+    log.info("Read %d %s records", measured["records"], source)
+    return rows
+
+
+def _in_source_order(source: str, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("record_no") > 0).select(source_order().alias("row_no"), *LAYOUTS[source].columns)
 
 
 def rebuild_with_quarantine(sources: Sources, warehouse: Warehouse) -> dict[str, int]:
     """``refresh`` from dirty sources. Rows that would stop it go to ``quarantine_<source>`` with their reason."""
     with scratch_scope(warehouse.spark):
         screened = screen(sources)
-        quarantine = {f"quarantine_{source}": rows for source, rows in screened.rejected.items()}
-        return refresh(screened.kept, warehouse, alongside=quarantine)
+        built = run_together({"star": screened.star, "rejected": screened.rejected})
+        quarantine = {f"quarantine_{source}": rows for source, rows in built["rejected"].items()}
+        return _publish_checked(screened.kept, built["star"].tables() | quarantine, warehouse, screened.census)
 
 
 def resumable_load(sources: Sources, warehouse: Warehouse, load_id: str) -> dict[str, int]:
@@ -120,6 +134,6 @@ def resumable_load(sources: Sources, warehouse: Warehouse, load_id: str) -> dict
             continue
         with scratch_scope(warehouse.spark):
             progress.commit({name: warehouse.stage(name, build())})
-    loaded = warehouse.publish(progress.snapshots())
+    loaded = warehouse.publish(progress.snapshots(), dropping=TIED_TO_LOAD)
     progress.close()
     return loaded

@@ -5,6 +5,7 @@ Jobs that read files get them by restoring the deliveries archived in ``export_f
 
 import logging
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,15 @@ from nightledger.errors import CheckFailed, LoadFailed
 from nightledger.model.dimensions import keyed_listings, listing_dimension
 from nightledger.model.star import FACT, TABLE_KEYS, StarSchema, build_star
 from nightledger.operators.sizing import spread
-from nightledger.plans import ingest, inventory, loads
+from nightledger.plans import acceptance, ingest, inventory, loads
 from nightledger.quality.profiling import schema_drift
+from nightledger.session import run_together
 from nightledger.sinks import csv_export
 from nightledger.sinks.database import Database, private_database
 from nightledger.sinks.warehouse import Warehouse
 from nightledger.sources import archive
 from nightledger.sources.csv_files import CsvFiles
-from nightledger.sources.exports import Export, ExportLocations
+from nightledger.sources.exports import LAYOUTS, CsvSource, Export, ExportLocations
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.scratch import materialize, scratch_path
 from nightledger.storage.tables import TableStore, no_rows
@@ -98,8 +100,7 @@ def listing_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the listing dimension for a bulk loader, and read the files back."""
     tables, folder = SourceTables(spark, data_dir), scratch_path(spark, "listing-export")
     dimension = listing_dimension(keyed_listings(tables.listings), tables.listings_details)
-    csv_export.write_export(dimension, folder)
-    return csv_export.read_export(spark, csv_export.current_export(spark, folder), dimension.schema)
+    return csv_export.read_export(spark, csv_export.write_export(dimension, folder), dimension.schema)
 
 
 def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +148,15 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str, source: str = "listings") -> DataFrame:
     """All columns of a source's files, those that the warehouse ignores too, with types inferred from every value."""
     return CsvFiles.read(spark, _restored_source(spark, data_dir, source)).to_table()
+
+
+def export_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accept or refuse each delivered export on its own, and show how many rows its four tables would get."""
+    folders = SourceTables(spark, data_dir).export_files.select("file_id", "folder")
+
+    def read(source: str) -> DataFrame:
+        records = CsvSource(spark, source, _restored_source(spark, data_dir, source)).typed(with_headers=True)
+        return records.join(folders, "file_id")
+
+    sources = run_together({source: partial(read, source) for source in LAYOUTS})
+    return acceptance.judge_exports(folders.select("folder").distinct(), sources, TableStore.temporary(spark))

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import total
+from nightledger.model.census import Census
 from nightledger.model.dimensions import BUSINESS_KEY, COORDINATES, SURROGATE_KEY
 from nightledger.model.star import StarSchema
 from nightledger.operators.dedup import first_known_values
 from nightledger.operators.joins import equi_join, lookup_join, missing_keys
 from nightledger.operators.merge import union_all
+from nightledger.operators.selection import Selection
+from nightledger.operators.sizing import repeatable
 from nightledger.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -54,10 +57,13 @@ def _is_misplaced() -> Column:
 def coordinate_mismatches(fact: DataFrame, listings: DataFrame, dim_listing: DataFrame) -> DataFrame:
     """The fact rows whose coordinates are not the expected ones, rows without a listing included.
 
-    Each key and coordinates are compared once. Few of them fail, so fetching their rows seldom needs a shuffle.
+    Each key and coordinates are compared once, and only the rows of those that fail are fetched.
     """
-    misplaced = _placements(fact, listings, dim_listing).where(_is_misplaced()).drop("fact_rows")
-    return lookup_join(fact, misplaced, ["listing_id", *COORDINATES], fact.columns, "inner", nulls_match=True)
+    fact, keys = repeatable(fact), ["listing_id", *COORDINATES]
+    misplaced = _placements(fact, listings, dim_listing).where(_is_misplaced())
+    misplaced = Selection.of(misplaced.withColumnRenamed("fact_rows", "count"), "listing_id")
+    suspects, expected = misplaced.sieve(fact), misplaced.rows.drop("count")
+    return lookup_join(suspects, expected, keys, fact.columns, "inner", nulls_match=True, counts=misplaced.rows)
 
 
 def row_counts(calendar: DataFrame, fact: DataFrame) -> DataFrame:
@@ -75,14 +81,18 @@ def _compare_counts(calendar_counts: DataFrame, fact_counts: DataFrame) -> DataF
     return counts.withColumn("extra_rows", F.col("fact_rows") - F.col("calendar_rows"))
 
 
-def check_report(sources: Sources, star: StarSchema) -> DataFrame:
-    """Four rows of ``check_no``, ``check_name``, ``violations`` and ``passed``, from a single scan of the fact."""
+def check_report(sources: Sources, star: StarSchema, census: Census | None = None) -> DataFrame:
+    """Four rows of ``check_no``, ``check_name``, ``violations`` and ``passed``, from a single scan of the fact.
+
+    The calendar's ``census``, if one has been taken, saves counting its rows again.
+    """
+    counted = sources.calendar.groupBy().count() if census is None else census.listings
     placements = _placements(star.fact_daily_revenue, sources.listings, star.dim_listing)
     tallies = [
         missing_listing_ids(sources.listings, star.dim_listing).select(F.lit(1).alias("ids")),
         missing_location_pairs(sources.listings, star.dim_location).select(F.lit(1).alias("pairs")),
         placements.select("fact_rows", F.when(_is_misplaced(), F.col("fact_rows")).alias("misplaced")),
-        sources.calendar.agg(F.count("*").alias("calendar_rows")),
+        counted.select(F.col("count").alias("calendar_rows")),
     ]
     surplus = F.abs(total("fact_rows") - total("calendar_rows"))
     violations = union_all(tallies).agg(F.array(total("ids"), total("pairs"), total("misplaced"), surplus).alias("all"))

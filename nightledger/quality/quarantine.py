@@ -1,78 +1,128 @@
-"""Setting aside the source rows that would stop a load."""
+"""Setting aside the source rows that would stop a load.
+
+The calendar is never copied. One pass sums it up per listing, which is enough to tell the unknown listings, the dates
+that remain and how many rows go for which reason.
+"""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.model.calendar import clean_calendar
+from nightledger.model.census import Census
+from nightledger.model.star import StarSchema, build_star
 from nightledger.operators.joins import lookup_join
-from nightledger.operators.merge import union_all
+from nightledger.operators.selection import Selection
 from nightledger.operators.sizing import spread
 from nightledger.sources.tables import Sources
 from nightledger.storage.scratch import materialize
 
-_TRACE = ("source", "reason", "row_no", "listing_id")
+UNKNOWN_LISTING, MALFORMED_DATE, MALFORMED_PRICE = "unknown_listing", "malformed_date", "malformed_price"
 
 
 @dataclass(frozen=True)
 class Screened:
-    """The sources without their rejected rows, and those rows, unchanged and with a ``reason``, by source."""
+    """Sources whose rows are each either kept or rejected for a ``reason``; the kept ones pass all checks.
+
+    ``tallies`` has, per ``listing_id`` and ``reason``, the ``count`` of calendar rows, their first ``row_no``, and the
+    ``dates`` of the kept ones.
+    """
+
+    sources: Sources
+    listings: DataFrame
+    tallies: DataFrame
+
+    @cached_property
+    def kept(self) -> Sources:
+        known = self._kept_listings.select(F.col("id").alias("listing_id"))
+        calendar = self._readable_calendar.join(known, "listing_id", "left_semi")
+        return replace(self.sources, listings=self._kept_listings, calendar=calendar)
+
+    @cached_property
+    def census(self) -> Census:
+        """That of the kept calendar rows."""
+        kept = self.tallies.where(F.isnull("reason"))
+        return Census(kept.select("listing_id", "count"), kept.select(F.explode("dates").alias("full_date")).distinct())
 
-    kept: Sources
-    rejected: dict[str, DataFrame]
+    def star(self) -> StarSchema:
+        """The star schema of the kept rows. The fact's own join drops the rows of unknown listings."""
+        star = build_star(replace(self.kept, calendar=self._readable_calendar), self.census)
+        return replace(star, fact_daily_revenue=star.fact_daily_revenue.where(F.isnotnull("listing_id")))
+
+    def rejected(self) -> dict[str, DataFrame]:
+        """By source, the rejected rows, unchanged and with their ``reason``."""
+        strays = self.tallies.where(F.col("reason") == UNKNOWN_LISTING).groupBy("listing_id", "reason").sum("count")
+        strays = Selection.of(strays.toDF("listing_id", "reason", "count"), "listing_id")
+        calendar = self.sources.calendar
+        flawed = clean_calendar(spread(calendar, "row_no").withColumn("original", F.struct(*calendar.columns)))
+        suspects = strays.hint(flawed.select("original.*", unreadable_value().alias("flaw")), "may_be_stray")
+        suspects = suspects.where(F.isnotnull("flaw") | F.col("may_be_stray"))
+        judged = lookup_join(suspects, strays.rows, ["listing_id"], ["row_no"], nulls_match=True, counts=strays.rows)
+        judged = judged.select(*calendar.columns, F.coalesce("reason", "flaw").alias("reason"))
+        listings = self.listings.select(*self.sources.listings.columns, "reason")
+        return {"listings": listings.dropna(subset="reason"), "calendar": judged.dropna(subset="reason")}
 
     def summary(self) -> DataFrame:
         """Per source and reason: the rejected rows, the listings they name, and the first row to look at."""
-        rejected = union_all(
-            rows.withColumnRenamed("id", "listing_id").withColumn("source", F.lit(source)).select(*_TRACE)
-            for source, rows in self.rejected.items()
-        )
+        listings = self.listings.select(F.lit("listings").alias("source"), "reason", "id", "row_no", F.lit(1))
+        calendar = self.tallies.select(F.lit("calendar").alias("source"), "reason", "listing_id", "row_no", "count")
+        rejected = calendar.union(listings).where(F.isnotnull("reason"))
         return rejected.groupBy("source", "reason").agg(
-            F.count("*").alias("rejected_rows"),
+            F.sum("count").alias("rejected_rows"),
             F.count_distinct("listing_id").alias("listings"),
             F.min("row_no").alias("first_row_no"),
         )
 
+    @property
+    def _kept_listings(self) -> DataFrame:
+        return self.listings.where(F.isnull("reason")).select(*self.sources.listings.columns)
+
+    @cached_property
+    def _readable_calendar(self) -> DataFrame:
+        calendar = self.sources.calendar
+        # Spark would push a filter below the parsing and parse every value twice; it stops at a generator.
+        if_sound = F.when(unreadable_value().isNull(), F.array(F.struct(*calendar.columns)))
+        return clean_calendar(spread(calendar, "row_no")).select(F.inline(if_sound))
+
 
 def screen(sources: Sources) -> Screened:
-    """Split listings and calendar so that every row is either kept or rejected, and the kept ones pass all checks."""
     sources.validate()
-    is_kept = F.col("reason").isNull()
     listings = materialize(_judge_listings(sources.listings))
-    kept_listings = listings.where(is_kept).select(*sources.listings.columns)
-    calendar = materialize(_judge_calendar(sources.calendar, kept_listings))
-    kept_calendar = calendar.where(is_kept).select(*sources.calendar.columns)
-    return Screened(
-        kept=replace(sources, listings=kept_listings, calendar=kept_calendar),
-        rejected={
-            "listings": listings.where(~is_kept).select(*sources.listings.columns, "reason"),
-            "calendar": calendar.where(~is_kept).select("original.*", "reason"),
-        },
+    known = listings.where(F.isnull("reason")).select(F.col("id").alias("listing_id"), F.lit(True).alias("is_known"))
+    rows = clean_calendar(spread(sources.calendar, "row_no"))
+    tallies = rows.groupBy("listing_id", unreadable_value().alias("reason")).agg(
+        F.count("*").alias("count"),
+        F.min("row_no").alias("row_no"),
+        F.collect_set("date").alias("dates"),
+        F.bool_or(F.isnull("date")).alias("has_undated"),
+    )
+    dates = F.when(F.col("has_undated"), F.array_append("dates", F.lit(None).cast("date"))).otherwise(F.col("dates"))
+    judged = tallies.join(known, "listing_id", "left").select(
+        "listing_id",
+        F.when(F.isnull("is_known"), UNKNOWN_LISTING).otherwise(F.col("reason")).alias("reason"),
+        "count",
+        "row_no",
+        dates.alias("dates"),
     )
+    return Screened(sources, listings, materialize(judged))
 
 
-def _judge_listings(listings: DataFrame) -> DataFrame:
+def unreadable_value() -> Column:
+    """Why a cleaned calendar row is rejected whatever its listing; null if it is sound."""
+    return F.when(F.col("bad_date"), MALFORMED_DATE).when(F.col("bad_price"), MALFORMED_PRICE)
+
+
+def incomplete_listing() -> Column:
+    """Why a listings row, or an update of one, cannot be loaded; null if it can."""
     unplaced = F.isnull("latitude") | F.isnull("longitude")
-    incomplete = F.when(F.isnull("id"), "missing_id").when(unplaced, "missing_coordinates")
+    return F.when(F.isnull("id"), "missing_id").when(unplaced, "missing_coordinates")
+
+
+def _judge_listings(listings: DataFrame) -> DataFrame:
+    incomplete = incomplete_listing()
     firsts = listings.where(incomplete.isNull()).groupBy("id").agg(F.min("row_no").alias("row_no"))
     # Joining on the row number, which is unique, is balanced however often an id repeats.
     marked = listings.join(firsts.select("row_no", F.lit(True).alias("is_first")), "row_no", "left")
     return marked.withColumn("reason", incomplete.when(F.isnull("is_first"), "repeated_id")).drop("is_first")
-
-
-def _judge_calendar(calendar: DataFrame, kept_listings: DataFrame) -> DataFrame:
-    """Typed rows with their ``reason``; rejected ones also keep their ``original``."""
-    # Unknown ids are far fewer than known ones, so this join can usually do without shuffling the calendar.
-    known = kept_listings.select(F.col("id").alias("listing_id"))
-    unknown = calendar.select("listing_id").distinct().join(known, "listing_id", "left_anti")
-    unknown = unknown.withColumn("unknown", F.lit(True))
-    marked = lookup_join(spread(calendar, "row_no"), unknown, ["listing_id"], ["row_no"], nulls_match=True)
-    cleaned = clean_calendar(marked.withColumn("original", F.struct(*calendar.columns)))
-    reason = (
-        F.when(F.col("unknown"), "unknown_listing")
-        .when(F.col("bad_date"), "malformed_date")
-        .when(F.col("bad_price"), "malformed_price")
-    )
-    original = F.when(F.col("reason").isNotNull(), F.col("original"))
-    return cleaned.withColumn("reason", reason).select(*calendar.columns, "reason", original.alias("original"))

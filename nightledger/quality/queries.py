@@ -6,7 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.model.dimensions import BUSINESS_KEY, COORDINATES, keyed_listings
+from nightledger.model.dimensions import (
+    BUSINESS_KEY,
+    COORDINATES,
+    keyed_listings,
+    listing_dimension,
+    location_dimension,
+)
 from nightledger.model.fact import daily_fact, traced_facts
 from nightledger.model.star import assign_keys, build_star
 from nightledger.quality import anomalies, audits, checks, profiling, quarantine
@@ -33,14 +39,15 @@ def sanity_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, updates included, that a listing dimension loaded from the listings alone lacks."""
     tables = SourceTables(spark, data_dir)
-    loaded = tables.listings.select(F.col("id").alias(BUSINESS_KEY))
+    loaded = listing_dimension(keyed_listings(tables.listings), tables.listings_details)
     return checks.missing_listing_ids(_with_later_updates(tables, "id"), loaded)
 
 
 def check_location_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates, updates included, that a location dimension loaded from the listings alone lacks."""
     tables = SourceTables(spark, data_dir)
-    return checks.missing_location_pairs(_with_later_updates(tables, *COORDINATES), tables.listings)
+    loaded = location_dimension(tables.listings, tables.listings_details, tables.neighbourhoods)
+    return checks.missing_location_pairs(_with_later_updates(tables, *COORDINATES), loaded)
 
 
 def check_fact_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +82,8 @@ def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_measure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether the fact adds up to the same nights and prices as the calendar."""
     tables = SourceTables(spark, data_dir)
-    keyed, dates = assign_keys(tables.calendar, tables.listings)
-    fact = daily_fact(tables.calendar, tables.listings, keyed, dates)
+    keyed, dates, census = assign_keys(tables.calendar, tables.listings)
+    fact = daily_fact(tables.calendar, tables.listings, keyed, dates, census)
     return audits.measure_reconciliation(tables.calendar, fact, dates)
 
 

@@ -71,20 +71,16 @@ def heavy_listings(calendar: DataFrame, share: float = 0.01) -> DataFrame:
 def audit_sample(calendar: DataFrame, per_month: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of each month's rows, weighted so that it stands for the whole month.
 
-    Each row draws a lot from a hash of its ``row_no``, and the lowest lots win. Only rows whose lot is low enough to
-    have a chance are ranked: the margin makes a shortfall less likely than one in 10^80.
+    Each row draws a lot from a hash of its ``row_no``, and the lowest lots win. Spark keeps only each task's winners
+    before the shuffle, so no task receives a whole month.
     """
-    lot = F.shiftrightunsigned(F.xxhash64("row_no", F.lit(seed)), 11) / float(1 << 53)
-    rows = calendar.withColumns({"month": month_start(parse_date("date")), "lot": lot})
+    lots = Window.partitionBy("month").orderBy(F.xxhash64("row_no", F.lit(seed)), "row_no")
+    rows = calendar.withColumn("month", month_start(parse_date("date"))).withColumn("place", F.row_number().over(lots))
     by_date = calendar.groupBy("date").count()
     # Four-digit years have under 120,000 months, so the sizes can be broadcast.
     sizes = by_date.groupBy(month_start(parse_date("date")).alias("month")).agg(F.sum("count").alias("month_rows"))
-    month = Window.partitionBy("month")
     return (
-        equi_join(rows, F.broadcast(sizes), ["month"], "inner", nulls_match=True)
-        .where(F.col("lot") * F.col("month_rows") <= 3 * per_month + 400)
-        .withColumn("place", F.row_number().over(month.orderBy("lot", "row_no")))
-        .where(F.col("place") <= per_month)
-        .withColumn("weight", F.col("month_rows") / F.count("*").over(month))
+        equi_join(rows.where(F.col("place") <= per_month), F.broadcast(sizes), ["month"], "inner", nulls_match=True)
+        .withColumn("weight", F.col("month_rows") / F.least("month_rows", F.lit(per_month)))
         .select("row_no", "month", "listing_id", "date", "available", "price", "weight")
     )

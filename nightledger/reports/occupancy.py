@@ -10,7 +10,9 @@ from nightledger.model.bookings import availability_changes, booking_events
 from nightledger.model.calendar import NIGHT_KEY, dated_rows, nights
 from nightledger.model.listings import listing_cities, per_listing
 from nightledger.model.measures import night_totals, occupancy_rate, summed
+from nightledger.operators.merge import union_all
 from nightledger.sources.feeds import CHANGE_ORDER
+from nightledger.storage.scratch import materialize
 
 PACE_DAYS = (90, 60, 30, 14, 7, 0)
 
@@ -115,14 +117,20 @@ def booking_pace(updates: DataFrame, days_ahead: Sequence[int] = PACE_DAYS) -> D
     return monthly.select("month", F.inline("cutoffs"))
 
 
-def cancellations(updates: DataFrame, details: DataFrame, late_days: int = 7) -> DataFrame:
-    """Per city and month of stay: nights booked, nights given back, and those given back under ``late_days`` ahead."""
+def cancellations(calendar: DataFrame, updates: DataFrame, details: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per city and month of stay: nights booked, nights given back, and those given back under ``late_days`` ahead.
+
+    Nights start out as the calendar has them, so the feed can give back nights that it never booked. The rate is
+    therefore taken of all the nights that were ever taken: those ``taken_at_start`` and those booked since.
+    """
     booked = F.col("event") == "booked"
-    counts = ("booked_nights", "cancelled_nights", "cancelled_late")
+    counts = ("taken_at_start", "booked_nights", "cancelled_nights", "cancelled_late")
+    taken = materialize(nights(calendar).where(F.col("occupied_flag") == 1).select(*NIGHT_KEY, "occupied_flag"))
     return (
-        booking_events(availability_changes(updates))
+        union_all([booking_events(availability_changes(updates), taken), taken])
         .groupBy("listing_id", month_start("date").alias("month"))
         .agg(
+            F.count("occupied_flag").alias("taken_at_start"),
             F.count_if(booked).alias("booked_nights"),
             F.count_if(~booked).alias("cancelled_nights"),
             F.count_if(~booked & (F.col("lead_days") < late_days)).alias("cancelled_late"),
@@ -132,7 +140,7 @@ def cancellations(updates: DataFrame, details: DataFrame, late_days: int = 7) ->
         .groupBy("city", "month")
         .agg(
             *summed(*counts),
-            (F.sum("cancelled_nights") / F.sum("booked_nights")).alias("cancellation_rate"),
-            (F.sum("lead_days") / F.sum("booked_nights")).alias("mean_lead_days"),
+            (F.sum("cancelled_nights") / (F.sum("taken_at_start") + F.sum("booked_nights"))).alias("cancellation_rate"),
+            F.try_divide(F.sum("lead_days"), F.sum("booked_nights")).alias("mean_lead_days"),
         )
     )

@@ -3,14 +3,12 @@
 The model is log price = listing level + month effect, fitted by least squares with a ridge of 1 on the effects.
 Solving for the levels leaves one linear equation per month, (L + I) b = r. Here r sums how far a month's prices lie
 above their listings' means, and L is the Laplacian of a graph in which months are linked by the listings they share.
-Spark computes r and L; only arrays whose size depends on the number of months are ever collected.
+L stays implicit: each product with it is one pass of Spark, and only one number per month is ever collected.
 """
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +17,8 @@ from nightledger.functions.literals import array_literal
 from nightledger.model.calendar import nights
 from nightledger.storage.scratch import materialize
 
-# Up to this many months L is collected. Beyond it, L stays implicit and each product with it is one pass of Spark.
-DENSE_MONTHS = 600
+# In exact arithmetic, conjugate gradients need one step per unknown at most.
+_STEPS_PER_MONTH = 4
 _TOLERANCE = 1e-12
 
 
@@ -41,53 +39,32 @@ def mix_adjusted_index(calendar: DataFrame) -> DataFrame:
     )
     totals = sorted(monthly.select(F.unix_date("month").alias("day"), "nights", "excess").collect())
     slot = (F.array_position(array_literal([row.day for row in totals], "int"), F.unix_date("month")) - 1).cast("int")
-    excess = np.array([row.excess for row in totals])
-
-    if len(totals) <= DENSE_MONTHS:
-        effects = np.linalg.solve(_laplacian(cells.withColumn("slot", slot), len(totals)) + np.eye(len(totals)), excess)
-    else:
-        slotted = materialize(cells.withColumn("slot", slot))
-        scale = np.array([row.nights + 1.0 for row in totals])
-        effects = _conjugate_gradient(lambda vector: _laplacian_times(slotted, vector) + vector, excess, scale)
+    # With a row per listing, which has no more entries than there are months, a product needs no shuffle of the cells.
+    months = F.collect_list(F.struct(slot.alias("slot"), "nights", "share")).alias("months")
+    profiles = materialize(cells.groupBy("listing_id").agg(months).select("months"))
+    excess, scale = np.array([row.excess for row in totals]), np.array([row.nights + 1.0 for row in totals])
+    effects = _conjugate_gradient(lambda vector: _laplacian_times(profiles, vector) + vector, excess, scale)
     index = F.get(array_literal((100 * np.exp(effects)).tolist(), "double"), slot)
     return monthly.select("month", "nights", "listings", index.alias("price_index"))
 
 
-def _laplacian(cells: DataFrame, months: int) -> np.ndarray:
-    """A month's links are the sum of its listings' profiles, each the share of its nights in every month."""
-    links = np.zeros((months, months))
-    if not months:
-        return links
-    profile = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda slot: F.zeroifnull(F.col("shares")[slot]))
-    shares = F.map_from_entries(F.collect_list(F.struct("slot", "share")))
-    sums = (
-        cells.groupBy("listing_id")
-        .agg(shares.alias("shares"), F.sum("nights").alias("nights"))
-        .withColumn("profile", array_to_vector(profile))
-        .select("nights", "profile", F.explode("shares").alias("slot", "share"))
-        .groupBy("slot")
-        .agg(Summarizer.sum(F.col("profile"), F.col("share") * F.col("nights")))
-    )
-    for slot, row in sums.collect():
-        links[slot] = row.toArray()
-    np.fill_diagonal(links, 0.0)
-    return np.diag(links.sum(axis=1)) - links
-
-
-def _laplacian_times(cells: DataFrame, vector: np.ndarray) -> np.ndarray:
-    valued = cells.withColumn("value", F.get(array_literal(vector.tolist(), "double"), "slot"))
-    own_mean = F.sum(F.col("share") * F.col("value")).over(Window.partitionBy("listing_id"))
-    terms = valued.select("slot", (F.col("nights") * (F.col("value") - own_mean)).alias("term"))
-    return np.array([total for _, total in sorted(terms.groupBy("slot").agg(F.sum("term")).collect())])
+def _laplacian_times(profiles: DataFrame, vector: np.ndarray) -> np.ndarray:
+    values = array_literal(vector.tolist(), "double")
+    own_mean = F.aggregate("months", F.lit(0.0), lambda mean, month: mean + month["share"] * values[month["slot"]])
+    cells = profiles.withColumn("own_mean", own_mean).select("own_mean", F.inline("months"))
+    terms = cells.groupBy("slot").agg(F.sum(F.col("nights") * (values[F.col("slot")] - F.col("own_mean"))))
+    return np.array([total for _, total in sorted(terms.collect())])
 
 
 def _conjugate_gradient(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Solve a positive definite system that is known by its products and, roughly, by its diagonal ``scale``."""
     solution, residual = np.zeros_like(target), target.copy()
     direction = residual / scale
-    while np.linalg.norm(residual) > _TOLERANCE * max(np.linalg.norm(target), 1.0):
+    for _ in range(_STEPS_PER_MONTH * len(target) + 1):
+        if np.linalg.norm(residual) <= _TOLERANCE * max(np.linalg.norm(target), 1.0):
+            return solution
         image, energy = times(direction), residual @ (residual / scale)
         step = energy / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         direction = residual / scale + (residual @ (residual / scale)) / energy * direction
-    return solution
+    raise ArithmeticError("The price index did not converge.")

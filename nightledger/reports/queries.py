@@ -66,7 +66,7 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many booked nights are given back, per city and month, and how far ahead guests book."""
     tables = SourceTables(spark, data_dir)
-    return occupancy.cancellations(tables.calendar_updates, tables.listings_details)
+    return occupancy.cancellations(tables.calendar, tables.calendar_updates, tables.listings_details)
 
 
 def occupied_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from nightledger.errors import SPARK_FAILURES, LoadFailed
 from nightledger.sinks.warehouse import Warehouse
 from nightledger.sources.text_files import Location
-from nightledger.storage.files import Folder, escape_glob
+from nightledger.storage.files import Folder, TemporaryFolder, escape_glob, unique_name
 
 # The dialect that database bulk loaders expect: doubled quotes, nothing trimmed, null as an empty field.
 _DIALECT = {
@@ -19,29 +19,28 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_COMPLETE = "_COMPLETE"
+# The names that an export's files have.
+_EXPORTED = re.compile(r"part-.*\.csv|[._].*")
 
 
 def write_export(rows: DataFrame, folder: str) -> str:
-    """Export the rows as the folder's next generation, which replaces the earlier ones; returns its location.
+    """Make ``folder`` hold these rows and nothing else; returns the location to read.
 
-    A loader that is still reading an earlier generation is not disturbed, and a failed export replaces nothing.
+    The files are written beside the folder and then take its place, so a failed export replaces nothing. An earlier
+    export is kept in ``_superseded`` beside it. A folder that holds anything but an export is refused.
     """
-    target = Folder(rows.sparkSession, folder)
-    newest = max((int(name.removeprefix("export-")) for name in _generations(target)), default=0)
-    generation = f"export-{newest + 1:06d}"
-    rows.write.options(**_DIALECT, emptyValue="").csv(f"{target.path}/{generation}")
-    target.write_new_text(f"{generation}/{_COMPLETE}", "")
-    return escape_glob(f"{target.path}/{generation}")
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The location of the folder's newest complete export."""
-    source = Folder(spark, folder)
-    for generation in reversed(_generations(source)):
-        if source.exists(f"{generation}/{_COMPLETE}"):
-            return escape_glob(f"{source.path}/{generation}")
-    raise FileNotFoundError(f"{folder} holds no complete export")
+    spark = rows.sparkSession
+    parent_path, _, name = Folder(spark, folder).path.rpartition("/")
+    parent = Folder(spark, f"{parent_path}/")
+    if not all(map(_EXPORTED.fullmatch, parent.names(name))):
+        raise FileExistsError(f"{folder} holds other files than those of an export.")
+    staging = TemporaryFolder(spark, parent.path, "_export")
+    try:
+        rows.write.options(**_DIALECT, emptyValue="").csv(f"{staging.path}/files")
+        _swap(parent, name, f"{staging.path.rpartition('/')[2]}/files")
+    finally:
+        staging.remove()
+    return escape_glob(f"{parent_path}/{name}")
 
 
 def read_export(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
@@ -66,5 +65,14 @@ def bulk_load(warehouse: Warehouse, name: str, location: Location, schema: Struc
     return warehouse.publish({name: staged})[name]
 
 
-def _generations(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if re.fullmatch(r"export-\d+", name)]
+def _swap(parent: Folder, name: str, staged: str) -> None:
+    if not parent.exists(name):
+        return parent.rename(staged, name)
+    earlier = f"_superseded/{unique_name(name)}"
+    parent.create("_superseded")
+    parent.rename(name, earlier)
+    try:
+        parent.rename(staged, name)
+    except (OSError, *SPARK_FAILURES):
+        parent.rename(earlier, name)
+        raise

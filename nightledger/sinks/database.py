@@ -17,6 +17,13 @@ log = logging.getLogger(__name__)
 
 # Session settings under this prefix describe the database, for callers that cannot pass one.
 SETTINGS_PREFIX = "spark.nightledger.jdbc."
+# The settings that give a size, under this library's names and under those of Spark's JDBC source.
+_SIZES = {
+    "batch_size": "batch_size",
+    "batchsize": "batch_size",
+    "connections": "connections",
+    "numpartitions": "connections",
+}
 _WRITE_ATTEMPTS = 3
 
 
@@ -24,7 +31,8 @@ _WRITE_ATTEMPTS = 3
 class Database:
     """A JDBC target. ``options`` go to Spark's JDBC source as they are, and carry the user and password.
 
-    A server database that may not exist yet needs its ``name`` and the ``admin_url`` of one that does.
+    A server database that may not exist yet needs its ``name`` and the ``admin_url`` of one that does. Every partition
+    of a table is inserted in a transaction of its own, unless ``connections`` limits how many there may be.
     """
 
     spark: SparkSession
@@ -33,11 +41,11 @@ class Database:
     name: str | None = None
     admin_url: str | None = None
     batch_size: int = 50_000
-    connections: int = 8
+    connections: int | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
-        """The database named by ``url``, ``name``, ``admin_url`` and further options under ``SETTINGS_PREFIX``."""
+        """The database that the settings under ``SETTINGS_PREFIX`` describe: its fields, and any further options."""
         given = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
@@ -46,7 +54,8 @@ class Database:
         if "url" not in given:
             return None
         url, name, admin_url = given.pop("url"), given.pop("name", None), given.pop("admin_url", None)
-        return cls(spark, url, given, name, admin_url)
+        sizes = {_SIZES[key.lower()]: int(given.pop(key)) for key in list(given) if key.lower() in _SIZES}
+        return cls(spark, url, given, name, admin_url, **sizes)
 
     def create_if_absent(self) -> None:
         if self.admin_url:
@@ -82,13 +91,12 @@ class Database:
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows, fetched over several connections if ``split_by`` names a numeric column."""
-        reader = self.spark.read.format("jdbc").options(**self.options, url=self.url, dbtable=_checked(table))
+        reader = self.spark.read.format("jdbc").options(**self.options).options(url=self.url, dbtable=_checked(table))
         if split_by:
             column = self._dialect().quoteIdentifier(split_by)
             low, high = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-            reader = reader.options(
-                partitionColumn=split_by, lowerBound=low, upperBound=high + 1, numPartitions=self.connections
-            )
+            ranges = self.connections or self.spark.sparkContext.defaultParallelism
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high + 1, numPartitions=ranges)
         return reader.option("fetchsize", self.batch_size).load()
 
     def _fill(self, table: str, rows: DataFrame) -> int:
@@ -96,8 +104,9 @@ class Database:
         for _ in range(_WRITE_ATTEMPTS):
             self._create_empty(table, like=rows)
             sent = Observation()
-            writer = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows")).write
-            writer.options(**self.options, batchsize=self.batch_size).jdbc(self.url, table, mode="append")
+            dealt = rows.repartition(self.connections) if self.connections else rows
+            writer = dealt.observe(sent, F.count("*").alias("rows")).write
+            writer.options(**{"batchsize": self.batch_size, **self.options}).jdbc(self.url, table, mode="append")
             (held,) = self._numbers(f"SELECT COUNT(*) FROM {table}")
             if held == sent.get["rows"]:
                 return held

@@ -1,22 +1,27 @@
 """The published warehouse: stored tables that analysts find under a database name in Spark's catalog."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from nightledger.session import run_together
+from nightledger.storage.files import escape_glob
 from nightledger.storage.scratch import scratch_path
-from nightledger.storage.tables import Snapshot, TableStore
+from nightledger.storage.tables import Folders, Snapshot, TableStore, identifier
 
 log = logging.getLogger(__name__)
 
+_VIEW_COMMENT = "Maintained by nightledger"
+
 
 class Warehouse:
-    """Tables stored under ``root`` and listed in the catalog as external tables of ``database``.
+    """Tables stored under ``root`` and listed in the catalog under ``database``.
 
-    The store is the truth, and changes all tables of a load in one commit. The catalog entries follow one by one
-    within moments; ``attach`` brings them up to date in a session whose catalog has forgotten them.
+    The store is the truth, and changes all tables of a load in one commit. The catalog entries follow one by one within
+    moments; ``attach`` brings them up to date in a session whose catalog has forgotten them. A table that lies in one
+    folder is listed as an external table, and one that jobs have added to or revised as a view of its folders.
 
     A table named in ``clustering`` is stored sorted by that column, so that filters on it skip most of its files. That
     costs every load one more shuffle of the table.
@@ -25,7 +30,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, root: str, clustering: Mapping[str, str] | None = None):
         self.spark = spark
         self.database = database
-        self.store = TableStore(spark, root)
+        self.store = TableStore(spark, root, after_commit=self._list)
         self.clustering = dict(clustering or {})
 
     @classmethod
@@ -43,13 +48,12 @@ class Warehouse:
             rows = rows.hint("rebalance", column).sortWithinPartitions(column)
         return self.store.stage(name, rows)
 
-    def publish(self, staged: Mapping[str, Snapshot], **marks) -> dict[str, int]:
+    def publish(self, staged: Mapping[str, Snapshot], dropping: Sequence[str] = ()) -> dict[str, int]:
         """Create the database if it is absent and replace the tables by the staged ones; returns their row counts."""
-        self._create_database()
-        listed = {name: self._is_listed(name) for name in staged}
-        self.store.commit(staged, **marks)
+        for name in staged:
+            self._listed_as(name)
+        self.store.commit(staged, dropping=dropping)
         for name, snapshot in staged.items():
-            self._point_at(name, snapshot, listed[name])
             log.info("Loaded %d rows into %s.%s", snapshot.rows_written, self.database, name)
         return {name: snapshot.rows_written for name, snapshot in staged.items()}
 
@@ -63,39 +67,55 @@ class Warehouse:
 
     def attach(self) -> None:
         """Make the catalog show what the store holds."""
-        self._create_database()
-        for name, snapshot in self.store.snapshots().items():
-            self._point_at(name, snapshot, self._is_listed(name))
+        self._list(self.store.snapshots())
 
     def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.database)}.{_identifier(name)}"
-
-    def _create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {_text(self.store.root)}")
+        return f"{identifier(self.database)}.{identifier(name)}"
 
-    def _is_listed(self, name: str) -> bool:
+    def _listed_as(self, name: str) -> str | None:
+        """``TABLE`` or ``VIEW`` if the catalog has an entry of this name that may be replaced."""
         table = self._qualified(name)
         if not self.spark.catalog.tableExists(table):
-            return False
+            return None
+        entry = self.spark.catalog.getTable(table)
         # Dropping a managed table would delete files that belong to someone else.
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+        if entry.tableType != "EXTERNAL" and (entry.tableType, entry.description) != ("VIEW", _VIEW_COMMENT):
             raise ValueError(f"{table} exists and is not an external table; drop or rename it first.")
-        return True
-
-    def _point_at(self, name: str, snapshot: Snapshot, listed: bool) -> None:
-        table, schema = self._qualified(name), StructType.fromJson(snapshot.schema).toNullable()
-        ((folder,),) = snapshot.parts.values()
-        location = _text(f"{self.store.root}/{folder}")
-        if listed and self.spark.table(table).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            if listed:
-                self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        return "VIEW" if entry.tableType == "VIEW" else "TABLE"
+
+    def _list(self, names: Iterable[str]) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {_text(self.store.root)}")
+        snapshots = self.store.snapshots()
+        run_together({name: partial(self._point_at, name, snapshots.get(name)) for name in names})
+
+    def _point_at(self, name: str, snapshot: Snapshot | None) -> None:
+        table, listed = self._qualified(name), self._listed_as(name)
+        folders = [folder for part in snapshot.parts.values() for folder in part] if snapshot else []
+        # Spark takes a table's location for a pattern, and offers no way to escape it.
+        is_plain = len(folders) == 1 and not snapshot.revisions and escape_glob(self.store.root) == self.store.root
+        wanted = snapshot and ("TABLE" if is_plain else "VIEW")
+        if listed and (listed != wanted or listed == "TABLE" and not self._has_columns(table, snapshot)):
+            self.spark.sql(f"DROP {listed} {table}")
+            listed = None
+        if wanted == "VIEW":
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT {_text(_VIEW_COMMENT)} AS {self._query(snapshot)}")
+        elif wanted:
+            location = _text(f"{self.store.root}/{folders[0]}")
+            create = f"CREATE TABLE {table} ({snapshot.columns.toDDL()}) USING parquet LOCATION {location}"
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}" if listed else create)
+
+    def _has_columns(self, table: str, snapshot: Snapshot) -> bool:
+        return self.spark.table(table).schema.simpleString() == snapshot.columns.simpleString()
+
+    def _query(self, snapshot: Snapshot) -> str:
+        def files(parts: Folders) -> str:
+            if folders := ",".join(folder for part in parts.values() for folder in part):
+                return "parquet." + identifier(f"{escape_glob(self.store.root)}/{{{folders}}}")
+            return f"(SELECT inline(CAST(NULL AS array<struct<{snapshot.columns.toDDL()}>>)))"
+
+        if snapshot.revisions:
+            return snapshot.resolving_sql(files(snapshot.parts), files(snapshot.revisions))
+        return f"SELECT {', '.join(map(identifier, snapshot.columns.names))} FROM {files(snapshot.parts)}"
 
 
 def _text(value: str) -> str:

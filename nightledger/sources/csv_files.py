@@ -10,15 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightledger.errors import MalformedSource
 from nightledger.functions.numbers import is_finite
 from nightledger.functions.parsing import DECIMAL, INTEGER
 from nightledger.functions.text import holds_value, normalize_name, null_if_missing
 from nightledger.sources.csv_splits import runs_of_lines
-from nightledger.sources.csv_syntax import cut_fields, cut_records, header_names, unquote
+from nightledger.sources.csv_syntax import cut_fields, cut_records, header_names, is_unclosed, unquote
 from nightledger.sources.text_files import Location, file_id, scan_text, without_byte_order_mark
 
 # Larger files than this are read in splits.
 WHOLE_FILE_BYTES = 8 << 20
+# A table of more columns than this is refused.
+MOST_COLUMNS = 10_000
 
 
 class CsvFiles:
@@ -53,22 +56,22 @@ class CsvFiles:
         """The same files with their column names stripped and lowercased."""
         return CsvFiles(self._runs.withColumn("header", F.transform("header", normalize_name)))
 
-    def select(self, columns: Sequence[str]) -> DataFrame:
-        """``path``, ``file_id``, ``record_no`` and the named columns as text.
+    def select(self, columns: Sequence[str], with_headers: bool = False) -> DataFrame:
+        """``path``, ``file_id``, ``record_no``, whether the record ends in an ``open_quote``, and the columns as text.
 
-        Missing-value markers, and fields that a record or its header lacks, are null.
+        Missing-value markers, and fields that a record or its header lacks, are null. Of repeated names the first
+        binds. ``with_headers`` adds a row without values for each file, numbered 0, that lists the columns ``lacking``.
         """
         places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-        records = self._records(places.alias("places")).where(F.col("record_no") > 0)
+        records, is_header = self._records(places.alias("places")), F.col("record_no") == 0
         fields = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(columns)}
-        raw = records.withColumns(fields).drop("places", "fields")
-        return _apply(_apply(raw, columns, unquote), columns, null_if_missing)
-
-    def lacking(self, columns: Sequence[str]) -> DataFrame:
-        """``path`` and ``column_name`` for each of the columns that a file's header does not have."""
-        wanted = F.array(*map(F.lit, columns))
-        absent = F.coalesce(F.array_except(wanted, "header"), wanted)
-        return self._runs.where(F.col("first_record_no") == 0).select("path", F.explode(absent).alias("column_name"))
+        if with_headers:
+            absent = F.filter(F.lit(list(columns)), lambda _, index: ~(F.col("places")[index] >= 0).eqNullSafe(True))
+            fields = {name: F.when(~is_header, field) for name, field in fields.items()}
+            records = records.withColumn("lacking", F.when(is_header, absent))
+        open_quote = is_unclosed(F.try_element_at("fields", F.lit(-1))).eqNullSafe(True)
+        raw = (records if with_headers else records.where(~is_header)).withColumns({"open_quote": open_quote} | fields)
+        return _apply(_apply(raw.drop("places", "fields"), columns, unquote), columns, null_if_missing)
 
     def inferred_types(self) -> DataFrame:
         """Per file and header field: ``position``, ``column_name``, ``inferred_type`` and how often it is ``missing``.
@@ -76,11 +79,10 @@ class CsvFiles:
         All values count. A column is ``bigint`` if it is full of integers, else ``double`` if it holds nothing but
         numbers and gaps, else ``string``.
         """
-        records = self._records(F.size("header").alias("width")).where(F.col("record_no") >= 0)
-        cells = records.select(
-            "path", "file_id", "record_no", F.posexplode(F.slice("fields", 1, F.col("width"))).alias("place", "text")
-        )
         is_header, text = F.col("record_no") == 0, F.col("text")
+        named_fields = F.posexplode(F.slice("fields", 1, F.size("header"))).alias("place", "text")
+        cells = self._records(F.col("header")).select("path", "file_id", "record_no", "header", named_fields)
+        cells = cells.withColumn("name", F.when(is_header, F.get("header", "place")))
         digits = F.trim(text)
         # 0 for an integer, 1 for another number, 2 for other text.
         generality = (
@@ -89,7 +91,7 @@ class CsvFiles:
             .when(digits.rlike(rf"^{DECIMAL}\z") & is_finite(digits.try_cast("double")), 1)
             .otherwise(2)
         )
-        cells = _apply(cells, ["text"], unquote).withColumns({"kind": generality, "name": F.when(is_header, text)})
+        cells = _apply(cells, ["text"], unquote).withColumn("kind", generality)
         tallies = cells.groupBy("path", "file_id", "place", "name", "kind").agg(
             F.count("kind").alias("values"), F.max("record_no").alias("last_record")
         )
@@ -104,17 +106,27 @@ class CsvFiles:
         return columns.select("path", "file_id", "position", "column_name", inferred.alias("inferred_type"), "missing")
 
     def to_table(self) -> DataFrame:
-        """All columns of all files, each in the narrowest inferred type that suits every file."""
+        """All columns of all files, each in the narrowest inferred type that suits every file.
+
+        Within a file, the repetitions of a name get the suffixes ``.1``, ``.2`` and so on. A file that ends inside an
+        open quote fails the job that reads it.
+        """
+        files = CsvFiles(self._runs.withColumn("header", _without_repeats(F.col("header"))))
         narrowest_first = ["bigint", "double", "string"]
-        found = self.inferred_types().groupBy("column_name").agg(
+        found = files.inferred_types().groupBy("column_name").agg(
             F.max(F.array_position(F.lit(narrowest_first), F.col("inferred_type"))).alias("widest"),
             F.min("position").alias("position"),
         )
-        kinds = {row[0]: narrowest_first[row.widest - 1] for row in found.orderBy("position", "column_name").collect()}
+        found = found.orderBy("position", "column_name").take(MOST_COLUMNS + 1)
+        if len(found) > MOST_COLUMNS:
+            raise MalformedSource(f"The files name over {MOST_COLUMNS} columns; some of them may have no header.")
+        kinds = {row.column_name: narrowest_first[row.widest - 1] for row in found}
         # Headers may hold dots, or clash with the helper columns, so the fields go by their numbers until the end.
         numbered = F.transform("header", lambda name: F.array_position(F.lit(list(kinds)), name).cast("string"))
         numbers = [str(number) for number in range(1, len(kinds) + 1)]
-        text = CsvFiles(self._runs.withColumn("header", numbered) if kinds else self._runs).select(numbers)
+        text = CsvFiles(files._runs.withColumn("header", numbered) if kinds else files._runs).select(numbers)
+        refusal = F.raise_error(F.concat("path", F.lit(" ends inside an open quote"))).cast("boolean")
+        text = text.where(F.when(F.col("open_quote"), refusal).otherwise(True))
         return text.select(*(F.col(number).cast(kind) for number, kind in zip(numbers, kinds.values()))).toDF(*kinds)
 
     def _records(self, per_file: Column) -> DataFrame:
@@ -122,7 +134,7 @@ class CsvFiles:
         # With a plain explode, Spark would add an emptiness filter that cuts every file a second time.
         records = runs.select("*", F.posexplode_outer("records").alias("offset", "record"))
         return records.withColumns(
-            {"record_no": F.col("first_record_no") + F.col("offset"), "fields": cut_fields(F.col("record"))}
+            {"record_no": F.col("first_record_no") + F.zeroifnull("offset"), "fields": cut_fields(F.col("record"))}
         ).drop("first_record_no", "records", "offset", "record")
 
 
@@ -130,6 +142,15 @@ def _apply(rows: DataFrame, columns: Sequence[str], function: Callable[[str], Co
     return rows.withColumns({name: function(name) for name in columns})
 
 
+def _without_repeats(header: Column) -> Column:
+    def with_name(names: Column, name: Column) -> Column:
+        suffixed = F.transform(F.sequence(F.lit(1), F.size(header)), lambda number: F.concat_ws(".", name, number))
+        unused = F.get(F.array_except(suffixed, F.concat(names, header)), 0)
+        return F.array_append(names, F.when(F.array_contains(names, name), unused).otherwise(name))
+
+    return F.aggregate(header, F.array().cast("array<string>"), with_name)
+
+
 def _runs_of_bodies(bodies: DataFrame) -> DataFrame:
     body = F.col("body")
     cut = {"header": header_names(body), "first_record_no": F.lit(0).cast("bigint"), "records": cut_records(body)}

@@ -22,7 +22,8 @@ _PROBE = "."
 def runs_of_lines(lines: DataFrame) -> DataFrame:
     """Runs of records, as ``CsvFiles`` holds them, from a scan of ``path``, ``split`` offset and line ``text``."""
     runs_on = F.col("text").contains('"') & _ends_open(_pieces(F.lit(False)))
-    return _whole_lines(lines) if lines.where(runs_on).isEmpty() else _stitched_lines(lines)
+    holds_several = F.instr("text", "\r").between(1, F.length("text") - 1)
+    return _whole_lines(lines) if lines.where(runs_on | holds_several).isEmpty() else _stitched_lines(lines)
 
 
 def _file_columns(first_record: Column) -> list[Column | str]:

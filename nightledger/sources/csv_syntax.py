@@ -1,7 +1,7 @@
 """Column expressions that cut CSV text into records and fields.
 
-The form: commas, LF or CRLF. A field that starts with a double quote may hold commas, line breaks and doubled quotes.
-Other quotes, backslashes and padding are plain text, and blank lines are no records.
+The form: commas, LF, CRLF or CR. A field that starts with a double quote may hold commas, line breaks and doubled
+quotes. Other quotes, backslashes and padding are plain text, and blank lines are no records.
 """
 
 from pyspark.sql import Column
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.text import as_column
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?!\r(?:\n|\z))(?:[^"\n]++|(?<![^,\n])"{_IN_QUOTES}"?+|")++'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_IN_QUOTES}"?+|")++'
 _FIELD = rf',((?:"{_IN_QUOTES}"?+)?+[^,]*+)'
 
 
@@ -20,11 +20,16 @@ def cut_records(text: Column) -> Column:
 
 def cut_fields(record: Column) -> Column:
     """The record's fields, still quoted."""
-    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    line = F.when(record.endswith("\r") | record.endswith("\n"), F.rtrim(record, F.lit("\r\n"))).otherwise(record)
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def is_unclosed(field: Column) -> Column:
+    """Whether the field opens a quote and never closes it, so that it has swallowed the rest of its file."""
+    return field.startswith('"') & field.rlike(rf'\A"{_IN_QUOTES}\z')
+
+
 def unquote(field: Column | str) -> Column:
     field = as_column(field)
     inner = F.regexp_replace(field, rf'\A"({_IN_QUOTES})"?', "$1")

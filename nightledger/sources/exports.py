@@ -1,19 +1,21 @@
 """The five sources of an export: four kinds of CSV file and the GeoJSON boundaries."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.parsing import parse_date, parse_decimal, parse_integer, parse_price
+from nightledger.functions.parsing import ISO_DATE, parse_date, parse_decimal, parse_integer, parse_price
 from nightledger.operators.merge import union_all
 from nightledger.session import run_together
 from nightledger.sources import geojson
 from nightledger.sources.csv_files import CsvFiles
 from nightledger.sources.text_files import Location
 
+OPEN_QUOTE = "(open quote)"
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -52,37 +54,44 @@ class ExportLocations:
 
 
 class CsvSource:
-    """The files of one CSV source, read by its layout."""
+    """The files of one CSV source, read by its layout. Dates may have any of the ``date_formats``."""
 
-    def __init__(self, spark: SparkSession, source: str, location: Location):
+    def __init__(self, spark: SparkSession, source: str, location: Location, date_formats: Sequence[str] = ISO_DATE):
         self.layout = LAYOUTS[source]
+        dates = partial(parse_date, formats=tuple(date_formats))
+        self._parsers = {name: dates if parse is parse_date else parse for name, parse in self.layout.parsers.items()}
         files = CsvFiles.read(spark, location)
         self._files = files.with_normalized_headers() if self.layout.loose_headers else files
 
-    def text(self) -> DataFrame:
-        return self._files.select(self.layout.columns)
+    def text(self, with_headers: bool = False) -> DataFrame:
+        return self._files.select(self.layout.columns, with_headers)
 
-    def typed(self) -> DataFrame:
-        """The records with their origin and typed columns.
+    def typed(self, with_headers: bool = False) -> DataFrame:
+        """The records with their origin and typed columns, and if wanted each file's header with what is ``lacking``.
 
         A value that cannot be read is null. Its text is kept under its column's name in the map ``malformed``, which
-        is null for a sound record.
+        is null for a sound record. That map also notes it under ``OPEN_QUOTE`` if a file ends inside a quoted field.
         """
-        parsers = self.layout.parsers
-        both = self.text().withColumns({f"_{name}": parse(name) for name, parse in parsers.items()})
+        parsers = self._parsers
+        both = self.text(with_headers).withColumns({f"_{name}": parse(name) for name, parse in parsers.items()})
         unread = {name: F.when(F.isnull(f"_{name}"), F.col(name)) for name in parsers}
+        unread[OPEN_QUOTE] = F.when(F.col("open_quote"), "The file ends inside a quoted field of this record.")
         report = F.create_map(*(item for name, text in unread.items() for item in (F.lit(name), text)))
-        is_unsound = F.coalesce(*unread.values(), F.lit(None)).isNotNull()
         return both.select(
             "path",
             "file_id",
             "record_no",
             *(F.col(f"_{name}").alias(name) if name in parsers else name for name in self.layout.columns),
-            F.when(is_unsound, report.cast("map<string, string>")).alias("malformed"),
+            F.when(F.coalesce(*unread.values()).isNotNull(), report).alias("malformed"),
+            *["lacking"] * with_headers,
         )
 
-    def lacking_columns(self) -> DataFrame:
-        return self._files.lacking(self.layout.columns)
+
+def lacking_columns(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """From sources read with their headers: ``source``, ``path`` and ``column_name`` of each absent required column."""
+    headers = {source: rows.where(F.col("record_no") == 0) for source, rows in sources.items()}
+    absent = F.explode("lacking").alias("column_name")
+    return union_all(rows.select(F.lit(source).alias("source"), "path", absent) for source, rows in headers.items())
 
 
 def malformed_values(typed: DataFrame) -> DataFrame:
@@ -94,9 +103,9 @@ def malformed_values(typed: DataFrame) -> DataFrame:
 class Export:
     """All five sources as one set."""
 
-    def __init__(self, spark: SparkSession, locations: ExportLocations):
+    def __init__(self, spark: SparkSession, locations: ExportLocations, date_formats: Sequence[str] = ISO_DATE):
         opened = run_together(
-            {source: partial(CsvSource, spark, source, getattr(locations, source)) for source in LAYOUTS}
+            {source: partial(CsvSource, spark, source, getattr(locations, source), date_formats) for source in LAYOUTS}
             | {"geojson": partial(geojson.read_bodies, spark, locations.geojson)}
         )
         self.boundary_files: DataFrame = opened.pop("geojson")
@@ -109,8 +118,7 @@ class Export:
 
     def lacking_columns(self) -> DataFrame:
         """``source``, ``path`` and ``column_name`` for every required column that a file does not have."""
-        lacking = [files.lacking_columns().select(F.lit(name).alias("source"), "*") for name, files in self.csv.items()]
-        return union_all(lacking)
+        return lacking_columns({source: files.text(with_headers=True) for source, files in self.csv.items()})
 
     def completeness(self) -> DataFrame:
         """Per source and required column: its ``records``, and in how many the value is ``missing``.

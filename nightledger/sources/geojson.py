@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from nightledger.sources.text_files import Location, file_id, scan_text, without_byte_order_mark
 
 # Features and coordinates are first taken as JSON text, since their depth depends on the geometry's type.
-COLLECTION_SCHEMA = "collection struct<type: string, features: array<string>>, unreadable string"
+COLLECTION_SCHEMA = "struct<type: string, features: array<string>>"
 FEATURE_SCHEMA = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
 POLYGONS_SCHEMA = "array<array<array<array<double>>>>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_bodies(spark: SparkSession, location: Location) -> DataFrame:
@@ -51,12 +51,15 @@ def unreadable(bodies: DataFrame) -> DataFrame:
 
 
 def _feature_texts() -> Column:
-    # Inside an outer object, anything that trails the document is a syntax error instead of being ignored.
-    wrapped = F.concat(F.lit('{"collection":'), without_byte_order_mark(F.col("body")), F.lit("}"))
+    # Spark ignores whatever trails a JSON value. So the body is made the first of two elements, and the second is
+    # marked with the body's digest, which the body cannot forge: only exactly one value leaves that mark in place.
+    body = F.col("body")
+    mark = F.md5(body)
+    wrapped = F.concat(F.lit("["), without_byte_order_mark(body), F.lit(',{"type":"'), mark, F.lit('"}]'))
 
-    def listed(parsed: Column) -> Column:
-        is_collection = parsed["unreadable"].isNull() & (parsed["collection"]["type"] == "FeatureCollection")
-        return F.when(is_collection, parsed["collection"]["features"])
+    def listed(values: Column) -> Column:
+        is_collection = values["type"] == F.array(F.lit("FeatureCollection"), mark)
+        return F.when(is_collection, values[0]["features"])
 
-    # Binding the parsed document to a lambda's argument parses it once for its three uses.
-    return F.transform(F.array(F.from_json(wrapped, COLLECTION_SCHEMA, _STRICT_JSON)), listed)[0]
+    # Binding the parsed document to a lambda's argument parses it once for both its uses.
+    return F.transform(F.array(F.from_json(wrapped, f"array<{COLLECTION_SCHEMA}>", _STRICT_JSON)), listed)[0]

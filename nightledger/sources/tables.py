@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import nan_to_null
 from nightledger.session import run_together
+from nightledger.storage.files import Folder
 
 _NIGHT = {"listing_id": "bigint", "date": "string", "available": "string", "price": "string"}
 _LISTING = {
@@ -35,6 +36,7 @@ _DETAILS = {
     "accommodates": "int",
     "bedrooms": "int",
 }
+_REPORT = {"row_no": "bigint", "listing_id": "bigint", "date": "string"}
 _FEED_TIMES = {"changed_at": "timestamp_ntz", "received_at": "timestamp_ntz"}
 
 SCHEMAS = {
@@ -45,13 +47,16 @@ SCHEMAS = {
     "calendar_updates": {"update_id": "bigint", **_NIGHT, **_FEED_TIMES},
     "listing_updates": {"update_id": "bigint", **_LISTING, "delisted": "boolean", **_FEED_TIMES},
     "boundary_files": {"file_id": "bigint", "body": "string"},
-    "export_files": {"file_id": "bigint", "file_name": "string", "body": "string"},
+    "export_files": {"file_id": "bigint", "folder": "string", "file_name": "string", "body": "string"},
+    "night_outcomes": {**_REPORT, "outcome": "string"},
+    "price_trials": {**_REPORT, "usual_price": "double", "offered_price": "double", "booked": "boolean"},
 }
 
 # The warehouse can be built without these columns; where a source lacks one, it reads as null.
 OPTIONAL_COLUMNS = {
     "listings": ("host_id", "minimum_nights"),
     "listings_details": ("name", "accommodates", "bedrooms"),
+    "export_files": ("folder",),
 }
 
 
@@ -113,10 +118,15 @@ class SourceTables:
     listing_updates = _table("listing_updates")
     boundary_files = _table("boundary_files")
     export_files = _table("export_files")
+    night_outcomes = _table("night_outcomes")
+    price_trials = _table("price_trials")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def has(self, source: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{source}.parquet")
+
     def star_sources(self) -> Sources:
         return Sources(**run_together({source.name: partial(getattr, self, source.name) for source in fields(Sources)}))

@@ -40,6 +40,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -60,7 +64,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
-            raise FileExistsError(f"{self.path}/{new_name}")
+            raise (FileExistsError if self.exists(new_name) else OSError)(f"{self.path}/{new_name}")
 
 
 class TemporaryFolder(Folder):

@@ -3,36 +3,71 @@
 New rows are first *staged*: written to a new folder that no reader knows of, where they can be checked. A *commit*
 then writes one small numbered file that lists the folders of every table. Readers follow the newest such file, so
 they see a change to several tables whole or not at all, and a job that dies halfway leaves the tables as they were.
-Nothing is overwritten or deleted; ``unused_folders`` tells a retention job what it may remove.
+Nothing is overwritten; ``unused_folders`` tells a retention job what it may remove.
 
-A table may be divided into *parts* by some expression, such as the month, so that a change reads and rewrites only
-the parts it touches. Each store expects one writer at a time.
+A table may be divided into *parts* by some expression, such as the month, so that a change reads only the parts it
+touches. A change to some keys is stored as a *revision* that holds just their new rows. Readers resolve it per key,
+until ``compact`` folds it in.
 """
 
 import json
 import threading
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightledger.storage.files import Folder, escape_glob, unique_name
-from nightledger.storage.scratch import scratch_path
+from nightledger.errors import StaleCommit
+from nightledger.storage.files import Folder, TemporaryFolder, escape_glob, unique_name
+from nightledger.storage.scratch import scratch_path, scratch_scope
+
+# When a part has more folders than this, its smaller ones are merged, so no commit file grows with the appends.
+MOST_FOLDERS = 16
 
 _PART = "table_part"
 _WHOLE = "all"
+_ABSENT = "absent"
+
+Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table at one moment: its schema, the folders of each part, and how many rows its last write added."""
+    """A table at one moment: its schema, the folders of each part, and how many rows its last write added.
+
+    A snapshot that was derived from a stored ``version`` of its table ``follows`` that version, and no other.
+    """
 
     schema: dict
-    parts: dict[str, list[str]]
+    parts: Folders
     rows_written: int
+    key: Sequence[str] = ()
+    revisions: Folders = field(default_factory=dict)
+    revision_count: int = 0
+    version: str = _ABSENT
+    follows: str | None = None
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
+
+    def resolving_sql(self, stored: str, revisions: str) -> str:
+        """The query for the table's rows: of each key, those of its last revision, or else the stored ones."""
+        columns, keys = ", ".join(map(identifier, self.columns.names)), list(map(identifier, self.key))
+        return f"""
+            SELECT {columns} FROM (
+                SELECT {columns}, 0 AS _revision FROM {stored}
+                UNION ALL SELECT {columns}, _revision FROM {revisions} WHERE NOT _removed) AS own
+            LEFT ANTI JOIN (SELECT {", ".join(keys)}, max(_revision) AS _last FROM {revisions} GROUP BY ALL) AS newest
+            ON {" AND ".join(f"own.{key} <=> newest.{key}" for key in keys)} AND _revision < _last"""
+
+
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -51,15 +86,22 @@ def parts_of(rows: DataFrame, part: Column) -> list[str]:
 
 
 class TableStore:
-    """Named tables under one root folder. Stores with another ``log`` share the root without seeing each other."""
+    """Named tables under one root folder. Stores with another ``log`` share the root without seeing each other.
+
+    ``after_commit`` is told the names of the tables that each commit has changed or dropped.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, log: str = "main"):
+    def __init__(
+        self, spark: SparkSession, root: str, log: str = "main", after_commit: Callable[[list[str]], None] | None = None
+    ):
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._log = f"_commits/{log}"
+        self._after_commit = after_commit
         self._number = 0
         self._state = {"tables": {}, "marks": {}}
+        self._own_folders: dict[str, TemporaryFolder] = {}
         self._lock = threading.RLock()
 
     @classmethod
@@ -92,23 +134,39 @@ class TableStore:
 
     def parts(self, name: str) -> list[str]:
         """The names of a table's parts; none if the table does not exist."""
-        return sorted(self.snapshots()[name].parts) if self.has(name) else []
+        snapshot = self.snapshots().get(name)
+        return sorted(snapshot.parts | snapshot.revisions) if snapshot else []
 
     def mark(self, name: str, default=None):
         """A value that a writer committed along with its tables, such as the last batch it applied."""
         return self._head()["marks"].get(name, default)
 
-    def read(self, table: str | Snapshot, parts: Iterable[str] | None = None) -> DataFrame:
-        """A committed table, by name, or a staged one; only the named ``parts`` if given."""
+    def read(
+        self, table: str | Snapshot, parts: Iterable[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """A committed table, by name, or a staged one.
+
+        If given, only the named ``parts`` are read, and only the rows that agree with a row of ``matching`` in all of
+        its columns. These have to be among the table's key columns, and are applied before revisions are resolved.
+        """
         snapshot = self.snapshots()[table] if isinstance(table, str) else table
-        schema = StructType.fromJson(snapshot.schema).toNullable()
-        names = snapshot.parts if parts is None else parts
-        paths = [escape_glob(f"{self.root}/{folder}") for name in names for folder in snapshot.parts.get(name, ())]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        names = list(snapshot.parts | snapshot.revisions if parts is None else parts)
+
+        def scan(folders: Folders, schema: StructType) -> DataFrame:
+            rows = self._scan([folder for name in names for folder in folders.get(name, ())], schema)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(schema.names)
 
-    def read_or_empty(self, name: str, parts: Iterable[str] | None = None, *, like: DataFrame) -> DataFrame:
+        stored = scan(snapshot.parts, snapshot.columns)
+        if snapshot.revisions.keys().isdisjoint(names):
+            return stored
+        revisions = scan(snapshot.revisions, _revision_columns(snapshot))
+        return self.spark.sql(snapshot.resolving_sql("{stored}", "{revisions}"), stored=stored, revisions=revisions)
+
+    def read_or_empty(
+        self, name: str, parts: Iterable[str] | None = None, matching: DataFrame | None = None, *, like: DataFrame
+    ) -> DataFrame:
         """``read`` for a table that its first writer has yet to create, with the columns of ``like``."""
-        return self.read(name, parts) if self.has(name) else no_rows(self.spark, like.schema)
+        return self.read(name, parts, matching) if self.has(name) else no_rows(self.spark, like.schema)
 
     def stage(self, name: str, rows: DataFrame, part: Column | None = None, rebalance: bool = True) -> Snapshot:
         """Stage a table that consists of exactly these rows and columns.
@@ -116,53 +174,97 @@ class TableStore:
         Rebalancing gives few files to a small part and splits a large one over many tasks. A table with only two or
         three parts can do without that shuffle.
         """
-        folder = f"{name}/{unique_name('load')}"
-        written = Observation()
-        count = F.count("*").alias("rows")
+        target = TemporaryFolder(self.spark, f"{self.root}/{name}", "load")
+        self._own_folders[target.path] = target
+        folder, written, count = target.path.removeprefix(f"{self.root}/"), Observation(), F.count("*").alias("rows")
         if part is None:
-            rows.observe(written, count).write.parquet(f"{self.root}/{folder}")
+            rows.observe(written, count).write.parquet(target.path, "append")
             parts = {_WHOLE: [folder]}
         else:
             divided = rows.withColumn(_PART, part_name(part))
             divided = divided.hint("rebalance", _PART) if rebalance else divided
-            divided.observe(written, count).write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+            divided.observe(written, count).write.partitionBy(_PART).parquet(target.path, "append")
             parts = {
                 unquote(entry.removeprefix(f"{_PART}=")): [f"{folder}/{entry}"]
-                for entry in self._folder.names(folder)
+                for entry in target.names()
                 if entry.startswith(f"{_PART}=")
             }
-        return Snapshot(rows.schema.jsonValue(), parts, written.get["rows"])
+        return Snapshot(rows.schema.jsonValue(), parts, written.get["rows"], version=unique_name("version"))
 
     def stage_change(
         self, name: str, rows: DataFrame, part: Column | None = None, replacing: Iterable[str] = ()
     ) -> Snapshot:
         """Stage the committed table without the parts named in ``replacing``, and with these rows added."""
-        schema, replaced = rows.schema.jsonValue(), set(replacing)
-        current = self.snapshots().get(name, Snapshot(schema, {}, 0))
-        if _column_types(current.schema) != _column_types(schema):
-            raise ValueError(f"The rows for {name} do not have its columns: {rows.schema.simpleString()}")
-        added = self.stage(name, rows, part)
-        parts = {key: folders for key, folders in current.parts.items() if key not in replaced}
-        if added.rows_written:
-            parts |= {key: parts.get(key, []) + folders for key, folders in added.parts.items()}
-        return Snapshot(current.schema, parts, added.rows_written)
-
-    def commit(self, snapshots: Mapping[str, Snapshot], **marks) -> None:
-        """Make the staged tables, and the marks, visible together."""
+        current, added, replaced = self._current(name, like=rows), self.stage(name, rows, part), set(replacing)
+        parts, revisions = (_without(folders, replaced) for folders in (current.parts, current.revisions))
+        return _successor(current, added, parts=_with(parts, added), revisions=revisions)
+
+    def stage_revision(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        part: Column | None = None,
+        removed: DataFrame | None = None,
+    ) -> Snapshot:
+        """Stage the committed table with these rows in place of all that share their key, or that of a ``removed`` row.
+
+        Only the given rows are written. A key's rows have to stay in one part.
+        """
+        if not self.has(name):
+            return self.stage_change(name, rows, part)
+        current = self._current(name, like=rows)
+        if current.revisions and list(current.key) != list(key):
+            raise ValueError(f"{name} has been revised by {', '.join(current.key)}; compact it first.")
+        revision, number = rows.withColumn("_removed", F.lit(False)), current.revision_count + 1
+        if removed is not None:
+            revision = revision.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        added = self.stage(name, revision.withColumn("_revision", F.lit(number).cast("bigint")), part)
+        return _successor(current, added, key=key, revisions=_with(current.revisions, added), revision_count=number)
+
+    def commit(self, snapshots: Mapping[str, Snapshot], dropping: Sequence[str] = (), **marks) -> None:
+        """Make the staged tables, and the marks, visible together.
+
+        Raises ``StaleCommit`` if another writer has changed a table since a change to it was staged.
+        """
         with self._lock:
-            head = self._head()
-            state = {
-                "tables": head["tables"] | {name: asdict(snapshot) for name, snapshot in snapshots.items()},
-                "marks": head["marks"] | marks,
-            }
-            self._folder.write_new_text(self._commit_file(self._number + 1), json.dumps(state))
+            while True:
+                head = self._head()
+                for name, snapshot in snapshots.items():
+                    if snapshot.follows not in (None, head["tables"].get(name, {}).get("version", _ABSENT)):
+                        raise StaleCommit(f"{name} has changed since this change to it was staged.")
+                tables = head["tables"] | {name: asdict(snapshot) for name, snapshot in snapshots.items()}
+                state = {"tables": _without(tables, set(dropping)), "marks": head["marks"] | marks}
+                with suppress(FileExistsError):
+                    self._folder.write_new_text(self._commit_file(self._number + 1), json.dumps(state))
+                    break
+        if self._after_commit:
+            self._after_commit([*snapshots, *(name for name in dropping if name in head["tables"])])
+
+    @contextmanager
+    def changing(self, **marks) -> Iterator[dict[str, Snapshot]]:
+        """Commit what the block puts into the dictionary, unless one of those tables has changed since it began."""
+        versions, staged = {name: snapshot.version for name, snapshot in self.snapshots().items()}, {}
+        with scratch_scope(self.spark):
+            yield staged
+        self.commit({name: replace(it, follows=versions.get(name, _ABSENT)) for name, it in staged.items()}, **marks)
+        for name in staged:
+            self._merge_small_folders(name)
 
     def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> int:
-        """Stage and commit one whole table; returns its row count. Replacing a table by itself compacts it."""
+        """Stage and commit one whole table; returns its row count."""
         snapshot = self.stage(name, rows, part)
         self.commit({name: snapshot})
         return snapshot.rows_written
 
+    def compact(self, name: str) -> None:
+        """Rewrite each part that has revisions or several folders as a single folder. No row changes."""
+        current = self.snapshots()[name]
+        due = [part for part in self.parts(name) if part in current.revisions or len(current.parts[part]) > 1]
+        if folded := {part: self.stage(name, self.read(current, [part]).hint("rebalance")) for part in due}:
+            parts = current.parts | {part: snapshot.parts[_WHOLE] for part, snapshot in folded.items()}
+            self.commit({name: _successor(current, folded[due[-1]], parts=parts, revisions={})})
+
     def close(self) -> None:
         """Declare that this log has served its purpose, so that it no longer keeps any folders in use."""
         self.commit({}, closed=True)
@@ -174,12 +276,60 @@ class TableStore:
         """The folders of superseded or abandoned writes: those that the newest commit of no open log points into."""
         logs = [TableStore(self.spark, self.root, log) for log in self._folder.names("_commits")]
         snapshots = [snapshot for log in logs if not log.is_closed() for snapshot in log.snapshots().values()]
-        folders = [folder for snapshot in snapshots for part in snapshot.parts.values() for folder in part]
-        used = {"/".join(folder.split("/")[:2]) for folder in folders}
+        parts = [part for snapshot in snapshots for part in (*snapshot.parts.values(), *snapshot.revisions.values())]
+        used = {"/".join(folder.split("/")[:2]) for part in parts for folder in part}
         tables = [name for name in self._folder.names() if not name.startswith("_")]
         loads = [f"{name}/{load}" for name in tables for load in self._folder.names(name) if load.startswith("load-")]
         return [f"{self.root}/{load}" for load in loads if load not in used]
 
+    def free_own_folders(self) -> list[str]:
+        """Remove the unused folders that this very object wrote. Returns the other unused ones, which stay."""
+        unused = self.unused_folders()
+        others = [path for path in unused if path not in self._own_folders]
+        for path in self._own_folders.keys() & unused:
+            self._own_folders.pop(path).remove()
+        return others
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _current(self, name: str, like: DataFrame) -> Snapshot:
+        current = self.snapshots().get(name, Snapshot(like.schema.jsonValue(), {}, 0))
+        if {column.name: column.dataType.simpleString() for column in current.columns} != dict(like.dtypes):
+            raise ValueError(f"The rows for {name} do not have its columns: {like.schema.simpleString()}")
+        return current
+
+    def _merge_small_folders(self, name: str) -> None:
+        current = self.snapshots()[name]
+
+        def merged(folders: list[str], schema: StructType) -> list[str]:
+            if len(folders) <= MOST_FOLDERS:
+                return folders
+            by_size, kept = sorted(folders, key=self._folder.size, reverse=True), MOST_FOLDERS // 2
+            return by_size[:kept] + self.stage(name, self._scan(by_size[kept:], schema).hint("rebalance")).parts[_WHOLE]
+
+        parts = {part: merged(folders, current.columns) for part, folders in current.parts.items()}
+        revisions = {part: merged(folders, _revision_columns(current)) for part, folders in current.revisions.items()}
+        if (parts, revisions) != (current.parts, current.revisions):
+            renewed = replace(current, version=unique_name("version"))
+            self.commit({name: _successor(current, renewed, parts=parts, revisions=revisions)})
+
+
+def _successor(current: Snapshot, written: Snapshot, **changed) -> Snapshot:
+    return replace(
+        current, rows_written=written.rows_written, version=written.version, follows=current.version, **changed
+    )
+
+
+def _revision_columns(snapshot: Snapshot) -> StructType:
+    return snapshot.columns.add("_removed", "boolean").add("_revision", "long")
+
+
+def _with(folders: Folders, added: Snapshot) -> Folders:
+    new = added.parts if added.rows_written else {}
+    return folders | {part: folders.get(part, []) + more for part, more in new.items()}
+
 
-def _column_types(schema: dict) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in StructType.fromJson(schema)}
+def _without(entries: dict, names: set[str]) -> dict:
+    return {name: entry for name, entry in entries.items() if name not in names}

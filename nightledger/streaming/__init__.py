@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current from the change feeds.
 
-The feeds promise no bound on lateness and no row may be dropped, so nothing here uses a watermark. What has to be
-remembered lies either in RocksDB state or in tables divided by month, of which a batch touches only some.
+The feeds promise no bound on lateness and no row may be dropped, so nothing here uses a watermark. Nor does any
+stream keep operator state, which could never expire. What has to be remembered lies in tables divided by month. A batch
+reads only some months, and writes only the rows that it adds or changes.
 """

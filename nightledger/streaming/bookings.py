@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from nightledger.functions.dates import month_start
 from nightledger.model.bookings import availability_changes, booking_events
 from nightledger.model.calendar import NIGHT_KEY
+from nightledger.operators.merge import changed_rows
 from nightledger.session import run_together
-from nightledger.storage.scratch import materialize_measured
+from nightledger.storage.scratch import materialize, materialize_measured
 from nightledger.storage.tables import Snapshot, TableStore, part_name
 from nightledger.streaming.runner import Pace, read_feed, start
 
@@ -17,19 +18,23 @@ EVENTS = "booking_events"
 
 
 def track_bookings(store: TableStore, calendar_feed: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep ``EVENTS`` current by deriving them anew for just the nights that a batch mentions."""
-    month, night = month_start("date"), list(NIGHT_KEY)
+    """Keep ``EVENTS`` current by deriving them anew for the nights that a batch mentions, and storing what differs."""
+    month = month_start("date")
+
+    def stage_events(changes: DataFrame, months: list[str]) -> Snapshot:
+        if not store.has(EVENTS):
+            return store.stage_change(EVENTS, booking_events(changes), month)
+        mentioned = changes.select(*NIGHT_KEY).distinct()
+        revised = booking_events(materialize(changes.unionByName(store.read(CHANGES, months, mentioned)).distinct()))
+        added, withdrawn = changed_rows(store.read(EVENTS, months, mentioned), revised)
+        return store.stage_revision(EVENTS, added, [*NIGHT_KEY, "update_id"], month, withdrawn)
 
     def stage(batch: DataFrame) -> dict[str, Snapshot]:
         changes, measured = materialize_measured(availability_changes(batch), months=F.collect_set(part_name(month)))
-        months, mentioned = measured["months"], changes.select(*night).distinct()
-        earlier = store.read_or_empty(CHANGES, months, like=changes).join(mentioned, night, "left_semi")
-        revised = booking_events(changes.unionByName(earlier).distinct())
-        others = store.read_or_empty(EVENTS, months, like=revised).join(mentioned, night, "left_anti")
         return run_together(
             {
                 CHANGES: lambda: store.stage_change(CHANGES, changes, month),
-                EVENTS: lambda: store.stage_change(EVENTS, revised.unionByName(others), month, replacing=months),
+                EVENTS: lambda: stage_events(changes, measured["months"]),
             }
         )
 

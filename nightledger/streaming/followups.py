@@ -4,18 +4,18 @@ Spark's outer join of two streams needs a watermark, and would drop late rows. I
 new matches are appended, and the row that stands for an unanswered edit is withdrawn when an answer comes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.functions.dates import DAY, month_start, seconds, time_slot
 from nightledger.functions.parsing import parse_price
-from nightledger.operators.joins import lookup_join, pairing_join
+from nightledger.operators.joins import pairing_join
 from nightledger.operators.merge import union_all
 from nightledger.session import run_together
 from nightledger.storage.scratch import materialize
-from nightledger.storage.tables import Snapshot, TableStore, part_name, parts_of
-from nightledger.streaming.runner import Pace, read_feed, start
+from nightledger.storage.tables import Snapshot, TableStore, parts_of
+from nightledger.streaming.runner import Pace, SeenUpdates, read_feed, start
 
 UPDATES = "logged_updates"
 FOLLOWUPS = "edit_followups"
@@ -31,31 +31,27 @@ def track_followups(
         union_all([edits.withColumn("is_edit", F.lit(True)), changes.withColumn("is_edit", F.lit(False))])
         .where(F.col("listing_id").isNotNull())
         .select("is_edit", "update_id", "listing_id", "changed_at", "price")
-        .dropDuplicates(["is_edit", "update_id"])
     )
+    log = SeenUpdates(store, UPDATES, identity=["is_edit", "update_id"])
 
-    def stage(batch: DataFrame) -> dict[str, Snapshot]:
-        in_reach, months = batch.withColumn("is_new", F.lit(True)), []
+    def stage_followups(new: DataFrame) -> Snapshot:
+        in_reach, months = new.withColumn("is_new", F.lit(True)), []
         if store.has(UPDATES):
-            months, listings = _months_in_reach(batch, within), batch.select("listing_id").distinct()
-            logged = lookup_join(store.read(UPDATES, months), listings, ["listing_id"], ["update_id"], "inner")
-            in_reach = in_reach.unionByName(logged.withColumn("is_new", F.lit(False)))
+            months = _months_in_reach(new, within)
+            logged = store.read(UPDATES, months, new.select("listing_id").distinct()).drop("day")
+            in_reach = materialize(in_reach.unionByName(logged.withColumn("is_new", F.lit(False))))
         matches = materialize(_new_matches(in_reach, within))
-        waiting = union_all([store.read_or_empty(FOLLOWUPS, months, like=matches), _edits(batch)])
-        waiting = waiting.join(matches.select("listing_update_id").distinct(), "listing_update_id", "left_anti")
-        return run_together(
-            {
-                UPDATES: lambda: store.stage_change(UPDATES, batch, month_start("changed_at")),
-                FOLLOWUPS: lambda: store.stage_change(FOLLOWUPS, matches.unionByName(waiting), _part(), months),
-            }
-        )
-
-    return start(FOLLOWUPS, updates, store, stage, pace)
+        answered = matches.select("listing_update_id").distinct()
+        unanswered = _edits(new).join(answered, "listing_update_id", "left_anti")
+        withdrawn = store.read_or_empty(FOLLOWUPS, months, answered, like=matches).where(F.isnull("calendar_update_id"))
+        pair, month = ["listing_update_id", "calendar_update_id"], month_start("edited_at")
+        return store.stage_revision(FOLLOWUPS, union_all([matches, unanswered]), pair, month, withdrawn)
 
+    def stage(batch: DataFrame) -> dict[str, Snapshot]:
+        new, logged = log.unseen(batch), ("listing_id", "changed_at", "price")
+        return run_together({UPDATES: lambda: log.stage(new, *logged), FOLLOWUPS: lambda: stage_followups(new)})
 
-def _part() -> Column:
-    """Matches are final and only ever appended. Unanswered edits are kept by month, to be rewritten."""
-    return F.when(F.isnull("calendar_update_id"), part_name(month_start("edited_at"))).otherwise("answered")
+    return start(FOLLOWUPS, updates, store, stage, pace)
 
 
 def _months_in_reach(batch: DataFrame, within: int) -> list[str]:

@@ -6,34 +6,51 @@ from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.model.dimensions import keyed_listings
-from nightledger.sources.tables import SourceTables
+from nightledger.incremental.dimensions import LISTINGS, store_listings
+from nightledger.model.dimensions import keyed_as_stored
+from nightledger.sources.tables import SourceTables, declared_schema
+from nightledger.storage.scratch import materialize
+from nightledger.storage.tables import TableStore, no_rows
 from nightledger.streaming import bookings, followups, loading, monitoring, sessions
 
+Starter = Callable[..., StreamingQuery]
+
 
 @dataclass(frozen=True)
 class FeedJob:
     """A stream and the ``table`` it keeps current.
 
-    ``prepare`` takes the static sources and returns a function that starts the stream, given a ``store``, a ``pace``
-    and a folder for each of its ``feeds``.
+    ``prepare`` takes the static sources and the store, and returns a function that starts the stream, given that
+    ``store``, a ``pace`` and a folder for each of its ``feeds``.
     """
 
     table: str
-    prepare: Callable[[SourceTables], Callable[..., StreamingQuery]]
+    prepare: Callable[[SourceTables, TableStore], Starter]
     feeds: tuple[str, ...] = ("calendar_feed",)
 
 
-FACTS = FeedJob(
-    loading.UPDATE_FACTS, lambda tables: partial(loading.append_update_facts, keyed=keyed_listings(tables.listings))
-)
-HEALTH = FeedJob(monitoring.FEED_HEALTH, lambda tables: partial(monitoring.watch_feed_health, listings=tables.listings))
-OCCUPANCY = FeedJob(
-    monitoring.LIVE_OCCUPANCY, lambda tables: partial(monitoring.watch_occupancy, details=tables.listings_details)
-)
-BOOKINGS = FeedJob(bookings.EVENTS, lambda tables: bookings.track_bookings)
-SESSIONS = FeedJob(sessions.SESSIONS, lambda tables: sessions.track_sessions)
-FOLLOWUPS = FeedJob(followups.FOLLOWUPS, lambda tables: followups.track_followups, ("calendar_feed", "listing_feed"))
+def _facts(tables: SourceTables, store: TableStore) -> Starter:
+    """The keys are those of the stored listing dimension, which is built, without details, if there is none."""
+    if not store.has(LISTINGS):
+        store_listings(store, tables.listings, no_rows(tables.spark, declared_schema("listings_details")))
+    keyed = materialize(keyed_as_stored(tables.listings, store.read(LISTINGS)))
+    return partial(loading.append_update_facts, keyed=keyed)
+
+
+def _health(tables: SourceTables, store: TableStore) -> Starter:
+    return partial(monitoring.watch_feed_health, listings=tables.listings)
+
+
+def _occupancy(tables: SourceTables, store: TableStore) -> Starter:
+    return partial(monitoring.watch_occupancy, details=tables.listings_details)
+
+
+FACTS = FeedJob(loading.UPDATE_FACTS, _facts)
+HEALTH = FeedJob(monitoring.FEED_HEALTH, _health)
+OCCUPANCY = FeedJob(monitoring.LIVE_OCCUPANCY, _occupancy)
+BOOKINGS = FeedJob(bookings.EVENTS, lambda *static: bookings.track_bookings)
+SESSIONS = FeedJob(sessions.SESSIONS, lambda *static: sessions.track_sessions)
+FOLLOWUPS = FeedJob(followups.FOLLOWUPS, lambda *static: followups.track_followups, ("calendar_feed", "listing_feed"))
 
 STREAMS = {
     "facts": FACTS,

@@ -12,11 +12,11 @@ from nightledger.session import run_together
 from nightledger.sources.exports import CsvSource
 from nightledger.storage.files import escape_glob
 from nightledger.storage.tables import Snapshot, TableStore
-from nightledger.streaming.runner import ACCEPT_OLD_FILES, Pace, read_feed, start
+from nightledger.streaming.runner import Pace, SeenUpdates, read_feed, start
 
 CALENDAR_RECORDS = "calendar_records"
 UPDATE_FACTS = "update_facts"
-QUARANTINE = "quarantined_updates"
+QUARANTINE = "update_facts_quarantine"
 
 _UPDATE_FACT_COLUMNS = (
     "update_id", "date", "daily_price", "occupied_flag", "default_price", "listing_id", "latitude", "longitude",
@@ -26,7 +26,7 @@ _UPDATE_FACT_COLUMNS = (
 def load_calendar_files(store: TableStore, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append the typed records of every calendar CSV file that lands in the folder tree, each file once."""
     spark = store.spark
-    watcher = spark.readStream.format("binaryFile").options(**ACCEPT_OLD_FILES, recursiveFileLookup=True)
+    watcher = spark.readStream.format("binaryFile").options(maxFileAge=pace.file_age, recursiveFileLookup=True)
     watcher = watcher.schema("path string, modificationTime timestamp, length bigint, content binary")
     # The stream only tells which files are new. They are read in the batch, where large ones can be split.
     arrivals = watcher.option("maxFilesPerTrigger", pace.files_per_batch).load(folder).select("path")
@@ -51,7 +51,7 @@ def file_ledger(records: DataFrame) -> DataFrame:
 
 def append_update_facts(store: TableStore, calendar_feed: str, keyed: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
     """Append each calendar update once: as a fact row enriched from the ``keyed`` listings, or to the quarantine."""
-    updates = read_feed(store.spark, "calendar_updates", calendar_feed, pace).dropDuplicates(["update_id"])
+    seen = SeenUpdates(store, f"{UPDATE_FACTS}_seen")
     reason = (
         F.when(F.isnull("source_listing_id"), "missing_listing")
         .when(F.isnull("listing_id"), "unknown_listing")
@@ -59,7 +59,8 @@ def append_update_facts(store: TableStore, calendar_feed: str, keyed: DataFrame,
     )
 
     def stage(batch: DataFrame) -> dict[str, Snapshot]:
-        sourced = batch.withColumnRenamed("listing_id", "source_listing_id")
+        updates = seen.unseen(batch)
+        sourced = updates.withColumnRenamed("listing_id", "source_listing_id")
         enriched = lookup_join(sourced, listing_facts(keyed), ["source_listing_id"], ["update_id"])
         judged = enriched.withColumn("reason", reason)
         facts = priced_rows(judged.where(F.isnull("reason"))).withColumn("date", parse_date("date"))
@@ -68,7 +69,8 @@ def append_update_facts(store: TableStore, calendar_feed: str, keyed: DataFrame,
             {
                 UPDATE_FACTS: lambda: store.stage_change(UPDATE_FACTS, facts.select(*_UPDATE_FACT_COLUMNS)),
                 QUARANTINE: lambda: store.stage_change(QUARANTINE, rejected.select(*batch.columns, "reason")),
+                seen.table: lambda: seen.stage(updates),
             }
         )
 
-    return start(UPDATE_FACTS, updates, store, stage, pace)
+    return start(UPDATE_FACTS, read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)

@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.functions.dates import HOUR, month_start, seconds
+from nightledger.functions.dates import HOUR, seconds
 from nightledger.functions.numbers import total
-from nightledger.incremental.nights import NIGHTS, stage_delivery
+from nightledger.incremental.nights import Merge
 from nightledger.model.calendar import clean_calendar
 from nightledger.model.listings import listing_cities, per_listing
 from nightledger.model.measures import summed
 from nightledger.operators.joins import lookup_join
 from nightledger.operators.merge import union_all
+from nightledger.session import run_together
 from nightledger.storage.scratch import materialize
-from nightledger.storage.tables import Snapshot, TableStore, part_name
-from nightledger.streaming.runner import Pace, read_feed, start
+from nightledger.storage.tables import Snapshot, TableStore
+from nightledger.streaming.runner import Pace, SeenUpdates, read_feed, start
 
 FEED_HEALTH = "feed_health"
-LIVE_OCCUPANCY = "live_occupancy"
+LIVE_OCCUPANCY, LIVE_NIGHTS, LIVE_CITIES = "live_occupancy", "live_nights", "live_cities"
 
 
 def watch_feed_health(
     store: TableStore, calendar_feed: str, listings: DataFrame, late_after: int = HOUR, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Count, per day of change, all deliveries and the distinct updates that are late, unknown or unreadable."""
-    feed = read_feed(store.spark, "calendar_updates", calendar_feed, pace)
-    firsts = feed.dropDuplicates(["update_id"]).withColumn("is_update", F.lit(True))
-    sightings = union_all([firsts, feed.select("update_id", "changed_at", F.lit(False).alias("is_update"))])
+    seen = SeenUpdates(store, f"{FEED_HEALTH}_seen")
     known = materialize(per_listing(listings).withColumn("is_known", F.lit(True)))
     is_update = F.col("is_update")
     tests = {
@@ -38,38 +37,55 @@ def watch_feed_health(
         "bad_price": F.col("bad_price"),
     }
 
+    def stage_totals(batch: DataFrame, updates: DataFrame) -> Snapshot:
+        judged = clean_calendar(lookup_join(updates, known, ["listing_id"], ["update_id"]))
+        sightings = union_all([judged.withColumn("is_update", F.lit(True)), batch.select("changed_at")]).fillna(False)
+        days = sightings.groupBy(F.to_date("changed_at").alias("day"))
+        counts = days.agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
+        return store.stage_revision(FEED_HEALTH, _totals(store, FEED_HEALTH, counts, ["day"]), ["day"])
+
     def stage(batch: DataFrame) -> dict[str, Snapshot]:
-        judged = clean_calendar(lookup_join(batch, known, ["listing_id"], ["update_id"]))
-        counts = judged.groupBy(F.to_date("changed_at").alias("day")).agg(
-            *(F.count_if(test).alias(name) for name, test in tests.items())
-        )
-        totals = counts.unionByName(store.read_or_empty(FEED_HEALTH, like=counts)).groupBy("day").agg(*summed(*tests))
-        return {FEED_HEALTH: store.stage(FEED_HEALTH, totals)}
+        new = seen.unseen(batch)
+        return run_together({FEED_HEALTH: lambda: stage_totals(batch, new), seen.table: lambda: seen.stage(new)})
 
-    return start(FEED_HEALTH, sightings, store, stage, pace)
+    return start(FEED_HEALTH, read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)
 
 
 def watch_occupancy(store: TableStore, calendar_feed: str, details: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep every night's latest state, and recount the cities for the months that a batch touches.
+    """Keep every night's latest state, and adjust its city's totals by the difference that each change makes.
 
-    Recounting, rather than adding and taking back, keeps the booked value free of accumulated rounding errors.
+    The ``booked_value`` is kept as a ``decimal_value``, so that adding and taking back leaves no rounding errors, and a
+    ``vast_value`` of the prices that are too large for that. A listing stays in the city that it had at the first run.
     """
-    cities = materialize(listing_cities(details))
-    booked = F.when(F.col("occupied_flag") == 1, F.col("daily_price"))
+    if not store.has(LIVE_CITIES):
+        store.replace(LIVE_CITIES, listing_cities(details))
+    cell, sign, flag = ["city", "date"], F.col("sign"), F.col("occupied_flag")
+    value = sign * flag * F.col("daily_price")
+    decimal = value.try_cast("decimal(28, 12)")
+
+    def stage_totals(merge: Merge) -> Snapshot:
+        steps = merge.signed_states().join(store.read(LIVE_CITIES), "listing_id", "left").groupBy(*cell).agg(
+            F.sum(sign).alias("nights"),
+            F.sum(sign * flag).alias("occupied_nights"),
+            total(decimal).alias("decimal_value"),
+            total(F.when(decimal.isNull(), value)).alias("vast_value"),
+        )
+        booked_value = F.col("decimal_value").cast("double") + F.col("vast_value")
+        totals = _totals(store, LIVE_OCCUPANCY, steps, cell).withColumn("booked_value", booked_value)
+        return store.stage_revision(LIVE_OCCUPANCY, totals, cell)
 
     def stage(batch: DataFrame) -> dict[str, Snapshot]:
-        merged, months = stage_delivery(store, batch)
-        counts = (
-            store.read(merged, months)
-            .join(cities, "listing_id", "left")
-            .groupBy("city", "date")
-            .agg(
-                F.count("*").alias("nights"),
-                F.sum("occupied_flag").alias("occupied_nights"),
-                total(booked).alias("booked_value"),
-            )
+        merge = Merge.of(store, LIVE_NIGHTS, batch)
+        return run_together(
+            {LIVE_NIGHTS: lambda: merge.stage(store, LIVE_NIGHTS), LIVE_OCCUPANCY: lambda: stage_totals(merge)}
         )
-        untouched = store.read_or_empty(LIVE_OCCUPANCY, like=counts).where(~part_name(month_start("date")).isin(months))
-        return {NIGHTS: merged, LIVE_OCCUPANCY: store.stage(LIVE_OCCUPANCY, counts.unionByName(untouched))}
 
     return start(LIVE_OCCUPANCY, read_feed(store.spark, "calendar_updates", calendar_feed, pace), store, stage, pace)
+
+
+def _totals(store: TableStore, table: str, steps: DataFrame, key: list[str]) -> DataFrame:
+    """For just the keys that have a row of steps, the stored totals plus those steps."""
+    stored = store.read_or_empty(table, like=steps).select(*steps.columns)
+    both = union_all([stored, steps.withColumn("is_step", F.lit(True))]).groupBy(*key)
+    totals = both.agg(*summed(*steps.drop(*key).columns), F.bool_or("is_step").alias("is_touched"))
+    return totals.where("is_touched").drop("is_touched")

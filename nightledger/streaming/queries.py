@@ -36,7 +36,7 @@ def stream_daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's occupancy per date after all bookings, cancellations and corrections."""
-    return replay(jobs.OCCUPANCY, SourceTables(spark, data_dir))
+    return replay(jobs.OCCUPANCY, SourceTables(spark, data_dir)).drop("decimal_value", "vast_value")
 
 
 def stream_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from nightledger.operators.sizing import estimated_bytes
 from nightledger.session import run_together
 from nightledger.sources.feeds import deliveries
 from nightledger.sources.tables import SourceTables
@@ -12,10 +11,8 @@ from nightledger.storage.files import escape_glob
 from nightledger.storage.scratch import scratch_path
 from nightledger.storage.tables import TableStore
 from nightledger.streaming.jobs import FeedJob
-from nightledger.streaming.runner import Pace
 
 _RECORDED_IN = {"calendar_feed": "calendar_updates", "listing_feed": "listing_updates"}
-_FEED_BYTES_PER_STATE_PARTITION = 1 << 19
 
 
 def replay(job: FeedJob, tables: SourceTables, delivery_count: int = 2) -> DataFrame:
@@ -24,15 +21,13 @@ def replay(job: FeedJob, tables: SourceTables, delivery_count: int = 2) -> DataF
     The stream is started anew for every delivery and stops when it has caught up, so each run after the first resumes
     from the checkpoint.
     """
-    spark, start = tables.spark, job.prepare(tables)
-    store = TableStore.temporary(spark)
+    spark, store = tables.spark, TableStore.temporary(tables.spark)
+    start = job.prepare(tables, store)
     feeds = {name: getattr(tables, _RECORDED_IN[name]) for name in job.feeds}
     folders = {name: scratch_path(spark, name) for name in feeds}
-    needed = 1 + sum(map(estimated_bytes, feeds.values())) // _FEED_BYTES_PER_STATE_PARTITION
-    pace = Pace(state_partitions=min(max(needed, 2), int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     for delivery in zip(*(deliveries(feed, delivery_count) for feed in feeds.values())):
         writers = {name: rows.write.mode("append") for name, rows in zip(feeds, delivery)}
         run_together({name: partial(writer.parquet, folders[name]) for name, writer in writers.items()})
-        start(store=store, pace=pace, **{name: escape_glob(path) for name, path in folders.items()}).awaitTermination()
+        start(store=store, **{name: escape_glob(path) for name, path in folders.items()}).awaitTermination()
     return store.read(job.table)

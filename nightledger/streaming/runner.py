@@ -1,50 +1,73 @@
 """Reading feeds as streams, and applying each micro-batch to stored tables exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.functions.dates import month_start
 from nightledger.sources.tables import conform, declared_schema
 from nightledger.storage.files import escape_glob
-from nightledger.storage.scratch import scratch_path, scratch_scope
-from nightledger.storage.tables import Snapshot, TableStore
-
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-ACCEPT_OLD_FILES = {"maxFileAge": "36500d"}
-
-# State that is never expired has to live on disk, not on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = threading.Lock()
+from nightledger.storage.scratch import materialize, scratch_path
+from nightledger.storage.tables import Snapshot, TableStore, part_name
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs.
 
-    Without an ``interval``, such as ``"1 minute"``, it catches up with what has arrived and stops. The number of
-    ``state_partitions`` is fixed by the first run, and defaults to the session's shuffle partitions.
+    Without an ``interval``, such as ``"1 minute"``, it catches up with what has arrived and stops. It remembers a
+    file's name for ``file_age``, and ignores a file whose modification time lies further than that before the newest.
+    The age of the rows in a file does not matter.
     """
 
     interval: str | None = None
     bytes_per_batch: int = 1 << 30
     files_per_batch: int = 10_000
-    state_partitions: int | None = None
+    file_age: str = "90d"
+
+
+@dataclass(frozen=True)
+class SeenUpdates:
+    """The ids of the updates that a stream has applied, in a ``table`` that is divided by the month of change.
+
+    Copies are equal in every column, so a batch has to be compared only with the ids of the days that it mentions.
+    """
+
+    store: TableStore
+    table: str
+    identity: Sequence[str] = ("update_id",)
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The batch's updates that have not been applied, once each."""
+        updates = batch.distinct()
+        if self.store.has(self.table):
+            months = F.collect_set(part_name(month_start("changed_at")))
+            months, days = batch.agg(months, F.collect_set(_day_of_change())).first()
+            seen = self.store.read(self.table, months).where(F.col("day").isin(days))
+            updates = updates.join(seen, list(self.identity), "left_anti")
+        return materialize(updates)
+
+    def stage(self, updates: DataFrame, *also: str) -> Snapshot:
+        noted = updates.select(*self.identity, _day_of_change().alias("day"), *also)
+        return self.store.stage_change(self.table, noted, month_start(F.date_from_unix_date("day")))
+
+
+def _day_of_change() -> Column:
+    return F.unix_date(F.to_date("changed_at"))
 
 
 def read_feed(spark: SparkSession, feed: str, folder: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the feed's declared schema."""
-    reader = spark.readStream.schema(declared_schema(feed)).option("maxBytesPerTrigger", pace.bytes_per_batch)
-    return conform(reader.options(**ACCEPT_OLD_FILES).parquet(folder), feed)
+    reader = spark.readStream.options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge=pace.file_age)
+    return conform(reader.schema(declared_schema(feed)).parquet(folder), feed)
+
+
+def last_batch(store: TableStore, name: str) -> int:
+    """The number of the last micro-batch that the named stream has committed; -1 before the first."""
+    return store.mark(f"{name} batch", -1)
 
 
 def start(
@@ -57,39 +80,18 @@ def start(
     """Start, or resume, committing what ``stage_batch`` stages for each micro-batch.
 
     The batch number is committed along with the tables, so a batch that Spark repeats after a crash is not applied
-    twice. The stream's checkpoint lies in the store, which therefore serves only the stream of one ``name``.
+    twice. The stream's checkpoint lies in the store under its ``name``, so a store can serve several streams.
     """
     spark = store.spark
-    if store.mark("stream", name) != name:
-        raise ValueError(f"{store.root} already serves the stream {store.mark('stream')}.")
 
     def apply(batch: DataFrame, number: int) -> None:
-        with scratch_scope(spark):
-            # Landing the batch runs its stateful operators exactly once, which a repeated batch needs as well.
-            landed = scratch_path(spark, "batch")
-            batch.write.parquet(landed)
-            if number > store.mark("batch", -1):
-                staged = stage_batch(spark.read.schema(batch.schema).parquet(escape_glob(landed)))
-                store.commit(staged, stream=name, batch=number)
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_checkpoint")
+        if number > last_batch(store, name):
+            with store.changing(**{f"{name} batch": number}) as staged:
+                # A batch belongs to a copy of the session. Landed, it can meet the stored tables and be read again.
+                landed = scratch_path(spark, "batch")
+                batch.write.parquet(landed)
+                staged |= stage_batch(spark.read.schema(batch.schema).parquet(escape_glob(landed)))
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    partitions = {"spark.sql.shuffle.partitions": str(pace.state_partitions)} if pace.state_partitions else {}
-    with _starting, _settings(spark, _STATE_SETTINGS | partitions):
-        return writer.start()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need to hold only that long."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return writer.start()

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from nightledger.functions.dates import MINUTE, month_start, seconds, time_slot
 from nightledger.functions.parsing import occupied_flag
 from nightledger.model.measures import summed
-from nightledger.storage.tables import Snapshot, TableStore, parts_of
-from nightledger.streaming.runner import Pace, read_feed, start
+from nightledger.operators.merge import changed_rows
+from nightledger.session import run_together
+from nightledger.storage.scratch import materialize
+from nightledger.storage.tables import Snapshot, TableStore, part_name
+from nightledger.streaming.runner import Pace, SeenUpdates, read_feed, start
 
 SESSIONS = "edit_sessions"
 
@@ -24,20 +27,29 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep ``SESSIONS`` current. Only a pause of more than ``pause`` seconds ends a session.
 
-    The table is divided by the month in which a session ends, and months too early for a batch to reach are not read.
+    The table is divided by the month in which a session ends. A batch reads the sessions of its own listings and
+    period, and writes only those that it begins, extends or joins.
     """
     feed = read_feed(store.spark, "calendar_updates", calendar_feed, pace).where(F.col("listing_id").isNotNull())
-    updates = feed.select("update_id", "listing_id", "changed_at", "available").dropDuplicates(["update_id"])
+    seen, month = SeenUpdates(store, f"{SESSIONS}_seen"), month_start("ended_at")
+
+    def stage_sessions(updates: DataFrame) -> Snapshot:
+        periods = _slot_periods(updates, pause)
+        if not store.has(SESSIONS):
+            return store.stage_change(SESSIONS, _join_periods(periods, pause), month)
+        first_month = part_name(month_start(F.min("changed_at") - seconds(pause)))
+        first_month, reach = updates.agg(first_month, (F.max("changed_at") + seconds(pause)).cast("string")).first()
+        months = [name for name in store.parts(SESSIONS) if name >= first_month]
+        near = store.read(SESSIONS, months, updates.select("listing_id").distinct())
+        near = materialize(near.where(F.col("started_at") <= F.lit(reach).cast("timestamp_ntz")))
+        added, absorbed = changed_rows(near, _join_periods(periods.unionByName(near), pause))
+        return store.stage_revision(SESSIONS, added, ["listing_id", "ended_at"], month, absorbed)
 
     def stage(batch: DataFrame) -> dict[str, Snapshot]:
-        stored = store.parts(SESSIONS)
-        reached = parts_of(batch, month_start(F.col("changed_at") - seconds(pause))) if stored else []
-        months = [month for month in stored if reached and month >= reached[0]]
-        periods = _slot_periods(batch, pause)
-        sessions = _join_periods(periods.unionByName(store.read_or_empty(SESSIONS, months, like=periods)), pause)
-        return {SESSIONS: store.stage_change(SESSIONS, sessions, month_start("ended_at"), replacing=months)}
-
-    return start(SESSIONS, updates, store, stage, pace)
+        updates = seen.unseen(batch)
+        return run_together({SESSIONS: lambda: stage_sessions(updates), seen.table: lambda: seen.stage(updates)})
+
+    return start(SESSIONS, feed.select("update_id", "listing_id", "changed_at", "available"), store, stage, pace)
 
 
 def _merged(periods: DataFrame, by: Column | str) -> DataFrame:

@@ -38,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
 
 
@@ -69,6 +71,8 @@ def scenario_runs(request):
     for test in request.session.items:
         if "result" in test.fixturenames:
             needed[test.callspec.params["scenario"]].add(query_name(test))
+    if "TEST_DATA_DIR" not in os.environ:
+        needed.pop("sample", None)
     with multiprocessing.get_context("spawn").Pool(1) as background:
         yield {
             name: background.apply_async(run_scenario, (name, request.getfixturevalue(SCENARIOS[name]), queries))
@@ -77,7 +81,7 @@ def scenario_runs(request):
 
 
 @pytest.fixture
-def result(request, scenario, scenario_runs) -> pa.Table:
+def result(request, scenario, folder, scenario_runs) -> pa.Table:
     """What the query that the test is marked with returns in the scenario."""
     outcome = scenario_runs[scenario].get(timeout=1800)[query_name(request.node)]
     if isinstance(outcome, str):

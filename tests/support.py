@@ -1,6 +1,8 @@
 """Helpers that the tests share: building source rows, running the defining SQL and comparing results."""
 
 import math
+import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -160,3 +162,24 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds how many rows the block's stages have ``read``, ``written`` and ``shuffled``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    tracker, group = spark.sparkContext.statusTracker(), f"measured-{id(moved)}-{time.time()}"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def stored_rows(root: str) -> int:
+    """The rows in all Parquet files below a local folder, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(root.removeprefix("file:")).rglob("*.parquet"))

@@ -113,7 +113,7 @@ def test_the_price_index_solves_its_least_squares_problem(result, folder):
     assert_rows(result, wanted)
 
 
-def test_the_price_index_is_the_same_by_iteration_and_ignores_a_listings_level(spark, monkeypatch):
+def test_the_price_index_ignores_a_listings_level_and_never_returns_unconverged(spark, monkeypatch):
     draw = random.Random(4)
     nights = [(draw.randrange(6), f"2020-0{draw.randint(1, 4)}-{day}", draw.randint(50, 90)) for day in range(10, 29)]
 
@@ -125,5 +125,7 @@ def test_the_price_index_is_the_same_by_iteration_and_ignores_a_listings_level(s
         return source_frame(spark, "calendar", rows)
 
     direct = tuples(price_index.mix_adjusted_index(calendar(1)))
-    monkeypatch.setattr(price_index, "DENSE_MONTHS", 2)
     assert_rows(price_index.mix_adjusted_index(calendar(1000)), direct)
+    monkeypatch.setattr(price_index, "_STEPS_PER_MONTH", 0)
+    with pytest.raises(ArithmeticError):
+        price_index.mix_adjusted_index(calendar(1))

@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from nightledger.errors import SPARK_FAILURES
 from nightledger.plans import ingest
-from nightledger.sources import archive, csv_files, csv_splits
+from nightledger.sources import archive, csv_files, csv_splits, geojson
 from nightledger.sources.csv_files import CsvFiles
-from nightledger.sources.exports import LAYOUTS, Export
+from nightledger.sources.exports import LAYOUTS, OPEN_QUOTE, CsvSource, Export, malformed_values
 from nightledger.sources.tables import SourceTables
 from tests import plain_python as plain
 from tests.messy_sources import BOM
-from tests.support import assert_rows, dicts, on_the_sample, read_source, settings
+from tests.support import assert_rows, dicts, frame, on_the_sample, read_source, settings
 
 BREAKS = ["\n", "\r\n"]
 
@@ -31,7 +32,8 @@ def random_body(draw: random.Random, line_breaks: list[str]) -> str:
 
     header = ",".join(draw.sample(["x", '"y"', "z", f'"un{"".join(line_breaks)}used"'], draw.randint(2, 4)))
     lines = ["", header, *(",".join(field() for _ in range(draw.randint(1, 5))) for _ in range(draw.randrange(25)))]
-    body = "".join(line + draw.choice(["\n", "\r\n", "\n\n"]) for line in lines[draw.randrange(2) :])
+    endings = ["\n", "\r\n", "\n\n"] + ["\r"] * bool(line_breaks)
+    body = "".join(line + draw.choice(endings) for line in lines[draw.randrange(2) :])
     return draw.choice(["", BOM]) + (body if draw.random() < 0.7 else body.rstrip("\r\n"))
 
 
@@ -51,7 +53,7 @@ def test_any_file_reads_the_same_whole_or_in_splits(
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
     monkeypatch.setattr(csv_splits, "LINES_PER_BLOCK", lines_per_block)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        found = CsvFiles.read(spark, str(tmp_path)).select(["x", "y", "z"]).drop("path")
+        found = CsvFiles.read(spark, str(tmp_path)).select(["x", "y", "z"]).drop("path", "open_quote")
         assert_rows(found, [tuple(record.values()) for record in plain.csv_records(files, "any", "xyz")])
 
 
@@ -63,6 +65,32 @@ def test_files_without_a_declared_schema_get_the_narrowest_common_types(spark, t
     assert_rows(table.select("id", "path", "`size m.2`"), [(1, "a,b", 30.0), (2, None, 45.0), (3, "7", 12.5)])
 
 
+def test_repeated_column_names_are_kept_apart_in_each_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,price,price\r1,2,3\r")
+    (tmp_path / "b.csv").write_text("price,price.1,price,id\n5,6,7,4\n")
+    table = CsvFiles.read(spark, str(tmp_path)).to_table()
+    assert_rows(table.select("id", "price", "`price.1`", "`price.2`"), [(1, 2, 3, None), (4, 5, 6, 7)])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0])
+def test_an_open_quote_is_malformed_whole_or_in_splits(spark, tmp_path, monkeypatch, whole_file_bytes):
+    (tmp_path / "details.csv").write_text('id,description\n1,"shut ""twice"""\n2,"open ""\n3,swallowed')
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    typed = CsvSource(spark, "listings_details", str(tmp_path)).typed()
+    assert_rows(typed.select("id", "description"), [(1, 'shut "twice"'), (2, 'open "\n3,swallowed')])
+    assert_rows(malformed_values(typed).select("record_no", "column_name"), [(2, OPEN_QUOTE)])
+    with pytest.raises(SPARK_FAILURES, match="open quote"):
+        CsvFiles.read(spark, str(tmp_path)).to_table().count()
+
+
+def test_a_boundary_file_has_to_be_exactly_one_json_value(spark):
+    collection = '{"type": "FeatureCollection", "features": [{"type": "Feature", "geometry": null}]}'
+    trailers = [" \n", "}", "} junk", ',"x":1', "]", ",1", "," + collection, "],[" + collection, ',{"type":"x"}]']
+    bodies = frame(spark, "number int, body string", enumerate(collection + trailer for trailer in trailers))
+    assert_rows(geojson.features(bodies).select("number"), [(0,)])
+    assert_rows(geojson.unreadable(bodies), zip(range(1, len(trailers))))
+
+
 @pytest.mark.query("calendar_csv_ingest")
 def test_calendar_ingest(result, folder):
     readers = {"listing_id": plain.read_integer, "date": plain.read_date, "price": plain.read_price}

@@ -1,14 +1,21 @@
 """What the incremental jobs promise beyond their final rows: repeatability, and leaving the rest alone."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger import cli
-from nightledger.incremental import dimensions, facts, nights, queries
+from nightledger.errors import LoadFailed
+from nightledger.incremental import change_log, dimensions, facts, nights, queries, star
 from nightledger.incremental.jobs import UPDATES
-from nightledger.sources.feeds import CHANGE_ORDER, deliveries
+from nightledger.model.star import FACT, TABLE_KEYS, StarSchema
+from nightledger.plans.loads import rebuild_with_quarantine
+from nightledger.quality.audits import integrity_report
+from nightledger.sinks.warehouse import Warehouse
+from nightledger.sources.feeds import deliveries
 from nightledger.sources.tables import SourceTables
-from tests.support import assert_rows, expected_table, select, tuples
+from tests.support import assert_rows, expected_table, select, stored_rows, tuples
 
 
 @pytest.fixture
@@ -40,9 +47,9 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(tables, store):
     delivery = tables.calendar_updates.where(F.col("date").isin("2020-01-31", "2022-03-01"))
     touched = ["2020-01-01", "2022-03-01"]
     assert nights.merge_delivery(store, delivery) == touched
-    for name in (nights.NIGHTS, nights.SUMMARY):
-        parts = store.snapshots()[name].parts
-        assert sorted(month for month, folders in parts.items() if folders != before[name].parts.get(month)) == touched
+    merged, summary = store.snapshots()[nights.NIGHTS], store.snapshots()[nights.SUMMARY].parts
+    assert merged.parts == before[nights.NIGHTS].parts and sorted(merged.revisions) == touched
+    assert sorted(month for month in summary if summary[month] != before[nights.SUMMARY].parts.get(month)) == touched
     refreshed = tuples(store.read(nights.SUMMARY))
     nights.merge_delivery(store, delivery)
     assert_rows(store.read(nights.SUMMARY), refreshed)
@@ -53,7 +60,7 @@ def test_listing_updates_merge_the_same_in_pieces_and_again(tables, store, messy
     dimensions.store_listings(store, tables.listings, details)
     for delivery in [*deliveries(tables.listing_updates, 2), tables.listing_updates]:
         dimensions.merge_listing_updates(store, delivery, details)
-    assert_rows(store.read(dimensions.LISTINGS).drop(*CHANGE_ORDER), expected_table(queries.dim_listing_upsert, messy))
+    assert_rows(dimensions.listings_with_status(store), expected_table(queries.dim_listing_upsert, messy))
 
 
 def test_new_dates_are_appended_once_without_rewriting_the_old(tables, store):
@@ -89,14 +96,61 @@ def test_a_purge_removes_what_it_reports_and_a_second_one_nothing(tables, store)
     assert store.snapshots() == purged
 
 
+def refreshed_fact(folder: str) -> list[tuple]:
+    statement = Path(star.__file__).with_name("refreshed_fact.sql").read_text()
+    return [tuple(row.values()) for row in select(folder, statement)]
+
+
+@pytest.mark.query("warehouse_incremental_refresh")
+def test_the_refreshed_fact_matches_its_sql_and_each_date_has_one_key(result, folder):
+    assert_rows(result.drop_columns("date_id"), refreshed_fact(folder))
+    keys = set(tuples(result.select(["date_id", "full_date"])))
+    assert len(keys) == len(dict(keys)) == len({day for _, day in keys})
+
+
+def test_a_small_delivery_writes_only_what_it_changes(tables, store):
+    nights.store_nights(store, tables.calendar)
+    dimensions.store_listings(store, tables.listings, tables.listings_details)
+    before = stored_rows(store.root)
+    changes, edits = (feed.orderBy("update_id").limit(10) for feed in (tables.calendar_updates, tables.listing_updates))
+    nights.merge_delivery(store, changes)
+    dimensions.merge_listing_updates(store, edits, tables.listings_details)
+    assert before > 1000 and 0 < stored_rows(store.root) - before <= 30
+
+
+def test_a_replayed_or_failed_delivery_and_a_second_release_change_no_table(tables, warehouse, monkeypatch):
+    sources, store = tables.star_sources(), warehouse.store
+    rebuild_with_quarantine(sources, warehouse)
+    early, late = zip(deliveries(tables.listing_updates, 2), deliveries(tables.calendar_updates, 2))
+    star.apply_feeds(store, sources, *early)
+    assert not star.replay_quarantine(store, sources.listings, queries.DATE_FORMATS).where("reason IS NULL").isEmpty()
+    names = [*TABLE_KEYS, star.REJECTED_CALENDAR, star.REJECTED_CHANGES, star.REJECTED_EDITS]
+    published = {name: tuples(warehouse.table(name)) for name in names}
+
+    star.apply_feeds(store, sources, *early)
+    assert star.replay_quarantine(store, sources.listings, queries.DATE_FORMATS).where("reason IS NULL").isEmpty()
+    monkeypatch.setattr(star, "_stage_locations", lambda *_: store.snapshots()[star.LOCATIONS])
+    with pytest.raises(LoadFailed, match="dim_location"):
+        star.apply_feeds(store, sources, *late)
+    for name, rows in published.items():
+        assert_rows(warehouse.table(name), rows)
+
+
+def test_a_compaction_frees_its_storage_and_a_second_one_changes_nothing(tables, store):
+    appended = sum(change_log.append_delivery(store, rows) for rows in deliveries(tables.calendar_updates, 2))
+    before, after = change_log.compact_log(store, retention_days=1)
+    assert before == appended > after == stored_rows(store.root)
+    assert change_log.compact_log(store, retention_days=1) == (after, after)
+
+
 def test_all_updates_can_share_one_store_from_the_command_line(spark, messy, store):
-    for job in UPDATES:
+    for job in (job for job in UPDATES if job != "warehouse"):
         assert cli.main(["update", job, f"--tables={messy}", f"--root={store.root}"]) == 0
     former_orphans = store.read(facts.FACTS, [facts.ORPHANS, facts.REPAIRED])
     stored = {
         queries.nights_upsert: store.read(nights.NIGHTS),
         queries.monthly_summary_refresh: store.read(nights.SUMMARY),
-        queries.dim_listing_upsert: store.read(dimensions.LISTINGS),
+        queries.dim_listing_upsert: dimensions.listings_with_status(store),
         queries.dim_date_append: store.read(dimensions.DATES),
         queries.fact_late_listing_repair: former_orphans,
     }
@@ -104,3 +158,28 @@ def test_all_updates_can_share_one_store_from_the_command_line(spark, messy, sto
         wanted = expected_table(query, messy)
         columns = [name for name in wanted.column_names if name in rows.columns]
         assert_rows(rows.select(*columns), wanted.select(columns))
+
+
+def test_every_job_maintains_a_rebuilt_warehouse_and_its_catalog(spark, messy, tmp_path):
+    warehouse = Warehouse(spark, "maintained", str(tmp_path / "host's data"))
+    target = "--database=maintained", f"--root={warehouse.store.root}"
+    assert cli.main(["rebuild", f"--tables={messy}", *target]) == 0
+    keys = set(tuples(dimensions.stored_keys(warehouse.table(dimensions.LISTINGS))))
+    for command in [*(["update", job] for job in UPDATES), ["release", "--date-format=dd/MM/yyyy"]]:
+        assert cli.main([*command, f"--tables={messy}", *target]) == 0
+    assert keys < set(tuples(dimensions.stored_keys(warehouse.table(dimensions.LISTINGS))))
+    assert_rows(integrity_report(StarSchema.read(warehouse.table)).where("violations > 0"), [])
+
+    attached = Warehouse(spark, "attached_later", warehouse.store.root)
+    attached.attach()
+    for name in warehouse.store.snapshots():
+        stored = tuples(warehouse.store.read(name))
+        assert_rows(warehouse.table(name), stored)
+        assert_rows(attached.table(name), stored)
+
+    fact = tuples(warehouse.table(FACT))
+    warehouse.store.compact(FACT)
+    assert spark.catalog.getTable(f"maintained.{FACT}").tableType == "EXTERNAL"
+    assert_rows(warehouse.table(FACT), fact)
+    assert cli.main(["rebuild", f"--tables={messy}", *target]) == 0
+    assert not spark.catalog.tableExists(f"maintained.{star.LISTING_STATES}")

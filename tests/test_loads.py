@@ -11,7 +11,7 @@ from nightledger import cli
 from nightledger.errors import SPARK_FAILURES, CheckFailed, MalformedSource
 from nightledger.model import queries as model_queries
 from nightledger.model.star import FACT, TABLE_KEYS, build_star
-from nightledger.plans import loads, queries
+from nightledger.plans import acceptance, loads, queries
 from nightledger.quality import audits, checks
 from nightledger.quality.quarantine import screen
 from nightledger.sinks.warehouse import Warehouse
@@ -132,6 +132,7 @@ def test_a_failed_check_is_named_with_its_keys_and_nothing_is_published(
         ("calendar", "10,2019-02-03,t,12d", "12d"),
         ("listings", "60,,,,north,4.9,1", "north"),
         ("listings_details", "ten", "ten"),
+        ("neighbourhoods", 'East,"never shut\nWest,swallowed', "open quote"),
     ],
 )
 def test_a_malformed_value_stops_the_load(warehouse, tmp_path, source, line, text):
@@ -144,7 +145,8 @@ def test_a_file_without_a_required_column_is_loaded_with_a_warning(warehouse, tm
     locations = write_export(tmp_path / "export")
     (tmp_path / "export" / "calendar").write_text("listing_id,date,available\n10,2019-03-01,t\n")
     loads.load_from_files(locations, warehouse)
-    assert "Files lack required columns" in caplog.text and "'column_name': 'price'" in caplog.text
+    assert "'column_name': 'price'" in caplog.text
+    assert_rows(loads.audit_store(warehouse).read(loads.LACKING_COLUMNS).drop("path"), [("calendar", "price")])
     assert_rows(warehouse.table(FACT), [(None, 0, 80.0, 2, 52.35, 4.87, 1)])
 
 
@@ -293,15 +295,67 @@ def test_the_fact_load_counts_each_malformed_value_once(spark, tmp_path, caplog)
 
 
 def test_the_command_line_loads_an_export_and_refuses_a_bad_one(spark, tmp_path, capsys):
-    def load(locations: ExportLocations) -> int:
+    def load(locations: ExportLocations, *options: str) -> int:
         paths = [f"--{field.name.replace('_', '-')}={getattr(locations, field.name)}" for field in fields(locations)]
-        return cli.main(["load", "--database=from_command_line", f"--root={tmp_path / 'it s here'}", *paths])
+        return cli.main(["load", "--database=from_command_line", f"--root={tmp_path / 'it s here'}", *paths, *options])
 
     assert load(write_export(tmp_path / "good")) == 0
     assert json.loads(capsys.readouterr().out) == ROW_COUNTS
     assert load(write_export(tmp_path / "bad", calendar="10,soon,t,5")) == 1
     assert_rows(spark.table(f"from_command_line.{FACT}"), LOADED[FACT])
 
+    timed = write_export(tmp_path / "timed", calendar="10,2021-01-01 23:59:59,t,5")
+    assert load(timed, "--date-format=yyyy-MM-dd HH:mm:ss") == 0
+    assert_rows(spark.table(f"from_command_line.{FACT}"), [*LOADED[FACT], (5.0, 0, 80.0, 2, 52.35, 4.87, 6)])
+
+
+def test_each_export_gets_its_own_verdict(spark, tmp_path):
+    sizes, unknown = tuple(ROW_COUNTS.values()), (None,) * 4
+    cases = {
+        "sound": ({}, "accepted", sizes),
+        "old line ends": ({"calendar": EXPORT["calendar"].replace("\n", "\r")}, "accepted", sizes),
+        "unused repeat": ({"listings": EXPORT["listings"] + "60,,,,1,1,\n60,,,,1,2,"}, "accepted", (6, 6, 6, 7)),
+        "no lookup": ({"neighbourhoods": None, "calendar": '"'}, "missing_file", unknown),
+        "open": ({"listings_details": EXPORT["listings_details"] + '"', "calendar": ""}, "open_quote", unknown),
+        "empty file": ({"calendar": "", "listings": EXPORT["listings"] + "x"}, "missing_column", unknown),
+        "bad date": ({"calendar": EXPORT["calendar"] + "10,soon"}, "malformed_value", unknown),
+        "no id": ({"listings": EXPORT["listings"] + ",Nameless"}, "listing_ids", (6, 5, 6, 7)),
+        "no place": ({"listings": EXPORT["listings"] + "60,,,,1"}, "location_pairs", (6, 5, 6, 7)),
+        "orphan": ({"calendar": EXPORT["calendar"] + "60,"}, "fact_coordinates", (5, 4, 7, 8)),
+        "repeat": ({"listings": EXPORT["listings"] + "10,,,,1,1"}, "fact_row_count", (5, 5, 6, 9)),
+    }
+    files = [{"folder": "stray", "file_name": "notes.csv", "body": "a"}] + [
+        {"folder": folder, "file_name": f"{source}.csv", "body": body}
+        for folder, (changes, *_) in cases.items()
+        for source, body in (EXPORT | changes).items()
+        if body is not None
+    ]
+    tables = write_sources(tmp_path, export_files=[{"file_id": n, **file} for n, file in enumerate(files)])
+    wanted = [(folder, verdict, *counts) for folder, (_, verdict, counts) in cases.items()]
+    assert_rows(queries.export_acceptance(spark, tables), [*wanted, ("stray", "missing_file", *unknown)])
+
+
+@pytest.mark.query("export_acceptance")
+@pytest.mark.parametrize("scenario", ["sample", "empty"])
+def test_accepted_exports_would_give_a_fact_row_for_every_record(result, folder):
+    files, verdicts = read_source(folder, "export_files"), dicts(result)
+    assert sorted(row["folder"] for row in verdicts) == sorted({file["folder"] for file in files})
+    for row in (row for row in verdicts if row["verdict"] == "accepted"):
+        own = [file for file in files if file["folder"] == row["folder"]]
+        assert row["fact_rows"] == len(plain.csv_records(own, "calendar", []))
+
+
+def test_the_command_line_loads_only_the_accepted_exports_of_an_inbox(spark, warehouse, tmp_path):
+    for name, further in {"good [1] 100% a+b é": "", "orphan": "77,2019-06-01,t,5"}.items():
+        (tmp_path / name).mkdir()
+        for source in LAYOUTS:
+            (tmp_path / name / f"{source}.csv").write_text(EXPORT[source] + further * (source == "calendar"))
+    target = f"--database={warehouse.database}", f"--root={warehouse.store.root}"
+    assert cli.main(["intake", str(tmp_path), *target]) == 0
+    assert_rows(warehouse.table(FACT), LOADED[FACT])
+    problems = loads.audit_store(warehouse).read(acceptance.PROBLEMS)
+    assert_rows(problems, [("orphan", "fact_coordinates", '{"id":77,"nights":1}')])
+
 
 def test_the_command_line_lists_and_runs_queries(spark, messy, tmp_path, capsys):
     assert cli.main(["list"]) == 0

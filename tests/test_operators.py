@@ -6,16 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.operators import joins, sizing
+from nightledger.model.listings import merge_details
+from nightledger.operators import joins, selection, sizing
 from nightledger.operators.components import connected_components
 from nightledger.operators.dedup import first_known_values, first_per_key, last_per_key
-from nightledger.operators.merge import upsert
+from nightledger.operators.merge import changed_rows, newer_changes
 from nightledger.operators.numbering import with_row_number
 from nightledger.operators.quantiles import exact_quantiles
+from nightledger.operators.selection import Selection
 from nightledger.operators.sequences import Timeline, as_of_join
 from nightledger.operators.similarity import closest_text
+from nightledger.storage.scratch import materialize
 from tests.plain_python import edit_distance, lowest_connected
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, settings, source_frame, tuples
 
 REPEATS = [(1, 5, "late", 1.0), (1, 2, None, 2.0), (1, 3, "", None), (None, 9, "b", 3.0), (None, 4, "a", None)]
 
@@ -60,6 +63,24 @@ def test_splitting_heavy_keys_on_either_side_changes_no_result(spark, as_if_larg
     assert_rows(joins.lookup_join(*sides, ["key"], ["a"], how, nulls_match).select("a", "key", "b"), wanted)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_key_that_is_heavy_only_in_its_pairs_is_spread_over_the_tasks(spark, threshold):
+    rows = [{"id": number if number < 3000 else None} for number in range(6000)]
+    listings, details = (materialize(source_frame(spark, source, rows)) for source in ("listings", "listings_details"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        sizes = [size for _, size in tuples(merge_details(listings, details).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3000**2 + 3000 and max(sizes) < sum(sizes) / 4
+
+
+def test_a_selection_sieves_out_most_rows_and_is_exact_when_crowded(spark, monkeypatch):
+    rows = spark.range(200_000)
+    few = Selection.of(rows.where(F.col("id") % 100 == 0), "id")
+    assert 2000 <= few.sieve(rows).count() < 10_000
+    assert_rows(few.fetch(rows), [(number,) for number in range(0, 200_000, 100)])
+    monkeypatch.setattr(selection, "MOST_PAGES", 1)
+    assert_rows(Selection.of(rows.where(F.col("id") > 2), "id").exclude(rows), [(0,), (1,), (2,)])
+
+
 def test_keys_beyond_the_heavy_list_are_still_joined(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "HEAVY_KEY_LIMIT", 2)
     rows = spark.range(100).withColumn("key", F.col("id") % 10)
@@ -110,8 +131,10 @@ def test_only_newer_changes_replace_stored_rows(spark):
     columns = "key int, version int, value string"
     stored = frame(spark, columns, [(1, None, "loaded"), (2, 5, "newer"), (3, 5, "same"), (4, None, "untouched")])
     changes = frame(spark, columns, [(1, 1, None), (2, 4, "late"), (3, 5, "same"), (5, 1, "new")])
-    wanted = [(1, 1, None), (2, 5, "newer"), (3, 5, "same"), (4, None, "untouched"), (5, 1, "new")]
-    assert_rows(upsert(stored, changes, ["key"], ["version"]), wanted)
+    newer = newer_changes(stored, changes, ["key"], ["version"])
+    assert_rows(newer.withColumn("before", F.col("before.value")), [(1, 1, None, "loaded"), (5, 1, "new", None)])
+    added, gone = changed_rows(stored, changes)
+    assert {key for key, *_ in tuples(added)} == {1, 2, 5} and {key for key, *_ in tuples(gone)} == {1, 2, 4}
 
 
 def test_exact_quantiles_equal_numpy(spark):

@@ -1,16 +1,19 @@
 """Properties of the physical plans that matter only at sizes no test can reach."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.catalogue import all_queries
 from nightledger.model import calendar
 from nightledger.model.star import build_star
 from nightledger.operators import joins, sizing
 from nightledger.reports import queries
 from nightledger.sources.tables import SourceTables
-from tests.support import NO_BROADCAST, final_plan, settings, tuples, write_sources
+from nightledger.storage.scratch import materialize
+from tests.support import NO_BROADCAST, final_plan, rows_moved, settings, tuples, write_sources
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -22,8 +25,7 @@ def shuffle_keys(plan: str) -> list[str]:
 )
 def test_per_listing_windows_shuffle_the_calendar_once(spark, messy, query):
     plan = final_plan(query(spark, messy))
-    # One shuffle carries the counts that find flooding listings, the other the rows.
-    assert shuffle_keys(plan).count("listing_id") <= 2
+    assert shuffle_keys(plan).count("listing_id") == 1
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
@@ -50,6 +52,28 @@ def test_the_fact_shuffles_the_calendar_once_at_most(spark, messy, monkeypatch):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(
+    "name, read, written, shuffled",
+    [
+        ("fact_daily_revenue", 3, 1, 1),
+        ("star_schema", 2, 0, 1),
+        ("warehouse_rebuild_with_quarantine", 5, 1, 1),
+        ("check_fact_coordinates", 4, 1, 1),
+        ("quarantine_summary", 1, 0, 0),
+    ],
+)
+def test_passes_over_the_calendar_without_broadcasts(spark, tmp_path, monkeypatch, name, read, written, shuffled):
+    """The figures include reading the stored result once."""
+    nights = [{"listing_id": n % 20, "date": f"2020-01-{n % 19 + 10}", "price": "$5"} for n in range(40_000)]
+    listings = [{"id": n, "latitude": 1.0, "longitude": float(n)} for n in range(20)]
+    folder = write_sources(tmp_path, calendar=[*nights, {"listing_id": 77, "price": "?"}], listings=listings)
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 1)
+    with settings(spark, NO_BROADCAST), rows_moved(spark) as moved:
+        all_queries()[name](spark, folder).write.format("noop").mode("overwrite").save()
+    passes = {kind: round(rows / len(nights)) for kind, rows in moved.items()}
+    assert passes == {"read": read, "written": written, "shuffled": shuffled}
+
+
 def test_dates_are_parsed_once_even_though_they_are_filtered(spark, messy):
     rows = calendar.with_real_date(SourceTables(spark, messy).calendar).where(F.year("date") == 2020)
     assert final_plan(rows).count("as date") == 1
@@ -65,5 +89,6 @@ def test_the_flat_view_spreads_exact_copies_of_a_fact_row(spark, tmp_path, as_if
     copies = [{"listing_id": 1, "date": "2020-01-01"}] * 4000
     folder = write_sources(tmp_path, calendar=copies, listings=[{"id": 1}])
     star = build_star(SourceTables(spark, folder).star_sources())
+    star = replace(star, fact_daily_revenue=materialize(star.fact_daily_revenue))
     sizes = [size for _, size in tuples(star.flat_view().groupBy(F.spark_partition_id()).agg(F.count("ListingID_BK")))]
     assert sum(sizes) == 4000 and max(sizes) < 1200

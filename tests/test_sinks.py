@@ -7,11 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger import cli
 from nightledger.errors import SPARK_FAILURES, LoadFailed
+from nightledger.model.queries import fact_daily_revenue
+from nightledger.model.star import FACT, build_star
 from nightledger.sinks import csv_export
 from nightledger.sinks.database import SETTINGS_PREFIX, Database, private_database
 from nightledger.sinks.warehouse import Warehouse
-from tests.support import assert_rows, frame, select
+from nightledger.sources.tables import SourceTables
+from tests.support import assert_rows, expected_table, frame, select
 
 
 def doomed(spark):
@@ -43,6 +47,17 @@ def test_a_catalog_that_has_forgotten_the_tables_finds_them_again(spark, tmp_pat
     assert spark.table("after_restart.t").count() == 3
 
 
+def test_added_revised_and_emptied_tables_are_listed_under_any_root(spark, tmp_path):
+    warehouse = Warehouse(spark, "odd_root", str(tmp_path / "host's [data] 100%"))
+    store, rows = warehouse.store, frame(spark, "key int, value string", [(1, "a"), (2, "b")])
+    store.replace("t", rows)
+    store.commit({"t": store.stage_change("t", rows)})
+    store.commit({"t": store.stage_revision("t", rows.where("key = 1").withColumn("value", F.lit("c")), ["key"])})
+    assert_rows(warehouse.table("t"), [(1, "c"), (2, "b"), (2, "b")])
+    store.replace("t", rows.limit(0), part=F.col("key"))
+    assert warehouse.table("t").isEmpty() and warehouse.table("t").dtypes == rows.dtypes
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     warehouse.attach()
     spark.range(2).write.saveAsTable(f"{warehouse.database}.theirs")
@@ -55,19 +70,33 @@ def test_any_text_survives_an_export(spark, tmp_path):
     letters = ["a", " ", ",", '"', "\n", "\r", "\\", "\t", "🌿", "#", "NA", "\0"]
     texts = [None, *("".join(chars) for size in range(4) for chars in itertools.product(letters, repeat=size))]
     rows = frame(spark, "id int, middle string, last string", [(n, text, text) for n, text in enumerate(texts)])
-    read_back = csv_export.read_export(spark, csv_export.write_export(rows, str(tmp_path)), rows.schema)
+    read_back = csv_export.read_export(spark, csv_export.write_export(rows, str(tmp_path / "export")), rows.schema)
     assert_rows(read_back, [(n, text or None, text or None) for n, text in enumerate(texts)])
 
 
 def test_an_export_has_the_plain_form_and_replaces_only_when_complete(spark, tmp_path):
-    folder = str(tmp_path)
-    csv_export.write_export(spark.range(5), folder)
+    folder = tmp_path / "export"
+    csv_export.write_export(spark.range(5), str(folder))
     rows = frame(spark, "id int, a string, b string, c string", [(1, ' say "hi", ', None, " x\\y ")])
-    csv_export.write_export(rows.coalesce(1), folder)
+    csv_export.write_export(rows.coalesce(1), str(folder))
     with pytest.raises(SPARK_FAILURES):
-        csv_export.write_export(doomed(spark), folder)
-    assert csv_export.current_export(spark, folder).endswith("export-000002")
-    assert [file.read_text() for file in tmp_path.glob("export-000002/*.csv")] == ['1," say ""hi"", ",, x\\y \n']
+        csv_export.write_export(doomed(spark), str(folder))
+    assert [file.read_text() for file in folder.rglob("*.csv")] == ['1," say ""hi"", ",, x\\y \n']
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_superseded", "export"]
+    assert sum(len(file.read_text().split()) for file in tmp_path.glob("_superseded/*/*.csv")) == 5
+
+
+def test_an_export_refuses_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export")
+    with pytest.raises(FileExistsError):
+        csv_export.write_export(spark.range(1), str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_the_built_fact_survives_a_bulk_load_through_csv(spark, messy, warehouse, tmp_path):
+    fact = build_star(SourceTables(spark, messy).star_sources()).fact_daily_revenue
+    csv_export.bulk_load(warehouse, FACT, csv_export.write_export(fact, str(tmp_path / "fact")), fact.schema)
+    assert_rows(warehouse.table(FACT), expected_table(fact_daily_revenue, messy))
 
 
 @pytest.mark.query("listing_csv_export")
@@ -163,3 +192,16 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     database = Database.from_settings(session)
     assert database.url.endswith("/stays") and database.options == {"user": "loader", "password": "made-up"}
     assert "made-up" not in repr(database)
+
+
+@pytest.mark.parametrize("batch_size", ["batch_size", "batchsize"])
+def test_sizes_come_from_the_settings_and_the_command_line_overrides_them(spark, monkeypatch, batch_size):
+    session = spark.newSession()
+    # A made-up address; nothing connects to it.
+    for key, value in {"url": "jdbc:postgresql://db.invalid/stays", batch_size: "7", "connections": "3"}.items():
+        session.conf.set(SETTINGS_PREFIX + key, value)
+    database = Database.from_settings(session)
+    assert (database.batch_size, database.connections, database.options) == (7, 3, {})
+    monkeypatch.setattr(cli, "build_session", lambda: session)
+    options = cli._parser().parse_args(["refresh", "--tables=t", "--root=r", "--connections=40"])
+    assert cli._database(options) == replace(database, connections=40)

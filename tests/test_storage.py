@@ -5,12 +5,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.errors import SPARK_FAILURES
+from nightledger.errors import SPARK_FAILURES, StaleCommit
 from nightledger.session import run_together
-from nightledger.storage import scratch
+from nightledger.storage import scratch, tables
 from nightledger.storage.files import Folder
 from nightledger.storage.tables import TableStore
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stored_rows
 
 
 def local_files(rows) -> list[Path]:
@@ -86,3 +86,51 @@ def test_an_existing_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.write_new_text("log/1.json", "andra")
     assert folder.read_text("log/1.json") == "första"
+
+
+def test_a_second_writers_stale_change_is_refused(spark, store):
+    store.replace("t", spark.range(1))
+    other = TableStore(spark, store.root)
+    first, second = store.stage_change("t", spark.range(1, 2)), other.stage_change("t", spark.range(2, 3))
+    store.commit({"t": first})
+    with pytest.raises(StaleCommit):
+        other.commit({"t": second})
+    with pytest.raises(StaleCommit), other.changing() as staged:
+        doubled = other.read("t").select((F.col("id") * 2).alias("id"))
+        store.commit({"t": store.stage_change("t", spark.range(5, 6))})
+        staged["t"] = other.stage("t", doubled)
+    other.replace("unrelated", spark.range(1))
+    assert_rows(store.read("t"), [(0,), (1,), (5,)])
+
+
+def test_revisions_replace_and_remove_keys_until_they_are_folded_in(spark, store):
+    columns, part = "part string, key int, value int", F.col("part")
+    loaded = [("a", 1, 0), ("a", 1, 0), ("a", 2, 0), ("b", None, 0), ("c", 4, 0)]
+    store.replace("t", frame(spark, columns, loaded), part)
+    untouched = store.read("t", ["c"]).inputFiles()
+    steps = [([("a", 1, 1), ("b", None, 1), ("d", 5, 1)], [("a", 2)]), ([("a", 2, 2), ("a", 2, 2)], [("d", 5)])]
+    for rows, removed in steps:
+        revision = store.stage_revision("t", frame(spark, columns, rows), ["key"], part, frame(spark, columns, removed))
+        store.commit({"t": revision})
+    wanted = [("a", 1, 1), ("a", 2, 2), ("a", 2, 2), ("b", None, 1), ("c", 4, 0)]
+    assert_rows(store.read("t"), wanted)
+    assert_rows(store.read("t", ["a"], matching=frame(spark, "key int", [(1,)])), wanted[:1])
+    store.compact("t")
+    assert not store.snapshots()["t"].revisions and store.read("t", ["c"]).inputFiles() == untouched
+    assert_rows(store.read("t"), wanted)
+
+
+def test_many_changes_leave_few_folders_and_only_own_ones_are_freed(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 2)
+    TableStore(spark, store.root).replace("revised", spark.range(3).withColumn("value", F.lit(-1)))
+    for number in range(5):
+        with store.changing() as staged:
+            row = spark.range(number % 2, number % 2 + 1).withColumn("value", F.lit(number))
+            staged["appended"] = store.stage_change("appended", row)
+            staged["revised"] = store.stage_revision("revised", row, ["id"])
+    snapshots = store.snapshots()
+    assert len(snapshots["appended"].parts["all"]) <= 2 and len(snapshots["revised"].revisions["all"]) <= 2
+    assert_rows(store.read("revised"), [(0, 4), (1, 3), (2, -1)])
+    store.compact("revised")
+    assert len(store.free_own_folders()) == 1 and stored_rows(store.root) == 5 + 3 + 3
+    assert_rows(store.read("appended"), [(number % 2, number) for number in range(5)])

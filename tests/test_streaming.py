@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,16 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightledger import cli
+from nightledger.incremental import dimensions
 from nightledger.sources.exports import LAYOUTS
 from nightledger.sources.tables import SourceTables
 from nightledger.storage.tables import TableStore
 from nightledger.streaming import bookings, loading, queries, sessions
 from nightledger.streaming.jobs import STREAMS
-from nightledger.streaming.runner import Pace
+from nightledger.streaming.runner import Pace, last_batch
 from tests import plain_python as plain
-from tests.support import assert_rows, expected_table, read_source
+from tests.support import arrow_source, assert_rows, expected_table, read_source, stored_rows, write_sources
 
-ONE_FILE_AT_A_TIME = Pace(bytes_per_batch=1, files_per_batch=1, state_partitions=2)
+ONE_FILE_AT_A_TIME = Pace(bytes_per_batch=1, files_per_batch=1)
 
 QUERIES = {
     "facts": queries.stream_calendar_to_fact,
@@ -35,7 +37,7 @@ class CrashingStore(TableStore):
 
     def commit(self, snapshots, **marks):
         super().commit(snapshots, **marks)
-        if marks["batch"] == 1:
+        if 1 in marks.values():
             raise InterruptedError("made-up crash")
 
 
@@ -55,15 +57,15 @@ def test_random_arrival_and_a_crash_do_not_change_the_result(spark, messy, store
     feeds = {"calendar_feed": scatter(f"{messy}/calendar_updates.parquet", tmp_path / "calendar", 3)}
     if "listing_feed" in STREAMS[name].feeds:
         feeds["listing_feed"] = scatter(f"{messy}/listing_updates.parquet", tmp_path / "listings", 2)
-    job = partial(STREAMS[name].prepare(SourceTables(spark, messy)), pace=ONE_FILE_AT_A_TIME, **feeds)
+    job = partial(STREAMS[name].prepare(SourceTables(spark, messy), store), pace=ONE_FILE_AT_A_TIME, **feeds)
 
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         job(store=CrashingStore(spark, store.root)).awaitTermination()
-    assert store.mark("batch") == 1 and not store.read(table).isEmpty()
+    assert last_batch(store, table) == 1 and not store.read(table).isEmpty()
     job(store=store).awaitTermination()
 
     wanted = expected_table(query, messy)
-    assert store.mark("batch") == 2
+    assert last_batch(store, table) == 2
     assert_rows(store.read(table).select(*wanted.column_names), wanted)
     if table == loading.UPDATE_FACTS:
         everything = store.read(table).select("update_id").union(store.read(loading.QUARANTINE).select("update_id"))
@@ -109,9 +111,34 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, store, tmp_path):
     assert spark.conf.getAll == before
 
 
-def test_the_command_line_runs_a_stream_and_a_store_refuses_a_second_one(spark, messy, store, tmp_path):
-    feed = scatter(f"{messy}/calendar_updates.parquet", tmp_path / "feed", 1)
-    assert cli.main(["stream", "bookings", f"--tables={messy}", f"--root={store.root}", f"--calendar-feed={feed}"]) == 0
+def test_the_command_line_runs_several_streams_on_one_store_and_uses_its_keys(spark, messy, store, tmp_path):
+    feed, tables = scatter(f"{messy}/calendar_updates.parquet", tmp_path / "feed", 1), SourceTables(spark, messy)
+    dimensions.store_listings(store, tables.listings.where("id = 12"), tables.listings_details)
+    for job in ("bookings", "facts"):
+        assert cli.main(["stream", job, f"--tables={messy}", f"--root={store.root}", f"--calendar-feed={feed}"]) == 0
     assert_rows(store.read(bookings.EVENTS), expected_table(queries.stream_booking_changes, messy))
-    with pytest.raises(ValueError, match="already serves"):
-        sessions.track_sessions(store, feed)
+    assert_rows(store.read(loading.UPDATE_FACTS).select("listing_id").distinct(), [(1,)])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_small_late_batch_writes_few_rows_and_no_operator_keeps_state(spark, store, tmp_path, name):
+    def deliver(numbers: range, minutes_apart: int) -> None:
+        moments = {n: datetime(2020, 1, 1) + timedelta(minutes=(n - numbers[0]) * minutes_apart) for n in numbers}
+        rows = [
+            {"update_id": n, "id": n % 30, "listing_id": n % 30, "changed_at": moment, "received_at": moment}
+            | {"date": str(date(2020, 3, 1) + timedelta(n % 59 * 2 + n // 3000)), "available": "ft"[n % 7 > 3]}
+            for n, moment in moments.items()
+        ]
+        for feed, folder in feeds.items():
+            folder.mkdir(exist_ok=True)
+            pq.write_table(arrow_source(feed.replace("feed", "updates"), rows), folder / f"{numbers[0]}.parquet")
+        stream = start(store=store, **{feed: str(folder) for feed, folder in feeds.items()})
+        stream.awaitTermination()
+        assert not stream.lastProgress.stateOperators
+
+    tables = SourceTables(spark, write_sources(tmp_path / "static", listings=[{"id": n} for n in range(30)]))
+    start, feeds = STREAMS[name].prepare(tables, store), {feed: tmp_path / feed for feed in STREAMS[name].feeds}
+    deliver(range(2000), minutes_apart=60)
+    before = stored_rows(store.root)
+    deliver(range(3000, 3010), minutes_apart=61)
+    assert before > 1500 and 0 < stored_rows(store.root) - before <= 60
