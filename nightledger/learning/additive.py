@@ -1,43 +1,53 @@
-"""A regression in which every trait of a row adds its own effect.
+"""A regression in which every trait of a row adds its own effect, fitted by Spark ML's ridge regression.
 
-It is fitted by Spark ML's ridge regression and applied as a plain column expression.
+Trait values are hashed, so every value gets an effect and the model's size is fixed however many there are. Each takes
+two places, which keeps two values apart even if they collide in one.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.literals import map_literal
 from nightledger.storage.scratch import materialize_measured
 
-# The normal equations grow with the square of this. Rarer values get no effect of their own.
-MOST_TRAIT_VALUES = 1000
+PLACES = 1 << 17
+_PLACES_PER_VALUE = 2
 _NO_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    intercept: float
-    effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
-    slopes: Mapping[str, float] = field(default_factory=dict)
+    """Without anything ``fitted``, the model estimates its ``mean`` for every row."""
 
-    def prediction(self) -> Column:
-        """The estimate for rows with the model's columns. Unseen values and null numbers add nothing."""
-        terms = [map_literal(effects, "double")[_as_text(trait)] for trait, effects in self.effects.items()]
-        terms += [F.col(number) * slope for number, slope in self.slopes.items()]
-        return sum(map(F.zeroifnull, terms), F.lit(self.intercept))
+    mean: float
+    traits: Sequence[str] = ()
+    numbers: Sequence[str] = ()
+    fitted: LinearRegressionModel | None = None
+
+    def with_estimate(self, rows: DataFrame) -> DataFrame:
+        """Add the ``estimate`` to rows with the model's columns. Unseen values and null numbers add nothing."""
+        if self.fitted is None:
+            return rows.withColumn("estimate", F.lit(self.mean))
+        encoded = _encode(rows, self.traits, self.numbers, self.fitted.numFeatures)
+        return self.fitted.transform(encoded).select(*rows.columns, "estimate")
 
 
 def fit_additive(
-    rows: DataFrame, label: Column | str, traits: Sequence[str], numbers: Sequence[str], caution: float
+    rows: DataFrame,
+    label: Column | str,
+    traits: Sequence[str],
+    numbers: Sequence[str],
+    caution: float,
+    places: int = PLACES,
 ) -> AdditiveModel | None:
     """Fit ``label`` on categorical ``traits`` and on ``numbers``; None if there are no rows.
 
     An effect is shrunk as if ``caution`` more rows had shown no effect at all. Rows that are alike are averaged first.
+    There should be more ``places`` than trait values.
     """
     y, weight = F.col("label"), F.col("weight")
     cells, sums = materialize_measured(
@@ -45,6 +55,7 @@ def fit_additive(
         weight=F.sum(weight),
         labels=F.sum(weight * y),
         squares=F.sum(weight * y * y),
+        weight_squares=F.sum(weight**2),
     )
     if not sums["rows"]:
         return None
@@ -53,28 +64,18 @@ def fit_additive(
     if variance < _NO_VARIANCE:
         return AdditiveModel(mean)
 
-    encoded, tokens = _encode(cells.fillna(0.0, list(numbers)), traits, numbers)
-    # Spark divides the penalty by the label's deviation, and averages the loss over the weights.
-    ridge = caution * variance**0.5 / sums["weight"]
-    fitted = LinearRegression(solver="normal", weightCol="weight", regParam=ridge, standardization=False).fit(encoded)
-
-    coefficients = fitted.coefficients.toArray().tolist()
-    effects = {trait: {} for trait in traits}
-    for token, coefficient in zip(tokens, coefficients):
-        trait, _, value = token.partition(" ")
-        effects[trait][value] = coefficient
-    return AdditiveModel(fitted.intercept, effects, dict(zip(numbers, coefficients[len(tokens) :])))
-
-
-def _as_text(trait: str) -> Column:
-    """A trait's value as text. Null is a value too, and differs from any text."""
-    return F.coalesce(F.concat(F.lit("="), F.col(trait).cast("string")), F.lit("?"))
-
-
-def _encode(cells: DataFrame, traits: Sequence[str], numbers: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The cells with ``features``: one place for each of the returned "trait value" tokens, then the numbers."""
-    tagged = cells.withColumn("tokens", F.array(*(F.concat(F.lit(f"{trait} "), _as_text(trait)) for trait in traits)))
-    usage = tagged.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.sum("weight").alias("weight"))
-    tokens = [row.token for row in usage.orderBy(F.desc("weight"), "token").take(MOST_TRAIT_VALUES)]
-    encoded = CountVectorizerModel.from_vocabulary(tokens, "tokens", "present").transform(tagged)
-    return VectorAssembler(inputCols=["present", *numbers], outputCol="features").transform(encoded), tokens
+    # Spark divides the penalty by the label's sample deviation, and averages the loss over the weights.
+    deviation = (variance / (1 - sums["weight_squares"] / sums["weight"] ** 2)) ** 0.5
+    ridge = _PLACES_PER_VALUE * caution * deviation / sums["weight"]
+    regression = LinearRegression(solver="l-bfgs", regParam=ridge, standardization=False, tol=1e-8)
+    fitted = regression.setWeightCol("weight").setPredictionCol("estimate").fit(_encode(cells, traits, numbers, places))
+    return AdditiveModel(mean, traits, numbers, fitted)
+
+
+def _encode(rows: DataFrame, traits: Sequence[str], numbers: Sequence[str], places: int) -> DataFrame:
+    # Null is a value too, and differs from any text.
+    values = {trait: F.coalesce(F.concat(F.lit("="), F.col(trait).cast("string")), F.lit("?")) for trait in traits}
+    values |= {number: F.col(number).cast("double") for number in numbers}
+    copies = {f"_{name}_{copy}": value for name, value in values.items() for copy in range(_PLACES_PER_VALUE)}
+    hasher = FeatureHasher(numFeatures=places, inputCols=list(copies), outputCol="features")
+    return hasher.transform(rows.withColumns(copies))

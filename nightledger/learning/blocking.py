@@ -1,9 +1,12 @@
 """Telling nights that a host blocked from nights that guests booked.
 
-No source says which is which, so the evidence is how nights are closed. A *spell* is a stretch of occupied nights that
-one edit closed, or that the calendar delivered as occupied. Booked spells end at the rate at which stays end, slowed
-down in a busy listing by stays that follow each other without a gap. Blocked spells end at a much slower rate of
-their own. That rate, and the share of blocked spells, are fitted to all spells by expectation maximization.
+The calendar does not say which is which, so the evidence is how nights are closed. A *spell* is a stretch of occupied
+nights that one edit closed, or that the calendar delivered as occupied. Booked spells end at the rate at which stays
+end, slowed down in a busy listing by stays that follow each other without a gap. Blocked spells end at a much slower
+rate of their own. That rate, and the share of blocked spells, are fitted to all spells by expectation maximization.
+
+Where some hosts report what became of their nights, each kind of spell gets the share of blocked nights that they
+report for it, and the model's own figure only stands in where reports are few.
 """
 
 import logging
@@ -16,9 +19,10 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import MINUTE, seconds
 from nightledger.functions.numbers import clip
-from nightledger.model.calendar import NIGHT_KEY, current_nights
+from nightledger.model.calendar import NIGHT_KEY, current_nights, with_real_date
 from nightledger.model.listings import per_listing
-from nightledger.storage.scratch import materialize_measured
+from nightledger.operators.dedup import first_per_key
+from nightledger.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +31,13 @@ LONGEST_STAY = 28
 TYPICAL_STAY = 4.0
 # Blocks last at least this long on average; without a floor the fit could explain ordinary stays as blocks.
 SHORTEST_MEAN_BLOCK = 30.0
-# The chance that a whole run of fewer nights than the listing's minimum stay is blocked; hosts do make exceptions.
+# Without reports: the chance that a whole run of fewer nights than the listing's minimum stay is blocked.
 BELOW_MINIMUM_BLOCKED = 0.8
+# The model's own figure for a kind of spell counts as this many reported nights.
+MODEL_WEIGHT = 50
 # Neighbouring nights that changed within this many seconds were closed by the same edit.
 ONE_EDIT = 30 * MINUTE
 
-_LONGEST_FITTED = 1000
 _FITTING_STEPS = 200
 
 
@@ -53,29 +58,57 @@ class Blocks:
         return as_block - as_stays
 
 
-def blocked_nights(calendar: DataFrame, updates: DataFrame, listings: DataFrame) -> DataFrame:
+def blocked_nights(
+    calendar: DataFrame,
+    updates: DataFrame,
+    listings: DataFrame,
+    reports: DataFrame | None = None,
+    below_minimum_blocked: float = BELOW_MINIMUM_BLOCKED,
+) -> DataFrame:
     """Every occupied night with its ``blocked_probability``, a ``verdict`` and the revenue to expect from it."""
     states = current_nights(calendar, updates).join(per_listing(listings, "price", "minimum_nights"), "listing_id")
     spells = _occupied_spells(states)
     blocks = _fit_blocks(spells)
     log.info("%.1f%% of occupied spells seem to be blocks, of %.0f nights each", 100 * blocks.share, 1 / blocks.ending)
 
-    length, probability = F.col("spell_nights"), F.col("blocked_probability")
+    length, probability, too_short = F.col("spell_nights"), F.col("blocked_probability"), F.col("too_short")
     by_length = 1 / (1 + F.exp(-blocks.log_odds(length, F.col("ended"), F.col("booked_ending"), F.log)))
-    too_short = F.col("between_free_nights") & (length < F.col("minimum_nights"))
-    judged = spells.withColumn("blocked_probability", F.greatest(by_length, F.when(too_short, BELOW_MINIMUM_BLOCKED)))
-    return judged.select("*", F.inline("nights")).select(
+    below_minimum = F.col("between_free_nights") & (length < F.col("minimum_nights"))
+    judged = (
+        spells.withColumn("too_short", below_minimum.eqNullSafe(True))
+        .withColumn("blocked_probability", F.greatest(by_length, F.when(too_short, below_minimum_blocked)))
+        .select("*", F.inline("nights"))
+        .drop("nights")
+    )
+    if reports is not None:
+        judged = _corrected(materialize(judged), reports)
+    reason = F.when(too_short, "below_minimum_stay").when(by_length > 0.5, "too_long_for_stays")
+    return judged.select(
         *NIGHT_KEY,
         "spell_start",
         "spell_nights",
         "blocked_probability",
         F.when(probability > 0.5, "blocked").otherwise("booked").alias("verdict"),
-        F.when(too_short, "below_minimum_stay").when(probability > 0.5, "too_long_for_stays").alias("reason"),
+        F.when(probability > 0.5, reason.otherwise("like_reported_blocks")).alias("reason"),
         "rate",
         (F.col("rate") * (1 - probability)).alias("expected_revenue"),
     )
 
 
+def _corrected(judged: DataFrame, reports: DataFrame) -> DataFrame:
+    """Blend each night's probability with the reported share of blocked nights in spells of its kind."""
+    known = with_real_date(reports.where(F.col("outcome").isin("booked", "blocked")))
+    outcomes = first_per_key(known.withColumn("outcome", F.col("outcome") == "blocked"), NIGHT_KEY, ["row_no"])
+    probability = F.col("blocked_probability")
+    kind = F.struct("too_short", "one_edit", F.floor(F.log2("spell_nights")), F.round(4 * probability))
+    sorted_nights = judged.withColumn("kind", kind)
+    tallies = sorted_nights.join(outcomes, list(NIGHT_KEY)).groupBy("kind")
+    # Lengths have under 22 binary digits, so there are only a few hundred kinds.
+    tallies = F.broadcast(tallies.agg(F.count("*").alias("reported"), F.count_if("outcome").alias("blocked")))
+    blended = (F.zeroifnull("blocked") + MODEL_WEIGHT * probability) / (F.zeroifnull("reported") + MODEL_WEIGHT)
+    return sorted_nights.join(tallies, "kind", "left").withColumn("blocked_probability", blended)
+
+
 def _spells(states: DataFrame) -> DataFrame:
     """Free and occupied spells. An occupied one lists its ``nights``, of which there are no more than dates."""
     by_day = Window.partitionBy("listing_id").orderBy("date")
@@ -128,7 +161,7 @@ def _occupied_spells(states: DataFrame) -> DataFrame:
 
 def _fit_blocks(spells: DataFrame) -> Blocks:
     """Expectation maximization on a histogram of the spells. The first guess counts as one observed block."""
-    kinds = spells.groupBy(F.least("spell_nights", F.lit(_LONGEST_FITTED)), "ended", "booked_ending").count()
+    kinds = spells.groupBy("spell_nights", "ended", "booked_ending").count()
     length, ended, booked_ending, count = np.array(sorted(kinds.collect()), dtype=float).reshape(-1, 4).T
     fit = guess = Blocks()
     for _ in range(_FITTING_STEPS):

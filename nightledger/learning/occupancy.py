@@ -37,6 +37,6 @@ def night_probabilities(calendar: DataFrame, listings: DataFrame, details: DataF
     flags = materialize(nights(calendar).select(*NIGHT_KEY, "occupied_flag").join(homes, "listing_id"))
     rows = with_demand_traits(flags).withColumn("held_out", held_out)
     model = fit_demand(rows.where(~F.col("held_out")), ["price_gap"])
-    return rows.withColumn("estimate", model.prediction()).select(
+    return model.with_estimate(rows).select(
         *NIGHT_KEY, "occupied_flag", "held_out", as_probability("estimate").alias("probability")
     )

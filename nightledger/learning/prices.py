@@ -31,11 +31,12 @@ def expected_default_prices(listings: DataFrame, details: DataFrame, held_out: C
         {"seen": F.when(~held_out, F.col("log_price")), "size": F.log(F.col("accommodates") / TYPICAL_GUESTS)}
     )
     homes, seen = materialize_measured(homes, mean=F.avg("seen"), reach=OUTLIER_DEVIATIONS * F.stddev_pop("seen"))
-    estimate = F.lit(None).cast("double")
+    estimated = homes.withColumn("estimate", F.lit(None).cast("double"))
     if seen["mean"] is not None:
         label = clip(F.col("seen"), seen["mean"] - seen["reach"], seen["mean"] + seen["reach"])
-        estimate = fit_additive(homes.dropna(subset="seen"), label, PRICE_TRAITS, ["size"], PRICE_CAUTION).prediction()
-    return homes.withColumn("estimate", estimate).select(
+        model = fit_additive(homes.dropna(subset="seen"), label, PRICE_TRAITS, ["size"], PRICE_CAUTION)
+        estimated = model.with_estimate(homes)
+    return estimated.select(
         "listing_id", "price", held_out.alias("held_out"), _as_price("estimate").alias("predicted_price")
     )
 

@@ -8,12 +8,14 @@ the price, the *sensitivity* s. Price times chance peaks where the chance is 1 -
 import logging
 import math
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import clip, log_price
 from nightledger.learning.features import listing_traits, map_cell, with_demand_traits, with_price_gap
-from nightledger.learning.occupancy import as_probability, fit_demand
+from nightledger.learning.occupancy import LEAST_CHANCE, as_probability, fit_demand
 from nightledger.model.calendar import NIGHT_KEY, current_nights
 from nightledger.operators.joins import lookup_join
 from nightledger.storage.scratch import materialize_measured
@@ -31,29 +33,42 @@ PACE_CAUTION, RECORD_CAUTION = 20, 60
 
 
 def recommended_prices(
-    calendar: DataFrame, updates: DataFrame, listings: DataFrame, details: DataFrame, max_change: float = 0.25
+    calendar: DataFrame,
+    updates: DataFrame,
+    listings: DataFrame,
+    details: DataFrame,
+    sensitivity: float | None = None,
+    max_change: float | None = None,
 ) -> DataFrame:
-    """For each free night: the best price within ``max_change`` of its current one, and what that should earn.
+    """For each free night: the price that should earn the most under the ``sensitivity``, and what that is.
+
+    Calendars cannot show the sensitivity, since dearer listings are also better in ways that they do not record; it
+    takes ``measured_sensitivity``. Without one, that is assumed under which the market's average night is priced right.
+    With ``max_change``, no price moves by more than that share, and ``limited`` marks the ones that would have.
 
     The current price is the first plausible one of the night's own, the listing's default and its competitors'.
     Without any, there is no recommendation.
     """
+    if sensitivity is not None and sensitivity <= 1:
+        raise ValueError("With a sensitivity of 1 or less, a higher price always earns more.")
     offers, market = materialize_measured(_offers(calendar, updates, listings, details), full=F.avg("occupied_flag"))
     rows = with_demand_traits(_with_pace(offers))
     model = fit_demand(rows, ["price_gap", "booking_pace"])
-    sensitivity = price_sensitivity(model.slopes.get("price_gap", 0.0), market["full"] or 0.0)
-    log.info("Booking odds are taken to fall with the power %.2f of the price", sensitivity)
+    is_assumed = sensitivity is None
+    if is_assumed:
+        sensitivity = 1 / (1 - min(max(market["full"] or 0.0, LEAST_CHANCE), 1 - LEAST_CHANCE))
 
     listing, surprise = Window.partitionBy("listing_id"), F.col("occupied_flag") - F.col("estimate")
     own_record = F.sum(surprise).over(listing) / (F.count("*").over(listing) + RECORD_CAUTION)
     chance, factor, current_price = F.col("current_probability"), F.col("factor"), F.col("current_price")
+    best = best_price_factor(chance, sensitivity)
     expected_revenue = current_price * factor * F.col("booking_probability")
     return (
-        rows.withColumn("estimate", model.prediction())
+        model.with_estimate(rows)
         .withColumn("estimate", F.col("estimate") + own_record)
         .where(F.col("occupied_flag") == 0)
         .withColumn("current_probability", as_probability("estimate"))
-        .withColumn("factor", best_price_factor(chance, sensitivity, max_change))
+        .withColumn("factor", best if max_change is None else clip(best, 1 - max_change, 1 + max_change))
         .withColumn("booking_probability", chance_at(chance, factor, sensitivity))
         .select(
             *NIGHT_KEY,
@@ -65,19 +80,29 @@ def recommended_prices(
             "booking_probability",
             expected_revenue.alias("expected_revenue"),
             (expected_revenue - current_price * chance).alias("expected_gain"),
+            F.lit(float(sensitivity)).alias("sensitivity"),
+            F.lit(is_assumed).alias("sensitivity_is_assumed"),
+            (factor != best).alias("limited"),
         )
     )
 
 
-def price_sensitivity(observed_slope: float, occupancy: float) -> float:
-    """The power with which booking odds fall as the price rises.
+def measured_sensitivity(trials: DataFrame) -> float | None:
+    """The power with which booking odds fall as the price rises, from nights that were offered at a price drawn by lot.
 
-    Dearer listings are also better in ways that the sources do not show, so the slope observed across listings is too
-    flat, and would advise everyone to charge more. The sensitivity is therefore at least the one under which the
-    market's average night is priced right.
+    It is minus the slope of a logistic regression on the logarithm of the price factor, and None unless the trials show
+    a price that earns the most.
     """
-    occupancy = min(max(occupancy, 0.1), 0.9)
-    return max(-observed_slope / (occupancy * (1 - occupancy)), 1 / (1 - occupancy))
+    step = F.round(log_price("offered_price") - log_price("usual_price"), 3).alias("step")
+    cells = trials.groupBy(step, F.col("booked").cast("double").alias("label")).count().dropna()
+    kinds = {name: F.max(name) > F.min(name) for name in ("step", "label")}
+    cells, varies = materialize_measured(cells.orderBy("step", "label"), **kinds)
+    if not (varies["step"] and varies["label"]):
+        return None
+    fitted = LogisticRegression(weightCol="count").fit(cells.withColumn("features", array_to_vector(F.array("step"))))
+    sensitivity = -float(fitted.coefficients[0])
+    log.info("In the price trials, booking odds fall with the power %.2f of the price", sensitivity)
+    return sensitivity if sensitivity > 1 else None
 
 
 def chance_at(chance: Column, factor: Column, sensitivity: float) -> Column:
@@ -85,8 +110,8 @@ def chance_at(chance: Column, factor: Column, sensitivity: float) -> Column:
     return chance / (chance + (1 - chance) * F.pow(factor, sensitivity))
 
 
-def best_price_factor(chance: Column, sensitivity: float, max_change: float) -> Column:
-    return clip(F.pow(chance / (1 - chance) / (sensitivity - 1), 1 / sensitivity), 1 - max_change, 1 + max_change)
+def best_price_factor(chance: Column, sensitivity: float) -> Column:
+    return F.pow(chance / (1 - chance) / (sensitivity - 1), 1 / sensitivity)
 
 
 def _offers(calendar: DataFrame, updates: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:

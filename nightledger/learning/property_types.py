@@ -1,22 +1,23 @@
-"""Property types predicted from what hosts write."""
+"""Property types predicted from what hosts write.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+The model is naive Bayes, kept as a distributed table of what each word says for each type that uses it. It therefore
+covers all types and all words, however many there are.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.literals import array_literal
 from nightledger.model.listings import per_listing
+from nightledger.operators.joins import lookup_join
 from nightledger.operators.sizing import spread
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import materialize, materialize_measured
 
 TEXTS = ("name", "description")
 SIZES = ("accommodates", "bedrooms")
-# These bound the size of the model, not the text that it reads.
-MOST_TYPES = 200
-MOST_WORDS = 5000
 # The log-likelihood ratio that a word must reach for some type; chance gets there about once in a few thousand words.
 LEAST_SURPRISE = 6
+# The weight of a word's share among all listings in the estimate of its share within a type.
+SMOOTHING = 0.02
 
 
 def predicted_types(details: DataFrame, held_out: Column) -> DataFrame:
@@ -28,18 +29,18 @@ def predicted_types(details: DataFrame, held_out: Column) -> DataFrame:
         .drop(*TEXTS, *SIZES)
     )
     known = rows.where(~F.col("held_out") & F.isnotnull("property_type"))
-    counts = dict(known.groupBy("property_type").count().orderBy(F.desc("count"), "property_type").take(MOST_TYPES))
-    types = array_literal(list(counts), "string")
-    labelled = known.withColumn("label", F.array_position(types, F.col("property_type")).cast("int") - 1)
-    training = labelled.where(F.col("label") >= 0)
+    types = known.groupBy("property_type").agg(F.count("*").alias("listings"))
+    commonest = F.min_by("property_type", F.struct(-F.col("listings"), "property_type"))
+    types, overall = materialize_measured(types, listings=F.sum("listings"), commonest=commonest)
 
+    words = rows.select("listing_id", F.explode("words").alias("word"))
+    votes = lookup_join(words, _evidence(known, types, overall["listings"] or 1), ["word"], ["listing_id"], "inner")
+    scores = votes.groupBy("listing_id", "property_type").agg((F.sum("gain") + F.max("base")).alias("score"))
+    best = F.min_by("property_type", F.struct(-F.round("score", 9), "property_type")).alias("best")
     # Without any telling word, the commonest type is the best guess.
-    chosen = F.lit(0)
-    if vocabulary := _telling_words(training, list(counts.values())):
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-        model = NaiveBayes(modelType="bernoulli", smoothing=0.1).fit(encoder.transform(training))
-        rows, chosen = model.transform(encoder.transform(rows)), F.col("prediction").cast("int")
-    return rows.select("listing_id", "property_type", "held_out", F.get(types, chosen).alias("predicted_type"))
+    predicted = F.coalesce("best", F.lit(overall["commonest"])).alias("predicted_type")
+    chosen = rows.join(scores.groupBy("listing_id").agg(best), "listing_id", "left")
+    return chosen.select("listing_id", "property_type", "held_out", predicted)
 
 
 def _words(column: str) -> Column:
@@ -49,21 +50,25 @@ def _words(column: str) -> Column:
     return F.array_distinct(marked)
 
 
-def _telling_words(training: DataFrame, type_sizes: list[int]) -> list[str]:
-    """The words that some type uses far more often than chance allows. The many others would only add noise."""
-    shares = array_literal([size / sum(type_sizes) for size in type_sizes], "double")
+def _evidence(known: DataFrame, types: DataFrame, all_listings: int) -> DataFrame:
+    """For each telling word and each type that uses it, the word's ``gain`` in log odds and the type's ``base``.
 
-    def surprise(entry: Column) -> Column:
-        seen, expected = entry["count"], F.col("uses") * F.get(shares, entry["label"])
-        return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
+    A word is telling if some type uses it far more often than chance allows; the many others would only add noise.
+    Gains are measured against a type that never uses the word, so such pairs need no row. The base is the log odds of
+    a listing that has none of the telling words.
+    """
+    uses = known.select("property_type", F.explode("words").alias("word")).groupBy("property_type", "word").count()
+    word, seen = Window.partitionBy("word"), F.col("count")
+    uses = lookup_join(materialize(uses), types, ["property_type"], ["word"], "inner")
+    uses = uses.withColumn("overall", F.sum(seen).over(word) / all_listings)
 
-    telling = (
-        training.select("label", F.explode("words").alias("word"))
-        .groupBy("word", "label")
-        .count()
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("label", "count")).alias("by_type"), F.sum("count").alias("uses"))
-        .select("word", F.array_max(F.transform("by_type", surprise)).alias("surprise"))
-        .where(F.col("surprise") > LEAST_SURPRISE)
-    )
-    return [row.word for row in telling.orderBy(F.desc("surprise"), "word").take(MOST_WORDS)]
+    expected = F.col("overall") * F.col("listings")
+    surprise = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
+    telling = uses.withColumn("surprise", F.max(surprise).over(word)).where(F.col("surprise") > LEAST_SURPRISE)
+
+    unused = SMOOTHING * F.col("overall")
+    share = unused + (1 - SMOOTHING) * seen / (F.col("listings") + 1)
+    absence = F.log((1 - share) / (1 - unused))
+    telling = materialize(telling.withColumns({"absence": absence, "gain": F.log(share / unused) - absence}))
+    bases = telling.groupBy("property_type").agg((F.log(F.max("listings")) + F.sum("absence")).alias("base"))
+    return lookup_join(telling.select("word", "property_type", "gain"), bases, ["property_type"], ["word"], "inner")

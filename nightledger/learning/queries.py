@@ -48,14 +48,25 @@ def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_night_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each occupied night was more likely booked by a guest or blocked by its host."""
+    """Whether each occupied night was more likely booked by a guest or blocked by its host.
+
+    If the folder has hosts' reports, those of the listings that are not held out correct the estimates.
+    """
     tables = SourceTables(spark, data_dir)
-    return blocking.blocked_nights(tables.calendar, tables.calendar_updates, tables.listings)
+    reports = tables.night_outcomes.where(~is_held_out("listing_id", 5)) if tables.has("night_outcomes") else None
+    return blocking.blocked_nights(tables.calendar, tables.calendar_updates, tables.listings, reports)
+
 
+def price_recommendation(
+    spark: SparkSession, data_dir: str, sensitivity: float | None = None, max_change: float | None = None
+) -> DataFrame:
+    """The price that should earn the most for each free night.
 
-def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price that should earn the most for each free night."""
+    Unless it is given, the price sensitivity is measured from the folder's price trials, if it has any.
+    """
     tables = SourceTables(spark, data_dir)
+    if sensitivity is None and tables.has("price_trials"):
+        sensitivity = pricing.measured_sensitivity(tables.price_trials)
     return pricing.recommended_prices(
-        tables.calendar, tables.calendar_updates, tables.listings, tables.listings_details
+        tables.calendar, tables.calendar_updates, tables.listings, tables.listings_details, sensitivity, max_change
     )

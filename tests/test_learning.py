@@ -1,5 +1,6 @@
 """The models, judged on held-out rows of the sample and on made-up data whose truth is known."""
 
+import itertools
 import math
 import random
 import statistics
@@ -21,6 +22,7 @@ from tests.support import (
     dicts,
     frame,
     on_the_sample,
+    read_source,
     select,
     settings,
     tuples,
@@ -54,7 +56,27 @@ def test_an_additive_model_recovers_effects_and_shrinks_them_by_its_caution(spar
     training = frame(spark, "kind string, x double, y double", rows)
     model = fit_additive(training, F.col("y"), ["kind"], ["x"], caution=10)
     cases = frame(spark, "kind string, x double", [("a b", 0.0), (None, None), ("unseen", 3.0)])
-    assert [value for (value,) in tuples(cases.select(model.prediction()))] == pytest.approx([0.5, -0.5, 4.0])
+    assert [value for *_, value in tuples(model.with_estimate(cases))] == pytest.approx([0.5, -0.5, 4.0])
+
+
+def test_every_one_of_thousands_of_districts_gets_its_price_level(spark, tmp_path):
+    draw, ids = random.Random(1), range(6000 * 25)
+    levels = [draw.lognormvariate(4.5, 0.5) for _ in range(6000)]
+    listings = [{"id": n, "price": levels[n // 25] * draw.lognormvariate(0, 0.1)} for n in ids]
+    details = [{"id": n, "city": "Portville", "neighbourhood_cleansed": f"district {n // 25}"} for n in ids]
+    folder = write_sources(tmp_path, listings=listings, listings_details=details)
+    rows = dicts(queries.default_price_model(spark, folder))
+    median, tested = statistics.median(row["price"] for row in rows), priced(rows, "price", held_out=True)
+    by_median = log_error(tested, "price", lambda row: median)
+    assert log_error(tested, "price", lambda row: row["predicted_price"]) <= 0.45 * by_median
+
+
+def test_hundreds_of_types_and_thousands_of_telling_words_all_count(spark, tmp_path):
+    # Each made-up word belongs to one type, and is all that its five listings say.
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqrst", repeat=3)][:6500]
+    details = [{"id": n, "property_type": f"type {n // 5 % 260}", "name": words[n // 5]} for n in range(5 * len(words))]
+    rows = dicts(queries.property_type_imputation(spark, write_sources(tmp_path, listings_details=details)))
+    assert len(rows) == len(details) and all(row["predicted_type"] == row["property_type"] for row in rows)
 
 
 @pytest.mark.query("default_price_model")
@@ -259,6 +281,35 @@ def test_planted_blocks_are_told_from_stays(spark, tmp_path):
     assert sum(row["expected_revenue"] for row in rows) == pytest.approx(100 * (len(rows) - len(blocked)), rel=0.1)
 
 
+@pytest.mark.parametrize("blocked_share, reporting", [(0.85, False), (0.3, True)])
+def test_runs_below_the_minimum_stay_are_judged_by_rule_or_by_reports(spark, tmp_path, blocked_share, reporting):
+    draw, calendar, truth = random.Random(7), [], {}
+    for listing_id, week in itertools.product(range(50), range(40)):
+        length = draw.choice([1, 2, 4, 5, 5])
+        outcome = "blocked" if length < 4 and draw.random() < blocked_share else "booked"
+        for weekday, day in enumerate(date(2020, 1, 1) + timedelta(7 * week + n) for n in range(7)):
+            calendar.append({"listing_id": listing_id, "date": str(day), "available": "tf"[0 < weekday <= length]})
+            truth[listing_id, day] = outcome
+    reports = [{"listing_id": key, "date": str(day), "outcome": outcome} for (key, day), outcome in truth.items()]
+    listings = [{"id": n, "minimum_nights": 4} for n in range(50)]
+    folder = write_sources(tmp_path, calendar=calendar, listings=listings, night_outcomes=reports * reporting)
+
+    rows = [row for row in dicts(queries.blocked_night_detection(spark, folder)) if row["listing_id"] % 5 == 0]
+    assert statistics.fmean(row["verdict"] == truth[row["listing_id"], row["date"]] for row in rows) > 0.9
+    short = [row["blocked_probability"] for row in rows if row["spell_nights"] < 4]
+    assert statistics.fmean(short) == pytest.approx(blocked_share, abs=0.1)
+
+
+@pytest.mark.query("blocked_night_detection")
+@on_the_sample
+def test_blocked_nights_of_held_out_listings_are_found_better_than_by_the_overall_share(result, folder):
+    reported = {(row["listing_id"], row["date"]): row["outcome"] for row in read_source(folder, "night_outcomes")}
+    outcomes = [(row, reported.get((row["listing_id"], str(row["date"])))) for row in dicts(result)]
+    tested = [(row, outcome) for row, outcome in outcomes if row["listing_id"] % 5 == 0]
+    chances, blocked = np.array([(row["blocked_probability"], it == "blocked") for row, it in tested if it]).T
+    assert np.mean((chances - blocked) ** 2) < np.var(blocked)
+
+
 def test_every_occupied_night_gets_one_verdict(spark, messy):
     found = queries.blocked_night_detection(spark, messy)
     wanted = keys(messy, f"{CURRENT_NIGHTS} WHERE occupied_flag = 1")
@@ -269,16 +320,34 @@ def test_every_occupied_night_gets_one_verdict(spark, messy):
     assert Counter(row["reason"] for row in rows)["below_minimum_stay"]
 
 
-def test_the_best_price_factor_beats_every_other_in_range(spark):
+def test_the_best_price_factor_beats_every_other(spark):
     chance = F.col("chance")
-    best = pricing.best_price_factor(chance, 2.5, 0.25)
-    rivals = [F.lit(factor / 100) for factor in range(75, 126, 5)]
+    best = pricing.best_price_factor(chance, 2.5)
+    rivals = [F.lit(factor / 100) for factor in range(10, 500, 15)]
     earnings = [factor * pricing.chance_at(chance, factor, 2.5) for factor in (best, *rivals)]
     chances = frame(spark, "chance double", zip(np.linspace(0.02, 0.98, 25).tolist()))
     for own, *others in tuples(chances.select(*earnings)):
         assert own >= max(others) - 1e-12
 
 
+def test_price_trials_reveal_a_planted_optimum_and_limits_are_the_callers_choice(spark, tmp_path):
+    # Nine in ten nights are taken at the usual price, and the odds fall with its third power.
+    draw, best_factor = random.Random(2), (9 / (3 - 1)) ** (1 / 3)
+    days = [str(date(2020, 1, 1) + timedelta(n)) for n in range(360)]
+    nights = itertools.product(range(30), days)
+    calendar = [{"listing_id": n, "date": day, "available": "ft"[draw.random() < 0.1]} for n, day in nights]
+    factors = [draw.uniform(0.4, 2.5) for _ in range(20_000)]
+    trials = [{"usual_price": 100, "offered_price": 100 * x, "booked": draw.random() < 9 / (9 + x**3)} for x in factors]
+    listings = [{"id": n, "price": 100.0} for n in range(30)]
+    folder = write_sources(tmp_path, calendar=calendar, listings=listings, price_trials=trials)
+
+    rows = dicts(queries.price_recommendation(spark, folder))
+    assert rows[0]["sensitivity"] == pytest.approx(3, rel=0.05) and not rows[0]["sensitivity_is_assumed"]
+    assert statistics.median(row["recommended_price"] for row in rows) == pytest.approx(100 * best_factor, rel=0.05)
+    limited = queries.price_recommendation(spark, folder, sensitivity=3, max_change=0.1)
+    assert_rows(limited.select("recommended_price", "sensitivity", "limited").distinct(), [(110.0, 3.0, True)])
+
+
 @pytest.mark.query("price_recommendation")
 @on_the_sample
 def test_recommendations_cover_the_free_nights_and_follow_demand(result, folder):
@@ -288,6 +357,6 @@ def test_recommendations_cover_the_free_nights_and_follow_demand(result, folder)
     assert len(rows) > 0.99 * len(free) and all(row["expected_gain"] >= -1e-9 for row in rows)
     factors = np.array([row["recommended_price"] / row["current_price"] for row in rows])
     weekend = np.array([row["date"].isoweekday() in (5, 6) for row in rows])
-    assert 0.75 - 1e-9 <= factors.min() < 1 < factors.max() <= 1.25 + 1e-9
+    assert factors.min() < 1 < factors.max() and not any(row["limited"] for row in rows)
     assert max(row["recommended_price"] for row in rows) < 20_000
     assert factors[weekend].mean() > factors[~weekend].mean()
