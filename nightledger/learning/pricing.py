@@ -7,6 +7,7 @@ the price, the *sensitivity* s. Price times chance peaks where the chance is 1 -
 
 import logging
 import math
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -32,43 +33,56 @@ PLAUSIBLE_FACTOR = 4
 PACE_CAUTION, RECORD_CAUTION = 20, 60
 
 
+@dataclass(frozen=True)
+class PriceResponse:
+    """The power with which booking odds fall as the price rises, and if known a free night's log odds at its price."""
+
+    sensitivity: float
+    usual_log_odds: float | None = None
+
+    def __post_init__(self):
+        if self.sensitivity <= 1:
+            raise ValueError("With a sensitivity of 1 or less, a higher price always earns more.")
+
+
 def recommended_prices(
     calendar: DataFrame,
     updates: DataFrame,
     listings: DataFrame,
     details: DataFrame,
-    sensitivity: float | None = None,
+    response: PriceResponse | None = None,
     max_change: float | None = None,
 ) -> DataFrame:
-    """For each free night: the price that should earn the most under the ``sensitivity``, and what that is.
+    """For each free night: the price that should earn the most under the guests' ``response``, and what that is.
 
     Calendars cannot show the sensitivity, since dearer listings are also better in ways that they do not record; it
-    takes ``measured_sensitivity``. Without one, that is assumed under which the market's average night is priced right.
+    takes a ``measured_response``. Without one, that is assumed under which the market's average night is priced right.
     With ``max_change``, no price moves by more than that share, and ``limited`` marks the ones that would have.
 
     The current price is the first plausible one of the night's own, the listing's default and its competitors'.
     Without any, there is no recommendation.
     """
-    if sensitivity is not None and sensitivity <= 1:
-        raise ValueError("With a sensitivity of 1 or less, a higher price always earns more.")
     offers, market = materialize_measured(_offers(calendar, updates, listings, details), full=F.avg("occupied_flag"))
     rows = with_demand_traits(_with_pace(offers))
     model = fit_demand(rows, ["price_gap", "booking_pace"])
-    is_assumed = sensitivity is None
-    if is_assumed:
-        sensitivity = 1 / (1 - min(max(market["full"] or 0.0, LEAST_CHANCE), 1 - LEAST_CHANCE))
+    occupancy = min(max(market["full"] or 0.0, LEAST_CHANCE), 1 - LEAST_CHANCE)
+    sensitivity, usual_log_odds = astuple(response or PriceResponse(1 / (1 - occupancy)))
 
     listing, surprise = Window.partitionBy("listing_id"), F.col("occupied_flag") - F.col("estimate")
     own_record = F.sum(surprise).over(listing) / (F.count("*").over(listing) + RECORD_CAUTION)
     chance, factor, current_price = F.col("current_probability"), F.col("factor"), F.col("current_price")
+    free = model.with_estimate(rows).withColumn("estimate", F.col("estimate") + own_record).where("occupied_flag = 0")
+    free = free.withColumn("current_probability", as_probability("estimate"))
+    if usual_log_odds is not None:
+        log_odds = F.log(chance / (1 - chance))
+        free, modelled = materialize_measured(free, level=F.avg(log_odds))
+        shift = usual_log_odds - (modelled["level"] or 0.0)
+        free = free.withColumn("current_probability", 1 / (1 + F.exp(-log_odds - shift)))
+
     best = best_price_factor(chance, sensitivity)
     expected_revenue = current_price * factor * F.col("booking_probability")
     return (
-        model.with_estimate(rows)
-        .withColumn("estimate", F.col("estimate") + own_record)
-        .where(F.col("occupied_flag") == 0)
-        .withColumn("current_probability", as_probability("estimate"))
-        .withColumn("factor", best if max_change is None else clip(best, 1 - max_change, 1 + max_change))
+        free.withColumn("factor", best if max_change is None else clip(best, 1 - max_change, 1 + max_change))
         .withColumn("booking_probability", chance_at(chance, factor, sensitivity))
         .select(
             *NIGHT_KEY,
@@ -81,17 +95,16 @@ def recommended_prices(
             expected_revenue.alias("expected_revenue"),
             (expected_revenue - current_price * chance).alias("expected_gain"),
             F.lit(float(sensitivity)).alias("sensitivity"),
-            F.lit(is_assumed).alias("sensitivity_is_assumed"),
+            F.lit(response is None).alias("sensitivity_is_assumed"),
             (factor != best).alias("limited"),
         )
     )
 
 
-def measured_sensitivity(trials: DataFrame) -> float | None:
-    """The power with which booking odds fall as the price rises, from nights that were offered at a price drawn by lot.
+def measured_response(trials: DataFrame) -> PriceResponse | None:
+    """How guests respond, from nights that were offered at a price drawn by lot.
 
-    It is minus the slope of a logistic regression on the logarithm of the price factor, and None unless the trials show
-    a price that earns the most.
+    It is a logistic regression on the logarithm of the price factor, and None unless some price earns the most.
     """
     step = F.round(log_price("offered_price") - log_price("usual_price"), 3).alias("step")
     cells = trials.groupBy(step, F.col("booked").cast("double").alias("label")).count().dropna()
@@ -102,7 +115,7 @@ def measured_sensitivity(trials: DataFrame) -> float | None:
     fitted = LogisticRegression(weightCol="count").fit(cells.withColumn("features", array_to_vector(F.array("step"))))
     sensitivity = -float(fitted.coefficients[0])
     log.info("In the price trials, booking odds fall with the power %.2f of the price", sensitivity)
-    return sensitivity if sensitivity > 1 else None
+    return PriceResponse(sensitivity, fitted.intercept) if sensitivity > 1 else None
 
 
 def chance_at(chance: Column, factor: Column, sensitivity: float) -> Column:

@@ -65,8 +65,9 @@ def price_recommendation(
     Unless it is given, the price sensitivity is measured from the folder's price trials, if it has any.
     """
     tables = SourceTables(spark, data_dir)
-    if sensitivity is None and tables.has("price_trials"):
-        sensitivity = pricing.measured_sensitivity(tables.price_trials)
+    response = None if sensitivity is None else pricing.PriceResponse(sensitivity)
+    if response is None and tables.has("price_trials"):
+        response = pricing.measured_response(tables.price_trials)
     return pricing.recommended_prices(
-        tables.calendar, tables.calendar_updates, tables.listings, tables.listings_details, sensitivity, max_change
+        tables.calendar, tables.calendar_updates, tables.listings, tables.listings_details, response, max_change
     )
