@@ -4,22 +4,22 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.batches import Columns, chunks, map_chunks
 from nightledger.llm.text_cnn import TextNetwork, encode, train_network
 from nightledger.operators.joins import lookup_join
 from nightledger.operators.selection import Selection
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import materialize, materialize_measured
 
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this.
 _THRESHOLD_STEPS = 64
 # Moving a threshold by the whole range of scores has to save this many errors, so that few labels move it little.
 _MOVE_COST = 8
-# So many labels have one that is never fitted on, which leaves some to calibrate with even where labels are few.
-_RESERVED_ONE_IN = 16
+# This share of the labels is never fitted on, which leaves some to calibrate with even where labels are few.
+_RESERVED_SHARE = 1 / 16
 
 
 def screen_toxicity(
@@ -28,19 +28,15 @@ def screen_toxicity(
     """Score every whole text, and reject it if the score reaches the threshold of its language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``, and ``labels`` has ``doc_id`` and ``toxic``. The network is fitted
-    on whole texts: for each label at most ``most_rows``, of ``most_characters`` in all, drawn by a hash of their ids.
-    Its scores depend on the text alone. The thresholds are calibrated on all other labelled rows. Returns for every row
-    ``doc_id``, ``lang``, ``score`` from 0 to 1, ``threshold`` and ``rejected``.
+    on whole texts: for each label up to about ``most_rows``, of at most ``most_characters`` in all, drawn by a hash of
+    their ids. Its scores depend on the text alone. The thresholds are calibrated on all other labelled rows. Returns
+    for every row ``doc_id``, ``lang``, ``score`` from 0 to 1, ``threshold`` and ``rejected``.
 
     A null text is scored as the empty one, and null is a language of its own. Labels other than 0 and 1 are ignored,
     and of conflicting labels 1 wins. Rows that repeat or have no id are scored like any other. Without labels nothing
     is rejected, and no rows give no rows.
     """
-    lot = F.xxhash64("doc_id")
-    eligible = _verdicts(labels).join(docs.select("doc_id"), "doc_id", "left_semi").where(lot % _RESERVED_ONE_IN != 0)
-    turns = eligible.withColumn("turn", F.row_number().over(Window.partitionBy("toxic").orderBy(lot)))
-    drawn = Selection.of(turns.where(F.col("turn") <= most_rows), "doc_id")
-
+    drawn = _draw(_verdicts(labels).join(docs.select("doc_id"), "doc_id", "left_semi"), most_rows)
     scores = materialize(score_texts(docs, _fit(docs, drawn, most_characters), keep=["doc_id", "lang"]))
     thresholds = calibrate_thresholds(scores, labels.join(drawn.rows, "doc_id", "left_anti"))
     judged = lookup_join(scores, thresholds, ["lang"], spread_by=["doc_id"], nulls_match=True)
@@ -69,13 +65,25 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return costs.groupBy("lang").agg(F.min_by(threshold, F.struct("cost", "cut")).alias("threshold"))
 
 
+def _draw(verdicts: DataFrame, most_rows: int) -> Selection:
+    """About ``most_rows`` of each label, or all but the reserved ones, with the ``lot`` that they drew."""
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    verdicts, counts = materialize_measured(verdicts.withColumn("lot", lot), toxic=F.count_if(F.col("toxic") == 1))
+    alike = F.when(F.col("toxic") == 1, counts["toxic"]).otherwise(counts["rows"] - counts["toxic"])
+    return Selection.of(verdicts.where((lot * alike < most_rows) & (lot < 1 - _RESERVED_SHARE)), "doc_id")
+
+
 def _fit(docs: DataFrame, drawn: Selection, most_characters: int) -> TextNetwork:
     """Equal texts count once, lest the network learn the words of a much copied document."""
     texts = drawn.fetch(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    texts = texts.groupBy("toxic", "text").agg(F.min("turn").alias("turn"))
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy("turn"))
-    sample = texts.withColumn("characters", so_far).where(F.col("characters") <= most_characters).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("toxic", "turn", "text")])
+    texts = materialize(texts.groupBy("toxic", "text").agg(F.min("lot").alias("lot")))
+    characters, first_excluded = [0, 0], [1.0, 1.0]
+    for lot, label, length in sorted(texts.select("lot", "toxic", F.length("text")).collect()):
+        characters[label] += length
+        if characters[label] > most_characters:
+            first_excluded[label] = min(first_excluded[label], lot)
+    sample = texts.where(F.col("lot") < F.lit(first_excluded)[F.col("toxic")]).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in ("lot", "text")])
     encoded = [text for chunk in chunks(sample.to_batches()) for text in encode(chunk["text"])]
     return train_network(encoded, np.array(sample["toxic"].to_pylist(), int))
 
