@@ -39,8 +39,8 @@ def watch_feed_health(
 
     def stage_totals(batch: DataFrame, updates: DataFrame) -> Snapshot:
         judged = clean_calendar(lookup_join(updates, known, ["listing_id"], ["update_id"]))
-        sightings = union_all([judged.withColumn("is_update", F.lit(True)), batch.select("changed_at")]).fillna(False)
-        days = sightings.groupBy(F.to_date("changed_at").alias("day"))
+        sightings = union_all([judged.withColumn("is_update", F.lit(True)), batch.select("changed_at")])
+        days = sightings.fillna({"is_update": False}).groupBy(F.to_date("changed_at").alias("day"))
         counts = days.agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
         return store.stage_revision(FEED_HEALTH, _totals(store, FEED_HEALTH, counts, ["day"]), ["day"])
 
