@@ -11,10 +11,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import enumerate_runs, run_starts
-from nightledger.llm.batches import Columns, map_tasks
+from nightledger.llm.batches import Columns, map_groups, map_tasks
 from nightledger.llm.words import plain_words
 
 # A passage is two consecutive blocks of this many words, so neighbouring passages overlap by half.
@@ -23,7 +22,7 @@ PASSAGE_WORDS = 2 * BLOCK_WORDS
 
 _OVERSAMPLING, _POWER_STEPS = 16, 1
 _BLOCKS_AT_ONCE = 128
-_TERMS_PER_SLICE = 512
+_TERMS_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -125,15 +124,11 @@ def _gram_product(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
         for start in range(0, len(total), _TERMS_PER_SLICE):
             yield {"start": [start], "values": [total[start : start + _TERMS_PER_SLICE].tobytes()]}
 
-    def add_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = {}
-        for row in (row for chunk in chunks for row in chunk.to_pylist()):
-            totals[row["start"]] = totals.get(row["start"], 0) + np.frombuffer(row["values"])
-        yield {"start": list(totals), "values": [total.tobytes() for total in totals.values()]}
+    def add_up(slices: list[dict]) -> Iterator[tuple]:
+        yield slices[0]["start"], sum(np.frombuffer(row["values"]) for row in slices).tobytes()
 
-    schema, slices = "start int, values binary", -(-len(basis) // _TERMS_PER_SLICE)
-    partial = map_tasks(texts.select("text", "emphasis"), multiply, schema)
-    summed = map_tasks(partial.repartitionById(slices, (F.col("start") / _TERMS_PER_SLICE).cast("int")), add_up, schema)
+    schema = "start int, values binary"
+    summed = map_groups(map_tasks(texts.select("text", "emphasis"), multiply, schema), ["start"], add_up, schema)
     product = np.zeros(basis.shape)
     for start, values in summed.collect():
         product[start : start + _TERMS_PER_SLICE] = np.frombuffer(values).reshape(-1, basis.shape[1])
