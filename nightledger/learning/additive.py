@@ -1,7 +1,7 @@
 """A regression in which every trait of a row adds its own effect, fitted by Spark ML's ridge regression.
 
-Trait values are hashed, so every value gets an effect and the model's size is fixed however many there are. Each takes
-two places, which keeps two values apart even if they collide in one.
+Trait values are hashed, so every value gets an effect and the model's size is bounded however many there are. Each
+takes two places, which keeps two values apart even if they collide in one.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from nightledger.storage.scratch import materialize_measured
 
-PLACES = 1 << 17
+# The hash table has room for this many times the trait values, within these powers of two.
+_ROOM, _FEWEST_BITS, _MOST_BITS = 16, 12, 22
 _PLACES_PER_VALUE = 2
 _NO_VARIANCE = 1e-12
 
@@ -37,17 +38,11 @@ class AdditiveModel:
 
 
 def fit_additive(
-    rows: DataFrame,
-    label: Column | str,
-    traits: Sequence[str],
-    numbers: Sequence[str],
-    caution: float,
-    places: int = PLACES,
+    rows: DataFrame, label: Column | str, traits: Sequence[str], numbers: Sequence[str], caution: float
 ) -> AdditiveModel | None:
     """Fit ``label`` on categorical ``traits`` and on ``numbers``; None if there are no rows.
 
     An effect is shrunk as if ``caution`` more rows had shown no effect at all. Rows that are alike are averaged first.
-    There should be more ``places`` than trait values.
     """
     y, weight = F.col("label"), F.col("weight")
     cells, sums = materialize_measured(
@@ -56,6 +51,7 @@ def fit_additive(
         labels=F.sum(weight * y),
         squares=F.sum(weight * y * y),
         weight_squares=F.sum(weight**2),
+        values=sum(map(F.approx_count_distinct, traits), F.lit(0)),
     )
     if not sums["rows"]:
         return None
@@ -67,6 +63,7 @@ def fit_additive(
     # Spark divides the penalty by the label's sample deviation, and averages the loss over the weights.
     deviation = (variance / (1 - sums["weight_squares"] / sums["weight"] ** 2)) ** 0.5
     ridge = _PLACES_PER_VALUE * caution * deviation / sums["weight"]
+    places = 1 << min(max((_ROOM * sums["values"]).bit_length(), _FEWEST_BITS), _MOST_BITS)
     regression = LinearRegression(solver="l-bfgs", regParam=ridge, standardization=False, tol=1e-8)
     fitted = regression.setWeightCol("weight").setPredictionCol("estimate").fit(_encode(cells, traits, numbers, places))
     return AdditiveModel(mean, traits, numbers, fitted)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.storage.scratch import materialize_measured
@@ -39,9 +39,11 @@ class Selection:
         hashed = F.xxhash64(*self.keys)
         page, bit = F.pmod(F.shiftright(hashed, 32), F.lit(pages)), F.pmod(hashed, F.lit(_PAGE_BITS)).cast("int")
         bitmap = self.rows.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-        byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+        bitmap = bitmap.withColumn("_bits", _as_words("_bits")).coalesce(pages)
         paged = others.join(F.broadcast(bitmap), page == F.col("_page"), "left")
-        return paged.withColumn(name, F.bit_get(byte, bit % 8).eqNullSafe(1)).drop("_page", "_bits")
+        # A word's first byte is its highest, whereas the bitmap counts from the first byte's lowest bit.
+        is_set = F.bit_get(F.get("_bits", F.shiftright(bit, 6)), (bit % 64).bitwiseXOR(56))
+        return paged.withColumn(name, is_set.eqNullSafe(1)).drop("_page", "_bits")
 
     def sieve(self, others: DataFrame) -> DataFrame:
         """All selected rows of ``others``, and few of the rest."""
@@ -56,3 +58,12 @@ class Selection:
         hinted = self.hint(others, "_maybe")
         cleared = hinted.where("_maybe").join(self.rows, self.keys, "left_anti")
         return hinted.where(~F.col("_maybe")).unionByName(cleared).drop("_maybe")
+
+
+def _as_words(page: str) -> Column:
+    """The page as 64-bit numbers. Spark reads an array in place, but would copy a binary value for every row."""
+
+    def word(start: Column) -> Column:
+        return F.conv(F.hex(F.substring(page, start, 8)), 16, -10).cast("bigint")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(_PAGE_BITS // 8), F.lit(8)), word)
