@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.llm.secret_rules import DEFAULT_RULES, SecretRule
 from nightledger.operators.joins import lookup_join
 from nightledger.operators.selection import Selection
-from nightledger.storage.scratch import materialize, scratch_scope
+from nightledger.storage.scratch import materialize
 from nightledger.storage.tables import TableStore
 
 LEDGER = "secret_scans"
@@ -39,14 +39,14 @@ def scan_secrets(
     contents = versions.select(F.struct(*keys).alias("origin"), F.sha2(text, 256).alias("blob"), text.alias("text"))
     contents = contents.withColumn("holder", F.xxhash64("origin"))
     addresses = materialize(contents.drop("text"))
-    with scratch_scope(versions.sparkSession):
-        _scan_unseen(contents, addresses, ledger, rules)
+    with ledger.changing() as staged:
+        staged[LEDGER] = ledger.stage_change(LEDGER, _scan_unseen(contents, addresses, ledger, rules))
     found = lookup_join(addresses, _findings(ledger.read(LEDGER), rules), ["blob"], spread_by=["holder"])
     return found.select("origin.*", "blob", F.coalesce("findings", F.array().cast(_FINDINGS)).alias("findings"))
 
 
-def _scan_unseen(contents: DataFrame, addresses: DataFrame, ledger: TableStore, rules: Sequence[SecretRule]) -> None:
-    """Append a row for each blob that lacks some rule versions, scanning the text of one of its holders."""
+def _scan_unseen(texts: DataFrame, addresses: DataFrame, ledger: TableStore, rules: Sequence[SecretRule]) -> DataFrame:
+    """A ledger row for each blob that lacks some rule versions, from the text of one of its holders."""
     due = addresses.groupBy("blob").agg(F.min("holder").alias("holder"))
     due = due.withColumn("rules", F.lit([rule.version for rule in rules]))
     if ledger.has(LEDGER):
@@ -54,11 +54,9 @@ def _scan_unseen(contents: DataFrame, addresses: DataFrame, ledger: TableStore,
         unseen = F.coalesce(F.array_except("rules", "seen"), "rules")
         due = due.join(seen, "blob", "left").select("blob", "holder", unseen.alias("rules")).where(F.size("rules") > 0)
     chosen = Selection.of(due, "holder")
-    if chosen.count or not ledger.has(LEDGER):
-        blobs = chosen.sieve(contents).join(chosen.rows.hint("shuffle_hash"), ["holder", "blob"])
-        matches = F.array_compact(F.array(*map(_matches, rules)))
-        scans = blobs.select("blob", "rules", matches.alias("matches")).distinct()
-        ledger.commit({LEDGER: ledger.stage_change(LEDGER, scans)})
+    candidates = chosen.sieve(texts) if chosen.count else texts.limit(0)
+    blobs = candidates.join(chosen.rows.hint("shuffle_hash"), ["holder", "blob"])
+    return blobs.select("blob", "rules", F.array_compact(F.array(*map(_matches, rules))).alias("matches")).distinct()
 
 
 def _matches(rule: SecretRule) -> Column:
