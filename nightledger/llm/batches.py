@@ -16,6 +16,8 @@ CHUNK_BYTES = 1 << 18
 # Every row counts as at least this long, which bounds the rows of a chunk too.
 _ROW_BYTES = 256
 _ROWS_PER_BATCH = 512
+# Spark's default lets every task hold several buffers of 64 MiB outside the heap. A value that the caller chose stays.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 Columns = Mapping[str, Sequence]
 
@@ -34,6 +36,8 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     """Hand each partition's chunks to ``task``, which yields columns by name."""
+    conf = rows.sparkSession.conf
+    conf.set(_TRANSFER_SETTING, conf.get(_TRANSFER_SETTING, _TRANSFER_BYTES))
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 

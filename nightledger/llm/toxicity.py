@@ -1,13 +1,16 @@
 """Scoring documents for toxicity with a convolutional classifier, and rejecting them by their language's threshold."""
 
+import zlib
 from collections.abc import Sequence
+from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.batches import Columns, chunks, map_chunks
+from nightledger.llm.batches import Columns, map_chunks
 from nightledger.llm.text_cnn import TextNetwork, encode, train_network
 from nightledger.operators.joins import lookup_join
 from nightledger.operators.selection import Selection
@@ -82,10 +85,13 @@ def _fit(docs: DataFrame, drawn: Selection, most_characters: int) -> TextNetwork
         characters[label] += length
         if characters[label] > most_characters:
             first_excluded[label] = min(first_excluded[label], lot)
-    sample = texts.where(F.col("lot") < F.lit(first_excluded)[F.col("toxic")]).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("lot", "text")])
-    encoded = [text for chunk in chunks(sample.to_batches()) for text in encode(chunk["text"])]
-    return train_network(encoded, np.array(sample["toxic"].to_pylist(), int))
+    sample, examples = texts.where(F.col("lot") < F.lit(first_excluded)[F.col("toxic")]), []
+    # The texts arrive a few at a time, and only their encodings are kept.
+    for rows in batched(sample.toLocalIterator(prefetchPartitions=True), 64):
+        encoded = encode(pa.array([row.text for row in rows]))
+        examples += ((row.lot, zlib.crc32(row.text.encode()), row.toxic, text) for row, text in zip(rows, encoded))
+    examples.sort(key=itemgetter(0, 1, 2))
+    return train_network([text for *_, text in examples], np.array([label for *_, label, _ in examples], int))
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
