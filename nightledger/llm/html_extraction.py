@@ -5,34 +5,33 @@ from functools import cache
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.batches import Columns, map_chunks, map_groups
+from nightledger.llm.batches import Columns, map_chunks, map_groups, map_tasks
 from nightledger.llm.html_tokens import tokenize
 from nightledger.llm.main_content import article_blocks
-from nightledger.llm.wrappers import Term, from_json, generalize, infer_wrapper, read_page, to_json
+from nightledger.llm.wrappers import Term, from_json, generalize, merge_wrappers, read_page, to_json
 from nightledger.operators.joins import lookup_join
-from nightledger.operators.selection import Selection
 from nightledger.storage.scratch import materialize
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_PARTIAL = "host string, lot bigint, wrapper string"
+# A task hands its wrappers on whenever it has this many.
+_HOSTS_AT_ONCE = 500
+_PIECES = 512
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = 32) -> DataFrame:
-    """Each ``host`` with its ``wrapper``, that wrapper's readable ``expression`` and the number of ``pages`` behind it.
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """Each ``host`` with the ``wrapper`` of all its ``pages``, and that wrapper's readable ``expression``.
 
-    A wrapper is aligned with up to ``pages_per_host`` distinct pages, drawn by a hash of their ids and addresses. Pages
-    without an address count as one host.
+    No page is shuffled: every task aligns the pages that it reads, and its wrappers are merged in two steps, so that
+    those of a large host do not all meet in one task. Pages without an address count as one host.
     """
-    keyed = _by_host(pages)
-    turn = F.row_number().over(Window.partitionBy("host").orderBy("lot"))
-    drawn = keyed.select("host", "lot", turn.alias("turn")).where(F.col("turn") <= pages_per_host)
-    examples = Selection.of(drawn.select("host", "lot").distinct(), "host", "lot").fetch(keyed)
-    # Rows may share an id and an address, and so a lot.
-    turn = F.row_number().over(Window.partitionBy("host").orderBy("lot", "html"))
-    examples = examples.select("host", "html", turn.alias("turn")).where(F.col("turn") <= pages_per_host)
-    return map_groups(examples, ["host"], _infer, "host string, wrapper string, expression string, pages int")
+    schema = f"{_PARTIAL}, expression string, pages bigint"
+    partial = map_tasks(_by_host(pages).select("host", "lot", "html"), _align_pages, _PARTIAL)
+    pieces = map_groups(partial.withColumn("piece", F.col("lot") % _PIECES), ["host", "piece"], _merge, schema)
+    return map_groups(pieces.select(partial.columns), ["host"], _merge, schema).drop("lot")
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -62,10 +61,25 @@ def _by_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url").alias("lot"))
 
 
-def _infer(rows: list[dict]) -> Iterator[tuple]:
-    distinct = dict.fromkeys(row["html"] or "" for row in sorted(rows, key=itemgetter("turn")))
-    wrapper = infer_wrapper(map(tokenize, distinct))
-    yield rows[0]["host"], to_json(wrapper), str(wrapper), wrapper.pages
+def _align_pages(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pages = (page for chunk in chunks for page in chunk.to_pylist())
+    while True:
+        lots, wrappers = {}, {}
+        for page in pages:
+            host, (own, _) = page["host"], read_page(tokenize(page["html"] or ""), numbered=False)
+            lots.setdefault(host, page["lot"])
+            wrappers[host] = merge_wrappers([wrappers[host], own] if host in wrappers else [own])
+            if len(wrappers) >= _HOSTS_AT_ONCE:
+                break
+        if not wrappers:
+            return
+        yield {"host": list(lots), "lot": list(lots.values()), "wrapper": list(map(to_json, wrappers.values()))}
+
+
+def _merge(rows: list[dict]) -> Iterator[tuple]:
+    rows.sort(key=itemgetter("lot", "wrapper"))
+    wrapper = merge_wrappers(from_json(row["wrapper"]) for row in rows)
+    yield rows[0]["host"], rows[0]["lot"], to_json(wrapper), str(wrapper), wrapper.pages
 
 
 def _extract(chunk: pa.RecordBatch) -> Columns:

@@ -1,5 +1,7 @@
 """Deciding which slots of a wrapper hold the article."""
 
+from collections.abc import Iterable
+
 from nightledger.llm.html_tokens import HEADINGS
 from nightledger.llm.wrappers import GROUP, SLOT, Term
 
@@ -29,15 +31,20 @@ def article_blocks(wrapper: Term) -> list[int]:
         return []
     region = _main_region(body)
     slots = [term for term in region.walk() if term.tag == SLOT]
+    template = [slot for slot in slots if _is_template(slot) and 2 * slot.pages > region.pages]
     # Where little differs between the pages, they share an article and not just a template.
-    if sum(slot.characters for slot in slots if _is_template(slot)) * 2 < _characters(region):
-        titles = {block for term in region.walk() if term.tag == "h1" for slot in term.walk() for block in slot.blocks}
-        slots = [slot for slot in slots if not _is_template(slot) or titles.intersection(slot.blocks)]
-    return sorted(block for slot in slots for block in slot.blocks)
+    if 2 * sum(slot.characters for slot in template) >= _characters(region):
+        return sorted(_blocks(slots))
+    titles = (slot for term in region.walk() if term.tag == "h1" for slot in term.walk())
+    return sorted(_blocks(slots) - _blocks(template) | _blocks(titles))
+
+
+def _blocks(slots: Iterable[Term]) -> set[int]:
+    return {block for slot in slots for block in slot.blocks}
 
 
 def _is_template(slot: Term) -> bool:
-    return slot.constant is not None and slot.pages >= TEMPLATE_PAGES
+    return slot.is_constant and slot.pages >= TEMPLATE_PAGES
 
 
 def _characters(term: Term) -> int:
@@ -48,16 +55,22 @@ def _has(term: Term, *tags: str) -> bool:
     return any(inner.tag in tags for inner in term.walk())
 
 
+def _is_frame(term: Term, page_characters: int) -> bool:
+    """Whether it encloses the article, as elements with names such as "has-sidebar" often do."""
+    is_titled = term.tag in _CONTAINERS and _has(term, "main", "h1")
+    return is_titled and (_has(term, "main", "article") or 2 * _characters(term) > page_characters)
+
+
 def _without_furniture(term: Term, page_characters: int, in_article: bool) -> Term | None:
     """What the page being read has of the term, less menus, adverts and the like; None if that is nothing."""
     if term.tag == SLOT:
         return term if term.blocks else None
     names = term.names.split()
     if term.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names):
-        # An article's own header gives its title, and names such as "has-sidebar" also sit on frames around everything.
+        # An article's own header gives its title.
         if in_article and "header" in (term.tag, *names):
             term = Term(GROUP, parts=tuple(inner._replace(names="") for inner in term.walk() if inner.tag in HEADINGS))
-        elif not (term.tag in _CONTAINERS and _has(term, "main", "h1") and _characters(term) * 2 > page_characters):
+        elif not _is_frame(term, page_characters):
             return None
     in_article = in_article or term.tag in ("article", "main")
     parts = tuple(filter(None, (_without_furniture(part, page_characters, in_article) for part in term.parts)))

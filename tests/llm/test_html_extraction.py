@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from nightledger.llm import queries
 from nightledger.llm.html_extraction import extract_article, extract_articles, infer_wrappers
 from nightledger.llm.html_tokens import tokenize
-from nightledger.llm.wrappers import from_json, generalize, infer_wrapper, read_page, to_json
+from nightledger.llm.wrappers import MOST_TERMS, from_json, generalize, infer_wrapper, read_page, to_json
 from tests.llm.support import LONG_TEXT, prose, stored, with_clashes
 from tests.support import assert_rows, frame, tuples
 
@@ -77,8 +77,8 @@ def test_mismatches_become_slots_optional_terms_and_repeated_groups():
 def test_each_host_is_read_by_its_own_wrapper(spark, as_if_large):
     sites = [(layout, *site_page(layout, seed)) for layout in LAYOUTS for seed in range(25)]
     pages = frame(spark, PAGES, [(n, f"https://{host}.example/{n}", page) for n, (host, page, _) in enumerate(sites)])
-    wrappers = infer_wrappers(pages, pages_per_host=4)
-    assert_rows(wrappers.select("host", "pages"), [(f"{layout}.example", 4) for layout in LAYOUTS])
+    wrappers = infer_wrappers(pages.repartition(5))
+    assert_rows(wrappers.select("host", "pages"), [(f"{layout}.example", 25) for layout in LAYOUTS])
     assert_rows(extract_articles(pages, wrappers).drop("url"), [(n, text) for n, (*_, text) in enumerate(sites)])
 
 
@@ -88,6 +88,21 @@ def test_only_other_pages_of_the_host_reveal_unmarked_template_text():
     assert extract_article(page, wrapper_of(*(site_page("anonymous", seed)[0] for seed in range(2, 6)))) == article
 
 
+def test_an_outlier_hides_no_template_text_and_a_copied_page_adds_none():
+    pages, articles = zip(*(site_page("anonymous", seed) for seed in range(12)))
+    quoting = pages[0].replace("</p>", "</p><blockquote>Quoted</blockquote>", 1)
+    wrapper = wrapper_of(*pages, pages[1].replace("Tell your", "Ask your"), *[quoting] * 3)
+    assert extract_article(pages[2], wrapper) == articles[2] and "Quoted" in extract_article(quoting, wrapper)
+
+
+def test_a_wrapper_stays_small_when_every_page_has_elements_of_its_own():
+    page = "<article><h1>{0}</h1><p class={0}>Own {0}</p><p>All pages say this</p><div>{1}</div></article>"
+    pages = [page.format(word, prose(number, 20)) for number, word in enumerate(sorted(set(prose(1, 1500).split())))]
+    wrapper = wrapper_of(*pages)
+    assert len(pages) > MOST_TERMS / 2 and len(list(wrapper.walk())) == MOST_TERMS
+    assert all("Own" in text and "All" not in text for text in (extract_article(page, wrapper) for page in pages[::50]))
+
+
 def test_pages_unlike_their_host_and_shared_articles_are_still_read():
     page, article = site_page("semantic", 1)
     assert extract_article(page, wrapper_of(*(site_page("table", seed)[0] for seed in range(5)))) == article
@@ -103,8 +118,9 @@ def test_pages_unlike_their_host_and_shared_articles_are_still_read():
         ("<article><p>a</p><p hidden>no</p><ul><li>b<li>c</ul><p>d</p>e</article>", "a\nb\nc\nd\ne"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
+        ("<article class=has-comments><h1>a</h1><p>b</p><p class=comment>far longer</article>", "a\nb"),
     ],
-    ids=["references", "unread", "broken", "order", "deep", "furniture"],
+    ids=["references", "unread", "broken", "order", "deep", "furniture", "frame"],
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert extract_article(page) == text
