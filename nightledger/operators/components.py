@@ -15,19 +15,25 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Each ``node`` with its ``component``, the lowest node connected to it. Those lowest nodes get no row."""
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     links = materialize(links.distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    while True:
+        has_chains, has_forks = _shape(links)
+        if not (has_chains or has_forks):
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        # A large star only shortens chains, and makes no new fork. A small star only resolves forks.
+        if has_chains:
+            lowest = _lowest_neighbours(links) if has_forks else links.withColumnRenamed("low", "lowest")
+            links = materialize(_large_star(links, lowest))
+        if has_forks:
+            links = materialize(_small_star(links))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours over to its lowest neighbour."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    moved = lookup_join(links, lowest, ["low"], spread_by=["high"])
+    moved = lookup_join(links, lowest.withColumnRenamed("high", "low"), ["low"], spread_by=["high"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
@@ -38,8 +44,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other link."""
+def _shape(links: DataFrame) -> tuple[bool, bool]:
+    """Whether some node has a lower and a higher neighbour (a chain), and whether one has two lower ones (a fork)."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("links"))
-    return degrees.where((F.col("points_down") == 1) & (F.col("links") > 1)).isEmpty()
+    degrees = ends.groupBy("node").agg(F.sum("points_down").alias("down"), F.count("*").alias("links"))
+    down = F.col("down")
+    chains, forks = degrees.agg(F.count_if((down > 0) & (down < F.col("links"))), F.count_if(down > 1)).first()
+    return chains > 0, forks > 0

@@ -160,6 +160,17 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     assert_rows(found, [(node, root) for node, root in lowest.items() if node != root])
 
 
+@pytest.mark.parametrize(
+    "edges",
+    [[(node, node // 2) for node in range(2, 40)], [(9, 1), (9, 2), (8, 2), (8, 3)], [(2, 1), (3, 1)], []],
+    ids=["only_chains", "only_forks", "a_star", "nothing"],
+)
+def test_components_of_shapes_that_need_only_some_steps(spark, as_if_large, edges):
+    lowest = lowest_connected(itertools.chain(*edges), edges)
+    found = connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b")
+    assert_rows(found, [(node, root) for node, root in lowest.items() if node != root])
+
+
 @pytest.mark.parametrize("max_distance", [1, 3])
 def test_closest_text_equals_comparing_all_pairs(spark, max_distance):
     draw = random.Random(max_distance)
