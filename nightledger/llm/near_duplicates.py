@@ -76,18 +76,20 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     texts = docs.select("doc_id", "text").where(F.isnotnull("doc_id"))
     sketch = partial(_sketch, likeness=likeness)
     sketches = materialize(map_chunks(texts, sketch, "digest bigint, signature binary", keep=["doc_id"]))
-    distinct, links = _collapse_copies(sketches)
+    distinct, copies = _collapse_copies(sketches)
 
     suspects = Selection.of(_suspects(distinct, likeness), "doc_id")
     suspect_texts = materialize(suspects.fetch(texts).select("doc_id", "leader", "text"))
-    classes = _classes(_links_to_leaders(suspect_texts, likeness))
+    classes = _classes(copies.union(_links_to_leaders(suspect_texts, likeness)))
 
     members = distinct.join(suspects.rows.select("doc_id", "bands"), "doc_id").join(classes, "doc_id", "left")
     members = materialize(members.withColumn("class", F.coalesce("class", "doc_id")))
-    links = links.union(classes).union(_links_across_classes(members, suspect_texts.drop("leader"), likeness))
+    merged = _classes(_links_across_classes(members, suspect_texts.drop("leader"), likeness)).toDF("class", "merged")
 
-    classified = docs.select("doc_id").join(_classes(links), "doc_id", "left")
-    return classified.select("doc_id", F.coalesce("class", "doc_id").alias("class_id"), F.isnull("class").alias("kept"))
+    rows = docs.select("doc_id").join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+    rows = lookup_join(rows, merged, ["class"], ["doc_id"], counts=classes.groupBy("class").count())
+    class_id = F.coalesce("merged", "class")
+    return rows.select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
