@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.arrays import GOLDEN
 from nightledger.llm.batches import Columns, map_chunks, map_groups
 from nightledger.llm.probminhash import WeightedSet, probability_jaccard, shingle, signatures
 from nightledger.operators.components import connected_components
@@ -180,15 +181,16 @@ def _screen_tile(rows: list[dict], likeness: Likeness, least_bytes: int) -> Iter
     rows.sort(key=lambda row: row["block"])
     marks = np.frombuffer(b"".join(row["signature"] for row in rows), np.uint8).reshape(len(rows), -1)
     ids, classes = (np.array([row[column] for row in rows]) for column in ("doc_id", "class"))
+    earlier_bands = marks.reshape(len(rows), likeness.bands, -1)[:, :band]
+    earlier_buckets = earlier_bands @ GOLDEN ** np.arange(likeness.band_bytes, dtype=np.uint64)
+    # Two documents that agree in any of these have been dealt with elsewhere.
+    company = np.ascontiguousarray(np.vstack([classes, earlier_buckets.view(np.int64).T]))
     left_rows = sum(row["block"] == row["left_block"] for row in rows)
     partners, is_needed = {}, np.zeros(len(rows), bool)
     for left in range(left_rows):
         start = left + 1 if tile[1] == tile[2] else left_rows
-        agreeing = marks[start:] == marks[left]
-        is_close = agreeing.sum(axis=1, dtype=np.uint16) >= least_bytes
-        if len(likely := np.flatnonzero(is_close & (classes[start:] != classes[left]))):
-            shared_bands = agreeing[likely].reshape(len(likely), likeness.bands, -1).all(axis=2)
-            due = start + likely[shared_bands.argmax(axis=1) == band]
+        if len(strangers := start + np.flatnonzero((company[:, start:] != company[:, left, None]).all(axis=0))):
+            due = strangers[(marks[strangers] == marks[left]).sum(axis=1, dtype=np.uint16) >= least_bytes]
             partners[left] = ids[due]
             is_needed[due] = True
             is_needed[left] |= len(due) > 0
