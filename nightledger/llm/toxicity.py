@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.llm.batches import Columns, map_chunks
 from nightledger.llm.text_cnn import TextNetwork, encode, train_network
 from nightledger.operators.joins import lookup_join
-from nightledger.operators.selection import Selection
-from nightledger.storage.scratch import materialize, materialize_measured
+from nightledger.storage.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this.
@@ -23,6 +22,8 @@ _THRESHOLD_STEPS = 64
 _MOVE_COST = 8
 # This share of the labels is never fitted on, which leaves some to calibrate with even where labels are few.
 _RESERVED_SHARE = 1 / 16
+# The training texts are few however large the corpus is, and are stored in this many files at most.
+_SAMPLE_FILES = 16
 
 
 def screen_toxicity(
@@ -41,7 +42,7 @@ def screen_toxicity(
     """
     drawn = _draw(_verdicts(labels).join(docs.select("doc_id"), "doc_id", "left_semi"), most_rows)
     scores = materialize(score_texts(docs, _fit(docs, drawn, most_characters), keep=["doc_id", "lang"]))
-    thresholds = calibrate_thresholds(scores, labels.join(drawn.rows, "doc_id", "left_anti"))
+    thresholds = calibrate_thresholds(scores, labels.join(F.broadcast(drawn), "doc_id", "left_anti"))
     judged = lookup_join(scores, thresholds, ["lang"], spread_by=["doc_id"], nulls_match=True)
     return judged.fillna({"threshold": DEFAULT_THRESHOLD}).withColumn("rejected", F.col("score") >= F.col("threshold"))
 
@@ -68,18 +69,19 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return costs.groupBy("lang").agg(F.min_by(threshold, F.struct("cost", "cut")).alias("threshold"))
 
 
-def _draw(verdicts: DataFrame, most_rows: int) -> Selection:
+def _draw(verdicts: DataFrame, most_rows: int) -> DataFrame:
     """About ``most_rows`` of each label, or all but the reserved ones, with the ``lot`` that they drew."""
     lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    verdicts, counts = materialize_measured(verdicts.withColumn("lot", lot), toxic=F.count_if(F.col("toxic") == 1))
-    alike = F.when(F.col("toxic") == 1, counts["toxic"]).otherwise(counts["rows"] - counts["toxic"])
-    return Selection.of(verdicts.where((lot * alike < most_rows) & (lot < 1 - _RESERVED_SHARE)), "doc_id")
+    clean, toxic = verdicts.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    alike = F.when(F.col("toxic") == 1, toxic).otherwise(clean)
+    drawn = verdicts.withColumn("lot", lot).where((lot * alike < most_rows) & (lot < 1 - _RESERVED_SHARE))
+    return materialize(drawn.repartition(1))
 
 
-def _fit(docs: DataFrame, drawn: Selection, most_characters: int) -> TextNetwork:
+def _fit(docs: DataFrame, drawn: DataFrame, most_characters: int) -> TextNetwork:
     """Equal texts count once, lest the network learn the words of a much copied document."""
-    texts = drawn.fetch(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    texts = materialize(texts.groupBy("toxic", "text").agg(F.min("lot").alias("lot")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = materialize(texts.groupBy("toxic", "text").agg(F.min("lot").alias("lot")).coalesce(_SAMPLE_FILES))
     characters, first_excluded = [0, 0], [1.0, 1.0]
     for lot, label, length in sorted(texts.select("lot", "toxic", F.length("text")).collect()):
         characters[label] += length
