@@ -10,10 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import enumerate_runs, run_starts
-from nightledger.llm.batches import Columns, map_groups, map_tasks
+from nightledger.llm.batches import Columns, map_tasks
 from nightledger.llm.words import plain_words
 
 # A passage is two consecutive blocks of this many words, so neighbouring passages overlap by half.
@@ -122,15 +123,13 @@ def _gram_product(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
                 starts = run_starts(words[some])
                 total[words[some[starts]]] += np.add.reduceat(images[some // PASSAGE_WORDS], starts)
         for start in range(0, len(total), _TERMS_PER_SLICE):
-            yield {"start": [start], "values": [total[start : start + _TERMS_PER_SLICE].tobytes()]}
+            yield {"start": [start], "values": [total[start : start + _TERMS_PER_SLICE].ravel()]}
 
-    def add_up(slices: list[dict]) -> Iterator[tuple]:
-        yield slices[0]["start"], sum(np.frombuffer(row["values"]) for row in slices).tobytes()
+    def add(total: Column, values: Column) -> Column:
+        return F.zip_with(total, values, lambda so_far, value: F.coalesce(so_far + value, value))
 
-    schema = "start int, values binary"
-    summed = map_groups(map_tasks(texts.select("text", "emphasis"), multiply, schema), ["start"], add_up, schema)
-    product = np.zeros(basis.shape)
-    for start, values in summed.collect():
-        product[start : start + _TERMS_PER_SLICE] = np.frombuffer(values).reshape(-1, basis.shape[1])
+    slices = map_tasks(texts.select("text", "emphasis"), multiply, "start int, values array<double>")
+    summed = F.aggregate(F.collect_list("values"), F.array().cast("array<double>"), add)
+    product = slices.groupBy("start").agg(summed.alias("values")).toArrow().sort_by("start")["values"]
     shared.destroy()
-    return weights[:, None] * product
+    return weights[:, None] * product.combine_chunks().flatten().to_numpy().reshape(basis.shape)
