@@ -67,7 +67,7 @@ def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as the plan says. Rows that share an id, or lack one, share their largest count."""
     copies = plan.where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    planned = equi_join(rows, materialize(copies).hint("shuffle_hash"), ["doc_id"], "inner", nulls_match=True)
+    planned = equi_join(rows, copies.hint("shuffle_hash"), ["doc_id"], "inner", nulls_match=True)
     return planned.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
