@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,34 @@ def test_retrieval_finds_nearly_all_that_checking_every_pair_does(spark):
     assert len(every) > 130 and len(found) >= 0.95 * len(every)
 
 
+def test_every_kind_of_leak_is_found_in_a_full_block(spark):
+    # The items and their leaks are made up. All share one vocabulary, so the words around a leak dilute its cosine.
+    lot, vocabulary = random.Random(0), sorted(set(prose(0, 9000).split()))
+
+    def words(least: int, most: int) -> list[str]:
+        return lot.sample(vocabulary, lot.randint(least, most))
+
+    kinds = {
+        "short": (5, 7, lambda item: item),
+        "whole": (15, 60, lambda item: item),
+        "quoted": (60, 90, lambda item: item[25:38]),
+        "reworded": (9, 20, lambda item: [word if at % 3 < 2 else words(1, 1)[0] for at, word in enumerate(item)]),
+        "answered": (16, 20, lambda item: item[:-4:3] + item[-4:]),
+    }
+    planted = [(kind, words(least, most), leak) for kind, (least, most, leak) in kinds.items() for _ in range(20)]
+    texts = [words(0, 50) + leak(item) + words(0, 50) for _, item, leak in planted]
+    items = [item for _, item, _ in planted]
+    size = sum(len(" ".join(item)) for item in items)
+    while size < Retrieval().block_characters - 1000:
+        items.append(words(20, 60))
+        size += len(" ".join(items[-1]))
+
+    docs, benchmark = documents(spark, map(" ".join, texts)), frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    found = tuples(find_leaks(docs, benchmark).drop("start", "cosine"))
+    assert Counter(planted[doc][0] for doc, item, *_ in found if doc == item) == dict.fromkeys(kinds, 20)
+    assert_rows(find_leaks(docs, benchmark, retrieval=Retrieval(least_cosine=-1)).drop("start", "cosine"), found)
+
+
 def test_answers_and_long_quotations_count_and_blocks_change_nothing(spark):
     question, essay = prose(1, 30).split(), prose(2, 400).split()
     half = " ".join(word if at % 2 else "other" for at, word in enumerate(question))
