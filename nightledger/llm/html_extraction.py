@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nightledger.llm.batches import Columns, map_chunks, map_groups, map_tasks
 from nightledger.llm.html_tokens import tokenize
 from nightledger.llm.main_content import article_blocks
-from nightledger.llm.wrappers import Term, from_json, generalize, merge_wrappers, read_page, to_json
+from nightledger.llm.wrappers import Term, from_json, generalize, merge_wrappers, page_wrapper, read_page, to_json
 from nightledger.operators.joins import lookup_join
 from nightledger.storage.scratch import materialize
 
@@ -53,7 +53,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 def extract_article(html: str | None, wrapper: Term | None = None) -> str:
     own, texts = read_page(tokenize(html or ""))
     aligned = generalize(wrapper, own, same_page=True) if wrapper else own
-    return "\n".join(texts[block] for block in article_blocks(aligned))
+    return "\n".join(texts[block] for block in article_blocks(aligned, texts))
 
 
 def _by_host(pages: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _align_pages(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     while True:
         lots, wrappers = {}, {}
         for page in pages:
-            host, (own, _) = page["host"], read_page(tokenize(page["html"] or ""), numbered=False)
+            host, own = page["host"], page_wrapper(tokenize(page["html"] or ""))
             lots.setdefault(host, page["lot"])
             wrappers[host] = merge_wrappers([wrappers[host], own] if host in wrappers else [own])
             if len(wrappers) >= _HOSTS_AT_ONCE:

@@ -1,9 +1,10 @@
 """Deciding which slots of a wrapper hold the article."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from nightledger.llm.html_tokens import HEADINGS
-from nightledger.llm.wrappers import GROUP, SLOT, Term
+from nightledger.llm.wrapper_terms import GROUP, SLOT, TEMPLATE_ARTICLES, Term, checksum
 
 # The elements, and the words in classes, ids and roles, that mark a page's furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -16,15 +17,15 @@ _FURNITURE_NAMES = frozenset(
 # The elements that lay out a page, rather than being a piece of a text.
 _CONTAINERS = frozenset("article center div form main section table td tr".split())
 
-# A text is part of the site's template once this many pages have had it in the same slot.
-TEMPLATE_PAGES = 3
 # An element is a list of links if they make up more than this share of its text.
 _MOST_LINKED = 0.7
 # The article lies inside a container that has this share of the text around it.
 _DOMINANT_SHARE = 0.7
+# Copies may differ in their shortest texts, such as dates and counters, up to this share of the article.
+_INCIDENTAL_SHARE = 0.1
 
 
-def article_blocks(wrapper: Term) -> list[int]:
+def article_blocks(wrapper: Term, texts: Sequence[str]) -> list[int]:
     """The numbers of the texts that make up the article, for a wrapper that has been aligned with a page."""
     body = _without_furniture(wrapper, _characters(wrapper), in_article=False)
     if body is None:
@@ -36,7 +37,24 @@ def article_blocks(wrapper: Term) -> list[int]:
     if 2 * sum(slot.characters for slot in template) >= _characters(region):
         return sorted(_blocks(slots))
     titles = (slot for term in region.walk() if term.tag == "h1" for slot in term.walk())
-    return sorted(_blocks(slots) - _blocks(template) | _blocks(titles))
+    constant = {block for slot in template for block in slot.blocks if checksum(texts[block]) == slot.favourite}
+    return sorted(_blocks(slots) - constant | _blocks(titles))
+
+
+def article_checksum(page: Term, texts: Sequence[str]) -> int:
+    """A number that the copies of an article share, whatever stands around it, from a page's own expression."""
+    body = _without_furniture(page, sum(map(len, texts)), in_article=False)
+    if body is None:
+        return 0
+    headings = _blocks(slot for term in body.walk() if term.tag in HEADINGS for slot in term.walk())
+    blocks = _blocks(_main_region(body).walk())
+    # On a page alone, an untitled region may as well be a long text of the template.
+    if blocks.isdisjoint(headings):
+        blocks = _blocks(body.walk())
+    by_length = sorted((texts[block] for block in sorted(blocks)), key=len)
+    totals = list(accumulate(map(len, by_length)))
+    bulk = (text for text, total in zip(by_length, totals) if total > _INCIDENTAL_SHARE * totals[-1])
+    return checksum("\n".join([*(texts[block] for block in sorted(headings)), *bulk]))
 
 
 def _blocks(slots: Iterable[Term]) -> set[int]:
@@ -44,7 +62,7 @@ def _blocks(slots: Iterable[Term]) -> set[int]:
 
 
 def _is_template(slot: Term) -> bool:
-    return slot.is_constant and slot.pages >= TEMPLATE_PAGES
+    return slot.is_constant and len(slot.articles) >= TEMPLATE_ARTICLES
 
 
 def _characters(term: Term) -> int:

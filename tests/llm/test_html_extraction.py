@@ -95,6 +95,36 @@ def test_an_outlier_hides_no_template_text_and_a_copied_page_adds_none():
     assert extract_article(pages[2], wrapper) == articles[2] and "Quoted" in extract_article(quoting, wrapper)
 
 
+def story(seed: int, visit: int = 0, tag: str = "article") -> tuple[str, str]:
+    """A page with a lead, a subheading and a line of the template, and its article. Each visit has other noise."""
+    texts = [prose(100 * seed + number, words) for number, words in enumerate([4, 10, 40, 40, 3, 40, 40])]
+    article = "<h1>{}</h1><p class=lead>{}</p><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><p>{}</p>".format(*texts)
+    noise = f"<div class=ad>{prose(visit, 8)}</div><div class=x>{prose(visit, 12)}</div>"
+    return f"<{tag}>{article}<div class=e>Tell your friends</div></{tag}>{noise}", "\n".join(texts)
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("copies, others", [(3, 0), (20, 1), (40, 4)])
+def test_copies_do_not_turn_their_lead_and_subheading_into_template(copies, others, tag):
+    stories = [story(0, visit, tag) for visit in range(copies)] + [story(1 + seed, 0, tag) for seed in range(others)]
+    halves = (wrapper_of(*(page for page, _ in stories[start::2])) for start in range(2))
+    wrapper = generalize(*(from_json(to_json(half)) for half in halves))
+    unproven = "\nTell your friends" if others < 2 else ""
+    assert [extract_article(page, wrapper) for page, _ in stories] == [article + unproven for _, article in stories]
+
+
+def test_copies_may_differ_in_a_counter():
+    page, article = story(0)
+    pages = [page.replace("Tell your friends", f"{views} views") for views in range(5)]
+    assert extract_article(pages[0], wrapper_of(*pages)) == f"{article}\n0 views"
+
+
+def test_a_text_of_its_own_stays_in_a_slot_of_the_template():
+    pages, articles = zip(*map(story, range(10)))
+    own = pages[0].replace("Tell your friends", "A correction")
+    assert extract_article(own, wrapper_of(own, *pages[1:])) == f"{articles[0]}\nA correction"
+
+
 def test_a_wrapper_stays_small_when_every_page_has_elements_of_its_own():
     page = "<article><h1>{0}</h1><p class={0}>Own {0}</p><p>All pages say this</p><div>{1}</div></article>"
     pages = [page.format(word, prose(number, 20)) for number, word in enumerate(sorted(set(prose(1, 1500).split())))]
