@@ -15,6 +15,9 @@ class Term(NamedTuple):
     A slot counts the ``texts`` that it has held and runs a majority vote among them: ``favourite`` is the checksum of
     the text ahead, and ``lead`` by how many. ``articles`` has the checksums of different articles that this text stood
     beside, as many as it takes to tell a template. ``blocks`` has the numbers of its texts on the page being read.
+
+    A term gains ``credit`` with each page that has it, and loses some when others are forgotten. The outermost term's
+    ``size`` is the number of terms of all its pages together.
     """
 
     tag: str
@@ -28,6 +31,8 @@ class Term(NamedTuple):
     texts: int = 0
     favourite: int = 0
     lead: int = 0
+    credit: int = 1
+    size: int = 0
     articles: tuple[int, ...] = ()
     blocks: tuple[int, ...] = ()
 

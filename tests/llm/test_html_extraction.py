@@ -133,6 +133,20 @@ def test_a_wrapper_stays_small_when_every_page_has_elements_of_its_own():
     assert all("Own" in text and "All" not in text for text in (extract_article(page, wrapper) for page in pages[::50]))
 
 
+@pytest.mark.parametrize("earlier", [0, 20])
+def test_a_large_template_is_recognized_to_its_end(earlier):
+    names = sorted(set(prose(1, 3000).split()))
+
+    def boxes(first: int, count: int) -> str:
+        lines = [f"<p class={name}>Fixed</p>" for name in names[first : first + count]]
+        return "".join(f"<div class={names[first + n]}>{''.join(lines[n : n + 25])}</div>" for n in range(0, count, 25))
+
+    articles = [(prose(seed, 4), prose(100 + seed, 1500)) for seed in range(60)]
+    pages = [f"<article><h1>{title}</h1><p>{text}</p>{boxes(0, MOST_TERMS)}</article>" for title, text in articles]
+    wrapper = wrapper_of(*[boxes(50 * number, 50) for number in range(earlier)] * 2, *pages)
+    assert extract_article(pages[0], wrapper) == "\n".join(articles[0])
+
+
 def test_pages_unlike_their_host_and_shared_articles_are_still_read():
     page, article = site_page("semantic", 1)
     assert extract_article(page, wrapper_of(*(site_page("table", seed)[0] for seed in range(5)))) == article
