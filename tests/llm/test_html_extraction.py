@@ -3,12 +3,14 @@
 import html
 import random
 import re
+from difflib import SequenceMatcher
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightledger.llm import queries
+from nightledger.llm.alignment import matching_runs
 from nightledger.llm.html_extraction import extract_article, extract_articles, infer_wrappers
 from nightledger.llm.html_tokens import tokenize
 from nightledger.llm.wrappers import MOST_TERMS, from_json, generalize, infer_wrapper, read_page, to_json
@@ -147,6 +149,22 @@ def test_a_large_template_is_recognized_to_its_end(earlier):
     assert extract_article(pages[0], wrapper) == "\n".join(articles[0])
 
 
+@pytest.mark.parametrize("siblings", [20, 600, 3000])
+def test_template_is_recognized_among_any_number_of_siblings(siblings):
+    names = ["x" + "".join("bcdfghjklm"[int(digit)] for digit in str(number)) for number in range(siblings + 5)]
+    fixed = "".join(f"<p class={name}>Fixed</p>" for name in names[5:])
+    articles = [(prose(seed, 4), prose(100 + seed, 2 * siblings), prose(200 + seed, 9)) for seed in range(5)]
+    page = "<article><h1>{}</h1><p>{}</p><p class={name}>{}</p>{fixed}</article>"
+    pages = [page.format(*article, name=name, fixed=fixed) for name, article in zip(names, articles)]
+    assert extract_article(pages[0], wrapper_of(*pages)) == "\n".join(articles[0])
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text("abc", max_size=40), st.text("abcd", max_size=40))
+def test_the_longest_common_runs_are_matched_first(ours, theirs):
+    assert matching_runs(ours, theirs) == SequenceMatcher(None, ours, theirs, False).get_matching_blocks()[:-1]
+
+
 def test_pages_unlike_their_host_and_shared_articles_are_still_read():
     page, article = site_page("semantic", 1)
     assert extract_article(page, wrapper_of(*(site_page("table", seed)[0] for seed in range(5)))) == article
