@@ -78,6 +78,19 @@ def test_every_kind_of_leak_is_found_in_a_full_block(spark):
     assert_rows(find_leaks(docs, benchmark, retrieval=Retrieval(least_cosine=-1)).drop("start", "cosine"), found)
 
 
+def test_the_leaks_do_not_depend_on_the_documents_that_the_space_is_fitted_on(spark):
+    # The items and their leaks are made up.
+    lot = random.Random(1)
+    items = [prose(number, lot.randrange(6, 90)) for number in range(60)]
+    texts = [f"{prose(1000 + n, 40)} {reworded(item, lot.uniform(0, 0.6), lot)}" for n, item in enumerate(items)]
+    docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, enumerate(items))
+    few, every = (
+        tuples(find_leaks(docs, benchmark, retrieval=Retrieval(sample_documents=size)).drop("start", "cosine"))
+        for size in (1, len(texts))
+    )
+    assert len(every) > 40 and sorted(few) == sorted(every)
+
+
 def test_answers_and_long_quotations_count_and_blocks_change_nothing(spark):
     question, essay = prose(1, 30).split(), prose(2, 400).split()
     half = " ".join(word if at % 2 else "other" for at, word in enumerate(question))
