@@ -1,6 +1,7 @@
 """Keeping the four published tables current together, without a rebuild and without changing any key.
 
-Both jobs start from a warehouse that was loaded with a quarantine, and write only the rows that they add or change.
+Both jobs start from a warehouse that was loaded with a quarantine, and write only the rows that they add or change. The
+exception is a delivery that changes much of the fact, which is then written anew.
 """
 
 import logging
@@ -20,6 +21,8 @@ from nightledger.model.fact import FACT_COLUMNS, listing_facts, with_date_keys
 from nightledger.model.star import FACT, TABLE_KEYS
 from nightledger.operators.joins import lookup_join
 from nightledger.operators.merge import union_all
+from nightledger.operators.selection import Selection
+from nightledger.operators.sizing import repeatable
 from nightledger.quality import quarantine
 from nightledger.session import run_together
 from nightledger.sources.feeds import CHANGE_ORDER
@@ -37,6 +40,8 @@ LISTING_STATES = "published_listing_states"
 NIGHT_STATES = "published_night_states"
 REJECTED_EDITS, REJECTED_CHANGES = "quarantine_listing_updates", "quarantine_calendar_updates"
 REJECTED_CALENDAR = "quarantine_calendar"
+# Once this share of the listings changes, the fact is written anew, as every reader would have to shuffle a revision.
+REWRITE_SHARE = 0.1
 
 _FACT_VALUES = ("price", *COORDINATES)
 
@@ -75,10 +80,8 @@ def apply_feeds(store: TableStore, sources: Sources, listing_updates: DataFrame,
         due = _due_nights(store, staged, changed, merge)
         staged[DATES] = stage_dates(store, distinct_dates(due))
         updated = with_date_keys(due, store.read(staged[DATES])).select(*FACT_COLUMNS)
-        moved = _moved_facts(store, changed).join(updated, list(TABLE_KEYS[FACT]), "left_anti")
-        revised = materialize(updated.unionByName(moved))
-        _require_dimension_rows(revised, {name: store.read(staged[name]) for name in (LISTINGS, LOCATIONS, DATES)})
-        staged[FACT] = store.stage_revision(FACT, revised, TABLE_KEYS[FACT])
+        dimensions = {name: store.read(staged[name]) for name in (LISTINGS, LOCATIONS, DATES)}
+        staged[FACT] = _stage_fact(store, updated, changed, dimensions)
     log.info("Wrote %s", ", ".join(f"{snapshot.rows_written} rows of {name}" for name, snapshot in staged.items()))
 
 
@@ -135,12 +138,36 @@ def _due_nights(store: TableStore, staged: Mapping[str, Snapshot], changed: Data
     return materialize(nights.withColumnRenamed("listing_id", "source_listing_id").join(listings, "source_listing_id"))
 
 
-def _moved_facts(store: TableStore, changed: DataFrame) -> DataFrame:
-    """The stored fact rows of the listings whose price or coordinates have changed, with the new values."""
+def _stage_fact(
+    store: TableStore, updated: DataFrame, changed: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> Snapshot:
+    """Stage and check the fact with the ``updated`` nights, and the new prices and coordinates of changed listings."""
+    key = list(TABLE_KEYS[FACT])
     differs = F.struct(*_FACT_VALUES) != F.struct(*(f"before.{name}" for name in _FACT_VALUES))
-    listings = listing_facts(changed.where(F.isnotnull("before") & differs))
-    facts = store.read(FACT, matching=listings.select("listing_id")).drop("default_price", *COORDINATES)
-    return lookup_join(materialize(facts), listings, ["listing_id"], ["date_id"], "inner").select(*FACT_COLUMNS)
+    moved = Selection.of(listing_facts(changed.where(F.isnotnull("before") & differs)), "listing_id")
+    nights = Selection(updated.select(*key), key, updated.count())
+
+    if moved.count < REWRITE_SHARE * dimensions[LISTINGS].count():
+        facts = nights.exclude(materialize(store.read(FACT, matching=moved.rows.select("listing_id"))))
+        revised = materialize(updated.unionByName(_with_values_of(moved.rows, facts)))
+        _require_dimension_rows(revised, dimensions)
+        return store.stage_revision(FACT, revised, key)
+
+    stored = repeatable(store.read(FACT))
+    concerned = moved.sieve(stored)
+    facts = _with_values_of(moved.rows, nights.exclude(concerned), concerned.groupBy("listing_id").count())
+    rewritten = store.stage(FACT, union_all([updated, facts, nights.exclude(moved.rest(stored))]))
+    _require_dimension_rows(store.read(rewritten), dimensions)
+    return rewritten
+
+
+def _with_values_of(listings: DataFrame, facts: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """The fact rows, of which those of these listings take their default price and coordinates."""
+    names = ("default_price", *COORDINATES)
+    values = listings.select("listing_id", F.struct(*names).alias("new"))
+    joined = lookup_join(facts, values, ["listing_id"], ["date_id"], counts=counts)
+    taken = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in names}
+    return joined.withColumns(taken).select(*FACT_COLUMNS)
 
 
 def _require_dimension_rows(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:

@@ -183,3 +183,15 @@ def test_every_job_maintains_a_rebuilt_warehouse_and_its_catalog(spark, messy, t
     assert_rows(warehouse.table(FACT), fact)
     assert cli.main(["rebuild", f"--tables={messy}", *target]) == 0
     assert not spark.catalog.tableExists(f"maintained.{star.LISTING_STATES}")
+
+
+@pytest.mark.parametrize("share, rewritten", [(star.REWRITE_SHARE, True), (2, False)])
+def test_a_fact_that_changes_much_is_written_anew_with_the_same_rows(
+    tables, warehouse, messy, monkeypatch, share, rewritten
+):
+    monkeypatch.setattr(star, "REWRITE_SHARE", share)
+    rebuild_with_quarantine(tables.star_sources(), warehouse)
+    star.apply_feeds(warehouse.store, tables.star_sources(), tables.listing_updates, tables.calendar_updates)
+    assert bool(warehouse.store.snapshots()[FACT].revisions) != rewritten
+    columns = [*warehouse.table(FACT).drop("date_id").columns, "ListingID_BK", "listing_name", "full_date"]
+    assert_rows(StarSchema.read(warehouse.table).flat_view().select(*columns), refreshed_fact(messy))
