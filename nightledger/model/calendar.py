@@ -1,6 +1,6 @@
 """The calendar: what each listing offers, night by night."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from nightledger.operators.dedup import first_per_key, last_per_key
 from nightledger.operators.joins import heavy_keys
 from nightledger.operators.merge import union_all
 from nightledger.operators.numbering import with_row_number
-from nightledger.operators.sizing import spread
+from nightledger.operators.sizing import in_bounded_tasks, spread
 from nightledger.sources.feeds import CHANGE_ORDER
 
 NIGHT_KEY = ("listing_id", "date")
@@ -63,19 +63,32 @@ def dated_rows(calendar: DataFrame) -> DataFrame:
     return priced_rows(with_real_date(calendar.where(F.col("listing_id").isNotNull())))
 
 
-def nights(calendar: DataFrame, *superseding: DataFrame) -> DataFrame:
+def without_floods(rows: DataFrame, typed: Callable[[DataFrame], DataFrame] = dated_rows) -> DataFrame:
+    """The ``typed`` rows, of which a listing that has very many keeps only the first of each date.
+
+    That is done by aggregation, and makes it safe to shuffle the rows by listing or by night.
+    """
+    counts = rows.dropna(subset="listing_id").groupBy("listing_id").count()
+    is_flooding = F.col("listing_id").isin([row.listing_id for row in heavy_keys(counts, ["listing_id"]).collect()])
+    reduced = first_per_key(typed(rows.where(is_flooding)), NIGHT_KEY, ["row_no"])
+    return typed(rows.where(~is_flooding)).unionByName(reduced)
+
+
+def without_repeats(rows: DataFrame, *within: str) -> DataFrame:
+    """Each night's first row, one without a ``row_no`` before all others. A night's rows agree in ``within``."""
+    by_day = Window.partitionBy("listing_id", *within).orderBy("date", F.asc_nulls_first("row_no"))
+    is_repeat = F.lag("date").over(by_day).eqNullSafe(F.col("date"))
+    return rows.withColumn("_repeat", is_repeat).where(~F.col("_repeat")).drop("_repeat")
+
+
+def nights(calendar: DataFrame, *superseding: DataFrame, superseding_rows: int = 0) -> DataFrame:
     """The first of the ``dated_rows`` for each listing and date, unless a ``superseding`` night takes its place.
 
     The result is partitioned by listing and sorted by date, so grouping, joining or windowing it by listing needs no
-    further shuffle. For that to be safe, listings that flood the calendar are first reduced by aggregation; after
-    that they have no more rows than there are dates.
+    further shuffle. The partitions grow in number, not in size, with the calendar and the ``superseding_rows``.
     """
-    counts = calendar.dropna(subset="listing_id").groupBy("listing_id").count()
-    is_flooding = F.col("listing_id").isin([row.listing_id for row in heavy_keys(counts, ["listing_id"]).collect()])
-    reduced = first_per_key(dated_rows(calendar.where(is_flooding)), NIGHT_KEY, ["row_no"])
-    rows = union_all([dated_rows(calendar.where(~is_flooding)), reduced, *superseding])
-    day_before = F.lag("date").over(Window.partitionBy("listing_id").orderBy("date", F.asc_nulls_first("row_no")))
-    return rows.withColumn("_repeat", day_before.eqNullSafe(F.col("date"))).where(~F.col("_repeat")).drop("_repeat")
+    rows = union_all([without_floods(calendar), *superseding])
+    return without_repeats(in_bounded_tasks(rows, calendar.count() + superseding_rows, "listing_id"))
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
@@ -85,7 +98,7 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
 def current_nights(calendar: DataFrame, updates: DataFrame) -> DataFrame:
     """Every night's ``NIGHT_STATE``. Any update beats the calendar; a night without one has a null ``update_id``."""
-    return nights(calendar, latest_changes(updates)).select(*NIGHT_STATE)
+    return nights(calendar, latest_changes(updates), superseding_rows=updates.count()).select(*NIGHT_STATE)
 
 
 def deduplicate_calendar(calendar: DataFrame) -> DataFrame:

@@ -167,17 +167,35 @@ def final_plan(rows: DataFrame) -> str:
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     """Afterwards holds how many rows the block's stages have ``read``, ``written`` and ``shuffled``."""
-    context, moved = spark.sparkContext._jsc.sc(), Counter()
-    tracker, group = spark.sparkContext.statusTracker(), f"measured-{id(moved)}-{time.time()}"
+    moved = Counter()
+    with stages_run(spark) as stages:
+        yield moved
+    for stage in stages:
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def most_rows_received(spark: SparkSession, stages: Iterable) -> float:
+    """The most rows that any one task of these stages has read from a shuffle."""
+    status, gateway = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext._gateway
+    maximum = gateway.new_array(gateway.jvm.double, 1)
+    maximum[0] = 1.0
+    summaries = [status.taskSummary(stage.stageId(), stage.attemptId(), maximum) for stage in stages]
+    return max(it.get().shuffleReadMetrics().readRecords().head() for it in summaries if it.isDefined())
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Afterwards holds the metrics of each of the block's stages."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    tracker, group = spark.sparkContext.statusTracker(), f"measured-{id(stages)}-{time.time()}"
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield moved
+        yield stages
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     context.listenerBus().waitUntilEmpty()
     for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context.statusStore().lastStageAttempt(number)
-        moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+        stages.append(context.statusStore().lastStageAttempt(number))
 
 
 def stored_rows(root: str) -> int:
