@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.storage.scratch import materialize_measured
+from nightledger.operators.joins import lookup_join
+from nightledger.storage.scratch import materialize, materialize_measured
 
 # The hash table has room for this many times the trait values, within these powers of two.
 _ROOM, _FEWEST_BITS, _MOST_BITS = 16, 12, 22
@@ -30,12 +31,29 @@ class AdditiveModel:
     fitted: LinearRegressionModel | None = None
 
     def with_estimate(self, rows: DataFrame) -> DataFrame:
-        """Add the ``estimate`` to rows with the model's columns. Unseen values and null numbers add nothing."""
+        """Add the ``estimate`` to rows with the model's columns. Unseen values and null numbers add nothing.
+
+        Hashing is slow, so it is done once for each combination of traits. The numbers' effects are added per row.
+        """
         if self.fitted is None:
             return rows.withColumn("estimate", F.lit(self.mean))
-        encoded = _encode(rows, self.traits, self.numbers, self.fitted.numFeatures)
+        if not self.traits:
+            return self._predicted(rows, (), self.numbers)
+        kinds = materialize(self._predicted(rows.groupBy(*self.traits).count(), self.traits, ()))
+        joined = lookup_join(rows, kinds.drop("count"), self.traits, rows.columns, nulls_match=True, counts=kinds)
+        effects = (slope * F.zeroifnull(number) for number, slope in self._slopes(rows.sparkSession).items())
+        return joined.select(*rows.columns, sum(effects, F.col("estimate")).alias("estimate"))
+
+    def _predicted(self, rows: DataFrame, traits: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+        encoded = _encode(rows, traits, numbers, self.fitted.numFeatures)
         return self.fitted.transform(encoded).select(*rows.columns, "estimate")
 
+    def _slopes(self, spark: SparkSession) -> dict[str, float]:
+        """What one unit of each number adds to an estimate."""
+        unit = spark.range(1, numPartitions=1).select(*(F.lit(1.0).alias(number) for number in self.numbers))
+        estimates = {number: self._predicted(unit, (), [number]).first().estimate for number in self.numbers}
+        return {number: estimate - self.fitted.intercept for number, estimate in estimates.items()}
+
 
 def fit_additive(
     rows: DataFrame, label: Column | str, traits: Sequence[str], numbers: Sequence[str], caution: float

@@ -19,6 +19,7 @@ from nightledger.learning.features import listing_traits, map_cell, with_demand_
 from nightledger.learning.occupancy import LEAST_CHANCE, as_probability, fit_demand
 from nightledger.model.calendar import NIGHT_KEY, current_nights
 from nightledger.operators.joins import lookup_join
+from nightledger.operators.sizing import in_bounded_tasks
 from nightledger.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -71,8 +72,10 @@ def recommended_prices(
     listing, surprise = Window.partitionBy("listing_id"), F.col("occupied_flag") - F.col("estimate")
     own_record = F.sum(surprise).over(listing) / (F.count("*").over(listing) + RECORD_CAUTION)
     chance, factor, current_price = F.col("current_probability"), F.col("factor"), F.col("current_price")
-    free = model.with_estimate(rows).withColumn("estimate", F.col("estimate") + own_record).where("occupied_flag = 0")
-    free = free.withColumn("current_probability", as_probability("estimate"))
+    estimated = in_bounded_tasks(model.with_estimate(rows), market["rows"], "listing_id")
+    free = estimated.withColumn("estimate", F.col("estimate") + own_record).where("occupied_flag = 0")
+    offer = (*NIGHT_KEY, "current_price", "competitor_price", "booking_pace")
+    free = free.select(*offer, as_probability("estimate").alias("current_probability"))
     if usual_log_odds is not None:
         log_odds = F.log(chance / (1 - chance))
         free, modelled = materialize_measured(free, level=F.avg(log_odds))
@@ -85,10 +88,7 @@ def recommended_prices(
         free.withColumn("factor", best if max_change is None else clip(best, 1 - max_change, 1 + max_change))
         .withColumn("booking_probability", chance_at(chance, factor, sensitivity))
         .select(
-            *NIGHT_KEY,
-            "current_price",
-            "competitor_price",
-            "booking_pace",
+            *offer,
             "current_probability",
             (current_price * factor).alias("recommended_price"),
             "booking_probability",

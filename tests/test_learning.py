@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from nightledger.catalogue import queries_of
 from nightledger.learning import forecast, occupancy, prices, pricing, property_types, queries, segments
-from nightledger.learning.additive import fit_additive
+from nightledger.learning.additive import _encode, fit_additive
 from nightledger.learning.features import is_held_out
 from nightledger.sources.tables import SourceTables
 from tests.support import (
     NO_BROADCAST,
     assert_rows,
     dicts,
+    final_plan,
     frame,
     on_the_sample,
     read_source,
@@ -360,3 +361,14 @@ def test_recommendations_cover_the_free_nights_and_follow_demand(result, folder)
     assert factors.min() < 1 < factors.max() and not any(row["limited"] for row in rows)
     assert max(row["recommended_price"] for row in rows) < 20_000
     assert factors[weekend].mean() > factors[~weekend].mean()
+
+
+def test_estimates_are_the_regressions_own_without_hashing_every_row(spark):
+    cases = [(["a", "b", None][n % 3], None if n % 7 == 0 else n / 10, float(n % 3 + n % 5 + n)) for n in range(60)]
+    rows = frame(spark, "kind string, size double, value double", cases)
+    model = fit_additive(rows, "value", ["kind"], ["size"], caution=1)
+    rows = rows.union(frame(spark, "kind string, size double, value double", [("unseen", 2.0, 0.0)]))
+    row_by_row = model.fitted.transform(_encode(rows, ["kind"], ["size"], model.fitted.numFeatures))
+    estimated = model.with_estimate(rows)
+    assert_rows(estimated, row_by_row.select(*rows.columns, "estimate"))
+    assert "UDF" not in final_plan(estimated)
