@@ -18,7 +18,7 @@ from nightledger.operators.sequences import Timeline, as_of_join
 from nightledger.operators.similarity import closest_text
 from nightledger.storage.scratch import materialize
 from tests.plain_python import edit_distance, lowest_connected
-from tests.support import assert_rows, frame, settings, source_frame, tuples
+from tests.support import assert_rows, final_plan, frame, settings, source_frame, tuples
 
 REPEATS = [(1, 5, "late", 1.0), (1, 2, None, 2.0), (1, 3, "", None), (None, 9, "b", 3.0), (None, 4, "a", None)]
 
@@ -180,3 +180,15 @@ def test_closest_text_equals_comparing_all_pairs(spark, max_distance):
     assert len(Counter(distance for *_, distance in wanted)) == max_distance + 1
     sides = (frame(spark, "name string", zip(names)) for names in (texts, known))
     assert_rows(closest_text(*sides, "name", max_distance), wanted)
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_join_in_bounded_tasks_equals_the_plain_one(spark, as_if_large, monkeypatch, how, nulls_match):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    keys = [(a, b) for a in (None, 1, 2, 3) for b in (None, 0.0, -0.0, 1.5, 2.5)]
+    left = frame(spark, "own int, a int, b double", [(number, *key) for number, key in enumerate(keys)])
+    right = frame(spark, "theirs int, a bigint, b double", [(number, *key) for number, key in enumerate(keys[:12])])
+    joined = joins.bounded_join(left, right, ["a", "b"], len(keys), how, nulls_match)
+    assert_rows(joined, joins.equi_join(left, right, ["a", "b"], how, nulls_match))
+    assert final_plan(joined).count("- Exchange") == 2 and joined.rdd.getNumPartitions() == 10

@@ -9,6 +9,7 @@ from tests.support import assert_rows, most_rows_received, settings, stages_run,
 QUERIES = [
     "daily_price_imputation",
     "price_recommendation",
+    "fact_late_listing_repair",
 ]
 
 
