@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import MINUTE, seconds
 from nightledger.functions.numbers import clip
-from nightledger.model.calendar import NIGHT_KEY, current_nights, with_real_date
+from nightledger.model.calendar import NIGHT_KEY, current_nights, with_real_date, without_floods
 from nightledger.model.listings import per_listing
 from nightledger.operators.dedup import first_per_key
+from nightledger.operators.sizing import in_bounded_tasks
 from nightledger.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -97,12 +98,14 @@ def blocked_nights(
 
 def _corrected(judged: DataFrame, reports: DataFrame) -> DataFrame:
     """Blend each night's probability with the reported share of blocked nights in spells of its kind."""
-    known = with_real_date(reports.where(F.col("outcome").isin("booked", "blocked")))
-    outcomes = first_per_key(known.withColumn("outcome", F.col("outcome") == "blocked"), NIGHT_KEY, ["row_no"])
+    count = judged.count() + reports.count()
+    known = without_floods(reports.where(F.col("outcome").isin("booked", "blocked")), with_real_date)
+    known = known.withColumn("outcome", F.col("outcome") == "blocked")
+    outcomes = first_per_key(in_bounded_tasks(known, count, *NIGHT_KEY), NIGHT_KEY, ["row_no"])
     probability = F.col("blocked_probability")
     kind = F.struct("too_short", "one_edit", F.floor(F.log2("spell_nights")), F.round(4 * probability))
     sorted_nights = judged.withColumn("kind", kind)
-    tallies = sorted_nights.join(outcomes, list(NIGHT_KEY)).groupBy("kind")
+    tallies = in_bounded_tasks(sorted_nights, count, *NIGHT_KEY).join(outcomes, list(NIGHT_KEY)).groupBy("kind")
     # Lengths have under 22 binary digits, so there are only a few hundred kinds.
     tallies = F.broadcast(tallies.agg(F.count("*").alias("reported"), F.count_if("outcome").alias("blocked")))
     blended = (F.zeroifnull("blocked") + MODEL_WEIGHT * probability) / (F.zeroifnull("reported") + MODEL_WEIGHT)

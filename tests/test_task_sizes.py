@@ -10,6 +10,7 @@ QUERIES = [
     "daily_price_imputation",
     "price_recommendation",
     "fact_late_listing_repair",
+    "blocked_night_detection",
 ]
 
 
