@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import month_start
 from nightledger.functions.parsing import parse_date
-from nightledger.model.calendar import NIGHT_KEY, current_nights, latest_changes
+from nightledger.model.calendar import NIGHT_KEY, NIGHT_STATE, latest_changes, without_floods, without_repeats
 from nightledger.model.measures import night_totals, summed
+from nightledger.operators import sizing
 from nightledger.operators.merge import newer_changes, union_all
 from nightledger.session import run_together
 from nightledger.sources.feeds import CHANGE_ORDER
@@ -23,6 +24,9 @@ NIGHTS = "nights"
 QUARANTINE = "quarantined_updates"
 SUMMARY = "monthly_summary"
 
+# Pieces of months fall to tasks by their hash, so it takes several per task to even the tasks out.
+_PIECES_PER_TASK = 3
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -56,7 +60,9 @@ def store_nights(store: TableStore, calendar: DataFrame, updates: DataFrame | No
     """Store the calendar's nights, with any updates that are known already; returns how many there are."""
     if updates is None:
         updates = no_rows(store.spark, declared_schema("calendar_updates"))
-    return store.replace(NIGHTS, current_nights(calendar, updates), month_start("date"))
+    staged = store.stage(NIGHTS, _current_by_month(calendar, updates), month_start("date"), rebalance=False)
+    store.commit({NIGHTS: staged})
+    return staged.rows_written
 
 
 def merge_delivery(store: TableStore, delivery: DataFrame) -> list[str]:
@@ -95,6 +101,19 @@ def stage_rejects(store: TableStore, table: str, delivery: DataFrame, reason: Co
     return store.stage_change(table, rejected.join(store.read_or_empty(table, like=rejected), "update_id", "left_anti"))
 
 
+def _current_by_month(calendar: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``current_nights``, in bounded pieces of a month, so that one shuffle serves to find and to store them."""
+    dates = calendar.select("date").union(updates.select("date")).groupBy("date").count()
+    months = dates.groupBy(month_start(parse_date("date")).alias("month")).agg(F.sum("count").alias("month_rows"))
+    months, measured = materialize_measured(months, total=F.sum("month_rows"))
+    piece = F.pmod(F.xxhash64("listing_id"), F.ceil(F.col("month_rows") * _PIECES_PER_TASK / sizing.ROWS_PER_TASK))
+
+    rows = union_all([without_floods(calendar), latest_changes(updates)]).withColumn("month", month_start("date"))
+    rows = rows.join(F.broadcast(months), "month").withColumn("piece", F.xxhash64("month", piece))
+    rows = sizing.in_bounded_tasks(rows.select("row_no", *NIGHT_STATE, "piece"), measured["total"] or 0, "piece")
+    return without_repeats(rows, "piece").select(*NIGHT_STATE)
+
+
 def _stage_summary(store: TableStore, merge: Merge) -> Snapshot:
     sign = F.col("sign")
     steps = merge.signed_states().select(

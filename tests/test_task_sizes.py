@@ -11,6 +11,7 @@ QUERIES = [
     "price_recommendation",
     "fact_late_listing_repair",
     "blocked_night_detection",
+    "monthly_summary_refresh",
 ]
 
 
