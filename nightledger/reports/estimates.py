@@ -8,12 +8,15 @@ from nightledger.functions.parsing import parse_date
 from nightledger.model.calendar import dated_rows, priced_rows, with_real_date
 from nightledger.model.listings import listing_cities
 from nightledger.operators.joins import equi_join, lookup_join
+from nightledger.storage.scratch import materialize_measured
 
 # 2^14 registers take at most 16 kB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
+# A month's sample is first sought among this many times as many rows as it needs.
+CANDIDATES_PER_DRAW = 8
 
 
 def occupancy_sketches(calendar: DataFrame, details: DataFrame) -> DataFrame:
@@ -71,16 +74,23 @@ def heavy_listings(calendar: DataFrame, share: float = 0.01) -> DataFrame:
 def audit_sample(calendar: DataFrame, per_month: int = 200, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of each month's rows, weighted so that it stands for the whole month.
 
-    Each row draws a lot from a hash of its ``row_no``, and the lowest lots win. Spark keeps only each task's winners
-    before the shuffle, so no task receives a whole month.
+    Each row draws a lot from a hash of its ``row_no``, and the lowest lots win. Only lots low enough to have a chance
+    are sorted. If that leaves any month short, the bar is raised until none is, so the winners are always the same.
     """
-    lots = Window.partitionBy("month").orderBy(F.xxhash64("row_no", F.lit(seed)), "row_no")
-    rows = calendar.withColumn("month", month_start(parse_date("date"))).withColumn("place", F.row_number().over(lots))
-    by_date = calendar.groupBy("date").count()
-    # Four-digit years have under 120,000 months, so the sizes can be broadcast.
+    by_date, month_rows = calendar.groupBy("date").count(), F.col("month_rows")
     sizes = by_date.groupBy(month_start(parse_date("date")).alias("month")).agg(F.sum("count").alias("month_rows"))
-    return (
-        equi_join(rows.where(F.col("place") <= per_month), F.broadcast(sizes), ["month"], "inner", nulls_match=True)
-        .withColumn("weight", F.col("month_rows") / F.least("month_rows", F.lit(per_month)))
-        .select("row_no", "month", "listing_id", "date", "available", "price", "weight")
-    )
+    quota = F.least(month_rows, F.lit(per_month))
+    sizes, wanted = materialize_measured(sizes, winners=F.sum(quota))
+    # Four-digit years have under 120,000 months, so the sizes can be broadcast.
+    rows = calendar.withColumn("month", month_start(parse_date("date")))
+    rows = equi_join(rows, F.broadcast(sizes), ["month"], "inner", nulls_match=True)
+
+    lot, candidates = F.xxhash64("row_no", F.lit(seed)), CANDIDATES_PER_DRAW * per_month
+    place = F.row_number().over(Window.partitionBy("month").orderBy(lot, "row_no"))
+    while True:
+        low = rows.where(lot / 2.0**64 + 0.5 <= candidates / month_rows)
+        drawn, found = materialize_measured(low.withColumn("place", place).where(F.col("place") <= per_month))
+        if found["rows"] >= (wanted["winners"] or 0):
+            weight = (month_rows / quota).alias("weight")
+            return drawn.select("row_no", "month", "listing_id", "date", "available", "price", weight)
+        candidates *= 4

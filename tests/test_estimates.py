@@ -9,7 +9,7 @@ import pytest
 from nightledger.reports import estimates, price_index
 from nightledger.sources.tables import SourceTables
 from tests.plain_python import read_date
-from tests.support import assert_rows, dicts, read_source, select, source_frame, tuples
+from tests.support import assert_rows, dicts, read_source, rows_moved, select, source_frame, tuples
 
 PLACED_ROWS = """(
     SELECT c.*, d.city_name AS city, date_trunc('month', c.date)::DATE AS month
@@ -129,3 +129,15 @@ def test_the_price_index_ignores_a_listings_level_and_never_returns_unconverged(
     monkeypatch.setattr(price_index, "_STEPS_PER_MONTH", 0)
     with pytest.raises(ArithmeticError):
         price_index.mix_adjusted_index(calendar(1))
+
+
+@pytest.mark.parametrize("candidates", [0.1, estimates.CANDIDATES_PER_DRAW])
+def test_the_lowest_lots_win_although_few_rows_are_sorted(spark, monkeypatch, candidates):
+    monkeypatch.setattr(estimates, "CANDIDATES_PER_DRAW", candidates)
+    columns = "id AS row_no", "id AS listing_id", "'2020-01-01' AS date", "'t' AS available", "'$5' AS price"
+    calendar = spark.range(40_000, numPartitions=40).selectExpr(*columns)
+    with rows_moved(spark) as moved:
+        drawn = tuples(estimates.audit_sample(calendar, 20).select("row_no"))
+    lowest = sorted(tuples(calendar.selectExpr("xxhash64(row_no, 0)", "row_no")))[:20]
+    assert sorted(drawn) == sorted((row_no,) for _, row_no in lowest)
+    assert moved["shuffled"] < 400
