@@ -10,7 +10,7 @@ from nightledger.session import run_together
 from nightledger.storage import scratch, tables
 from nightledger.storage.files import Folder
 from nightledger.storage.tables import TableStore
-from tests.support import assert_rows, frame, stored_rows
+from tests.support import assert_rows, frame, rows_moved, stored_rows
 
 
 def local_files(rows) -> list[Path]:
@@ -134,3 +134,14 @@ def test_many_changes_leave_few_folders_and_only_own_ones_are_freed(spark, store
     store.compact("revised")
     assert len(store.free_own_folders()) == 1 and stored_rows(store.root) == 5 + 3 + 3
     assert_rows(store.read("appended"), [(number % 2, number) for number in range(5)])
+
+
+def test_rows_that_no_key_concerns_are_read_without_a_shuffle(spark, store, as_if_large):
+    columns, rows = "key bigint, value int", dict.fromkeys([None, *range(5000)], 0)
+    store.replace("t", frame(spark, columns, rows.items()))
+    changes, removed = {None: 1, 7: 1, 9000: 1}, frame(spark, "key bigint", [(8,)])
+    store.commit({"t": store.stage_revision("t", frame(spark, columns, changes.items()), ["key"], removed=removed)})
+    with rows_moved(spark) as moved:
+        assert_rows(store.read("t"), [row for row in (rows | changes).items() if row[0] != 8])
+        assert_rows(store.read("t", matching=frame(spark, "key int", [(6,), (7,), (8,), (None,)])), [(6, 0), (7, 1)])
+    assert moved["shuffled"] < 100
