@@ -1,14 +1,17 @@
 """Restoring archived deliveries, which are kept as one table row per file, to folders of files."""
 
+from collections.abc import Iterator
 from functools import partial
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightledger.operators.sizing import spread
 from nightledger.session import run_together
 from nightledger.sources.exports import LAYOUTS, ExportLocations
-from nightledger.storage.files import Folder, escape_glob
+from nightledger.storage.files import Folder, escape_glob, unique_name
 
 # Spark lists a tree with one task per entry of the first level that has more than 32. A level of this many shelves
 # keeps that from being one task per file.
@@ -18,16 +21,42 @@ _FEWEST_SHELVES = 40
 def restore_files(archive: DataFrame, folder: str) -> str:
     """Add each ``body`` to the folder tree as a file under ``file_id=<number>``; returns the location to read.
 
-    Spark ends every file with one more line break, which means nothing in CSV or JSON.
+    Every file ends with one more line break, which means nothing in CSV or JSON.
     """
     spark = archive.sparkSession
     shelf = F.pmod(F.xxhash64("file_id"), F.lit(max(_FEWEST_SHELVES, 4 * spark.sparkContext.defaultParallelism)))
     files = spread(archive.select(shelf.alias("shelf"), "file_id", "body"), "shelf")
-    Folder(spark, folder).create()
-    files.write.mode("append").partitionBy("shelf", "file_id").text(folder)
+    target = Folder(spark, folder)
+    target.create()
+    if target.path.startswith("file:"):
+        _write_to_mount(files, target.path.removeprefix("file:"))
+    else:
+        files.write.mode("append").partitionBy("shelf", "file_id").text(folder)
     return escape_glob(folder)
 
 
+def _write_to_mount(files: DataFrame, root: str) -> None:
+    """Let each task write its files itself, to a folder that all executors have mounted.
+
+    There, Spark's writer starts three processes per file to set permissions, and then moves the files one by one.
+    """
+    prefix = unique_name("part")
+
+    def write(rows: Iterator[Row]) -> None:
+        task, drafts = TaskContext.get(), set()
+        for shelf, file_id, body in rows:
+            # Readers skip hidden files, so they never see what a failed attempt has left.
+            draft = Path(root, f"shelf={shelf}", f"file_id={file_id}", f".{prefix}-{task.taskAttemptId()}")
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            with draft.open("ab") as file:
+                file.writelines([body or b"", b"\n"])
+            drafts.add(draft)
+        for draft in drafts:
+            draft.replace(draft.with_name(f"{prefix}-{task.partitionId()}.txt"))
+
+    files.withColumn("body", F.col("body").cast("binary")).foreachPartition(write)
+
+
 def archived_source(export_files: DataFrame, source: str) -> DataFrame:
     return export_files.where(F.col("file_name") == f"{source}.csv")
 

@@ -203,3 +203,11 @@ def test_files_that_lack_a_required_column_are_reported(spark, messy, tmp_path):
         *(("file_id=3", name) for name in ("host_name", "room_type")),
         *(("file_id=100", name) for name in ("property_type", "description", "city")),
     }
+
+
+def test_restoring_writes_one_file_per_body_and_nothing_else(spark, tmp_path):
+    bodies = {1: "a,b\r\n\u00e9,2", -2: "", 3: None}
+    archive.restore_files(frame(spark, "file_id bigint, body string", bodies.items()), str(tmp_path / "a 100% [b]"))
+    files = sorted((file.parent.name, file.read_bytes()) for file in tmp_path.rglob("*") if file.is_file())
+    assert files == sorted((f"file_id={number}", f"{body or ''}\n".encode()) for number, body in bodies.items())
+    assert [folder.name for folder in tmp_path.iterdir()] == ["a 100% [b]"]
