@@ -12,6 +12,7 @@ QUERIES = [
     "fact_late_listing_repair",
     "blocked_night_detection",
     "monthly_summary_refresh",
+    "weekly_occupancy",
 ]
 
 
