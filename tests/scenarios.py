@@ -26,10 +26,9 @@ UNUSUAL_SESSION = {
 
 
 def local_session() -> SparkSession:
-    spark = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    small = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    # Tests read the metrics of their stages, of which Spark would keep only a thousand.
+    spark = build_session("local[*]", small | {"spark.ui.retainedStages": "100000"})
     spark.sparkContext.setLogLevel("OFF")
     return spark
 
