@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import normalize_name
 from nightledger.operators.dedup import first_known_values, first_per_key
-from nightledger.operators.joins import equi_join, lookup_join, pairing_join, suffix_collisions
+from nightledger.operators.joins import bounded_join, equi_join, lookup_join, pairing_join, suffix_collisions
 
 SUMMARY_COLUMNS = ("name", "host_name", "room_type", "latitude", "longitude", "price")
 DETAIL_COLUMNS = ("name", "property_type", "description", "neighbourhood_cleansed", "city")
@@ -36,6 +36,16 @@ def listing_cities(details: DataFrame) -> DataFrame:
     return listing_places(details).drop("neighborhood")
 
 
+def with_listing(rows: DataFrame, summaries: DataFrame, details: DataFrame | None, count: int) -> DataFrame:
+    """The ``rows`` of known listings, at most ``count``, beside their ``per_listing`` summaries and details.
+
+    Many rows are joined once, in tasks of their own. Plain joins would run in the task that sorts and sums the nights,
+    which would hold the buffers of all these steps at the same time.
+    """
+    known = summaries if details is None else summaries.join(details, "listing_id", "left")
+    return bounded_join(rows, known, ["listing_id"], count, "inner")
+
+
 def borough_lookup(neighbourhoods: DataFrame) -> DataFrame:
     """The ``borough`` of each normalized ``neighborhood``."""
     named = neighbourhoods.select(

@@ -7,7 +7,7 @@ lets the default be applied afterwards, so the join sees a few rows per listing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.model.listings import per_listing
+from nightledger.model.listings import per_listing, with_listing
 
 
 def night_totals(rows: DataFrame, *periods: Column | str) -> DataFrame:
@@ -31,9 +31,15 @@ def revenue() -> Column:
     )
 
 
-def with_revenue(totals: DataFrame, listings: DataFrame, *columns: str) -> DataFrame:
-    """The totals of known listings, with their ``revenue`` and the named columns of the listing."""
-    return totals.join(per_listing(listings, "price", *columns), "listing_id").withColumn("revenue", revenue())
+def with_revenue(
+    totals: DataFrame, listings: DataFrame, *columns: str, details: DataFrame | None = None, count: int = 0
+) -> DataFrame:
+    """The totals of known listings, with their ``revenue`` and the named columns of the listing.
+
+    ``details`` and ``count`` are those of ``with_listing``.
+    """
+    summaries = per_listing(listings, "price", *columns)
+    return with_listing(totals, summaries, details, count).withColumn("revenue", revenue())
 
 
 def summed(*columns: str) -> list[Column]:

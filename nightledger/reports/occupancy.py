@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import month_start, season
 from nightledger.model.bookings import availability_changes, booking_events
 from nightledger.model.calendar import NIGHT_KEY, dated_rows, nights
-from nightledger.model.listings import listing_cities, per_listing
+from nightledger.model.listings import listing_cities, per_listing, with_listing
 from nightledger.model.measures import night_totals, occupancy_rate, summed
+from nightledger.operators.joins import bounded_join
 from nightledger.operators.merge import union_all
 from nightledger.sources.feeds import CHANGE_ORDER
 from nightledger.storage.scratch import materialize
@@ -41,10 +42,9 @@ def cube(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> DataFr
 
 def weekly(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
     """Each city's occupancy per ISO week, beside that of the week before."""
+    totals = night_totals(nights(calendar), F.date_sub("date", F.weekday("date")).alias("week_start"))
     weeks = (
-        night_totals(nights(calendar), F.date_sub("date", F.weekday("date")).alias("week_start"))
-        .join(per_listing(listings), "listing_id")
-        .join(listing_cities(details), "listing_id", "left")
+        with_listing(totals, per_listing(listings), listing_cities(details), calendar.count())
         .groupBy("city", "week_start")
         .agg(*summed("nights"), F.count("*").alias("listings"), occupancy_rate())
     )
@@ -76,11 +76,13 @@ def rolling(calendar: DataFrame) -> DataFrame:
 
 def host_concentration(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
     """How far each city's market is held by few hosts. ``concentration`` is the Herfindahl index of occupied nights."""
-    hosts = (
+    homes = (
         per_listing(listings, "host_id")
         .where(F.col("host_id").isNotNull())
         .join(listing_cities(details), "listing_id", "left")
-        .join(night_totals(nights(calendar)), "listing_id", "left")
+    )
+    hosts = (
+        bounded_join(homes, night_totals(nights(calendar)), ["listing_id"], calendar.count())
         .groupBy("city", "host_id")
         .agg(F.count("*").alias("listings"), F.zeroifnull(F.sum("occupied_nights")).cast("double").alias("occupied"))
     )

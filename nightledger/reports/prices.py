@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import SEASONS, iso_weekday, season
 from nightledger.model.calendar import dated_rows, nights
-from nightledger.model.listings import listing_places, per_listing
+from nightledger.model.listings import listing_places, per_listing, with_listing
 from nightledger.model.measures import night_totals, summed
 from nightledger.operators.joins import lookup_join
 from nightledger.operators.quantiles import exact_quantiles
@@ -20,11 +20,9 @@ def by_season(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> D
         return F.sum(F.when(F.col("season") == name, F.col(measure)))
 
     means = [(total_in(name, "asked") / total_in(name, "priced_nights")).alias(name.lower()) for name in SEASONS]
+    totals = night_totals(nights(calendar), season("date").alias("season")).where(F.col("priced_nights") > 0)
     return (
-        night_totals(nights(calendar), season("date").alias("season"))
-        .where(F.col("priced_nights") > 0)
-        .join(per_listing(listings, "room_type"), "listing_id")
-        .join(listing_places(details), "listing_id", "left")
+        with_listing(totals, per_listing(listings, "room_type"), listing_places(details), calendar.count())
         .groupBy("city", "neighborhood", "room_type")
         .agg(*summed("priced_nights"), *means)
     )

@@ -12,6 +12,7 @@ from nightledger.model.calendar import dated_rows, nights, priced_rows
 from nightledger.model.dimensions import COORDINATES, location_dimension
 from nightledger.model.listings import listing_cities, listing_places, per_listing, with_borough
 from nightledger.model.measures import night_totals, occupancy_rate, revenue, summed, with_revenue
+from nightledger.operators.joins import bounded_join
 from nightledger.sources.tables import Sources
 
 
@@ -50,7 +51,8 @@ def location_rollup(sources: Sources) -> DataFrame:
 
 def listing_performance(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Every listing's occupancy, revenue, average rate of an occupied night and revenue per offered night."""
-    totals = per_listing(listings, "price").join(night_totals(nights(calendar)), "listing_id", "left")
+    homes = per_listing(listings, "price")
+    totals = bounded_join(homes, night_totals(nights(calendar)), ["listing_id"], calendar.count())
     unrated = F.when(F.isnull("price"), F.col("unpriced_occupied_nights")).otherwise(0)
     return totals.fillna(0, ["nights", "occupied_nights"]).select(
         "listing_id",
@@ -65,12 +67,12 @@ def listing_performance(calendar: DataFrame, listings: DataFrame) -> DataFrame:
 
 def top_earners(calendar: DataFrame, listings: DataFrame, details: DataFrame, places: int = 5) -> DataFrame:
     """The highest-earning listings of each neighbourhood and year; ties go to the lower id."""
-    yearly = with_revenue(night_totals(nights(calendar), F.year("date").alias("year")), listings)
+    totals = night_totals(nights(calendar), F.year("date").alias("year"))
+    yearly = with_revenue(totals, listings, details=listing_places(details), count=calendar.count())
     # Spark applies the limit within each task before it shuffles, so a crowded neighbourhood is no burden.
     ranking = Window.partitionBy("city", "neighborhood", "year").orderBy(F.desc("revenue"), "listing_id")
     return (
         yearly.withColumn("revenue", F.round("revenue", 2))
-        .join(listing_places(details), "listing_id", "left")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("city", "neighborhood", "year", "place", "listing_id", "revenue")
@@ -79,9 +81,9 @@ def top_earners(calendar: DataFrame, listings: DataFrame, details: DataFrame, pl
 
 def year_over_year(calendar: DataFrame, listings: DataFrame, details: DataFrame) -> DataFrame:
     """Each city's monthly revenue, its total for the year so far, and its ratio to the same month a year earlier."""
+    totals = night_totals(nights(calendar), month_start("date").alias("first_day"))
     monthly = (
-        with_revenue(night_totals(nights(calendar), month_start("date").alias("first_day")), listings)
-        .join(listing_cities(details), "listing_id", "left")
+        with_revenue(totals, listings, details=listing_cities(details), count=calendar.count())
         .groupBy("city", F.year("first_day").alias("year"), F.month("first_day").alias("month"))
         .agg(*summed("revenue"))
     )

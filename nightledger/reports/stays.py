@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.model.calendar import nights
-from nightledger.model.listings import listing_cities, per_listing
+from nightledger.model.listings import listing_cities, per_listing, with_listing
 
 
 def with_run(occupied: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def free_stay_supply(calendar: DataFrame, listings: DataFrame, details: DataFram
         .withColumn("total", F.round("total", 2))
     )
     return (
-        offers.join(per_listing(listings), "listing_id")
-        .join(listing_cities(details), "listing_id", "left")
+        with_listing(offers, per_listing(listings), listing_cities(details), calendar.count())
         .groupBy("city", "check_in")
         .agg(
             F.count("*").alias("offers"),

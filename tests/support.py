@@ -174,13 +174,22 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
-def most_rows_received(spark: SparkSession, stages: Iterable) -> float:
-    """The most rows that any one task of these stages has read from a shuffle."""
+def _task_maxima(spark: SparkSession, stages: Iterable) -> list:
     status, gateway = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext._gateway
     maximum = gateway.new_array(gateway.jvm.double, 1)
     maximum[0] = 1.0
     summaries = [status.taskSummary(stage.stageId(), stage.attemptId(), maximum) for stage in stages]
-    return max(it.get().shuffleReadMetrics().readRecords().head() for it in summaries if it.isDefined())
+    return [it.get() for it in summaries if it.isDefined()]
+
+
+def most_rows_received(spark: SparkSession, stages: Iterable) -> float:
+    """The most rows that any one task of these stages has read from a shuffle."""
+    return max(most.shuffleReadMetrics().readRecords().head() for most in _task_maxima(spark, stages))
+
+
+def most_memory_taken(spark: SparkSession, stages: Iterable) -> float:
+    """The most bytes that any one task of these stages has taken for its sorts, groupings and joins."""
+    return max(most.peakExecutionMemory().head() for most in _task_maxima(spark, stages))
 
 
 @contextmanager

@@ -4,7 +4,15 @@ import pytest
 
 from nightledger.catalogue import all_queries
 from nightledger.operators import sizing
-from tests.support import assert_rows, most_rows_received, settings, stages_run, write_sources
+from tests.support import (
+    assert_rows,
+    expected_table,
+    most_memory_taken,
+    most_rows_received,
+    settings,
+    stages_run,
+    write_sources,
+)
 
 QUERIES = [
     "daily_price_imputation",
@@ -14,6 +22,15 @@ QUERIES = [
     "monthly_summary_refresh",
     "weekly_occupancy",
 ]
+REPORTS_WITH_LISTINGS = [
+    "weekly_occupancy",
+    "season_price_pivot",
+    "revenue_year_over_year",
+    "top_listings_by_neighbourhood",
+    "host_concentration",
+    "listing_performance",
+    "free_week_supply",
+]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -34,3 +51,16 @@ def test_no_task_receives_much_of_the_calendar(spark, tmp_path, monkeypatch, nam
         found = all_queries()[name](spark, folder).toArrow()
     assert len(found) and most_rows_received(spark, stages) < len(nights) / 2
     assert_rows(found, wanted)
+
+
+@pytest.mark.parametrize("name", REPORTS_WITH_LISTINGS)
+def test_no_task_holds_more_than_three_buffers_when_listings_are_shuffled(spark, messy, monkeypatch, name):
+    """On so few rows, a sort or a grouping takes one page of memory, so a task's peak counts those that it holds."""
+    with stages_run(spark) as one_sort:
+        spark.range(10).sortWithinPartitions("id", ascending=False).collect()
+
+    query = all_queries()[name]
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 150)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        assert_rows(query(spark, messy).toArrow(), expected_table(query, messy))
+    assert round(most_memory_taken(spark, stages) / most_memory_taken(spark, one_sort)) <= 3
